@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.dates import days_between, month_of, window_has_elapsed, year_of
 from chairside.functions.measures import MONEY, money_total, percent, ratio
-from chairside.marts.visits import first_visits
+from chairside.marts.visits import first_visits, visits_until
 from chairside.operators.ordering import describe_groups
 from chairside.settings import RETURN_WINDOW_DAYS
 
@@ -59,7 +59,7 @@ def return_survival_curve(visits: DataFrame, as_of: date) -> DataFrame:
     A client who is not back counts as at risk for as long as they have been observed, so recent clients add
     what is known about them. The windows run over one row per category and day count.
     """
-    clients = first_visits(visits.where(F.col("visit_date") <= F.lit(as_of)))
+    clients = first_visits(visits_until(visits, as_of))
     observed = F.coalesce("days_to_next", days_between("first_visit", F.lit(as_of)))
     days = clients.groupBy("primary_category", observed.alias("day_no")).agg(
         F.count("*").alias("leaving"), F.count("days_to_next").alias("returned")

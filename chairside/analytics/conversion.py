@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from chairside.functions.dates import days_between, year_of
 from chairside.functions.measures import money_mean
-from chairside.functions.services import CATEGORY_RULES, SERVICE, mentions
-from chairside.marts.visits import client_timeline
+from chairside.functions.services import CATEGORY_RULES, SERVICE
+from chairside.functions.text import mentions
+from chairside.marts.visits import client_timeline, with_client_key
 
 
 def unconverted_clients(visits: DataFrame, min_purchase: float = 20) -> DataFrame:
@@ -43,7 +44,7 @@ def category_conversion(visits: DataFrame, start: str = "cut", goal: str = "colo
     """
     day, category, converted_on = F.col("visit_date"), F.col("primary_category"), F.col("converted_on")
     history = client_timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    journeys = visits.withColumns(
+    journeys = with_client_key(visits).withColumns(
         {
             "first_visit": F.min(day).over(history),
             "first_category": F.first(category).over(history),

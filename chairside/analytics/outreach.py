@@ -17,7 +17,7 @@ from chairside.functions.dates import (
 )
 from chairside.functions.measures import WHOLE_MONEY, money_total, or_zero, ratio, whole_money
 from chairside.marts.retention import YEAR_DAYS, is_past_cycle, is_regular, service_cycles, with_absence
-from chairside.marts.visits import client_timeline, with_next_visit, with_previous_visit
+from chairside.marts.visits import CLIENT_KEY, client_timeline, link_visits, visits_until
 from chairside.settings import DEFAULT_RULE, OutreachRule
 
 RECOVERY_WINDOW_DAYS = 56
@@ -41,18 +41,17 @@ def overdue_spells(visits: DataFrame, rule: OutreachRule = DEFAULT_RULE) -> Data
     at most. That gives the whole history in one pass over the visits instead of one pass per week.
     """
     so_far = client_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    standing = with_previous_visit(visits).withColumns(
+    standing = link_visits(visits).withColumns(
         {
             "n_visits": F.count("*").over(so_far),
             "typical_gap_days": F.percentile("gap_days", 0.5).over(so_far),
             "lifetime_revenue": or_zero(whole_money(F.sum("service_revenue").over(so_far))),
-            "next_visit": F.lead("visit_date").over(client_timeline()),
         }
     )
     first_day = F.date_add("visit_date", (F.floor(F.col("typical_gap_days") * rule.overdue_factor) + 1).cast("int"))
-    last_day = F.date_sub(F.least(F.date_add("visit_date", rule.gone_after_days), "next_visit"), 1)
+    last_day = F.date_add("visit_date", F.least("days_to_next", F.lit(rule.gone_after_days)).cast("int") - 1)
     spells = standing.where(is_regular(rule)).select(
-        "client_id",
+        *CLIENT_KEY,
         week_of(F.date_add(first_day, 6)).alias("first_monday"),
         week_of(last_day).alias("last_monday"),
         "lifetime_revenue",
@@ -73,7 +72,7 @@ def weekly_outreach_history(visits: DataFrame, since: date, as_of: date, rule: O
         .withColumns({"opens": F.greatest("first_monday", F.lit(first_week)), "closes": F.date_add("last_monday", 7)})
     )
     # Under a rule with very short gaps one spell can begin in the week the last one ends; that is no turnover.
-    in_order = Window.partitionBy("client_id").orderBy("opens")
+    in_order = Window.partitionBy(*CLIENT_KEY).orderBy("opens")
     linked = spells.withColumns(
         {
             "enters": ~F.lag("closes").over(in_order).eqNullSafe(F.col("opens")),
@@ -145,8 +144,8 @@ def churn_rule_backtest(
     cutoff = as_of - timedelta(days=YEAR_DAYS)
     known = F.col("visit_date") <= F.lit(cutoff)
     clients = (
-        with_previous_visit(visits.where(F.col("visit_date") <= F.lit(as_of)))
-        .groupBy("client_id")
+        link_visits(visits_until(visits, as_of))
+        .groupBy(*CLIENT_KEY)
         .agg(
             F.count_if(known).alias("n_visits"),
             F.max(F.when(known, F.col("visit_date"))).alias("last_visit"),
@@ -175,7 +174,7 @@ def churn_rule_backtest(
 def reminder_schedule(visits: DataFrame, appointments: DataFrame, as_of: date) -> DataFrame:
     """The day on which each client is due again by the cycle of their last service, unless they have booked."""
     last_visits = (
-        with_next_visit(visits)
+        link_visits(visits)
         .where(F.col("days_to_next").isNull())
         .select("client_id", F.col("visit_date").alias("last_visit"), "primary_category")
     )
@@ -190,7 +189,7 @@ def gap_quantiles(visits: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 7
     """Estimated percentiles of the days to the next visit per category, from a mergeable sketch."""
     fractions = [percentile / 100 for percentile in percentiles]
     categories = (
-        with_next_visit(visits)
+        link_visits(visits)
         .where(F.col("days_to_next").isNotNull())
         .groupBy("primary_category")
         .agg(F.count("*").alias("n_gaps"), F.percentile_approx("days_to_next", fractions, _QUANTILE_ACCURACY).alias("gaps"))

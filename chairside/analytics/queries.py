@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chairside.analytics import attendance, cohorts, conversion, demand, outreach, revenue, stylists
 from chairside.marts.queries import client_retention, service_lines, visit_details
 from chairside.marts.retention import overdue_regulars
-from chairside.marts.visits import VISIT_KEY
+from chairside.marts.visits import VISIT_KEY, link_visits
 from chairside.settings import AS_OF, HISTORY_START
 from chairside.sources.folders import checkpointed, work_folder
 from chairside.sources.tables import read_table, write_table
@@ -203,7 +203,7 @@ def redirection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 
 def stylist_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None) -> DataFrame:
     """Write the stylist view to the owner-only part of the output folder, and return it."""
-    visits = checkpointed(visit_details(spark, data_dir).select(*VISIT_KEY, "stylist_id", "service_revenue"))
+    visits = checkpointed(link_visits(visit_details(spark, data_dir).select(*VISIT_KEY, "stylist_id", "service_revenue")))
     scorecard = stylists.stylist_scorecard(visits, _appointments(spark, data_dir), as_of)
     return write_table(scorecard, Warehouse(output_dir or work_folder(spark, "scorecard")).owner_only, "stylist_scorecard")
 

@@ -12,8 +12,9 @@ from chairside.functions.dates import days_between, window_has_elapsed
 from chairside.functions.measures import or_zero, ratio
 from chairside.marts.retention import client_retention, overdue_regulars
 from chairside.marts.visits import VISIT_KEY, first_visits
-from chairside.operators.timeline import with_next_event
+from chairside.operators.timeline import events_near, with_next_event
 from chairside.settings import RETURN_WINDOW_DAYS
+from chairside.sources.folders import checkpointed
 
 
 def stylist_retention(visits: DataFrame, as_of: date) -> DataFrame:
@@ -77,13 +78,14 @@ def redirection(appointments: DataFrame, as_of: date, days: int = RETURN_WINDOW_
         .groupBy("client_id", "start_at", "requested_stylist_id")
         .agg(F.count("*").alias("n"))
     )
-    seen = dated.where(has_status(COMPLETED)).select("client_id", F.col("start_at").alias("seen_at"), "stylist_id").distinct()
+    completed = dated.where(has_status(COMPLETED)).select("client_id", F.col("start_at").alias("seen_at"), "stylist_id")
+    seen = checkpointed(events_near(completed, cases, "client_id", "seen_at", "start_at", days).distinct())
     in_time = F.when(days_between("start_at", "seen_at") <= days, F.col("seen_at"))
     follow_ups = (
         with_next_event(cases, seen, "client_id", "start_at", "seen_at")
         .groupBy("client_id", in_time.alias("seen_at"), F.col("requested_stylist_id").alias("stylist_id"))
         .agg(F.sum("n").alias("n"))
-        .join(seen.withColumn("as_requested", F.lit(True)), ["client_id", "seen_at", "stylist_id"], "left")
+        .join(seen.withColumn("as_requested", F.lit(True)), ["seen_at", "client_id", "stylist_id"], "left")
     )
     waited, lapsed = F.col("as_requested").isNotNull(), F.col("seen_at").isNull()
     outcomes = {"cases": F.lit(True), "waited": waited, "saw_another": ~waited & ~lapsed, "lapsed": lapsed}

@@ -8,31 +8,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chairside.functions.measures import MONEY
-from chairside.functions.text import trimmed
+from chairside.functions.text import trimmed, without
 
+_PADDING = r"(?U:\s*+)"
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:[0-5]\d)?\z"
-_SLASHED_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})(?:( (?:0?[1-9]|1[0-2]):[0-5]\d) [AaPp][Mm])?\z"
+# Exponents beyond three digits would have the cast build numbers of that many digits.
+_UNSIGNED_DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?"
+_AMOUNT = rf"\A(?:[+-]?{_UNSIGNED_DECIMAL}|\({_UNSIGNED_DECIMAL}\))\z"
+_ISO_TIME = rf"\A{_PADDING}((?!0000)\d{{4}}-\d\d-\d\d(?: \d\d:\d\d:[0-5]\d)?){_PADDING}\z"
+_CLOCK_TIME = r"( (?:0?[1-9]|1[0-2]):[0-5]\d) [AaPp][Mm]"
+_SLASHED_TIME = rf"\A{_PADDING}(\d\d?)/(\d\d?)/(?!0000)(\d{{4}})(?:{_CLOCK_TIME})?{_PADDING}\z"
 
 
 def parse_count(cell: Column) -> Column:
     """Digits with an optional sign, as a bigint."""
-    text = trimmed(cell)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+    return F.regexp_substr(trimmed(cell), F.lit(_WHOLE_NUMBER)).try_cast("bigint")
 
 
 def parse_money(cell: Column) -> Column:
     """``$1,234.56``, ``($12.00)``, ``-$12.00`` or ``45.5``, rounded to cents with halves away from zero."""
-    bare = trimmed(F.replace(F.replace(cell, F.lit("$")), F.lit(",")))
-    signed = F.when(bare.startswith("("), F.regexp_replace(bare, r"\A\((.*)\)\z", "-$1")).otherwise(bare)
-    return F.when(signed.rlike(_DECIMAL_NUMBER), signed.try_cast(MONEY))
+    amount = F.regexp_substr(trimmed(without(cell, "$,")), F.lit(_AMOUNT))
+    return F.replace(without(amount, ")"), F.lit("("), F.lit("-")).try_cast(MONEY)
 
 
 def parse_timestamp(cell: Column) -> Column:
     """``3/5/2024 2:07 PM``, ``3/5/2024``, ``2024-03-05 14:07:00`` or ``2024-03-05``, without a time zone."""
-    text = trimmed(cell)
-    on_the_dial = F.regexp_replace(text, _SLASHED_TIME, "$3-$1-$2$4").try_cast("timestamp_ntz")
-    half_days = (text.contains("P") | text.contains("p")).cast("int") - text.contains(" 12:").cast("int")
-    slashed = on_the_dial + F.make_dt_interval(hours=half_days * 12)
-    return F.when(text.rlike(_SLASHED_TIME), slashed).when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    on_the_dial = F.regexp_replace(cell, _SLASHED_TIME, "$3-$1-$2$4").try_cast("timestamp_ntz")
+    half_days = (cell.contains("P") | cell.contains("p")).cast("int") - cell.contains(" 12:").cast("int")
+    slashed = on_the_dial + half_days * F.expr("INTERVAL 12 HOURS")
+    iso = F.regexp_extract(cell, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    return F.when(cell.rlike(_SLASHED_TIME), slashed).when(cell.rlike(_ISO_TIME), iso)

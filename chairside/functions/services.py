@@ -1,12 +1,13 @@
 """What counts as a service, and the category that a service belongs to."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chairside.functions.text import mentions
+from chairside.functions.values import constant
+
 # The booking system's transaction types for work done in the chair.
 SERVICE = "Services"
 ADD_ON = "Service Add-on"
@@ -28,12 +29,6 @@ def is_service(transaction_type: Column) -> Column:
     return transaction_type.isin(SERVICE, ADD_ON)
 
 
-def mentions(text: Column, words: Sequence[str]) -> Column:
-    """Whether the text contains one of the lower-case words, ignoring case. Null for null text."""
-    lowered = F.lower(text)
-    return reduce(operator.or_, (lowered.contains(word) for word in words))
-
-
 def category_rank(item: Column, rules: CategoryRules = CATEGORY_RULES) -> Column:
     """The 0-based position of the first rule that fits the item, or one past the last if none does."""
     fits = [F.when(mentions(item, words), rank) for rank, words in enumerate(rules.values())]
@@ -42,4 +37,4 @@ def category_rank(item: Column, rules: CategoryRules = CATEGORY_RULES) -> Column
 
 def category_name(rank: Column, rules: CategoryRules = CATEGORY_RULES) -> Column:
     """The name of the category at a position given by :func:`category_rank`."""
-    return F.get(F.lit([*rules, OTHER_CATEGORY]), rank)
+    return F.get(constant([*rules, OTHER_CATEGORY], "array<string>"), rank)

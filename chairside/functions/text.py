@@ -1,10 +1,13 @@
 """White space, names and labels."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chairside.functions.values import any_of, constant
+
 # The code points that have the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -20,6 +23,19 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def without(text: Column, characters: str) -> Column:
+    """The text with every one of ``characters`` removed."""
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text
+
+
+def mentions(text: Column, words: Sequence[str]) -> Column:
+    """Whether the text contains one of the lower-case words, ignoring case. Null for null text."""
+    lowered = F.lower(text)
+    return any_of(lowered.contains(word) for word in words)
+
+
 def is_filled(text: Column) -> Column:
     """Whether a cell holds more than white space. Never null."""
     return F.coalesce(trimmed(text) != "", F.lit(False))
@@ -28,7 +44,8 @@ def is_filled(text: Column) -> Column:
 def name_key(name: Column) -> Column:
     """The form in which names are compared: lower case with single spaces, or null if it is no name."""
     key = F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
-    return F.when(~key.isin(*NON_NAMES), key)
+    # Unlike a conditional, this names the key only once, so it is worked out only once.
+    return F.get(F.array_except(F.array(key), constant(NON_NAMES, "array<string>")), 0)
 
 
 def title_case(name: Column) -> Column:

@@ -10,14 +10,14 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.functions.measures import or_zero
 from chairside.functions.text import title_case, zero_padded
+from chairside.functions.values import constant
 from chairside.operators.joins import Lookup
-from chairside.operators.ordering import with_running_totals
-from chairside.operators.reshape import stacked
+from chairside.operators.ordering import with_rank
 from chairside.sources.folders import child
 from chairside.sources.schemas import TABLES
 from chairside.sources.stored import StoredTable
+from chairside.sources.tables import read_table
 
 CLIENT, STYLIST = "client", "stylist"
 ENTITY_OF_COLUMN = {"client_id": CLIENT, "stylist_id": STYLIST}
@@ -29,32 +29,37 @@ def identity_store(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, child(folder, "identity_map"), TABLES["identity_map"], file_format="json")
 
 
-def number_names(reports: Sequence[DataFrame], known: DataFrame | None = None) -> DataFrame:
-    """Identity map rows for the names in ``reports``, numbered per entity in the order they are first seen.
+def read_identity_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The identity map of a folder, be it the store that the jobs keep or a plain Parquet table."""
+    store = identity_store(spark, folder)
+    return store.read() if store.next_step() else read_table(spark, folder, "identity_map")
+
+
+def number_names(sightings: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Identity map rows for the names seen, numbered per entity in the order in which they are first seen.
 
     Args:
-        reports: Records with ``file_name``, ``row_no`` and name keys in ``client_id`` or ``stylist_id``.
-            Earlier reports count as seen first, then earlier file names, then earlier rows.
+        sightings: One row per cell that may hold a name: ``entity``, ``name_key`` and a sortable ``place``.
         known: An existing map. Its names are left out, and numbering goes on after its highest numbers.
     """
     first_seen = (
-        stacked(_sightings(report, rank) for rank, report in enumerate(reports))
-        .groupBy("entity", "name_key")
-        .agg(F.min("place").alias("place"))
+        sightings.groupBy("name_key", "entity")
+        .agg(F.min("place").alias("place"), F.count("name_key").alias("n_named"))
+        .where("n_named > 0")
     )
+    highest = dict.fromkeys(ENTITY_OF_COLUMN.values(), 0)
     if known is not None:
-        first_seen = first_seen.join(known, ["entity", "name_key"], "left_anti")
-    numbered = with_running_totals(first_seen, ["place"], {"number": F.lit(1)}, group_by=["entity"])
-    if known is not None:
-        numbered = numbered.join(F.broadcast(_highest_numbers(known)), "entity", "left")
-        numbered = numbered.withColumn("number", F.col("number") + or_zero("highest"))
-    pseudo_id = F.concat_ws("_", "entity", zero_padded(F.col("number"), MIN_DIGITS))
-    return numbered.select("entity", "name_key", pseudo_id.alias("pseudo_id"))
+        first_seen = first_seen.join(known, ["name_key", "entity"], "left_anti")
+        highest.update(_highest_numbers(known))
+    number = F.col("rank") + constant(highest, "map<string,decimal(37,0)>")[F.col("entity")]
+    pseudo_id = F.concat_ws("_", "entity", zero_padded(number, MIN_DIGITS))
+    ranked = with_rank(first_seen, ["place"], "rank", within="entity")
+    return ranked.select("entity", "name_key", pseudo_id.alias("pseudo_id"))
 
 
-def extend_stored_map(store: StoredTable, reports: Sequence[DataFrame]) -> DataFrame:
-    """Append the names of ``reports`` that the stored map lacks, and return the whole map."""
-    store.apply(store.next_step(), number_names(reports, store.read()))
+def extend_stored_map(store: StoredTable, sightings: DataFrame) -> DataFrame:
+    """Append the names seen that the stored map lacks, and return the whole map."""
+    store.apply(store.next_step(), number_names(sightings, store.read()))
     return store.read()
 
 
@@ -86,21 +91,11 @@ class IdentityMap:
         return found.select(*rows.columns, title_case(F.col("name_key")).alias(name))
 
     def _measure(self, entity: str, key: str) -> Lookup:
-        return Lookup(self.rows.where(F.col("entity") == entity).select("name_key", "pseudo_id"), key)
-
-
-def _sightings(report: DataFrame, rank: int) -> DataFrame:
-    """One row per name in a report, with a ``place`` that sorts in reading order."""
-    names = [
-        F.struct(F.lit(entity).alias("entity"), F.col(column).alias("name_key"))
-        for column, entity in ENTITY_OF_COLUMN.items()
-        if column in report.columns
-    ]
-    place = F.struct(F.lit(rank).alias("report_no"), "file_name", "row_no")
-    return report.select(F.inline(F.array(*names)), place.alias("place")).where(F.col("name_key").isNotNull())
+        return Lookup.stored(self.rows.where(F.col("entity") == entity).select("name_key", "pseudo_id"), key)
 
 
-def _highest_numbers(known: DataFrame) -> DataFrame:
-    """The highest number in use for clients and for stylists: at most two rows."""
+def _highest_numbers(known: DataFrame) -> dict[str, int]:
+    """The highest number in use for clients and for stylists, taken from the digits that end a pseudonym."""
     number = F.regexp_substr("pseudo_id", F.lit(r"(?<!\d)\d++\z")).try_cast("decimal(37,0)")
-    return known.where(F.col("entity").isin(CLIENT, STYLIST)).groupBy("entity").agg(F.max(number).alias("highest"))
+    per_entity = known.where(F.col("entity").isin(CLIENT, STYLIST)).groupBy("entity").agg(F.max(number))
+    return {entity: int(highest or 0) for entity, highest in per_entity.collect()}

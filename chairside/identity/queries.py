@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.identity import audit, namesakes, variants
-from chairside.identity.pseudonyms import extend_stored_map, identity_store
+from chairside.identity.pseudonyms import extend_stored_map, identity_store, read_identity_map
 from chairside.ingest.queries import waiting_exports
-from chairside.ingest.records import with_names
+from chairside.ingest.records import name_sightings
 from chairside.marts.queries import visit_details
 from chairside.settings import AS_OF
 from chairside.sources.folders import work_folder
@@ -20,21 +20,22 @@ def extend_identity_map(spark: SparkSession, data_dir: str, output_dir: str | No
     known = read_table(spark, data_dir, "identity_map")
     store = identity_store(spark, output_dir or work_folder(spark, "identities"))
     store.start_from(known)
-    extended = extend_stored_map(store, with_names(waiting_exports(spark, data_dir)))
+    extended = extend_stored_map(store, name_sightings(waiting_exports(spark, data_dir)))
     earlier = known.select("pseudo_id", F.lit(False).alias("is_new"))
     return extended.join(earlier, "pseudo_id", "left").select(*known.columns, "is_new").fillna({"is_new": True})
 
 
-def audit_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_name_collisions(spark: SparkSession, data_dir: str, identity_dir: str | None = None) -> DataFrame:
     """The ten most frequent visitors, who may be merged namesakes, beside the counts of names and customers."""
-    sources = [read_table(spark, data_dir, name) for name in ("identity_map", "raw_customers")]
-    return audit.audit_name_collisions(visit_details(spark, data_dir), *sources)
+    identity_map = read_identity_map(spark, identity_dir or data_dir)
+    customers = read_table(spark, data_dir, "raw_customers")
+    return audit.audit_name_collisions(visit_details(spark, data_dir), identity_map, customers)
 
 
-def identity_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_source_gaps(spark: SparkSession, data_dir: str, identity_dir: str | None = None) -> DataFrame:
     """Clients counted by the sources they occur in; gaps point to spelling variants and walk-ins."""
-    names = ("identity_map", "raw_transactions", "raw_customers", "raw_cancellations")
-    return audit.identity_source_gaps(*[read_table(spark, data_dir, name) for name in names])
+    tables = [read_table(spark, data_dir, name) for name in ("raw_transactions", "raw_customers", "raw_cancellations")]
+    return audit.identity_source_gaps(read_identity_map(spark, identity_dir or data_dir), *tables)
 
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +43,16 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.heavy_clients(read_table(spark, data_dir, "raw_transactions"))
 
 
-def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_variant_groups(spark: SparkSession, data_dir: str, identity_dir: str | None = None) -> DataFrame:
     """Client pseudonyms grouped by chains of single-character differences between their names."""
-    return variants.name_variant_groups(read_table(spark, data_dir, "identity_map"))
+    return variants.name_variant_groups(read_identity_map(spark, identity_dir or data_dir))
 
 
-def outreach_after_name_merge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def outreach_after_name_merge(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, identity_dir: str | None = None
+) -> DataFrame:
     """The outreach list with spelling variants merged into one client."""
-    identity_map = read_table(spark, data_dir, "identity_map")
+    identity_map = read_identity_map(spark, identity_dir or data_dir)
     return variants.outreach_after_name_merge(visit_details(spark, data_dir), identity_map, as_of)
 
 

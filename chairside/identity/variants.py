@@ -22,16 +22,24 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     and a name equal to the stem is one deletion away from all others there. Linking each of them to a
     single hub keeps the links linear in number, and the alphabet bounds how many names a stem can have.
     """
-    name, dropped = F.col("name_key"), F.col("dropped")
-    is_whole = dropped == F.length(name)
-    stems = names.select("name_key", F.explode(F.sequence(F.lit(0), F.length(name))).alias("dropped")).withColumn(
-        "stem", F.concat(F.left(name, dropped), F.substr(name, dropped + 2))
+    name, position, stem, letter = (F.col(column) for column in ("name_key", "position", "stem", "letter"))
+    stems = names.select(name, F.explode(F.sequence(F.lit(0), F.length(name))).alias("position")).select(
+        F.concat(F.left(name, position), F.substr(name, position + 2)).alias("stem"),
+        position,
+        F.substr(name, position + 1, F.lit(1)).alias("letter"),
+    )
+    same_stem = ["stem_hash", "stem"]
+    shared = (
+        stems.withColumn("stem_hash", F.xxhash64(stem))
+        .withColumn("n_names", F.count("*").over(Window.partitionBy(*same_stem)))
+        .where("n_names > 1")
+        .withColumn("name_key", F.concat(F.left(stem, position), letter, F.substr(stem, position + 1)))
     )
     hub = F.coalesce(
-        F.min(F.when(is_whole, name)).over(Window.partitionBy("stem")),
-        F.min(name).over(Window.partitionBy("stem", "dropped")),
+        F.min(F.when(letter == "", name)).over(Window.partitionBy(*same_stem)),
+        F.min(name).over(Window.partitionBy(*same_stem, "position")),
     )
-    return stems.select("name_key", hub.alias("hub")).where(name != F.col("hub"))
+    return shared.select(name, hub.alias("hub")).where(name != F.col("hub"))
 
 
 def merged_clients(identity_map: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def merged_clients(identity_map: DataFrame) -> DataFrame:
     components = connected_components(one_edit_links(clients)).withColumnRenamed("node", "name_key")
     members = checkpointed(clients.join(components, "name_key").drop("name_key"))
     groups = members.groupBy("component").agg(F.min("client_id").alias("group_id"), F.count("*").alias("group_size"))
-    return Lookup(groups, "component").join(members, spread_by=["client_id"], how="inner").drop("component")
+    return Lookup.computed(groups, "component").join(members, spread_by=["client_id"], how="inner").drop("component")
 
 
 def name_variant_groups(identity_map: DataFrame) -> DataFrame:

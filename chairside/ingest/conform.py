@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.functions.measures import or_zero
+from chairside.functions.values import any_of, constant
 from chairside.ingest.headers import KEYWORD_SEARCH_ROWS, keyword_hits
-from chairside.ingest.layouts import LAYOUTS, Layout
+from chairside.ingest.layouts import LAYOUTS, Content, Layout
 from chairside.operators.joins import Lookup
-from chairside.sources.folders import checkpointed
 
 
 class Exports:
@@ -23,87 +23,102 @@ class Exports:
     def __init__(self, grid: DataFrame, layouts: Sequence[Layout] = LAYOUTS):
         self.grid = grid
         self.layouts = tuple(layouts)
+        self._is_kind = {layout.kind: layout.matches_file() for layout in self.layouts}
 
     def data_rows(self, layout: Layout) -> DataFrame:
         """The rows below the header of each accepted file of one kind, with one text column per field."""
-        rows = self._positions.join(self.grid.where(layout.matches_file()), spread_by=["row_no"], how="inner")
-        cells = [F.get("cells", F.col("positions")[index]).alias(f.column) for index, f in enumerate(layout.fields)]
-        return rows.where(F.col("row_no") > F.col("header_row")).select("file_name", "row_no", *cells)
+        cells = [f"get(cells, positions[{index}]) AS `{field.column}`" for index, field in enumerate(layout.fields)]
+        return self._below_header([layout]).selectExpr("file_name", "row_no", *cells)
+
+    def cells(self, content: Content) -> DataFrame:
+        """One row per data cell of one content type, from all accepted files in one pass.
+
+        The columns are ``file_name``, ``row_no``, the ``report_no`` of the file's layout, the field's
+        ``heading`` and ``column``, and the ``cell``.
+        """
+
+        def fields(layout: Layout) -> list[dict]:
+            report_no = self.layouts.index(layout)
+            return [
+                {"index": index, "report_no": report_no, "heading": field.heading, "column": field.column}
+                for index, field in enumerate(layout.fields)
+                if field.content is content
+            ]
+
+        wanted = self._by_kind(fields, "array<struct<index:int,report_no:int,heading:string,column:string>>")
+        return (
+            self._below_header([layout for layout in self.layouts if layout.fields_of(content)])
+            .select("file_name", "row_no", "cells", "positions", F.inline(wanted))
+            .selectExpr("file_name", "row_no", "report_no", "heading", "column", "get(cells, positions[index]) AS cell")
+        )
 
     def conformance(self) -> DataFrame:
         """One row per file of a known kind: its header, size, missing and surplus headings, and the verdict.
 
         ``reason`` says why a file is rejected and is null for an accepted one.
         """
-        row_no, header_row = F.col("row_no"), F.col("header_row")
+        row_no = F.col("row_no")
         # Headers lie within the top rows, so a bit per top row lets one pass count the rows below any header.
-        top_row_bit = F.when(row_no.between(0, KEYWORD_SEARCH_ROWS - 1), F.pow(F.lit(2), row_no).cast("bigint"))
-        readable = F.col("readable") if "readable" in self.grid.columns else F.lit(True)
-        files = (
-            self._known_files()
-            .groupBy("file_name", "kind")
-            .agg(
-                F.bit_or(top_row_bit).alias("top_rows"),
-                F.count_if(row_no >= KEYWORD_SEARCH_ROWS).alias("further_rows"),
-                F.bool_and(readable).alias("readable"),
-            )
-            .join(self._headers.drop("kind"), "file_name", "left")
-            .withColumn("missing_headings", self._missing_headings())
-        )
+        top_row_bit = F.when(row_no.between(0, KEYWORD_SEARCH_ROWS - 1), F.expr("shiftleft(1L, row_no)"))
         below_header = F.bit_count(F.expr("shiftright(top_rows, header_row + 1)")) + F.col("further_rows")
-        surplus = F.filter("headings", lambda heading: ~F.array_contains(self._needed_headings(), heading))
-        accepted = F.size("missing_headings") == 0
+        files = self._known_files.groupBy("file_name", "kind").agg(
+            F.bit_or(top_row_bit).alias("top_rows"),
+            F.count_if(row_no >= KEYWORD_SEARCH_ROWS).alias("further_rows"),
+            F.bool_and("readable" if "readable" in self.grid.columns else F.lit(True)).alias("readable"),
+        )
+        needed = self._needed_headings
+        missing = F.sort_array(F.coalesce(F.array_except(needed, "headings"), needed))
+        surplus = F.filter("headings", lambda heading: ~F.array_contains(needed, heading))
+        accepted = F.size(missing) == 0
         reason = (
             F.when(~F.col("readable"), "unreadable")
             .when(F.col("top_rows").isNull() & (F.col("further_rows") == 0), "empty")
-            .when(header_row.isNull(), "no header row")
-            .when(~accepted, F.concat(F.lit("missing headings: "), F.array_join("missing_headings", ", ")))
+            .when(F.col("header_row").isNull(), "no header row")
+            .when(~accepted, F.concat(F.lit("missing headings: "), F.array_join(missing, ", ")))
         )
-        return files.select(
+        return files.join(self._headers, ["file_name", "kind"], "left").select(
             "file_name",
             "kind",
             "header_row",
             or_zero(below_header).alias("data_rows"),
-            "missing_headings",
+            missing.alias("missing_headings"),
             or_zero(F.array_size(surplus)).cast("bigint").alias("dropped_columns"),
             accepted.alias("accepted"),
             reason.alias("reason"),
         )
 
+    def _below_header(self, layouts: Sequence[Layout]) -> DataFrame:
+        rows = self.grid.where(any_of(self._is_kind[layout.kind] for layout in layouts))
+        return self._positions.join(rows, spread_by=["row_no"], how="inner").where("row_no > header_row")
+
+    @cached_property
+    def _positions(self) -> Lookup:
+        """Per accepted file, the 0-based position of each field; of equal headings the leftmost counts."""
+        positions = F.transform(self._needed_headings, lambda name: F.array_position("headings", name).cast("int") - 1)
+        located = self._headers.select("file_name", "kind", "header_row", positions.alias("positions"))
+        return Lookup.computed(located.where("array_min(positions) >= 0"), "file_name")
+
     @cached_property
     def _headers(self) -> DataFrame:
         """One row per file that has a header: its ``kind``, ``header_row`` and ``headings``."""
-        is_header = self._by_kind(
-            lambda layout: keyword_hits().isNotNull()
-            if layout.header_row is None
-            else F.col("row_no") == layout.header_row
-        )
-        return checkpointed(
-            self._known_files()
-            .where((F.col("row_no") < KEYWORD_SEARCH_ROWS) & is_header)
+        fixed_row = self._by_kind(lambda layout: layout.header_row, "bigint")
+        is_header = F.coalesce(F.col("row_no") == fixed_row, keyword_hits().isNotNull())
+        return (
+            self._known_files.where((F.col("row_no") < KEYWORD_SEARCH_ROWS) & is_header)
             .groupBy("file_name", "kind")
             .agg(F.min("row_no").alias("header_row"), F.min_by("cells", "row_no").alias("headings"))
         )
 
     @cached_property
-    def _positions(self) -> Lookup:
-        """Per accepted file, the 0-based position of each field; of equal headings the leftmost counts."""
-        positions = F.transform(
-            self._needed_headings(), lambda heading: (F.array_position("headings", heading) - 1).cast("int")
-        )
-        accepted = self._headers.where(F.size(self._missing_headings()) == 0)
-        return Lookup(accepted.select("file_name", "header_row", positions.alias("positions")), "file_name")
-
     def _known_files(self) -> DataFrame:
-        kind = F.coalesce(*[F.when(layout.matches_file(), layout.kind) for layout in self.layouts])
-        return self.grid.withColumn("kind", kind).where(F.col("kind").isNotNull())
+        kind = F.coalesce(*[F.when(is_kind, name) for name, is_kind in self._is_kind.items()])
+        return self.grid.where(any_of(self._is_kind.values())).withColumn("kind", kind)
 
+    @cached_property
     def _needed_headings(self) -> Column:
-        return self._by_kind(lambda layout: F.lit(layout.headings))
-
-    def _missing_headings(self) -> Column:
-        needed = self._needed_headings()
-        return F.sort_array(F.coalesce(F.array_except(needed, "headings"), needed))
+        return self._by_kind(lambda layout: layout.headings, "array<string>")
 
-    def _by_kind(self, value: Callable[[Layout], Column]) -> Column:
-        return F.coalesce(*[F.when(F.col("kind") == layout.kind, value(layout)) for layout in self.layouts])
+    def _by_kind(self, value: Callable[[Layout], object], data_type: str) -> Column:
+        """A property of the layout that column ``kind`` names."""
+        values = {layout.kind: value(layout) for layout in self.layouts}
+        return constant(values, f"map<string,{data_type}>")[F.col("kind")]

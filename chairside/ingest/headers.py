@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chairside.functions.services import mentions
-from chairside.functions.text import is_filled
+from chairside.functions.text import is_filled, mentions
 
 # Words in the headings of a transaction report.
 HEADER_KEYWORDS = ("checkout", "transaction", "customer", "service", "qty")

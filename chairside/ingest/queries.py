@@ -10,7 +10,7 @@ from chairside.identity.pseudonyms import IdentityMap, identity_store, number_na
 from chairside.ingest import headers, records
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import CANCELLATIONS, CUSTOMERS, SERVICES, TRANSACTIONS, Content, Layout
-from chairside.sources.folders import checkpointed, work_folder
+from chairside.sources.folders import work_folder
 from chairside.sources.tables import read_table, write_table
 from chairside.sources.workbooks import NO_ROW, read_workbooks, unpack_files
 
@@ -59,7 +59,7 @@ def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_identity_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the client and stylist names of all exports in first-seen order; store and return the map."""
     store = identity_store(spark, output_dir or work_folder(spark, "identities"))
-    store.replace(number_names(records.with_names(waiting_exports(spark, data_dir))))
+    store.replace(number_names(records.name_sightings(waiting_exports(spark, data_dir))))
     return store.read()
 
 
@@ -86,6 +86,6 @@ def ingest_services(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _ingest(spark: SparkSession, data_dir: str, layout: Layout, output_dir: str | None) -> DataFrame:
     exports = waiting_exports(spark, data_dir)
-    identities = IdentityMap(checkpointed(number_names(records.with_names(exports))))
-    table = records.raw_table(records.named_records(exports, layout), layout, identities)
+    identities = IdentityMap(number_names(records.name_sightings(exports)))
+    table = records.raw_table(exports, layout, identities)
     return write_table(table, output_dir or work_folder(spark, "raw"), layout.table)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chairside.functions.parsing import parse_count, parse_money, parse_timestamp
 from chairside.functions.text import is_filled, name_key
-from chairside.identity.pseudonyms import IdentityMap
+from chairside.functions.values import constant
+from chairside.identity.pseudonyms import ENTITY_OF_COLUMN, IdentityMap
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import Content, Layout
-from chairside.operators.reshape import stacked
 
 _READERS: Mapping[Content, Callable[[Column], Column]] = {
     Content.COUNT: parse_count,
@@ -26,30 +26,31 @@ def named_records(exports: Exports, layout: Layout) -> DataFrame:
     return exports.data_rows(layout).withColumns(typed)
 
 
-def with_names(exports: Exports) -> list[DataFrame]:
-    """The named records of every report that has names, in the order in which names are numbered."""
-    return [named_records(exports, layout) for layout in exports.layouts if layout.fields_of(Content.NAME)]
-
-
-def raw_table(named: DataFrame, layout: Layout, identities: IdentityMap) -> DataFrame:
-    """Named records as they are stored: with pseudonyms, and without undated rows such as footers."""
+def raw_table(exports: Exports, layout: Layout, identities: IdentityMap) -> DataFrame:
+    """A report's rows as they are stored: typed, with pseudonyms, and without undated rows such as footers."""
+    named = named_records(exports, layout)
     dated = named.where(F.col(layout.dated_by).isNotNull()) if layout.dated_by else named
     return identities.pseudonymize(dated, spread_by=["file_name", "row_no"])
 
 
+def name_sightings(exports: Exports) -> DataFrame:
+    """Every name in the exports, undated rows included, with a ``place`` that sorts by report, file and row."""
+    return (
+        exports.cells(Content.NAME)
+        .select(
+            constant(ENTITY_OF_COLUMN, "map<string,string>")[F.col("column")].alias("entity"),
+            name_key(F.col("cell")).alias("name_key"),
+            F.struct("report_no", "file_name", "row_no").alias("place"),
+        )
+    )
+
+
 def read_cells(exports: Exports, content: Content, value: str) -> DataFrame:
     """One row per cell of one content type in all reports, to see what a load would lose.
 
     Column ``value`` holds what was read, and ``unreadable`` flags a filled cell that gave nothing.
     """
-    cells = stacked(
-        exports.data_rows(layout).select(
-            "file_name",
-            "row_no",
-            F.inline(F.array(*[F.struct(F.lit(f.heading).alias("heading"), F.col(f.column).alias("cell")) for f in fields])),
-        )
-        for layout in exports.layouts
-        if (fields := layout.fields_of(content))
-    )
-    parsed = cells.withColumn(value, _READERS[content](F.col("cell")))
-    return parsed.withColumn("unreadable", F.col(value).isNull() & is_filled(F.col("cell"))).drop("cell")
+    cell = F.col("cell")
+    parsed = exports.cells(content).withColumn(value, _READERS[content](cell))
+    unreadable = F.col(value).isNull() & is_filled(cell)
+    return parsed.select("file_name", "row_no", "heading", value, unreadable.alias("unreadable"))

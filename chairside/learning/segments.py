@@ -5,13 +5,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chairside.session import in_parallel
 from chairside.sources.folders import checkpointed
 
 # For training, clients are pooled into cells this many standard deviations wide.
 _CELL_WIDTH = 0.2
+_SEEDS = (1, 2, 3)
 
 
-def client_segments(retention: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def client_segments(retention: DataFrame, segments: int = 5) -> DataFrame:
     """Each client's logarithmic recency, frequency and spend, and their k-means ``segment``.
 
     Features are scaled to unit variance. K-means runs on the weighted centres of a fine grid of cells, so its
@@ -25,20 +27,26 @@ def client_segments(retention: DataFrame, segments: int = 5, seed: int = 1) -> D
     clients = checkpointed(retention.select("client_id", *[feature.alias(name) for name, feature in features.items()]))
     spreads = clients.agg(*[F.stddev_pop(name) for name in features]).first()
     scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(features, spreads, strict=True)]
-    centres = sorted(_learn_centres(clients, scaled, segments, seed), key=lambda centre: centre[::-1])
+    centres = sorted(_learn_centres(clients, scaled, segments), key=lambda centre: centre[::-1])
     return clients.withColumn("segment", _nearest(scaled, centres))
 
 
-def _learn_centres(clients: DataFrame, scaled: list[Column], segments: int, seed: int) -> list[list[float]]:
-    cells = checkpointed(
-        clients.groupBy(*[F.floor(axis / _CELL_WIDTH) for axis in scaled]).agg(
-            array_to_vector(F.array(*[F.avg(axis) for axis in scaled])).alias("features"), F.count("*").alias("clients")
-        )
+def _learn_centres(clients: DataFrame, scaled: list[Column], segments: int) -> list[list[float]]:
+    """The best centres of a few k-means runs, since a single one can settle on a poor split."""
+    cell = F.array(*[F.floor(axis / _CELL_WIDTH) for axis in scaled]).alias("cell")
+    centre = array_to_vector(F.array(*[F.avg(axis) for axis in scaled])).alias("features")
+    # Logarithms span a few standard deviations, so there are some thousand cells. A fixed order makes runs repeat.
+    grid = clients.groupBy(cell).agg(centre, F.count("*").alias("clients"))
+    cells = checkpointed(grid.repartition(1).sortWithinPartitions("cell"))
+    if len(first_cells := cells.take(segments + 1)) <= segments:
+        return [row.features.tolist() for row in first_cells] or [[0.0] * len(scaled)]
+    fits = in_parallel(
+        clients.sparkSession,
+        lambda seed: KMeans(k=segments, seed=seed, weightCol="clients", maxIter=40, tol=5e-3).fit(cells),
+        _SEEDS,
     )
-    if cells.isEmpty():
-        return [[0.0] * len(scaled)]
-    model = KMeans(k=segments, seed=seed, weightCol="clients", tol=1e-2).fit(cells)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    best = min(fits.values(), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

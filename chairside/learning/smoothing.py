@@ -1,6 +1,7 @@
-"""Additive Holt-Winters with a damped trend, fitted to many series at once inside a Spark task.
+"""Multiplicative Holt-Winters with a damped trend, fitted to many count series at once inside a Spark task.
 
 The recursions are those of Gardner and McKenzie, "Seasonal Exponential Smoothing with Damped Trends" (1989).
+The season scales with the level, so it grows with a stylist's book and vanishes when they leave.
 """
 
 from itertools import product
@@ -10,7 +11,12 @@ import numpy as np
 # The smoothing weights that are tried for level, trend and season.
 _WEIGHTS = tuple(product((0.05, 0.1, 0.2, 0.35, 0.6), (0.0, 0.005), (0.0, 0.1)))
 _DAMPING = 0.9
-_SEASON_SMOOTHING = {-2: 1 / 9, -1: 2 / 9, 0: 3 / 9, 1: 2 / 9, 2: 1 / 9}
+
+# How a week's starting season is blended with that of its neighbours.
+_NEIGHBOUR_WEIGHTS = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
+
+# Counts can be zero, so a seasonal factor is kept above this and can always be divided by.
+_MIN_FACTOR = 0.1
 
 
 def holt_winters(series: np.ndarray, period: int, horizon: int) -> np.ndarray:
@@ -22,19 +28,21 @@ def holt_winters(series: np.ndarray, period: int, horizon: int) -> np.ndarray:
 
 
 def _initial_season(series: np.ndarray, period: int) -> np.ndarray:
-    """Each position's mean distance from a moving yearly mean, blended with its neighbours.
+    """Each position's counts relative to a moving yearly mean, pooled over all years and with its neighbours.
 
-    A few years give each week only a few noisy counts, and unblended they would be replayed as a season.
+    A few years give each week only a few noisy counts, and unpooled they would be replayed as a season.
     """
-    steps = np.arange(series.shape[1])
+    n_steps = series.shape[1]
     totals = np.pad(series.cumsum(axis=1), ((0, 0), (1, 0)))
-    start = np.clip(steps - period // 2, 0, max(len(steps) - period, 0))
-    stop = np.minimum(start + period, len(steps))
-    detrended = series - (totals[:, stop] - totals[:, start]) / (stop - start)
-    at_position = (steps[:, None] % period == np.arange(period)).astype(float)
-    season = np.einsum("st,tp->sp", detrended, at_position) / np.maximum(at_position.sum(axis=0), 1)
-    season = sum(weight * np.roll(season, shift, axis=1) for shift, weight in _SEASON_SMOOTHING.items())
-    return season - season.mean(axis=1, keepdims=True)
+    start = np.clip(np.arange(n_steps) - period // 2, 0, max(n_steps - period, 0))
+    stop = np.minimum(start + period, n_steps)
+    moving_mean = (totals[:, stop] - totals[:, start]) / (stop - start)
+
+    def pooled(values: np.ndarray) -> np.ndarray:
+        years = np.pad(values, ((0, 0), (0, -n_steps % period))).reshape(len(values), -1, period)
+        return 1 + sum(weight * np.roll(years.sum(axis=1), by, axis=1) for by, weight in _NEIGHBOUR_WEIGHTS.items())
+
+    return np.maximum(pooled(series) / pooled(moving_mean), _MIN_FACTOR)
 
 
 def _smooth(
@@ -46,12 +54,13 @@ def _smooth(
     level = series[:, : period // 4].mean(axis=1)
     trend, squared_error = np.zeros_like(level), np.zeros_like(level)
     for step, observed in enumerate(series.T):
-        trend *= _DAMPING
-        error = observed - (level + trend + season[step % period])
-        level += trend + level_weight * error
-        trend += trend_weight * error
-        season[step % period] += season_weight * error
+        factor = season[step % period]
+        expected_level = level + _DAMPING * trend
+        error = observed - expected_level * factor
+        level = expected_level + level_weight * error / factor
+        trend = _DAMPING * trend + trend_weight * error / factor
+        season[step % period] = np.maximum(factor + season_weight * error / np.maximum(level, 1), _MIN_FACTOR)
         squared_error += error**2
     ahead = np.arange(horizon)
     drift = np.outer(trend, np.cumsum(_DAMPING ** (ahead + 1)))
-    return squared_error, level[:, None] + drift + season[(series.shape[1] + ahead) % period].T
+    return squared_error, (level[:, None] + drift) * season[(series.shape[1] + ahead) % period].T

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chairside.marts import retention, star, visits
 from chairside.settings import AS_OF
-from chairside.sources.folders import work_folder
+from chairside.sources.folders import checkpointed, work_folder
 from chairside.sources.tables import read_table, write_table
 
 
@@ -27,7 +27,8 @@ def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit with the client's previous visit and the days between the two."""
-    return visits.with_previous_visit(visit_details(spark, data_dir).select(*visits.VISIT_KEY))
+    linked = visits.link_visits(visit_details(spark, data_dir))
+    return linked.select("client_id", "visit_date", "prev_visit", "gap_days")
 
 
 def visit_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def client_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def overdue_regulars(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The regulars who are past their personal rebooking cycle, most valuable first."""
-    return retention.by_value(retention.overdue_regulars(client_retention(spark, data_dir, as_of)))
+    # A global sort reads its input twice, so the short list is computed first.
+    return retention.by_value(checkpointed(retention.overdue_regulars(client_retention(spark, data_dir, as_of))))
 
 
 def service_cycles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.dates import days_between, window_has_elapsed
 from chairside.functions.measures import money_sum, percent, ratio, whole_money
-from chairside.marts.visits import with_next_visit, with_previous_visit
+from chairside.marts.visits import CLIENT_KEY, link_visits
 from chairside.settings import DEFAULT_RULE, OutreachRule
 from chairside.sources.schemas import TABLES
 
@@ -22,8 +22,8 @@ def client_rhythms(visits: DataFrame, *extra: Column) -> DataFrame:
     """
     credited_day = F.when(F.col("stylist_id").isNotNull(), F.col("visit_date"))
     return (
-        with_previous_visit(visits)
-        .groupBy("client_id")
+        link_visits(visits)
+        .groupBy(*CLIENT_KEY)
         .agg(
             F.count("*").alias("n_visits"),
             F.min("visit_date").alias("first_visit"),
@@ -33,6 +33,7 @@ def client_rhythms(visits: DataFrame, *extra: Column) -> DataFrame:
             F.max_by("stylist_id", credited_day).alias("last_stylist"),
             *extra,
         )
+        .drop("client_hash")
     )
 
 
@@ -89,7 +90,7 @@ def service_cycles(visits: DataFrame, as_of: date) -> DataFrame:
     Visits are first counted per gap length, so the exact median reads a few thousand rows at any scale.
     """
     gaps = (
-        with_next_visit(visits)
+        link_visits(visits)
         .groupBy("primary_category", "days_to_next")
         .agg(F.count("*").alias("n"), F.count_if(window_has_elapsed("visit_date", YEAR_DAYS, as_of)).alias("mature"))
     )

@@ -10,8 +10,7 @@ from chairside.functions.measures import money_total, or_zero
 from chairside.functions.services import ADD_ON, SERVICE, is_service
 from chairside.functions.text import letter_label
 from chairside.operators.joins import Lookup
-from chairside.operators.ordering import with_running_totals
-from chairside.sources.folders import checkpointed
+from chairside.operators.ordering import with_rank
 
 FIRST_TIME, ESTABLISHED, UNKNOWN = "first_time", "established", "unknown"
 
@@ -52,7 +51,7 @@ def dim_stylists(transactions: DataFrame, appointments: DataFrame) -> DataFrame:
     )
     booked = mentions.groupBy("stylist_id").agg(F.count_if(F.col("role") == 0).alias("appointments"))
     stylists = sales.join(booked, "stylist_id", "full").where(F.col("stylist_id").isNotNull())
-    numbered = with_running_totals(stylists, [F.xxhash64("stylist_id"), "stylist_id"], {"number": F.lit(1)})
+    numbered = with_rank(stylists, [F.xxhash64("stylist_id"), "stylist_id"], "number")
     return numbered.select(
         "stylist_id",
         "first_sale",
@@ -76,7 +75,7 @@ def with_tenure(bookings: DataFrame, lines: DataFrame, start: str, spread_by: Se
         .when(F.col("first_visit") < F.to_date(start), ESTABLISHED)
         .otherwise(FIRST_TIME)
     )
-    known = Lookup(checkpointed(first_seen), "client_id").join(bookings, spread_by=spread_by)
+    known = Lookup.computed(first_seen, "client_id").join(bookings, spread_by=spread_by)
     return known.withColumn("tenure", tenure).drop("first_visit")
 
 

@@ -5,6 +5,8 @@ even the walk-in placeholder, which can hold a large share of all lines, with on
 Any window or join by client over visits is therefore bounded by the length of the history.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from chairside.functions.services import (
 )
 from chairside.sources.schemas import TABLES
 
-VISIT_KEY = ("client_id", "visit_date")
+VISIT_KEY = ("visit_date", "client_id")
+CLIENT_KEY = ("client_hash", "client_id")
+
+_LINKS = ("prev_visit", "gap_days", "days_to_next")
 
 
 def service_lines(transactions: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def roll_up_visits(lines: DataFrame, rules: CategoryRules = CATEGORY_RULES) -> D
     takes the most telling category of any of its lines. Spark computes only the columns that get used.
     """
     credit = _best_credit("price")
-    return lines.groupBy("client_id", F.to_date("visit_date").alias("visit_date")).agg(
+    return lines.groupBy(F.to_date("visit_date").alias("visit_date"), "client_id").agg(
         credit["stylist_id"].alias("stylist_id"),
         credit["price"].alias("credit_price"),
         F.count("*").alias("n_services"),
@@ -80,30 +85,47 @@ def visit_facts(visits: DataFrame) -> DataFrame:
 
 def visit_categories(visits: DataFrame) -> DataFrame:
     """Each visit's category and revenue, as published."""
-    return visits.select(*VISIT_KEY, "primary_category", F.col("service_revenue").alias("revenue"))
+    return visits.select("client_id", "visit_date", "primary_category", F.col("service_revenue").alias("revenue"))
+
+
+def with_client_key(rows: DataFrame) -> DataFrame:
+    """Add the hash that leads ``CLIENT_KEY``.
+
+    Spark sorts by the first eight bytes of the first key as far as it can, and all pseudonyms begin alike.
+    Grouping by a hash ahead of the id gives the same groups and restores that shortcut.
+    """
+    return rows if "client_hash" in rows.columns else rows.withColumn("client_hash", F.xxhash64("client_id"))
 
 
 def client_timeline() -> WindowSpec:
     """A client's visits in date order."""
-    return Window.partitionBy("client_id").orderBy("visit_date")
+    return Window.partitionBy(*CLIENT_KEY).orderBy("visit_date")
 
 
-def with_previous_visit(visits: DataFrame) -> DataFrame:
-    """Add ``prev_visit`` and ``gap_days``, the days since it. Both are null on a first visit."""
-    return visits.withColumn("prev_visit", F.lag("visit_date").over(client_timeline())).withColumn(
-        "gap_days", days_between("prev_visit", "visit_date")
+def link_visits(visits: DataFrame) -> DataFrame:
+    """Add ``prev_visit``, the ``gap_days`` since it and the ``days_to_next`` visit; null where there is none.
+
+    Visits that are linked already are returned as they are, so several analyses can share one sort.
+    """
+    if set(_LINKS) <= set(visits.columns):
+        return visits
+    timeline = client_timeline()
+    previous, following = F.lag("visit_date").over(timeline), F.lead("visit_date").over(timeline)
+    return (
+        with_client_key(visits)
+        .withColumns({"prev_visit": previous, "days_to_next": days_between("visit_date", following)})
+        .withColumn("gap_days", days_between("prev_visit", "visit_date"))
     )
 
 
-def with_next_visit(visits: DataFrame) -> DataFrame:
-    """Add ``days_to_next``, the days until the client's next visit; null on their last one."""
-    return visits.withColumn("days_to_next", days_between("visit_date", F.lead("visit_date").over(client_timeline())))
+def visits_until(visits: DataFrame, day: date) -> DataFrame:
+    """The visits up to and including ``day``, without any links to later ones."""
+    return visits.where(F.col("visit_date") <= F.lit(day)).drop(*_LINKS)
 
 
 def first_visits(visits: DataFrame) -> DataFrame:
     """Each client's first visit, dated ``first_visit``, with the ``days_to_next`` until their second."""
-    numbered = with_next_visit(visits).withColumn("visit_no", F.row_number().over(client_timeline()))
-    return numbered.where(F.col("visit_no") == 1).drop("visit_no").withColumnRenamed("visit_date", "first_visit")
+    return link_visits(visits).where("prev_visit IS NULL").withColumnRenamed("visit_date", "first_visit")
 
 
 def _best_credit(price: str) -> Column:

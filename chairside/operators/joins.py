@@ -3,9 +3,11 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chairside.sources.folders import checkpointed
+
 # A key is hot if it holds this share of the rows. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.01
 SALTS = 1024
@@ -16,14 +18,26 @@ _SALT = "_salt"
 class Lookup:
     """A table with one row per ``key``, to be joined without sending all rows of one key to one task.
 
-    The table is measured once, so pass a stored or checkpointed one. It is broadcast if it fits the
-    session's ``spark.sql.autoBroadcastJoinThreshold``; otherwise each join salts its hot keys.
+    The table is measured once. It is broadcast if it fits the session's
+    ``spark.sql.autoBroadcastJoinThreshold``; otherwise each join salts its hot keys.
     """
 
-    def __init__(self, table: DataFrame, key: str):
-        self._table = table
-        self._key = key
-        self._is_small = fits_broadcast(table)
+    def __init__(self, table: DataFrame, key: str, n_bytes: int):
+        self.table = table
+        self.key = key
+        self.is_small = n_bytes <= _as_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+    @classmethod
+    def stored(cls, table: DataFrame, key: str) -> "Lookup":
+        """For a table that is cheap to read again, such as a written one."""
+        return cls(table, key, table.agg(_size()).first()["n_bytes"] or 0)
+
+    @classmethod
+    def computed(cls, table: DataFrame, key: str) -> "Lookup":
+        """For a table that takes work: it is checkpointed, and measured while that is written."""
+        measured = Observation()
+        saved = checkpointed(table.observe(measured, _size()))
+        return cls(saved, key, measured.get["n_bytes"] or 0)
 
     def join(self, rows: DataFrame, *, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``rows`` to the table.
@@ -32,18 +46,9 @@ class Lookup:
             spread_by: Columns of ``rows`` that tell the rows of one key apart.
             how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         """
-        if self._is_small:
-            return rows.join(F.broadcast(self._table), self._key, how)
-        return salted_join(rows, self._table, self._key, hot_keys(rows, self._key), spread_by=spread_by, how=how)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's rows, written out as JSON, stay within the session's broadcast threshold."""
-    limit = _as_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if limit <= 0:
-        return False
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        return salted_join(rows, self.table, self.key, hot_keys(rows, self.key), spread_by=spread_by, how=how)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -65,6 +70,11 @@ def salted_join(
     return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
 
 
+def _size() -> Column:
+    """Aggregate: the bytes that the rows take as JSON, which is no less than Spark needs for them."""
+    return F.expr("sum(octet_length(to_json(struct(*)))) AS n_bytes")
+
+
 def _as_bytes(size: str) -> int:
     """A Spark size setting such as ``10485760b``, ``64MB`` or ``-1``, in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", size.strip().lower()).groups()

@@ -1,4 +1,9 @@
-"""Exact ranks, running totals and medians over a whole table, without sorting it in one task."""
+"""Exact ranks, running totals and medians over a whole table, without sorting it in one task.
+
+Rows are cut into ranges of the sort order, each range is counted or summed on its own, and the totals of
+the earlier ranges are added as an offset. Spark picks the range bounds from a sample, so the ranges are
+checkpointed before anything depends on them; losing an executor cannot shift a row to another rank.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,9 +11,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.measures import or_zero
+from chairside.functions.values import constant
 from chairside.sources.folders import checkpointed
 
-_RANGE = "_range"
+_RANGE, _POSITION = "_range", "_position"
+
+
+def with_rank(rows: DataFrame, order_by: Sequence[Column | str], name: str, within: str | None = None) -> DataFrame:
+    """Number the rows from 1 as column ``name``, with one shuffle. The result is cheap to read repeatedly.
+
+    Args:
+        order_by: An order without ties.
+        within: A non-null text column with a handful of values, each of which is numbered on its own.
+    """
+    group, order = (F.col(within), [within, *order_by]) if within else (F.lit(""), order_by)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # These ids leave gaps between ranges, but count up by one within a sorted range.
+    ranged = checkpointed(in_order.withColumns({_RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
+    pieces = sorted(ranged.groupBy(_RANGE, group).agg(F.min(_POSITION), F.count("*")).collect())
+
+    shifts: dict[str, list[int]] = {}
+    numbered: dict[str, int] = {}
+    for range_no, label, first_position, size in pieces:
+        of_group = shifts.setdefault(label, [])
+        of_group += [0] * (range_no - len(of_group)) + [numbered.get(label, 0) + 1 - first_position]
+        numbered[label] = numbered.get(label, 0) + size
+    shift = constant(shifts, "map<string,array<bigint>>")[group][F.col(_RANGE)]
+    return ranged.withColumn(name, F.col(_POSITION) + shift).drop(_RANGE, _POSITION)
 
 
 def with_running_totals(
@@ -16,14 +45,10 @@ def with_running_totals(
 ) -> DataFrame:
     """Add, for each non-null amount, its running total ``<name>`` and its group's total ``<name>_total``.
 
-    The running total of ``lit(1)`` is the row's rank. Rows are cut into ranges of the sort order, each
-    range is summed on its own, and the sums of the earlier ranges are added as an offset. Spark picks the
-    range bounds from a sample, so the ranges are checkpointed before anything depends on them.
-
     Args:
         order_by: An order without ties within a group.
-        group_by: Non-null columns with few values, such as an entity or a month. The offsets are broadcast;
-            they have at most one row per shuffle partition plus one per group.
+        group_by: Non-null columns with few values, such as a month. The offsets are broadcast; they have at
+            most one row per shuffle partition plus one per group.
     """
     ranged = checkpointed(rows.repartitionByRange(*group_by, *order_by).withColumn(_RANGE, F.spark_partition_id()))
     piece = [*group_by, _RANGE]

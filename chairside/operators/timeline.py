@@ -3,7 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chairside.operators.reshape import stacked
+
 _DAY, _AT, _EVENT, _IS_PROBE = "_day", "_at", "_event", "_is_probe"
+_BLOCK_DAYS = 16
+
+
+def events_near(events: DataFrame, probes: DataFrame, key: str, event_time: str, probe_time: str, days: int) -> DataFrame:
+    """Thin out ``events``, keeping at least those up to ``days`` calendar days after a probe of their key.
+
+    Where probes are rare this spares :func:`with_next_event` most of its input. Rows meet by key and block of
+    days, so a hot key is spread over its blocks.
+    """
+    probe_day, event_day = (F.unix_date(F.to_date(time)) for time in (probe_time, event_time))
+    reach = F.sequence(F.floor(probe_day / _BLOCK_DAYS), F.floor((probe_day + days) / _BLOCK_DAYS))
+    blocks = probes.select(F.explode(reach).alias("_block"), key).distinct()
+    kept = events.withColumn("_block", F.floor(event_day / _BLOCK_DAYS)).join(blocks, ["_block", key], "left_semi")
+    return kept.select(*events.columns)
 
 
 def with_next_event(
@@ -18,10 +34,9 @@ def with_next_event(
     Keys and times must not be null. Pass distinct rows, so that copies do not pile up within a day.
     """
     probe_rows = probes.withColumns({_AT: F.col(probe_time), _IS_PROBE: F.lit(True)})
-    event_rows = events.select(
-        key, F.col(event_time).alias(_AT), F.col(event_time).alias(_EVENT), F.lit(False).alias(_IS_PROBE)
-    )
-    timeline = probe_rows.unionByName(event_rows, allowMissingColumns=True).withColumn(_DAY, F.to_date(_AT))
+    event_rows = events.select(key, F.col(event_time).alias(_EVENT))
+    as_event = {_AT: F.col(_EVENT), _IS_PROBE: F.lit(False)}
+    timeline = stacked([probe_rows, event_rows.withColumns(as_event)]).withColumn(_DAY, F.to_date(_AT))
 
     later_days = Window.partitionBy(key).orderBy(F.desc(_DAY)).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -29,14 +44,14 @@ def with_next_event(
         .agg(F.min(_EVENT).alias("first_event"), F.bool_or(_IS_PROBE).alias("is_probed"))
         .withColumn(_EVENT, F.min("first_event").over(later_days))
         .where(F.col("is_probed") & F.col(_EVENT).isNotNull())
-        .select(key, _DAY, _EVENT, F.col(_EVENT).alias(_AT), F.lit(False).alias(_IS_PROBE))
+        .select(key, _DAY, _EVENT)
     )
 
     # Walking backwards, a probe sees the events passed so far; at equal times the order decides which.
     at_equal_times = F.desc(_IS_PROBE) if strictly_after else F.asc(_IS_PROBE)
     passed = Window.partitionBy(_DAY, key).orderBy(F.desc(_AT), at_equal_times)
     return (
-        timeline.unionByName(carried, allowMissingColumns=True)
+        stacked([timeline, carried.withColumns(as_event)])
         .withColumn(event_time, F.min(_EVENT).over(passed.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .where(_IS_PROBE)
         .select(*probes.columns, event_time)

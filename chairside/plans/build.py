@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from chairside.functions.measures import money_sum
 from chairside.marts.retention import by_value, client_retention, overdue_regulars, service_cycles
-from chairside.marts.visits import roll_up_visits, service_lines, visit_categories, visit_facts
+from chairside.marts.visits import link_visits, roll_up_visits, service_lines, visit_categories
 from chairside.operators.reshape import stacked
-from chairside.quality.validation import Verdict, build_checks
+from chairside.quality.validation import Verdict, check_tables
 from chairside.session import in_parallel
 from chairside.settings import SINGLE_SALON_BANDS, CheckBands
 from chairside.sources.folders import checkpointed, child, read_marker, write_marker
@@ -59,12 +59,15 @@ class Build:
 
 
 def compute_marts(transactions: DataFrame, as_of: date) -> Marts:
-    """The five tables, unwritten. The sale lines are read once, into a checkpoint of the visits."""
-    visits = checkpointed(roll_up_visits(service_lines(transactions)).select(*TABLES["fct_visits"], "primary_category"))
+    """The five tables, unwritten.
+
+    Sale lines are read once and visits sorted by client once, into a checkpoint that all five start from.
+    ``fct_visits`` still has the links between visits, so reports on it need not sort again.
+    """
+    rolled_up = roll_up_visits(service_lines(transactions)).select(*TABLES["fct_visits"], "primary_category")
+    visits = checkpointed(link_visits(rolled_up))
     retention = client_retention(visits, as_of)
-    return Marts(
-        visit_facts(visits), retention, overdue_regulars(retention), visit_categories(visits), service_cycles(visits, as_of)
-    )
+    return Marts(visits, retention, overdue_regulars(retention), visit_categories(visits), service_cycles(visits, as_of))
 
 
 def build_marts(
@@ -72,7 +75,7 @@ def build_marts(
 ) -> Build:
     """Write the five tables in place of earlier ones, run every check on them and record the verdict."""
     transactions = read_table(spark, raw_dir, "raw_transactions")
-    computed = compute_marts(transactions, as_of)._asdict()
+    computed = {name: rows.select(*TABLES[name]) for name, rows in compute_marts(transactions, as_of)._asdict().items()}
     write_marker(spark, child(marts_dir, STATUS_FILE), json.dumps({"usable": False}))
 
     from_visits = [name for name in computed if name != "mart_outreach"]
@@ -80,7 +83,7 @@ def build_marts(
     outreach = by_value(overdue_regulars(written["mart_client_retention"]))
     marts = Marts(**written, mart_outreach=write_table(outreach, marts_dir, "mart_outreach"))
 
-    verdict = Verdict.of(build_checks(transactions, marts.fct_visits, marts.mart_outreach, marts.fct_visit_category, bands))
+    verdict = Verdict.of(check_tables(transactions, marts.fct_visits, marts.mart_outreach, marts.fct_visit_category, bands))
     status = {"usable": verdict.usable, "as_of": as_of, "checks": [result._asdict() for result in verdict.results]}
     write_marker(spark, child(marts_dir, STATUS_FILE), json.dumps(status, default=str, indent=2))
     return Build(marts, verdict)

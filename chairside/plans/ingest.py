@@ -14,7 +14,7 @@ from chairside.identity.pseudonyms import IdentityMap, identity_store, number_na
 from chairside.ingest import profiling
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import LAYOUTS, Layout
-from chairside.ingest.records import named_records, raw_table, with_names
+from chairside.ingest.records import name_sightings, raw_table
 from chairside.operators.reshape import stacked
 from chairside.session import cached, in_parallel
 from chairside.sources.folders import checkpointed, child, write_marker
@@ -59,13 +59,13 @@ def ingest_grid(grid: DataFrame, output_dir: str) -> Ingested:
     spark, warehouse, exports = grid.sparkSession, Warehouse(output_dir), Exports(grid)
     write_marker(spark, child(warehouse.raw, INGESTED_MARKER))
     names = identity_store(spark, warehouse.identities)
-    names.replace(number_names(with_names(exports)))
+    names.replace(number_names(name_sightings(exports)))
     identities = IdentityMap(names.read())
 
     def write(layout: Layout | None) -> DataFrame:
         if layout is None:
             return write_table(exports.conformance(), warehouse.operations, FILE_REPORT)
-        return write_table(raw_table(named_records(exports, layout), layout, identities), warehouse.raw, layout.table)
+        return write_table(raw_table(exports, layout, identities), warehouse.raw, layout.table)
 
     written = in_parallel(spark, write, [*LAYOUTS, None])
     return Ingested({layout.kind: written[layout] for layout in LAYOUTS}, written[None])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chairside.identity.pseudonyms import IdentityMap, extend_stored_map, identity_store
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import TRANSACTIONS
-from chairside.ingest.records import named_records, raw_table, with_names
+from chairside.ingest.records import name_sightings, raw_table
 from chairside.operators.joins import Lookup
 from chairside.sources.folders import checkpointed, child
 from chairside.sources.schemas import TABLES
@@ -24,8 +24,8 @@ from chairside.sources.warehouse import Warehouse
 def latest_ticket_lines(lines: DataFrame) -> DataFrame:
     """Of each ticket, the lines from the file whose name sorts last, which is its latest export."""
     ticketed = lines.where(F.col("transaction_id").isNotNull())
-    latest = checkpointed(ticketed.groupBy("transaction_id").agg(F.max("file_name").alias("latest_file")))
-    matched = Lookup(latest, "transaction_id").join(ticketed, spread_by=["file_name", "row_no"], how="inner")
+    latest = ticketed.groupBy("transaction_id").agg(F.max("file_name").alias("latest_file"))
+    matched = Lookup.computed(latest, "transaction_id").join(ticketed, spread_by=["file_name", "row_no"], how="inner")
     return matched.where(F.col("file_name") == F.col("latest_file")).select(*lines.columns)
 
 
@@ -46,8 +46,8 @@ class SalesStore:
     def merge(self, grid: DataFrame, load_date: date) -> DataFrame:
         """Upsert the tickets in ``grid``. Lines without a ticket id cannot be matched; they are set aside and returned."""
         exports = Exports(grid)
-        identities = IdentityMap(extend_stored_map(self.identities, with_names(exports)))
-        typed = raw_table(named_records(exports, TRANSACTIONS), TRANSACTIONS, identities)
+        identities = IdentityMap(extend_stored_map(self.identities, name_sightings(exports)))
+        typed = raw_table(exports, TRANSACTIONS, identities)
         new_lines = checkpointed(typed.withColumn("load_date", F.lit(load_date)))
         unmatched = new_lines.where(F.col("transaction_id").isNull())
         set_aside = write_table(unmatched, self._warehouse.operations, f"lines_without_ticket_{load_date}")

@@ -1,6 +1,6 @@
 """Duplicates, invalid values and ids that lead nowhere. Each rule gives one row with its ``violations``."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,6 @@ from chairside.identity.pseudonyms import STYLIST
 from chairside.operators.reshape import stacked
 from chairside.sources.schemas import SALE_LINE
 
-CHECKED_TABLES = ("raw_transactions", "raw_customers", "raw_cancellations", "raw_services", "appointments", "identity_map")
-
 
 def duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows beyond the first of each key, with nulls equal."""
@@ -35,10 +33,16 @@ def orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return values.join(known, column, "left").agg(or_zero(F.sum(unknown)).alias("violations"))
 
 
-def integrity_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The standing integrity rules over the tables named in ``CHECKED_TABLES``, one row per rule."""
-    transactions, customers, cancellations, services, appointments, identities = (tables[n] for n in CHECKED_TABLES)
-    stylists = identities.where(F.col("entity") == STYLIST).withColumnRenamed("pseudo_id", "stylist_id")
+def integrity_checks(
+    transactions: DataFrame,
+    customers: DataFrame,
+    cancellations: DataFrame,
+    services: DataFrame,
+    appointments: DataFrame,
+    identity_map: DataFrame,
+) -> DataFrame:
+    """The standing integrity rules of the loaded tables, one row per rule."""
+    stylists = identity_map.where(F.col("entity") == STYLIST).withColumnRenamed("pseudo_id", "stylist_id")
     rules = {
         "duplicate_lines": duplicates(transactions, list(SALE_LINE)),
         "duplicate_customers": duplicates(customers.dropna(subset="client_id"), ["client_id"]),

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chairside.marts.queries import service_lines, visit_details
-from chairside.marts.retention import client_retention, overdue_regulars
+from chairside.identity.pseudonyms import read_identity_map
+from chairside.marts.queries import service_lines
 from chairside.quality import integrity, loads, profiling, reconciliation
-from chairside.quality.validation import Verdict, build_checks
+from chairside.quality.validation import Verdict, check_before_building
 from chairside.settings import AS_OF, SINGLE_SALON_BANDS, CheckBands
 from chairside.sources.tables import read_table
 
@@ -18,9 +18,7 @@ def validate_build(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, bands: CheckBands = SINGLE_SALON_BANDS
 ) -> DataFrame:
     """The seven checks that decide whether a build from these sale lines may be used."""
-    visits = visit_details(spark, data_dir)
-    outreach = overdue_regulars(client_retention(visits, as_of))
-    return build_checks(read_table(spark, data_dir, "raw_transactions"), visits, outreach, visits, bands)
+    return check_before_building(read_table(spark, data_dir, "raw_transactions"), as_of, bands)
 
 
 def build_verdict(
@@ -35,9 +33,10 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns({name: read_table(spark, data_dir, name) for name in RAW_TABLES})
 
 
-def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def integrity_checks(spark: SparkSession, data_dir: str, identity_dir: str | None = None) -> DataFrame:
     """Duplicates, invalid statuses and ids without a match in the loaded tables."""
-    return integrity.integrity_checks({name: read_table(spark, data_dir, name) for name in integrity.CHECKED_TABLES})
+    tables = [read_table(spark, data_dir, name) for name in (*RAW_TABLES, "appointments")]
+    return integrity.integrity_checks(*tables, read_identity_map(spark, identity_dir or data_dir))
 
 
 def load_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

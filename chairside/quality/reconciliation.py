@@ -14,7 +14,7 @@ from chairside.functions.measures import MONEY, money_total, or_zero, ratio
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import TRANSACTIONS, Content, Field, Layout
 from chairside.ingest.records import named_records
-from chairside.marts.visits import roll_up_visits, service_lines, with_next_visit, with_previous_visit
+from chairside.marts.visits import link_visits, roll_up_visits, service_lines, visits_until
 from chairside.operators.reshape import stacked
 from chairside.settings import RETURN_WINDOW_DAYS
 
@@ -84,7 +84,7 @@ def _computed_counts(exports: Exports, as_of: date) -> DataFrame:
     is_first = F.col("prev_visit").isNull()
     is_mature_first = is_first & window_has_elapsed("visit_date", RETURN_WINDOW_DAYS, as_of)
     return (
-        with_next_visit(with_previous_visit(visits.where(F.col("visit_date") <= F.lit(as_of))))
+        link_visits(visits_until(visits, as_of))
         .groupBy(F.substring_index("client_id", " ", 1).alias("branch"))
         .agg(
             F.count("*").alias("visits"),

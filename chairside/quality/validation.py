@@ -1,13 +1,16 @@
 """The seven checks that decide whether a build may be used."""
 
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chairside.functions.measures import MONEY
+from chairside.functions.measures import MONEY, or_zero
+from chairside.marts.retention import client_rhythms, is_overdue, with_absence
+from chairside.marts.visits import roll_up_visits, service_lines
 from chairside.operators.reshape import side_by_side
 from chairside.settings import SINGLE_SALON_BANDS, Band, CheckBands
 
@@ -28,7 +31,7 @@ class Verdict:
 
     @classmethod
     def of(cls, checks: DataFrame) -> "Verdict":
-        """Evaluate the handful of rows that :func:`build_checks` describes."""
+        """Evaluate a table of checks, which has one row for each."""
         return cls(tuple(CheckResult(*row) for row in checks.collect()))
 
     @property
@@ -47,29 +50,48 @@ class Verdict:
         return "\n".join([*lines, closing])
 
 
-def build_checks(
+def check_tables(
     transactions: DataFrame,
     visits: DataFrame,
     outreach: DataFrame,
     categorized: DataFrame,
     bands: CheckBands = SINGLE_SALON_BANDS,
 ) -> DataFrame:
-    """One row per check with its ``observed`` value and whether it ``passed``. An unknown value fails.
+    """One row per check of a written build, with its ``observed`` value and whether it ``passed``.
 
     Every check is evaluated whatever the others give, and each table is aggregated once.
     """
-    observed = side_by_side(
-        transactions.agg(
-            F.count("*").alias("transaction_rows"),
-            F.count_if(F.col("checkout_date").isNull()).alias("null_checkout_dates"),
-            F.sum("amount_paid").alias("total_revenue"),
-        ),
-        visits.agg(
-            F.count_if(F.col("client_id").isNull()).alias("null_visit_clients"),
-            F.count("*").alias("visits_below_lines"),
-        ),
+    return _judge(
+        transactions,
+        bands,
+        visits.agg(_nulls("client_id").alias("null_visit_clients"), F.count("*").alias("visits_below_lines")),
         outreach.agg(F.count("*").alias("outreach_rows")),
-        categorized.agg(F.count_if(F.col("primary_category").isNull()).alias("uncategorized_visits")),
+        categorized.agg(_nulls("primary_category").alias("uncategorized_visits")),
+    )
+
+
+def check_before_building(transactions: DataFrame, as_of: date, bands: CheckBands = SINGLE_SALON_BANDS) -> DataFrame:
+    """What :func:`check_tables` would say of a build from these sale lines, from one rollup and no writes."""
+    clients = client_rhythms(
+        roll_up_visits(service_lines(transactions)),
+        _nulls("client_id").alias("nameless"),
+        _nulls("primary_category").alias("uncategorized"),
+    )
+    observed = with_absence(clients, as_of).agg(
+        or_zero(F.sum("nameless")).alias("null_visit_clients"),
+        or_zero(F.sum("n_visits")).alias("visits_below_lines"),
+        F.count_if(is_overdue()).alias("outreach_rows"),
+        or_zero(F.sum("uncategorized")).alias("uncategorized_visits"),
+    )
+    return _judge(transactions, bands, observed)
+
+
+def _judge(transactions: DataFrame, bands: CheckBands, *mart_figures: DataFrame) -> DataFrame:
+    """Hold the observed values against their rules. An unknown value fails."""
+    line_figures = transactions.agg(
+        F.count("*").alias("transaction_rows"),
+        _nulls("checkout_date").alias("null_checkout_dates"),
+        F.sum("amount_paid").alias("total_revenue"),
     )
     rules = {
         "transaction_rows": _within(F.col("transaction_rows"), bands.transaction_rows),
@@ -88,7 +110,11 @@ def build_checks(
         )
         for name, passes in rules.items()
     ]
-    return observed.select(F.inline(F.array(*results)))
+    return side_by_side(line_figures, *mart_figures).select(F.inline(F.array(*results)))
+
+
+def _nulls(column: str) -> Column:
+    return F.count_if(F.col(column).isNull())
 
 
 def _within(value: Column, band: Band) -> Column:

@@ -9,16 +9,15 @@ import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.operators.joins import Lookup
-from chairside.sources.folders import checkpointed, child, list_names, write_marker
+from chairside.sources.folders import child, list_names, write_marker
 from chairside.sources.schemas import Schema, ddl
 
 REMOVED = "_removed"
 _STEP = "_step"
-_LATEST = "_latest_step"
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -57,20 +56,17 @@ class StoredTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before step ``before``."""
         commits = self._live_commits(before)
-        changes = [commit for commit in commits if not commit.is_full]
-        rows = self._load(commits)
-        if self.keys and len(commits) > 1:
-            latest = self._load(changes).groupBy(*self.keys).agg(F.max(_STEP).alias(_LATEST))
-            if self.many_rows_per_key:
-                rows = Lookup(checkpointed(latest), *self.keys).join(rows, spread_by=list(self.schema))
-            else:
-                rows = rows.join(latest, list(self.keys), "left")
-            rows = rows.where(F.col(_LATEST).isNull() | (F.col(_LATEST) == F.col(_STEP)))
-        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema)
+        if not self.keys or len(commits) <= 1:
+            rows = self._load(commits)
+        elif self.many_rows_per_key:
+            rows = self._latest_groups(commits)
+        else:
+            rows = self._latest_rows(commits)
+        return rows.where(f"{REMOVED} IS NOT TRUE").drop(_STEP, REMOVED)
 
     def read_step(self, step: int) -> DataFrame:
         """The rows that one step appended to a table without keys."""
-        return self._load([commit for commit in self._commits() if commit.step == step]).select(*self.schema)
+        return self._load([commit for commit in self._commits() if commit.step == step]).drop(_STEP, REMOVED)
 
     def start_from(self, rows: DataFrame, step: int = 0) -> None:
         """Make ``rows`` the first step of a new table. A table that exists is left as it is."""
@@ -90,6 +86,21 @@ class StoredTable:
         if self.keys and len(self._live_commits()) > self.compact_every:
             self._write(self.read(), step, _FULL)
 
+    def _latest_rows(self, commits: list[_Commit]) -> DataFrame:
+        """The oldest commit, which is the large one, without the keys changed since, and each key's last change."""
+        base, changes = self._load(commits[:1]), self._load(commits[1:])
+        unchanged = base.join(changes, list(self.keys), "left_anti")
+        if len(commits) > 2:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_STEP))
+            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return changes.unionByName(unchanged)
+
+    def _latest_groups(self, commits: list[_Commit]) -> DataFrame:
+        rows = self._load(commits)
+        latest = self._load(commits[1:]).groupBy(*self.keys).agg(F.max(_STEP).alias("_latest"))
+        marked = Lookup.computed(latest, *self.keys).join(rows, spread_by=list(self.schema))
+        return marked.where(f"_latest IS NULL OR _latest = {_STEP}").select(*rows.columns)
+
     def _is_due(self, step: int) -> bool:
         steps = [commit.step for commit in self._commits()]
         if step not in steps and any(later > step for later in steps):
@@ -97,18 +108,17 @@ class StoredTable:
         return step not in steps
 
     def _write(self, rows: DataFrame, step: int, kind: str) -> None:
-        columns = [F.col(name).cast(data_type) for name, data_type in self.schema.items()]
+        columns = [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.schema.items()]
         if self.keys:
-            removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-            columns += [F.lit(step).cast("bigint").alias(_STEP), removed.alias(REMOVED)]
+            columns += [f"{step}L AS {_STEP}", REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"]
         folder = f"{step:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.select(*columns).write.format(self.file_format).save(child(self.path, folder))
+        rows.selectExpr(*columns).write.format(self.file_format).save(child(self.path, folder))
         write_marker(self.spark, child(self.path, "_commits", folder))
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
         schema = {**self.schema, _STEP: "bigint", REMOVED: "boolean"}
         if not commits:
-            return self.spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in schema.items()])
+            return self.spark.range(1).selectExpr(*[f"CAST(NULL AS {t}) AS `{n}`" for n, t in schema.items()]).limit(0)
         folders = [child(self.path, commit.folder) for commit in commits]
         return self.spark.read.format(self.file_format).schema(ddl(schema)).load(folders)
 

@@ -36,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def read_workbooks(spark: SparkSession, folder: str, prefixes: tuple[str, ...] = ("",)) -> DataFrame:
     """The grid of the workbooks in ``folder`` whose names start with one of ``prefixes``."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", _glob(prefixes)).load(folder)
+    found = spark.read.format("binaryFile").options(**_scan_options(prefixes)).load(folder)
     return decode_workbooks(_by_name(found).unionByName(passed_over_files(spark, folder, prefixes)))
 
 
@@ -44,7 +44,7 @@ def watch_workbooks(spark: SparkSession, folder: str, prefixes: tuple[str, ...],
     """A stream of ``file_name`` and ``content`` of the workbooks that land in ``folder``."""
     source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     # By default Spark ignores a file that is a week older than the newest, as a copied old export would be.
-    options = {"pathGlobFilter": _glob(prefixes), "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {**_scan_options(prefixes), "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return _by_name(source.options(**options).load(folder))
 
 
@@ -62,7 +62,10 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     name = F.col("file_name")
     workbooks = files.where(name.endswith(EXTENSION) & ~name.startswith(LOCK_FILE_PREFIX))
-    return workbooks.select("file_name", "content").mapInArrow(_decode, _GRID)
+    # Spark plans a task for every few dozen files however small they are, and all later stages would inherit that.
+    spark = files.sparkSession
+    max_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return workbooks.select("file_name", "content").coalesce(max_tasks).mapInArrow(_decode, _GRID)
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
@@ -75,8 +78,13 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def _glob(prefixes: tuple[str, ...]) -> str:
-    return "{" + ",".join(f"{prefix}*{EXTENSION}" for prefix in prefixes) + "}"
+def _scan_options(prefixes: tuple[str, ...]) -> dict[str, str]:
+    return {
+        "pathGlobFilter": "{" + ",".join(f"{prefix}*{EXTENSION}" for prefix in prefixes) + "}",
+        # On a mounted folder Hadoop looks for checksum files, which exports lack, and fails on a colon in a name.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
 
 
 def _by_name(binary_files: DataFrame) -> DataFrame:

@@ -71,11 +71,10 @@ class RebookingStream(StreamJob):
     def process(self, batch: DataFrame, step: int) -> None:
         is_booking = F.col("booked_at").isNotNull()
         self.bookings.apply(step, batch.where(is_booking))
-        clients = Lookup(checkpointed(batch.select("client_id").distinct()), "client_id")
-        bookings = clients.join(self.bookings.read(), spread_by=["booked_at"], how="left_semi")
+        clients = Lookup.computed(batch.select("client_id").distinct(), "client_id")
         earlier = clients.join(self.matches.read(before=step), spread_by=MISSED_BOOKING_KEY, how="left_semi")
         missed = stacked([earlier, batch.where(~is_booking)]).select(*MISSED_BOOKING_KEY)
-        self.matches.apply(step, with_rebooking(missed, bookings))
+        self.matches.apply(step, with_rebooking(missed, self.bookings.read()))
 
     def read(self) -> DataFrame:
         return self.matches.read()

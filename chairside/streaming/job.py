@@ -2,6 +2,8 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,12 @@ from chairside.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches become numbered steps of the stored tables in ``folder``.
@@ -39,14 +47,15 @@ class StreamJob(ABC):
     def run(self, source: DataFrame, every: str | None = None) -> DataFrame:
         """Process what has arrived and return the result; or, with ``every="5 minutes"``, keep watching."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        query = (
+        writer = (
             self.prepare(source)
             .writeStream.outputMode("update")
             .option("checkpointLocation", child(self.folder, "_checkpoint"))
             .foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(self.spark):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -74,3 +83,16 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
             table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(inbox)
         n_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
     return watch_table(spark, inbox, name, max(1, math.ceil(n_files / batches)))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with their state in RocksDB, unless the session says otherwise. It would outgrow the heap."""
+    unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, _STATE_SETTINGS[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from chairside.functions.measures import MONEY, or_zero
 from chairside.functions.services import is_service
-from chairside.quality.loads import count_copies
 from chairside.sources.folders import child
 from chairside.sources.schemas import SALE_LINE, TABLES
 from chairside.sources.stored import StoredTable
@@ -28,7 +27,8 @@ class DailyRevenueStream(StreamJob):
         self.days = StoredTable(spark, child(folder, "daily_revenue"), {"checkout_day": "date", **_FIGURES})
 
     def process(self, batch: DataFrame, step: int) -> None:
-        self.ledger.apply(step, count_copies(batch).withColumn("line_hash", F.xxhash64(*SALE_LINE)))
+        lines = batch.groupBy(*SALE_LINE, "load_date").agg(F.count("*").alias("copies"))
+        self.ledger.apply(step, lines.withColumn("line_hash", F.xxhash64(*SALE_LINE)))
         arrived = self.ledger.read_step(step)
         # The hash only narrows down the ledger; whether two lines are the same is decided on all their columns.
         known = self.ledger.read(before=step).join(arrived.select("line_hash"), "line_hash", "left_semi")

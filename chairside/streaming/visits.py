@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chairside.marts.retention import client_retention, is_overdue, outreach_columns
+from chairside.marts.retention import client_retention, is_overdue, outreach_columns, overdue_regulars
 from chairside.marts.visits import roll_up_visits, service_lines, visit_facts
 from chairside.plans.incremental import upsert_visits, visit_store
 from chairside.settings import DEFAULT_RULE, OutreachRule
@@ -39,13 +39,24 @@ class VisitStream(StreamJob):
 
 
 class OutreachStream(StreamJob):
-    """The list of overdue regulars on a fixed date. Each batch judges anew the clients that it has lines for."""
+    """The list of overdue regulars on a fixed date. Each batch judges anew the clients that it has lines for.
+
+    Every date has a list of its own. When the job is resumed for a new date, that list starts from the stored visits.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date, rule: OutreachRule = DEFAULT_RULE):
         super().__init__(spark, folder)
         self.as_of, self.rule = as_of, rule
         self.visits = visit_store(spark, folder)
-        self.outreach = StoredTable(spark, child(folder, "outreach"), TABLES["mart_outreach"], ("client_id",))
+        path = child(folder, f"outreach_{as_of}")
+        self.outreach = StoredTable(spark, path, TABLES["mart_outreach"], ("client_id",))
+
+    def run(self, source: DataFrame, every: str | None = None) -> DataFrame:
+        last_step = self.visits.next_step() - 1
+        if self.outreach.next_step() <= last_step:
+            retention = client_retention(self.visits.read(), self.as_of)
+            self.outreach.replace(overdue_regulars(retention, self.rule), last_step)
+        return super().run(source, every)
 
     def process(self, batch: DataFrame, step: int) -> None:
         touched = client_retention(upsert_visits(self.visits, batch, step), self.as_of)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chairside.identity.pseudonyms import IdentityMap, extend_stored_map, identity_store
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import TRANSACTIONS
-from chairside.ingest.records import named_records, raw_table
+from chairside.ingest.records import name_sightings, raw_table
 from chairside.plans.ingest import FILE_REPORT, rejected_files
 from chairside.session import cached
 from chairside.sources.folders import child
@@ -45,9 +45,8 @@ class WorkbookStream(StreamJob):
     def process(self, batch: DataFrame, step: int) -> None:
         with cached(decode_workbooks(batch)) as grid:
             exports = Exports(grid, [TRANSACTIONS])
-            named = named_records(exports, TRANSACTIONS)
-            identities = IdentityMap(extend_stored_map(self.identities, [named]))
-            self.lines.apply(step, raw_table(named, TRANSACTIONS, identities))
+            identities = IdentityMap(extend_stored_map(self.identities, name_sightings(exports)))
+            self.lines.apply(step, raw_table(exports, TRANSACTIONS, identities))
             self.files.apply(step, exports.conformance())
 
     def read(self) -> DataFrame:

@@ -1,20 +1,24 @@
 """Building small tables, and comparing results with their SQL definitions."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.definitions import sql_definition
 from chairside.marts.visits import roll_up_visits, service_lines
 from chairside.settings import AS_OF
+from chairside.sources.folders import write_marker
 from chairside.sources.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -22,6 +26,7 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,2)": pa.decimal128(18, 2),
@@ -133,6 +138,33 @@ def settings(spark: SparkSession, options: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at(table_name: str, step: int | None = None):
+    """Expect a block to be cut short after writing a stored table's files, just before it commits them."""
+
+    def write_unless_due(spark: SparkSession, location: str) -> None:
+        if f"/{table_name}/_commits/{'' if step is None else f'{step:010d}'}" in location:
+            raise RuntimeError("stopped on purpose")
+        write_marker(spark, location)
+
+    with mock.patch("chairside.sources.stored.write_marker", write_unless_due):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def stored_text(folder: Path | str) -> str:
+    """Everything in the Parquet, CSV and JSON files under a folder, in lower case, to search for leaks."""
+    files = [path for path in Path(folder).rglob("part-*") if path.is_file()]
+    assert files, f"nothing was written under {folder}"
+    return "".join(str(pq.read_table(f).to_pylist()) if f.suffix == ".parquet" else f.read_text() for f in files).lower()
+
+
+def csv_rows(folder: Path | str) -> list[dict]:
+    """The rows of a CSV output in the order of its part files."""
+    parts = [path.read_text().splitlines(keepends=True) for path in sorted(Path(folder).glob("part-*"))]
+    return [row for lines in parts for row in csv.DictReader(lines)]
+
+
 def _typed(value, kind: str):
     if value is None:
         return None
