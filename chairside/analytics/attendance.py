@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.bookings import CANCELLED, COMPLETED, NO_SHOW, has_status, lead_days
 from chairside.functions.dates import is_weekend, iso_weekday
-from chairside.functions.measures import money_mean, or_zero, ratio
+from chairside.functions.measures import money_mean, money_total, or_zero, ratio
 from chairside.marts.star import ESTABLISHED, UNKNOWN, with_tenure
 from chairside.operators.timeline import events_near, with_next_event
 
@@ -22,7 +22,8 @@ def time_slot() -> Column:
 def lead_bucket() -> Column:
     """How many days ahead an appointment was booked, as a range."""
     lead = lead_days()
-    return F.when(lead <= 1, "0-1").when(lead <= 7, "2-7").when(lead <= 30, "8-30").when(lead > 30, "31+").otherwise(UNKNOWN)
+    known = F.when(lead <= 1, "0-1").when(lead <= 7, "2-7").when(lead <= 30, "8-30").when(lead > 30, "31+")
+    return known.otherwise(UNKNOWN)
 
 
 def no_show_rates(appointments: DataFrame, lines: DataFrame) -> DataFrame:
@@ -84,6 +85,36 @@ def no_show_revenue_loss(cancellations: DataFrame, services: DataFrame, lines: D
     )
 
 
+def deposit_policies(appointments: DataFrame, lines: DataFrame) -> DataFrame:
+    """For several rules on who pays a deposit, the past bookings it would have burdened and the losses covered.
+
+    A good rule has a ``loss_share``, its part of the price of all no-shows, well above its ``booking_share``.
+    """
+    first_time, weekend = F.col("tenure") != ESTABLISHED, is_weekend("start_at")
+    policies = {
+        "first_time_weekend": first_time & weekend,
+        "first_time": first_time,
+        "weekend": weekend,
+        "booked_over_30_days_ahead": lead_days() > 30,
+        "everyone": F.lit(True),
+    }
+    decided = appointments.where(has_status(COMPLETED, NO_SHOW) & F.col("start_at").isNotNull())
+    missed, price = has_status(NO_SHOW), F.col("price")
+    outcomes = [
+        F.struct(
+            F.lit(name).alias("policy"),
+            F.count_if(applies).alias("bookings"),
+            F.count_if(applies & missed).alias("no_shows"),
+            money_total(F.when(applies & missed, price)).alias("loss_covered"),
+            ratio(F.count_if(applies), F.count("*")).alias("booking_share"),
+            ratio(money_total(F.when(applies & missed, price)), F.sum(F.when(missed, price))).alias("loss_share"),
+        )
+        for name, applies in policies.items()
+    ]
+    with_history = with_tenure(decided, lines, "start_at", ["appointment_id"])
+    return with_history.agg(F.array(*outcomes).alias("policies")).select(F.inline("policies"))
+
+
 def missed_bookings(cancellations: DataFrame) -> DataFrame:
     """The cancellations and no-shows whose client and both times are known. Works on streams too."""
     return cancellations.where(has_status(CANCELLED, NO_SHOW)).select(*MISSED_BOOKING_KEY).dropna()
@@ -97,6 +128,8 @@ def booking_times(appointments: DataFrame) -> DataFrame:
 def with_rebooking(missed: DataFrame, bookings: DataFrame, days: int = REBOOKING_WINDOW_DAYS) -> DataFrame:
     """Each distinct missed booking with ``rebooked_at``, the client's first booking in the ``days`` days after."""
     nearby = events_near(bookings, missed, "client_id", "booked_at", "status_changed_date", days).distinct()
-    matched = with_next_event(missed.distinct(), nearby, "client_id", "status_changed_date", "booked_at", strictly_after=True)
+    matched = with_next_event(
+        missed.distinct(), nearby, "client_id", "status_changed_date", "booked_at", strictly_after=True
+    )
     in_time = F.col("booked_at") <= F.col("status_changed_date") + F.make_dt_interval(F.lit(days))
     return matched.select(*MISSED_BOOKING_KEY, F.when(in_time, F.col("booked_at")).alias("rebooked_at"))

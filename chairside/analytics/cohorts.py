@@ -27,7 +27,8 @@ def returned_within(days: Column | int = RETURN_WINDOW_DAYS) -> Column:
 
 def first_visit_returns(visits: DataFrame) -> DataFrame:
     """Each client's first visit, and 1 or 0 for whether they came back within 90 days of it."""
-    return first_visits(visits).select("client_id", "first_visit", returned_within().cast("bigint").alias("returned_90d"))
+    returned = returned_within().cast("bigint").alias("returned_90d")
+    return first_visits(visits).select("client_id", "first_visit", returned)
 
 
 def quarterly_retention(visits: DataFrame, as_of: date) -> DataFrame:
@@ -89,7 +90,8 @@ def cohort_lifetime_value(lines: DataFrame) -> DataFrame:
 
 def new_vs_returning(lines: DataFrame) -> DataFrame:
     """Each month's clients and revenue, split by whether it is the client's first month."""
-    client_months = lines.groupBy("client_id", month_of("visit_date").alias("month")).agg(F.sum("price").alias("revenue"))
+    month = month_of("visit_date").alias("month")
+    client_months = lines.groupBy("client_id", month).agg(F.sum("price").alias("revenue"))
     is_new, revenue = F.col("is_new"), F.col("revenue")
     return (
         client_months.withColumn("is_new", F.col("month") == F.min("month").over(Window.partitionBy("client_id")))

@@ -42,6 +42,31 @@ def utilization_heatmap(appointments: DataFrame, schedule: DataFrame) -> DataFra
     )
 
 
+def dead_zones(heatmap: DataFrame, below: float = 0.1, min_hours: int = 2) -> DataFrame:
+    """The stretches of a stylist's week that could be cut from the schedule: consecutive, barely used hours.
+
+    A stretch runs from ``from_hour`` up to ``until_hour`` of one weekday, and each of its hours has a
+    utilization under ``below``. Schedules are only stated, not recorded, so the result is a pointer, not proof.
+    """
+    hour = F.col("hour_of_day")
+    day = ["stylist_id", "iso_weekday"]
+    # Within a run of consecutive hours, the hour and its rank rise together, so their difference names the run.
+    run = hour - F.row_number().over(Window.partitionBy(*day).orderBy(hour))
+    return (
+        heatmap.where(F.col("utilization") < below)
+        .withColumn("run", run)
+        .groupBy(*day, "run")
+        .agg(
+            F.min(hour).alias("from_hour"),
+            (F.max(hour) + 1).alias("until_hour"),
+            (F.sum("available_minutes") - F.sum("booked_minutes")).alias("idle_minutes"),
+            ratio(F.sum("booked_minutes"), F.sum("available_minutes")).alias("utilization"),
+        )
+        .where(F.col("until_hour") - F.col("from_hour") >= min_hours)
+        .drop("run")
+    )
+
+
 def seasonality(visits: DataFrame, as_of: date) -> DataFrame:
     """Monthly visits before ``as_of`` as a centred twelve-month trend, a month-of-year effect and a remainder.
 
@@ -101,7 +126,8 @@ def seasonal_naive_forecast(visits: DataFrame, as_of: date, weeks: int = 6) -> D
         for monday in (first_monday + timedelta(weeks=ahead) for ahead in range(weeks))
     ]
     credited = visits.where(F.col("stylist_id").isNotNull()).withColumn("week", week_of("visit_date"))
-    return credited.groupBy("stylist_id").agg(F.array(*forecasts).alias("weeks")).select("stylist_id", F.inline("weeks"))
+    stylists = credited.groupBy("stylist_id").agg(F.array(*forecasts).alias("weeks"))
+    return stylists.select("stylist_id", F.inline("weeks"))
 
 
 def _minutes_per_slot(worked: DataFrame) -> DataFrame:

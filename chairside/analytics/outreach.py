@@ -59,7 +59,9 @@ def overdue_spells(visits: DataFrame, rule: OutreachRule = DEFAULT_RULE) -> Data
     return spells.where(F.col("first_monday") <= F.col("last_monday"))
 
 
-def weekly_outreach_history(visits: DataFrame, since: date, as_of: date, rule: OutreachRule = DEFAULT_RULE) -> DataFrame:
+def weekly_outreach_history(
+    visits: DataFrame, since: date, as_of: date, rule: OutreachRule = DEFAULT_RULE
+) -> DataFrame:
     """The size, value and turnover of the outreach list on every Monday from ``since`` to ``as_of``.
 
     Each spell adds its client in its first week and takes them off after its last. The running sums then
@@ -102,7 +104,9 @@ def weekly_outreach_history(visits: DataFrame, since: date, as_of: date, rule: O
     )
 
 
-def outreach_recovery(contacts: DataFrame, visits: DataFrame, as_of: date, days: int = RECOVERY_WINDOW_DAYS) -> DataFrame:
+def outreach_recovery(
+    contacts: DataFrame, visits: DataFrame, as_of: date, days: int = RECOVERY_WINDOW_DAYS
+) -> DataFrame:
     """Per month, how many contacted clients came back within ``days`` days, and what that visit earned.
 
     A client counts once a month, from their first contact in it. Contacts are slotted into the client's
@@ -180,19 +184,20 @@ def reminder_schedule(visits: DataFrame, appointments: DataFrame, as_of: date) -
     )
     one_row_per_category = F.broadcast(service_cycles(visits, as_of))
     due_date = F.date_add("last_visit", F.ceil("median_days_to_next").cast("int"))
-    due = last_visits.join(one_row_per_category, "primary_category").select(*last_visits.columns, due_date.alias("due_date"))
+    with_cycle = last_visits.join(one_row_per_category, "primary_category")
+    due = with_cycle.select(*last_visits.columns, due_date.alias("due_date"))
     has_booked = appointments.where(is_upcoming(as_of)).select("client_id").distinct()
     return due.where(F.col("due_date") >= F.lit(as_of)).join(has_booked, "client_id", "left_anti")
 
 
 def gap_quantiles(visits: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
     """Estimated percentiles of the days to the next visit per category, from a mergeable sketch."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    gaps = F.percentile_approx("days_to_next", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
     categories = (
         link_visits(visits)
         .where(F.col("days_to_next").isNotNull())
         .groupBy("primary_category")
-        .agg(F.count("*").alias("n_gaps"), F.percentile_approx("days_to_next", fractions, _QUANTILE_ACCURACY).alias("gaps"))
+        .agg(F.count("*").alias("n_gaps"), gaps.alias("gaps"))
     )
     return categories.select("*", F.posexplode("gaps").alias("position", "gap_days")).select(
         "primary_category",

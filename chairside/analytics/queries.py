@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chairside.analytics import attendance, cohorts, conversion, demand, outreach, revenue, stylists
 from chairside.marts.queries import client_retention, service_lines, visit_details
 from chairside.marts.retention import overdue_regulars
-from chairside.marts.visits import VISIT_KEY, link_visits
 from chairside.settings import AS_OF, HISTORY_START
-from chairside.sources.folders import checkpointed, work_folder
 from chairside.sources.tables import read_table, write_table
 from chairside.sources.warehouse import Warehouse
 
@@ -150,6 +148,11 @@ def utilization_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.utilization_heatmap(_appointments(spark, data_dir), read_table(spark, data_dir, "stylist_schedule"))
 
 
+def dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of two or more scheduled hours in each stylist's week that are barely booked."""
+    return demand.dead_zones(utilization_heatmap(spark, data_dir))
+
+
 def seasonality(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Monthly visit volume split into trend, month-of-year effect and remainder."""
     return demand.seasonality(visit_details(spark, data_dir), as_of)
@@ -176,6 +179,11 @@ def no_show_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return attendance.no_show_revenue_loss(*sources, service_lines(spark, data_dir))
 
 
+def deposit_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Several deposit rules compared by the bookings they would burden and the no-show losses they would cover."""
+    return attendance.deposit_policies(_appointments(spark, data_dir), service_lines(spark, data_dir))
+
+
 def stylist_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many of each stylist's new clients come back within 90 days."""
     return stylists.stylist_retention(visit_details(spark, data_dir), as_of)
@@ -201,11 +209,12 @@ def redirection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     return stylists.redirection(_appointments(spark, data_dir), as_of)
 
 
-def stylist_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None) -> DataFrame:
+def stylist_scorecard(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
     """Write the stylist view to the owner-only part of the output folder, and return it."""
-    visits = checkpointed(link_visits(visit_details(spark, data_dir).select(*VISIT_KEY, "stylist_id", "service_revenue")))
-    scorecard = stylists.stylist_scorecard(visits, _appointments(spark, data_dir), as_of)
-    return write_table(scorecard, Warehouse(output_dir or work_folder(spark, "scorecard")).owner_only, "stylist_scorecard")
+    scorecard = stylists.stylist_scorecard(visit_details(spark, data_dir), _appointments(spark, data_dir), as_of)
+    return write_table(scorecard, Warehouse.at(spark, output_dir).owner_only, "stylist_scorecard")
 
 
 def _appointments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,9 @@ def growth_decomposition(lines: DataFrame) -> DataFrame:
         .agg(*[F.sum(figure).alias(figure) for figure in ("units", "revenue", "at_prior_prices")])
     )
     all_years = Window.partitionBy()
-    compared = years.withColumns({f"prior_{name}": _year_before(F.col(name), all_years) for name in ("units", "revenue")})
+    compared = years.withColumns(
+        {f"prior_{figure}": _year_before(F.col(figure), all_years) for figure in ("units", "revenue")}
+    )
     mean_price = ratio("prior_revenue", "prior_units")
     return compared.where(F.col("prior_units").isNotNull()).select(
         "yr",
@@ -128,7 +130,8 @@ def revenue_attrition(visits: DataFrame, as_of: date, rule: OutreachRule = DEFAU
     day = F.col("visit_date")
     is_recent = (day > F.add_months(F.lit(as_of), -12)) & (day <= F.lit(as_of))
     clients = client_rhythms(visits, F.sum(F.when(is_recent, F.col("service_revenue"))).alias("recent"))
-    status = F.when(F.col("typical_gap_days").isNull(), "no_rhythm").when(is_past_cycle(rule), "churned").otherwise("active")
+    has_no_rhythm = F.col("typical_gap_days").isNull()
+    status = F.when(has_no_rhythm, "no_rhythm").when(is_past_cycle(rule), "churned").otherwise("active")
     all_statuses = Window.partitionBy()
     return (
         with_absence(clients, as_of)

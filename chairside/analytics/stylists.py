@@ -11,7 +11,7 @@ from chairside.functions.bookings import COMPLETED, has_status, is_timed_work, w
 from chairside.functions.dates import days_between, window_has_elapsed
 from chairside.functions.measures import or_zero, ratio
 from chairside.marts.retention import client_retention, overdue_regulars
-from chairside.marts.visits import VISIT_KEY, first_visits
+from chairside.marts.visits import VISIT_KEY, first_visits, link_visits
 from chairside.operators.timeline import events_near, with_next_event
 from chairside.settings import RETURN_WINDOW_DAYS
 from chairside.sources.folders import checkpointed
@@ -74,7 +74,8 @@ def redirection(appointments: DataFrame, as_of: date, days: int = RETURN_WINDOW_
     """
     dated = appointments.dropna(subset=["client_id", "start_at"])
     cases = (
-        dated.where((F.col("stylist_id") != F.col("requested_stylist_id")) & window_has_elapsed("start_at", days, as_of))
+        dated.where(F.col("stylist_id") != F.col("requested_stylist_id"))
+        .where(window_has_elapsed("start_at", days, as_of))
         .groupBy("client_id", "start_at", "requested_stylist_id")
         .agg(F.count("*").alias("n"))
     )
@@ -97,10 +98,12 @@ def redirection(appointments: DataFrame, as_of: date, days: int = RETURN_WINDOW_
 def stylist_scorecard(visits: DataFrame, appointments: DataFrame, as_of: date) -> DataFrame:
     """One row per stylist with the headline figure of each analysis above and their overdue regulars.
 
-    Visits are read three times, so pass stored or checkpointed ones. All parts are grouped by stylist
-    already, so joining them needs no further shuffle of any size.
+    Three of the parts start from the visits, which are therefore rolled up and sorted once. Only totals per
+    stylist are joined.
     """
-    overdue = overdue_regulars(client_retention(visits, as_of)).groupBy(F.col("last_stylist").alias("stylist_id")).count()
+    visits = checkpointed(link_visits(visits.select(*VISIT_KEY, "stylist_id", "service_revenue")))
+    outreach = overdue_regulars(client_retention(visits, as_of))
+    overdue = outreach.groupBy(F.col("last_stylist").alias("stylist_id")).count()
     worked = appointments.where(is_timed_work()).groupBy("stylist_id").agg(*timed_work_totals()).drop("appointments")
     from_visits = (
         rebook_at_checkout(visits, appointments)

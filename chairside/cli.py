@@ -44,8 +44,8 @@ _FOLDERS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("chairside").setLevel(logging.INFO)
+    # The commands print their own reports, which the library's log would only repeat.
+    logging.getLogger("chairside").setLevel(logging.ERROR)
     if options.command is _list:
         return _list()
     try:
@@ -84,7 +84,8 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the five CSV tabs of the owner's dashboard."""
     marts = _marts(spark, options)
     named = _named_outreach(spark, marts, options)
-    for output in publish.write_dashboard(marts, named, Warehouse(options.output_dir).dashboard, options.as_of).values():
+    tabs = publish.write_dashboard(marts, named, Warehouse(options.output_dir).dashboard, options.as_of)
+    for output in tabs.values():
         print(f"{output.path}\t{output.n_rows}")
 
 

@@ -3,7 +3,7 @@
 The booking system keeps one customer record per person, with the day they joined and their last visit. Several
 different records under one pseudonym reveal namesakes, and those dates tell whose a visit can have been.
 
-Records and visits are laid on one timeline per client, at most two rows a day, and read by running
+Records and visits are laid on one timeline per client, at most one row a day, and read by running
 aggregates. Visits are never paired with records, so a placeholder with a record in every branch is no burden.
 """
 
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chairside.functions.measures import or_zero
+from chairside.marts.visits import VISIT_KEY
+from chairside.operators.reshape import stacked
 
 # Stand-ins for a missing date, which leave a person's period open on that side.
 _LONG_AGO, _FAR_AHEAD = date(1900, 1, 1), date(9999, 12, 31)
@@ -33,7 +35,10 @@ def people_on_file(customers: DataFrame) -> DataFrame:
     )
     of_client = Window.partitionBy("client_id")
     return people.withColumn("since", F.least("since", "until")).withColumns(
-        {"person_no": F.row_number().over(of_client.orderBy("since", "until")), "namesakes": F.count("*").over(of_client)}
+        {
+            "person_no": F.row_number().over(of_client.orderBy("since", "until")),
+            "namesakes": F.count("*").over(of_client),
+        }
     )
 
 
@@ -64,12 +69,13 @@ def split_namesakes(visits: DataFrame, customers: DataFrame) -> DataFrame:
             "same_stylist": _if_joined(F.min(seen_leaving).over(_backwards("client_id", "stylist_id")), day),
         }
     )
+    has_stylist_match = F.col("stylist_id").isNotNull() & F.col("same_stylist").isNotNull()
     choice = (
         F.when(F.col("namesakes") == 1, _choice("single"))
         .when(leaver.isNotNull(), _choice("last_visit", leaver))
         .when(F.col("present") == 0, _choice("unmatched"))
         .when(F.col("present") == 1, _choice("dates", F.col("senior")))
-        .when(F.col("stylist_id").isNotNull() & F.col("same_stylist").isNotNull(), _choice("stylist", F.col("same_stylist")))
+        .when(has_stylist_match, _choice("stylist", F.col("same_stylist")))
         .otherwise(_choice("ambiguous", F.coalesce("senior_seen", "senior")))
     )
     return candidates.where("is_visit").select(
@@ -84,14 +90,16 @@ def split_namesakes(visits: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _timeline(visits: DataFrame, people: DataFrame) -> DataFrame:
     """One row per client and day on which they visited, or on which a namesake joined or came for the last time."""
-    events = [
-        visits.select("client_id", "visit_date", "stylist_id", F.lit(True).alias("is_visit")),
-        people.select("client_id", F.col("since").alias("visit_date"), F.lit(1).alias("joiners")),
-        people.select("client_id", F.col("until").alias("visit_date"), F.struct("since", "person_no").alias("leaver")),
-    ]
-    marks = events[1].unionByName(events[2], allowMissingColumns=True).groupBy("client_id", "visit_date")
-    marked = marks.agg(F.sum("joiners").alias("joiners"), F.max("leaver").alias("leaver"))
-    return events[0].join(marked, ["client_id", "visit_date"], "full").withColumn("joiners", or_zero("joiners"))
+    joining = people.select("client_id", F.col("since").alias("visit_date"), F.lit(1).alias("joiners"))
+    person = F.struct("since", "person_no")
+    leaving = people.select("client_id", F.col("until").alias("visit_date"), person.alias("leaver"))
+    changes = (
+        stacked([joining, leaving])
+        .groupBy(*VISIT_KEY)
+        .agg(F.sum("joiners").alias("joiners"), F.max("leaver").alias("leaver"))
+    )
+    visited = visits.select(*VISIT_KEY, "stylist_id", F.lit(True).alias("is_visit"))
+    return visited.join(changes, list(VISIT_KEY), "full").withColumn("joiners", or_zero("joiners"))
 
 
 def _backwards(*lane: str) -> WindowSpec:

@@ -74,7 +74,7 @@ class IdentityMap:
         self.rows = rows
         self._lookup = cache(self._measure)
 
-    def pseudonymize(self, records: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    def pseudonymize(self, records: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """Replace the name keys in ``client_id`` and ``stylist_id`` by pseudonyms. Nameless rows stay."""
         columns = records.columns
         for column, entity in ENTITY_OF_COLUMN.items():
@@ -84,14 +84,14 @@ class IdentityMap:
                 records = found.withColumnRenamed("pseudo_id", column).select(*columns)
         return records
 
-    def with_name(self, rows: DataFrame, entity: str, id_column: str, name: str, spread_by: Sequence[str]) -> DataFrame:
+    def with_name(self, rows: DataFrame, entity: str, id_column: str, name: str) -> DataFrame:
         """Add column ``name``: the title-cased name behind ``id_column``, or null if that is unknown."""
         keyed = rows.withColumn("pseudo_id", F.col(id_column))
-        found = self._lookup(entity, "pseudo_id").join(keyed, spread_by=spread_by)
+        found = self._lookup(entity, "pseudo_id").join(keyed, spread_by=rows.columns)
         return found.select(*rows.columns, title_case(F.col("name_key")).alias(name))
 
     def _measure(self, entity: str, key: str) -> Lookup:
-        return Lookup.stored(self.rows.where(F.col("entity") == entity).select("name_key", "pseudo_id"), key)
+        return Lookup(self.rows.where(F.col("entity") == entity).select("name_key", "pseudo_id"), key)
 
 
 def _highest_numbers(known: DataFrame) -> dict[str, int]:

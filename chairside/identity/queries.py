@@ -11,14 +11,14 @@ from chairside.ingest.queries import waiting_exports
 from chairside.ingest.records import name_sightings
 from chairside.marts.queries import visit_details
 from chairside.settings import AS_OF
-from chairside.sources.folders import work_folder
 from chairside.sources.tables import read_table
+from chairside.sources.warehouse import Warehouse
 
 
 def extend_identity_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the names of new exports to the known ones, whose pseudonyms stay; store and return the map."""
     known = read_table(spark, data_dir, "identity_map")
-    store = identity_store(spark, output_dir or work_folder(spark, "identities"))
+    store = identity_store(spark, Warehouse.at(spark, output_dir).identities)
     store.start_from(known)
     extended = extend_stored_map(store, name_sightings(waiting_exports(spark, data_dir)))
     earlier = known.select("pseudo_id", F.lit(False).alias("is_new"))

@@ -48,7 +48,7 @@ def merged_clients(identity_map: DataFrame) -> DataFrame:
     components = connected_components(one_edit_links(clients)).withColumnRenamed("node", "name_key")
     members = checkpointed(clients.join(components, "name_key").drop("name_key"))
     groups = members.groupBy("component").agg(F.min("client_id").alias("group_id"), F.count("*").alias("group_size"))
-    return Lookup.computed(groups, "component").join(members, spread_by=["client_id"], how="inner").drop("component")
+    return Lookup.computed(groups, "component").join(members, "inner", spread_by=["client_id"]).drop("component")
 
 
 def name_variant_groups(identity_map: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ class Exports:
 
     def _below_header(self, layouts: Sequence[Layout]) -> DataFrame:
         rows = self.grid.where(any_of(self._is_kind[layout.kind] for layout in layouts))
-        return self._positions.join(rows, spread_by=["row_no"], how="inner").where("row_no > header_row")
+        return self._positions.join(rows, "inner", spread_by=["row_no"]).where("row_no > header_row")
 
     @cached_property
     def _positions(self) -> Lookup:

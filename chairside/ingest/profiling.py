@@ -46,8 +46,8 @@ def profile_exports(grid: DataFrame) -> DataFrame:
 
 def _column_counts(grid: DataFrame, headers: DataFrame) -> DataFrame:
     """Cell counts per file and column. The header row takes part only so that its columns appear."""
-    header_rows = Lookup.stored(headers.select("file_name", "header_row"), "file_name")
-    rows = header_rows.join(grid, spread_by=["row_no"], how="inner")
+    header_rows = Lookup(headers.select("file_name", "header_row"), "file_name")
+    rows = header_rows.join(grid, "inner", spread_by=["row_no"])
     cells = rows.where(F.col("row_no") >= F.col("header_row")).select(
         "file_name",
         (F.col("row_no") > F.col("header_row")).alias("is_data"),

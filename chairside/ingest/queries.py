@@ -12,6 +12,7 @@ from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import CANCELLATIONS, CUSTOMERS, SERVICES, TRANSACTIONS, Content, Layout
 from chairside.sources.folders import work_folder
 from chairside.sources.tables import read_table, write_table
+from chairside.sources.warehouse import Warehouse
 from chairside.sources.workbooks import NO_ROW, read_workbooks, unpack_files
 
 
@@ -58,7 +59,7 @@ def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_identity_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the client and stylist names of all exports in first-seen order; store and return the map."""
-    store = identity_store(spark, output_dir or work_folder(spark, "identities"))
+    store = identity_store(spark, Warehouse.at(spark, output_dir).identities)
     store.replace(number_names(records.name_sightings(waiting_exports(spark, data_dir))))
     return store.read()
 
@@ -81,11 +82,11 @@ def ingest_cancellations(spark: SparkSession, data_dir: str, output_dir: str | N
 def ingest_services(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the booking system's service summaries as a typed table. They hold no names."""
     summaries = records.named_records(Exports(read_table(spark, data_dir, "report_rows"), [SERVICES]), SERVICES)
-    return write_table(summaries, output_dir or work_folder(spark, "raw"), SERVICES.table)
+    return write_table(summaries, Warehouse.at(spark, output_dir).raw, SERVICES.table)
 
 
 def _ingest(spark: SparkSession, data_dir: str, layout: Layout, output_dir: str | None) -> DataFrame:
     exports = waiting_exports(spark, data_dir)
     identities = IdentityMap(number_names(records.name_sightings(exports)))
     table = records.raw_table(exports, layout, identities)
-    return write_table(table, output_dir or work_folder(spark, "raw"), layout.table)
+    return write_table(table, Warehouse.at(spark, output_dir).raw, layout.table)

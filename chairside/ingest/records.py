@@ -21,27 +21,26 @@ _READERS: Mapping[Content, Callable[[Column], Column]] = {
 
 
 def named_records(exports: Exports, layout: Layout) -> DataFrame:
-    """A report's typed rows. ``client_id`` and ``stylist_id`` still hold names, so these must not be stored."""
+    """A report's typed rows, without undated ones such as footers.
+
+    ``client_id`` and ``stylist_id`` still hold names, so these rows must not be stored.
+    """
     typed = {f.column: _READERS[f.content](F.col(f.column)) for f in layout.fields if f.content in _READERS}
-    return exports.data_rows(layout).withColumns(typed)
+    records = exports.data_rows(layout).withColumns(typed)
+    return records.where(F.col(layout.dated_by).isNotNull()) if layout.dated_by else records
 
 
 def raw_table(exports: Exports, layout: Layout, identities: IdentityMap) -> DataFrame:
-    """A report's rows as they are stored: typed, with pseudonyms, and without undated rows such as footers."""
-    named = named_records(exports, layout)
-    dated = named.where(F.col(layout.dated_by).isNotNull()) if layout.dated_by else named
-    return identities.pseudonymize(dated, spread_by=["file_name", "row_no"])
+    """A report's rows as they are stored: typed, and with pseudonyms in place of names."""
+    return identities.pseudonymize(named_records(exports, layout), spread_by=["file_name", "row_no"])
 
 
 def name_sightings(exports: Exports) -> DataFrame:
-    """Every name in the exports, undated rows included, with a ``place`` that sorts by report, file and row."""
-    return (
-        exports.cells(Content.NAME)
-        .select(
-            constant(ENTITY_OF_COLUMN, "map<string,string>")[F.col("column")].alias("entity"),
-            name_key(F.col("cell")).alias("name_key"),
-            F.struct("report_no", "file_name", "row_no").alias("place"),
-        )
+    """Every name cell of the exports, undated rows included, with a ``place`` that sorts by report, file and row."""
+    return exports.cells(Content.NAME).select(
+        constant(ENTITY_OF_COLUMN, "map<string,string>")[F.col("column")].alias("entity"),
+        name_key(F.col("cell")).alias("name_key"),
+        F.struct("report_no", "file_name", "row_no").alias("place"),
     )
 
 

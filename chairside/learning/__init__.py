@@ -1,4 +1,4 @@
 """Models of returns, no-shows, client value, client segments and weekly demand.
 
-Every predictive model is trained on the past and returned beside outcomes that it has not seen.
+Every predictive model takes a cutoff and learns only from before it, so it can be tested on what came after.
 """

@@ -49,7 +49,7 @@ def forecast_bookings(appointments: DataFrame, since: date, first_week: date, we
         .agg(F.collect_list(F.struct("week", "n")).alias("weeks"))
         .withColumn("known", F.filter("weeks", lambda entry: entry["week"] < n_known))
         .where(F.size("known") > 0)
-        .select("stylist_id", F.map_from_entries("weeks").alias("counts"), forecast("known.week", "known.n").alias("ahead"))
+        .withColumns({"counts": F.map_from_entries("weeks"), "ahead": forecast("known.week", "known.n")})
     )
     target = (F.col("step") + n_known).cast("bigint")
     return stylists.select("*", F.posexplode_outer("ahead").alias("step", "forecast")).select(

@@ -9,49 +9,59 @@ from chairside.functions.bookings import COMPLETED, NO_SHOW, has_status, lead_da
 from chairside.functions.dates import is_weekend
 from chairside.functions.measures import or_zero
 from chairside.learning.rates import doubling_band, fit_probability
+from chairside.operators.joins import salted_join
 from chairside.sources.folders import checkpointed
 
 
 def predict_no_shows(appointments: DataFrame, train_before: date) -> DataFrame:
-    """Learn from kept and missed appointments that start before ``train_before``, and score the later ones."""
-    decided = appointments.where(has_status(COMPLETED, NO_SHOW) & F.col("start_at").isNotNull())
+    """Learn from kept and missed appointments that start before ``train_before``, and score the later ones.
+
+    The later ones may include open bookings, whose ``no_show`` is null. Those add nothing to a client's record.
+    """
+    outcome = F.when(has_status(NO_SHOW), 1).when(has_status(COMPLETED), 0).cast("bigint")
+    dated = appointments.where(F.col("start_at").isNotNull()).withColumn("no_show", outcome)
     features = _booking_features()
     examples = checkpointed(
-        with_client_record(decided.withColumn("no_show", has_status(NO_SHOW).cast("bigint"))).select(
+        with_client_record(dated).select(
             "appointment_id",
             "no_show",
-            (F.to_date("start_at") < F.lit(train_before)).alias("is_training"),
+            (F.to_date("start_at") < F.lit(train_before)).alias("is_past"),
             *[feature.alias(name) for name, feature in features.items()],
         )
     )
-    model = fit_probability(examples.where("is_training"), list(features), "no_show")
-    scored = model.predict(examples.where(~F.col("is_training")), "no_show_probability")
-    return scored.select("appointment_id", "no_show", "no_show_probability")
+    model = fit_probability(examples.where("is_past AND no_show IS NOT NULL"), list(features), "no_show")
+    later = examples.where(~F.col("is_past"))
+    return later.select("appointment_id", "no_show", model.probability().alias("no_show_probability"))
 
 
-def with_client_record(decided: DataFrame) -> DataFrame:
+def with_client_record(appointments: DataFrame) -> DataFrame:
     """Add ``kept_before`` and ``missed_before``: the client's outcomes on the days before this one was booked.
 
     Both are null without a client or a booking time. For a booking entered after its start, the record ends
     before the start day instead, so an appointment never sees its own outcome. The running counts are taken
     over one row per client and day, however many appointments a client has.
     """
-    keyed = decided.withColumn("day", F.to_date(F.least("booked_at", "start_at")))
+    keyed = appointments.withColumn("day", F.to_date(F.least("booked_at", "start_at")))
     events = F.array(
-        F.struct(F.to_date("start_at").alias("day"), F.col("no_show").alias("outcome")),
-        F.struct("day", F.lit(None).cast("bigint").alias("outcome")),
+        F.struct(F.to_date("start_at").alias("day"), F.col("no_show").alias("outcome"), F.lit(False).alias("asks")),
+        F.struct("day", F.lit(None).cast("bigint").alias("outcome"), F.lit(True).alias("asks")),
     )
     earlier_days = Window.partitionBy("client_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     record = (
         keyed.where(F.col("client_id").isNotNull())
         .select("client_id", F.inline(events))
         .groupBy("client_id", "day")
-        .agg(F.count_if(F.col("outcome") == 0).alias("kept"), F.count_if(F.col("outcome") == 1).alias("missed"))
-        .select("client_id", "day", *[or_zero(F.sum(n).over(earlier_days)).alias(n) for n in ("kept", "missed")])
+        .agg(
+            F.count_if(F.col("outcome") == 0).alias("kept"),
+            F.count_if(F.col("outcome") == 1).alias("missed"),
+            F.bool_or("asks").alias("is_asked_for"),
+        )
+        .withColumns({count: or_zero(F.sum(count).over(earlier_days)) for count in ("kept", "missed")})
+        .where("is_asked_for")
     )
     known = F.col("booked_at").isNotNull()
-    return keyed.join(record, ["client_id", "day"], "left").select(
-        *decided.columns, *[F.when(known, F.col(count)).alias(f"{count}_before") for count in ("kept", "missed")]
+    return salted_join(keyed, record, ["day", "client_id"], spread_by=["appointment_id"]).select(
+        *appointments.columns, *[F.when(known, F.col(count)).alias(f"{count}_before") for count in ("kept", "missed")]
     )
 
 

@@ -1,17 +1,20 @@
-"""Each model trained and scored on a folder of raw tables, holding out the time just before ``as_of``."""
+"""Each model on a folder of raw tables: tested on the time just before ``as_of``, or applied to the time after."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chairside.functions.dates import monday_on_or_before
+from chairside.functions.bookings import COMPLETED, NO_SHOW, has_status, is_upcoming
+from chairside.functions.dates import monday_on_or_before, window_has_elapsed
 from chairside.learning import segments
 from chairside.learning.forecast import forecast_bookings
 from chairside.learning.no_shows import predict_no_shows
 from chairside.learning.returns import predict_returns
 from chairside.learning.value import predict_client_value
 from chairside.marts.queries import client_retention, visit_details
+from chairside.marts.retention import overdue_regulars
 from chairside.settings import AS_OF, HISTORY_START
+from chairside.sources.folders import checkpointed
 from chairside.sources.tables import read_table
 
 HELD_OUT = timedelta(days=365)
@@ -25,7 +28,15 @@ def return_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 def no_show_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The chance, at booking time, that each of last year's appointments is missed, and whether it was."""
-    return predict_no_shows(read_table(spark, data_dir, "appointments"), as_of - HELD_OUT)
+    decided = read_table(spark, data_dir, "appointments").where(has_status(COMPLETED, NO_SHOW))
+    return predict_no_shows(decided, as_of - HELD_OUT)
+
+
+def upcoming_no_show_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The chance that each open booking is missed, learned from the whole past, to target deposits."""
+    is_decided = has_status(COMPLETED, NO_SHOW) & window_has_elapsed("start_at", 1, as_of)
+    appointments = read_table(spark, data_dir, "appointments").where(is_decided | is_upcoming(as_of))
+    return predict_no_shows(appointments, as_of).drop("no_show")
 
 
 def client_value_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -33,6 +44,13 @@ def client_value_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return predict_client_value(visit_details(spark, data_dir), as_of - HELD_OUT)
 
 
+def outreach_by_future_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The overdue regulars with their predicted revenue for the coming year, highest first."""
+    predicted = predict_client_value(visit_details(spark, data_dir), as_of).select("client_id", "predicted_revenue")
+    listed = overdue_regulars(client_retention(spark, data_dir, as_of)).join(predicted, "client_id")
+    return checkpointed(listed).orderBy(["predicted_revenue", "client_id"], ascending=[False, True])
+
+
 def client_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Five client segments, learned from recency, frequency and spend."""
     return segments.client_segments(client_retention(spark, data_dir, as_of))

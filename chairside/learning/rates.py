@@ -4,65 +4,90 @@ With such features, the outcome and exposure summed per combination of values ar
 pass reduces any number of examples to those cells, and the iterations of the fit read only the cells.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chairside.functions.measures import ratio
+from chairside.functions.measures import or_zero, ratio
+from chairside.functions.values import constant
 from chairside.sources.folders import checkpointed
 
-# Hashing needs no pass to list the values, and gives a value that training never saw no effect.
-_HASHED_FEATURES = 512
 _RIDGE_PENALTY = 1e-3
 
 
 @dataclass(frozen=True)
 class RateModel:
-    """A fitted model, or just the ``overall`` rate where the examples had nothing to tell apart."""
+    """An intercept and the effect of each feature's values, as log-odds or as the logarithm of a factor."""
 
-    overall: float
-    fitted: PipelineModel | None = None
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted rate as column ``name``. A null feature has no effect on it."""
-        if self.fitted is None:
-            return rows.withColumn(name, F.lit(self.overall))
-        return self.fitted.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
+    def factor(self) -> Column:
+        """The estimate of :func:`fit_factor`, from columns named like the features."""
+        return F.exp(self._score())
 
+    def probability(self) -> Column:
+        """The estimate of :func:`fit_probability`, from columns named like the features."""
+        return 1 / (1 + F.exp(-self._score()))
 
-def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> RateModel:
-    """A logistic regression of an outcome that is 1 or 0."""
-    cells, events, trials = _cells(examples, features, F.col(outcome), F.lit(1))
-    overall = (events + 1) / (trials + 2)
-    return RateModel(overall, _fit(cells, features, "binomial") if 0 < events < trials else None)
-
-
-def fit_multiplier(examples: DataFrame, features: Sequence[str], outcome: Column, exposure: Column) -> RateModel:
-    """A Poisson regression of how many times its positive ``exposure`` a non-negative ``outcome`` comes to."""
-    cells, total, exposed = _cells(examples, features, outcome, exposure)
-    return RateModel(total / exposed, _fit(cells, features, "poisson")) if total > 0 else RateModel(1.0)
+    def _score(self) -> Column:
+        """A null, or a value that training never saw, has no effect."""
+        terms = [
+            or_zero(F.try_element_at(constant(effects, "map<string,double>"), F.col(feature).cast("string")))
+            for feature, effects in self.effects.items()
+        ]
+        return sum(terms, F.lit(self.intercept))
 
 
-def _cells(examples: DataFrame, features: Sequence[str], outcome: Column, exposure: Column) -> tuple[DataFrame, float, float]:
-    sums = [F.sum(outcome).cast("double").alias("outcome"), F.sum(exposure).cast("double").alias("exposure")]
-    cells = checkpointed(examples.groupBy(*features).agg(*sums).withColumn("label", ratio("outcome", "exposure")))
-    total_outcome, total_exposure = cells.agg(F.sum("outcome"), F.sum("exposure")).first()
-    return cells, total_outcome or 0.0, total_exposure or 0.0
+def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> RateModel:
+    """A logistic regression of an outcome that is 1 or 0; just a smoothed rate unless both occur."""
+    cells = _Cells(examples, features, F.col(outcome), F.lit(1))
+    if 0 < cells.outcome < cells.exposure:
+        return cells.fit("binomial")
+    return RateModel(math.log((cells.outcome + 1) / (cells.exposure - cells.outcome + 1)))
 
 
-def _fit(cells: DataFrame, features: Sequence[str], family: str) -> PipelineModel:
-    hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=list(features), categoricalCols=list(features), outputCol="features"
-    )
-    regression = GeneralizedLinearRegression(family=family, weightCol="exposure", regParam=_RIDGE_PENALTY, tol=1e-3)
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+def fit_factor(examples: DataFrame, features: Sequence[str], outcome: Column, exposure: Column) -> RateModel:
+    """A Poisson regression of how many times its positive ``exposure`` a non-negative ``outcome`` comes to."""
+    cells = _Cells(examples, features, outcome, exposure)
+    return cells.fit("poisson") if cells.outcome > 0 else RateModel(0.0)
 
 
 def doubling_band(count: Column, top: int) -> Column:
     """A non-negative count as a feature: 0 for 0, 1 for 1 and 2, 2 for 3 to 6 and so on up to ``top``."""
     return F.when(count >= 0, F.least(F.floor(F.log2(count + 1)), F.lit(top)))
+
+
+class _Cells:
+    """The examples summed per combination of feature values, with the totals of ``outcome`` and ``exposure``."""
+
+    def __init__(self, examples: DataFrame, features: Sequence[str], outcome: Column, exposure: Column):
+        sums = F.sum(outcome).cast("double").alias("outcome"), F.sum(exposure).cast("double").alias("exposure")
+        tags = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in features]))
+        self._cells = checkpointed(examples.groupBy(*features).agg(*sums).withColumn("tags", tags).drop(*features))
+
+        # The empty tag is added to every cell, so its row holds the totals.
+        per_tag = self._cells.withColumn("tag", F.explode(F.array_append("tags", ""))).groupBy("tag")
+        totals = {tag: rest for tag, *rest in per_tag.agg(F.count("*"), F.sum("outcome"), F.sum("exposure")).collect()}
+        n_cells, self.outcome, self.exposure = totals.get("", (0, 0.0, 0.0))
+        self._varying_tags = sorted(tag for tag, (n_tagged, *_) in totals.items() if n_tagged < n_cells)
+
+    def fit(self, family: str) -> RateModel:
+        if not self._varying_tags:
+            rest = self.exposure - self.outcome if family == "binomial" else self.exposure
+            return RateModel(math.log(self.outcome / rest))
+        tags = constant(self._varying_tags, "array<string>")
+        one_hot = array_to_vector(F.transform(tags, lambda tag: F.array_contains("tags", tag).cast("double")))
+        training = self._cells.withColumns({"features": one_hot, "label": ratio("outcome", "exposure")})
+        regression = GeneralizedLinearRegression(family=family, weightCol="exposure", regParam=_RIDGE_PENALTY, tol=1e-3)
+        fitted = regression.fit(training)
+        effects: dict[str, dict[str, float]] = {}
+        for tag, effect in zip(self._varying_tags, fitted.coefficients.toArray().tolist(), strict=True):
+            feature, _, value = tag.partition("=")
+            effects.setdefault(feature, {})[value] = effect
+        return RateModel(fitted.intercept, effects)

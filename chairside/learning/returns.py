@@ -17,7 +17,9 @@ from chairside.sources.folders import checkpointed
 _CHANNEL_GROUPS = 64
 
 
-def predict_returns(visits: DataFrame, train_before: date, as_of: date, history_start: date = HISTORY_START) -> DataFrame:
+def predict_returns(
+    visits: DataFrame, train_before: date, as_of: date, history_start: date = HISTORY_START
+) -> DataFrame:
     """Score the clients who first came from ``train_before`` on and whose outcome is known by ``as_of``.
 
     The model learns only from clients whose whole 90 days lie before ``train_before``.
@@ -36,11 +38,12 @@ def predict_returns(visits: DataFrame, train_before: date, as_of: date, history_
         (F.col("first_visit") >= F.lit(train_before)) & window_has_elapsed("first_visit", RETURN_WINDOW_DAYS, as_of)
     )
     model = fit_probability(training, list(features), "returned_90d")
-    return model.predict(held_out, "return_probability").drop(*features)
+    return held_out.withColumn("return_probability", model.probability()).drop(*features)
 
 
 def _first_visit_features(history_start: date) -> dict[str, Column]:
     tip_share = ratio("tips", "service_revenue")
+    quarter_no = F.floor(days_between(F.lit(history_start), "first_visit") / 91)
     return {
         "category": F.col("primary_category"),
         "channel": F.pmod(F.hash("source"), F.lit(_CHANNEL_GROUPS)),
@@ -48,5 +51,5 @@ def _first_visit_features(history_start: date) -> dict[str, Column]:
         "tip_step": F.when(tip_share >= 0, F.least(F.round(tip_share * 20), F.lit(6))),
         "weekend": is_weekend("first_visit"),
         # Early in the history, many who look new are regulars from before it; this keeps them from lifting the rest.
-        "opening_quarter": F.least(F.greatest(F.floor(days_between(F.lit(history_start), "first_visit") / 91), F.lit(0)), F.lit(2)),
+        "opening_quarter": F.least(F.greatest(quarter_no, F.lit(0)), F.lit(2)),
     }

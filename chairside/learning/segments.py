@@ -1,5 +1,7 @@
 """Client segments by recency, frequency and spend."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -40,11 +42,8 @@ def _learn_centres(clients: DataFrame, scaled: list[Column], segments: int) -> l
     cells = checkpointed(grid.repartition(1).sortWithinPartitions("cell"))
     if len(first_cells := cells.take(segments + 1)) <= segments:
         return [row.features.tolist() for row in first_cells] or [[0.0] * len(scaled)]
-    fits = in_parallel(
-        clients.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, weightCol="clients", maxIter=40, tol=5e-3).fit(cells),
-        _SEEDS,
-    )
+    runs = {seed: KMeans(k=segments, seed=seed, weightCol="clients", maxIter=40, tol=5e-3) for seed in _SEEDS}
+    fits = in_parallel(clients.sparkSession, {seed: partial(run.fit, cells) for seed, run in runs.items()})
     best = min(fits.values(), key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

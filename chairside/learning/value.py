@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.dates import days_between
 from chairside.functions.measures import money_total, or_zero, ratio
-from chairside.learning.rates import doubling_band, fit_multiplier
+from chairside.learning.rates import doubling_band, fit_factor
 from chairside.marts.retention import YEAR_DAYS
 from chairside.sources.folders import checkpointed
 
@@ -33,10 +33,9 @@ def predict_client_value(visits: DataFrame, cutoff: date) -> DataFrame:
         for standing in ("earlier", "current")
     )
     base_spend = _not_negative(F.col("past_revenue")) + _not_negative(F.col("spend_per_visit")) + _SPEND_FLOOR
-    model = fit_multiplier(earlier, list(features), _not_negative(F.col("actual_revenue")), base_spend)
-    return model.predict(current, "factor").select(
-        "client_id", "past_revenue", "actual_revenue", (F.col("factor") * base_spend).alias("predicted_revenue")
-    )
+    model = fit_factor(earlier, list(features), _not_negative(F.col("actual_revenue")), base_spend)
+    predicted = (model.factor() * base_spend).alias("predicted_revenue")
+    return current.select("client_id", "past_revenue", "actual_revenue", predicted)
 
 
 def _standing(on: date) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chairside.marts import retention, star, visits
 from chairside.settings import AS_OF
-from chairside.sources.folders import checkpointed, work_folder
+from chairside.sources.folders import checkpointed
 from chairside.sources.tables import read_table, write_table
+from chairside.sources.warehouse import Warehouse
 
 
 def service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,25 +53,31 @@ def service_cycles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return retention.service_cycles(visit_details(spark, data_dir), as_of)
 
 
+def top_service_cycles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The return cycles of the categories with at least forty visits, busiest first."""
+    cycles = retention.established_cycles(service_cycles(spark, data_dir, as_of))
+    return cycles.orderBy(["visits", "primary_category"], ascending=[False, True])
+
+
 def dim_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the client dimension, from the customer file, sale lines and appointments."""
     sources = [read_table(spark, data_dir, name) for name in ("raw_customers", "raw_transactions", "appointments")]
-    return write_table(star.dim_clients(*sources), output_dir or work_folder(spark, "star"), "dim_clients")
+    return write_table(star.dim_clients(*sources), Warehouse.at(spark, output_dir).marts, "dim_clients")
 
 
 def dim_stylists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the stylist dimension, with an anonymous label for public views."""
     sources = [read_table(spark, data_dir, name) for name in ("raw_transactions", "appointments")]
-    return write_table(star.dim_stylists(*sources), output_dir or work_folder(spark, "star"), "dim_stylists")
+    return write_table(star.dim_stylists(*sources), Warehouse.at(spark, output_dir).marts, "dim_stylists")
 
 
 def fct_appointments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the appointment fact, with lead time, stylist request and client tenure."""
     facts = star.fct_appointments(read_table(spark, data_dir, "appointments"), service_lines(spark, data_dir))
-    return write_table(facts, output_dir or work_folder(spark, "star"), "fct_appointments")
+    return write_table(facts, Warehouse.at(spark, output_dir).marts, "fct_appointments")
 
 
 def fct_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the revenue fact: ticket totals split into services, add-ons and everything else."""
     facts = star.fct_revenue(read_table(spark, data_dir, "raw_transactions"))
-    return write_table(facts, output_dir or work_folder(spark, "star"), "fct_revenue")
+    return write_table(facts, Warehouse.at(spark, output_dir).marts, "fct_revenue")

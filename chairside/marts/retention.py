@@ -100,3 +100,8 @@ def service_cycles(visits: DataFrame, as_of: date) -> DataFrame:
         F.percentile("days_to_next", 0.5, F.col("n")).alias("median_days_to_next"),
         percent(returned, F.sum("mature")).alias("pct_returned_within_year"),
     )
+
+
+def established_cycles(cycles: DataFrame, min_visits: int = 40) -> DataFrame:
+    """The rows of :func:`service_cycles` with enough visits to quote a cycle for."""
+    return cycles.where(F.col("visits") >= min_visits)

@@ -9,6 +9,7 @@ from chairside.functions.bookings import lead_days, was_requested
 from chairside.functions.measures import money_total, or_zero
 from chairside.functions.services import ADD_ON, SERVICE, is_service
 from chairside.functions.text import letter_label
+from chairside.marts.visits import visit_time
 from chairside.operators.joins import Lookup
 from chairside.operators.ordering import with_rank
 
@@ -24,7 +25,7 @@ def dim_clients(customers: DataFrame, transactions: DataFrame, appointments: Dat
         _agreed("online_booking"),
     )
     # Lines that are no services, and appointments, make a client known without adding a visit day.
-    visit_day = F.when(is_service(F.col("transaction_type")), F.to_date(F.coalesce("appointment_date", "checkout_date")))
+    visit_day = F.when(is_service(F.col("transaction_type")), F.to_date(visit_time()))
     seen = (
         transactions.select("client_id", visit_day.alias("day"))
         .unionByName(appointments.select("client_id"), allowMissingColumns=True)

@@ -28,12 +28,17 @@ CLIENT_KEY = ("client_hash", "client_id")
 _LINKS = ("prev_visit", "gap_days", "days_to_next")
 
 
+def visit_time() -> Column:
+    """When the work on a sale line was done: at its appointment, or without one at its checkout."""
+    return F.coalesce("appointment_date", "checkout_date")
+
+
 def service_lines(transactions: DataFrame) -> DataFrame:
-    """The service and add-on lines of known clients. ``visit_date`` is the appointment time, else the checkout."""
+    """The service and add-on lines of known clients, with the time of their visit as ``visit_date``."""
     return transactions.where(is_service(F.col("transaction_type")) & F.col("client_id").isNotNull()).select(
         "client_id",
         "stylist_id",
-        F.coalesce("appointment_date", "checkout_date").alias("visit_date"),
+        visit_time().alias("visit_date"),
         "checkout_date",
         "item",
         "transaction_type",

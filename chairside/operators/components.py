@@ -33,35 +33,32 @@ def connected_components(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> Data
     return links.unionByName(roots).select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _inspect(links: DataFrame, hub_degree: int) -> tuple[bool, list]:
-    """Whether every component is a star around its smallest node, and the nodes whose joins need salt."""
-    ends = F.array(
-        F.struct(F.col("high").alias("node"), F.lit(1).alias("down")),
-        F.struct(F.col("low").alias("node"), F.lit(0).alias("down")),
+def _inspect(links: DataFrame, hub_degree: int) -> tuple[bool, list[int]]:
+    """Whether every component is a star around its smallest node, and the hashes of the nodes that need salt."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("leads_down", "node"), "low")
+    nodes = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.max("leads_down").alias("leads_down"), F.min("low").alias("lowest")
     )
-    nodes = links.select(F.inline(ends), "low").groupBy("node")
-    degrees = nodes.agg(F.count("*").alias("degree"), F.sum("down").alias("down"), F.min("low").alias("lowest"))
     # A hub hands its edges to its lowest neighbour within the pass, so that one is salted as well.
-    hub = F.when(F.col("degree") >= hub_degree, F.array("node", "lowest")).alias("hub")
-    summary = degrees.groupBy(hub).agg(
-        F.max("degree").alias("degree"), F.bool_or((F.col("down") > 0) & (F.col("degree") > 1)).alias("unsettled")
-    )
-    busiest = summary.orderBy(F.desc("unsettled"), F.desc("degree")).take(_MAX_HUBS + 1)
-    return not any(row.unsettled for row in busiest), [node for row in busiest for node in row.hub or ()]
+    hub = F.when(F.col("degree") >= hub_degree, F.array(F.xxhash64("node"), F.xxhash64("lowest")))
+    unsettled = (F.col("leads_down") == 1) & (F.col("degree") > 1)
+    summary = nodes.groupBy(hub.alias("hub")).agg(F.max("degree").alias("degree"), F.bool_or(unsettled).alias("open"))
+    busiest = summary.orderBy(F.desc("open"), F.desc("degree")).take(_MAX_HUBS + 1)
+    return not any(row.open for row in busiest), [node_hash for row in busiest for node_hash in row.hub or ()]
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
-def _small_star(links: DataFrame, hubs: list) -> DataFrame:
+def _small_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Attach each node and all its lower neighbours to the lowest of them."""
-    joined = salted_join(links, _lowest_neighbours(links, "high"), "high", hubs, spread_by=["low"], how="inner")
+    joined = salted_join(links, _lowest_neighbours(links, "high"), ["high"], "inner", spread_by=["low"], hot=hubs)
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low"))
 
 
-def _large_star(links: DataFrame, hubs: list) -> DataFrame:
+def _large_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Attach the higher neighbours of each node to its lowest neighbour."""
-    joined = salted_join(links, _lowest_neighbours(links, "low"), "low", hubs, spread_by=["high"])
+    joined = salted_join(links, _lowest_neighbours(links, "low"), ["low"], "left", spread_by=["high"], hot=hubs)
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))

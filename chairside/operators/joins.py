@@ -3,13 +3,13 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chairside.sources.folders import checkpointed
 
 # A key is hot if it holds this share of the rows. Milder skew is left to adaptive execution.
-HOT_KEY_SHARE = 0.01
+HOT_KEY_SHARE = 0.005
 SALTS = 1024
 
 _SALT = "_salt"
@@ -18,64 +18,65 @@ _SALT = "_salt"
 class Lookup:
     """A table with one row per ``key``, to be joined without sending all rows of one key to one task.
 
-    The table is measured once. It is broadcast if it fits the session's
-    ``spark.sql.autoBroadcastJoinThreshold``; otherwise each join salts its hot keys.
+    The table is measured once, so it should be cheap to read again, as a written one is. It is broadcast if it
+    fits the session's ``spark.sql.autoBroadcastJoinThreshold``; otherwise each join salts its hot keys.
     """
 
-    def __init__(self, table: DataFrame, key: str, n_bytes: int):
+    def __init__(self, table: DataFrame, key: str):
         self.table = table
         self.key = key
-        self.is_small = n_bytes <= _as_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-
-    @classmethod
-    def stored(cls, table: DataFrame, key: str) -> "Lookup":
-        """For a table that is cheap to read again, such as a written one."""
-        return cls(table, key, table.agg(_size()).first()["n_bytes"] or 0)
+        self.is_small = _fits_broadcast(table)
 
     @classmethod
     def computed(cls, table: DataFrame, key: str) -> "Lookup":
-        """For a table that takes work: it is checkpointed, and measured while that is written."""
-        measured = Observation()
-        saved = checkpointed(table.observe(measured, _size()))
-        return cls(saved, key, measured.get["n_bytes"] or 0)
-
-    def join(self, rows: DataFrame, *, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table.
-
-        Args:
-            spread_by: Columns of ``rows`` that tell the rows of one key apart.
-            how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        """
+        """For a table that takes work to compute, which is therefore checkpointed first."""
+        return cls(checkpointed(table), key)
+
+    def join(self, rows: DataFrame, how: str = "left", spread_by: Sequence[str] = ()) -> DataFrame:
+        """Join ``rows`` to the table. See :func:`salted_join` for the arguments."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return salted_join(rows, self.table, self.key, hot_keys(rows, self.key), spread_by=spread_by, how=how)
-
-
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """At most ``1 / HOT_KEY_SHARE`` keys, among them every hot one, found in one pass without a shuffle."""
-    candidates = rows.select(key).freqItems([key], HOT_KEY_SHARE).first()[0]
-    return [value for value in candidates if value is not None]
+        return salted_join(rows, self.table, [self.key], how, spread_by)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, hot: Sequence, *, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Shuffle join that scatters the rows of ``hot`` and null keys, and copies only the hot rows of ``table``.
+    """A shuffle join that scatters the rows of hot keys, and copies only those keys' rows of ``table``.
+
+    The salt is a hash of the row's partition, so even exact copies stay as far apart as they were read.
+    Unlike a random number it does not depend on row order, so a retried task sends each row to the same place.
 
-    The salt is a hash rather than a random number, so a retried task sends each row to the same place.
+    Args:
+        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        spread_by: Columns of ``rows`` that scatter a key's rows within a partition too.
+        hot: The ``xxhash64`` of each hot key, if the caller knows them. Otherwise a pass over ``rows`` finds them.
     """
-    is_hot = F.col(key).isin(list(hot))
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*spread_by), F.lit(SALTS))).otherwise(0)
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(table, list(keys), how)
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})")
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *spread_by), SALTS)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
+    return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
 
 
-def _size() -> Column:
-    """Aggregate: the bytes that the rows take as JSON, which is no less than Spark needs for them."""
-    return F.expr("sum(octet_length(to_json(struct(*)))) AS n_bytes")
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of at most ``1 / HOT_KEY_SHARE`` keys, among them every hot one, null included.
+
+    A frequent-items sketch finds them in one pass over the key columns, without shuffling any row.
+    """
+    return rows.select(F.xxhash64(*keys).alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
 
 
-def _as_bytes(size: str) -> int:
-    """A Spark size setting such as ``10485760b``, ``64MB`` or ``-1``, in bytes."""
-    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", size.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the rows stay within the threshold even as JSON, which takes more room than Spark's own format."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting.strip().lower()).groups()
+    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return limit > 0 and (table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= limit

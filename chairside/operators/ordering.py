@@ -27,7 +27,8 @@ def with_rank(rows: DataFrame, order_by: Sequence[Column | str], name: str, with
     group, order = (F.col(within), [within, *order_by]) if within else (F.lit(""), order_by)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # These ids leave gaps between ranges, but count up by one within a sorted range.
-    ranged = checkpointed(in_order.withColumns({_RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
+    places = {_RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    ranged = checkpointed(in_order.withColumns(places))
     pieces = sorted(ranged.groupBy(_RANGE, group).agg(F.min(_POSITION), F.count("*")).collect())
 
     shifts: dict[str, list[int]] = {}

@@ -5,8 +5,10 @@ replaced and set only after all checks have run, so a stopped build is never mis
 """
 
 import json
+import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ from chairside.sources.folders import checkpointed, child, read_marker, write_ma
 from chairside.sources.schemas import TABLES
 from chairside.sources.tables import read_table, write_table
 
+logger = logging.getLogger(__name__)
+
 STATUS_FILE = "_build_status.json"
 
 # The column that is summed to describe a table; no table has more than one of them.
@@ -67,7 +71,13 @@ def compute_marts(transactions: DataFrame, as_of: date) -> Marts:
     rolled_up = roll_up_visits(service_lines(transactions)).select(*TABLES["fct_visits"], "primary_category")
     visits = checkpointed(link_visits(rolled_up))
     retention = client_retention(visits, as_of)
-    return Marts(visits, retention, overdue_regulars(retention), visit_categories(visits), service_cycles(visits, as_of))
+    return Marts(
+        fct_visits=visits,
+        mart_client_retention=retention,
+        mart_outreach=overdue_regulars(retention),
+        fct_visit_category=visit_categories(visits),
+        mart_service_cycles=service_cycles(visits, as_of),
+    )
 
 
 def build_marts(
@@ -75,15 +85,13 @@ def build_marts(
 ) -> Build:
     """Write the five tables in place of earlier ones, run every check on them and record the verdict."""
     transactions = read_table(spark, raw_dir, "raw_transactions")
-    computed = {name: rows.select(*TABLES[name]) for name, rows in compute_marts(transactions, as_of)._asdict().items()}
+    computed = compute_marts(transactions, as_of)
     write_marker(spark, child(marts_dir, STATUS_FILE), json.dumps({"usable": False}))
+    marts = _write_marts(computed, marts_dir)
 
-    from_visits = [name for name in computed if name != "mart_outreach"]
-    written = in_parallel(spark, lambda name: write_table(computed[name], marts_dir, name), from_visits)
-    outreach = by_value(overdue_regulars(written["mart_client_retention"]))
-    marts = Marts(**written, mart_outreach=write_table(outreach, marts_dir, "mart_outreach"))
-
-    verdict = Verdict.of(check_tables(transactions, marts.fct_visits, marts.mart_outreach, marts.fct_visit_category, bands))
+    checks = check_tables(transactions, marts.fct_visits, marts.mart_outreach, marts.fct_visit_category, bands)
+    verdict = Verdict.of(checks)
+    logger.log(logging.INFO if verdict.usable else logging.WARNING, "build checks:\n%s", verdict)
     status = {"usable": verdict.usable, "as_of": as_of, "checks": [result._asdict() for result in verdict.results]}
     write_marker(spark, child(marts_dir, STATUS_FILE), json.dumps(status, default=str, indent=2))
     return Build(marts, verdict)
@@ -99,6 +107,18 @@ def read_marts(spark: SparkSession, marts_dir: str, as_of: date) -> Marts:
     return Marts(*[read_table(spark, marts_dir, name) for name in Marts._fields])
 
 
+def _write_marts(marts: Marts, folder: str) -> Marts:
+    """Write four tables side by side, and then the outreach list from the retention mart as written."""
+    writes = {
+        name: partial(write_table, rows.select(*TABLES[name]), folder, name)
+        for name, rows in marts._asdict().items()
+        if name != "mart_outreach"
+    }
+    written = in_parallel(marts.fct_visits.sparkSession, writes)
+    outreach = by_value(overdue_regulars(written["mart_client_retention"]))
+    return Marts(**written, mart_outreach=write_table(outreach, folder, "mart_outreach"))
+
+
 def _describe(name: str, table: DataFrame) -> DataFrame:
     figures = [F.lit(name).alias("table_name"), F.count("*").alias("n_rows")]
     if "client_id" in table.columns:

@@ -9,16 +9,14 @@ from chairside.analytics.cohorts import yearly_retention
 from chairside.analytics.conversion import unconverted_clients
 from chairside.analytics.outreach import value_at_risk
 from chairside.analytics.revenue import yearly_revenue
+from chairside.marts.retention import established_cycles
 from chairside.operators.reshape import stacked
 from chairside.plans.build import Marts
 
-# A category with fewer visits than this has too little history to quote a cycle for.
-MIN_CATEGORY_VISITS = 40
-
 
 def findings(transactions: DataFrame, marts: Marts, as_of: date) -> DataFrame:
     """One row per ``section``, ``label`` and ``metric``, years ascending and the busiest category first."""
-    busy_categories = marts.mart_service_cycles.where(F.col("visits") >= MIN_CATEGORY_VISITS)
+    busy_categories = established_cycles(marts.mart_service_cycles)
     overall = F.lit("all"), F.lit(0)
     sections = {
         "revenue": _figures(yearly_revenue(transactions), F.col("yr"), F.col("yr")),
@@ -39,7 +37,7 @@ def findings(transactions: DataFrame, marts: Marts, as_of: date) -> DataFrame:
 def _figures(table: DataFrame, label: Column, place: Column) -> DataFrame:
     """Every column of ``table`` but the label as a metric; ``place`` orders the labels."""
     metrics = [
-        F.struct(F.lit(number).alias("metric_no"), F.lit(name).alias("metric"), F.col(name).cast("double").alias("value"))
+        F.expr(f"struct({number} AS metric_no, '{name}' AS metric, double({name}) AS value)")
         for number, name in enumerate(table.drop(label).columns)
     ]
     return table.select(label.cast("string").alias("label"), place.alias("place"), F.inline(F.array(*metrics)))

@@ -75,7 +75,8 @@ class IncrementalMarts:
     def retention(self, as_of: date) -> DataFrame:
         """The retention mart, with the ``visits_added`` by the latest load and its ``change`` to each client."""
         is_touched = F.col("load_step").eqNullSafe(self.rhythms.next_step() - 1)
-        change = F.when(~is_touched, "untouched").when(F.col("visits_added") == F.col("n_visits"), "new").otherwise("touched")
+        had_no_visit = F.col("visits_added") == F.col("n_visits")
+        change = F.when(~is_touched, "untouched").when(had_no_visit, "new").otherwise("touched")
         return with_absence(self.rhythms.read(), as_of).select(
             *TABLES["mart_client_retention"],
             F.when(is_touched, F.col("visits_added")).otherwise(0).alias("visits_added"),

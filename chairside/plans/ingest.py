@@ -5,6 +5,7 @@ The job replaces what an earlier run wrote, and the same exports always give the
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class Ingested:
         files = self.files.groupBy(F.col("kind").alias("table_name")).agg(
             F.count_if("accepted").alias("files_loaded"), F.count_if(~F.col("accepted")).alias("files_rejected")
         )
-        contents = stacked(_describe(table).withColumn("table_name", F.lit(kind)) for kind, table in self.tables.items())
+        contents = stacked(_describe(kind, table) for kind, table in self.tables.items())
         described = contents.join(files, "table_name", "left").fillna(0, ["files_loaded", "files_rejected"])
         return described.select(*files.columns, "n_rows", "n_clients", "n_stylists", "money_total")
 
@@ -62,13 +63,12 @@ def ingest_grid(grid: DataFrame, output_dir: str) -> Ingested:
     names.replace(number_names(name_sightings(exports)))
     identities = IdentityMap(names.read())
 
-    def write(layout: Layout | None) -> DataFrame:
-        if layout is None:
-            return write_table(exports.conformance(), warehouse.operations, FILE_REPORT)
+    def load(layout: Layout) -> DataFrame:
         return write_table(raw_table(exports, layout, identities), warehouse.raw, layout.table)
 
-    written = in_parallel(spark, write, [*LAYOUTS, None])
-    return Ingested({layout.kind: written[layout] for layout in LAYOUTS}, written[None])
+    report = partial(write_table, exports.conformance(), warehouse.operations, FILE_REPORT)
+    written = in_parallel(spark, {FILE_REPORT: report, **{layout.kind: partial(load, layout) for layout in LAYOUTS}})
+    return Ingested(files=written.pop(FILE_REPORT), tables=written)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -82,12 +82,13 @@ def profile_folder(spark: SparkSession, export_dir: str) -> DataFrame:
         return checkpointed(profiling.profile_exports(grid))
 
 
-def _describe(table: DataFrame) -> DataFrame:
+def _describe(kind: str, table: DataFrame) -> DataFrame:
     def distinct(column: str) -> Column:
         return F.count_distinct(column) if column in table.columns else F.lit(0).cast("bigint")
 
     total = next((money_sum(column) for column in _CONTROL_TOTALS if column in table.columns), F.lit(None).cast(MONEY))
     return table.agg(
+        F.lit(kind).alias("table_name"),
         F.count("*").alias("n_rows"),
         distinct("client_id").alias("n_clients"),
         distinct("stylist_id").alias("n_stylists"),

@@ -43,9 +43,9 @@ class AppointmentStore:
             .agg(F.max_by(F.struct("update_id", *APPOINTMENT), version).alias("update"))
             .select("update.*")
         )
-        stored = self.versions.read(before=step).select(
-            "appointment_id", version.alias("stored_version"), F.struct("*").alias("replaced")
-        )
+        # With few updates Spark can run this join without shuffling the stored table, which it cannot do below.
+        affected = self.versions.read(before=step).join(newest, "appointment_id", "left_semi")
+        stored = affected.select("appointment_id", version.alias("stored_version"), F.struct("*").alias("replaced"))
         is_new = F.col("stored_version").isNull()
         action = F.when(is_new | (F.col("replaced.action") == INSERTED), INSERTED).otherwise(UPDATED)
         compared = newest.join(stored, "appointment_id", "left").where(is_new | (version > F.col("stored_version")))

@@ -25,7 +25,7 @@ def latest_ticket_lines(lines: DataFrame) -> DataFrame:
     """Of each ticket, the lines from the file whose name sorts last, which is its latest export."""
     ticketed = lines.where(F.col("transaction_id").isNotNull())
     latest = ticketed.groupBy("transaction_id").agg(F.max("file_name").alias("latest_file"))
-    matched = Lookup.computed(latest, "transaction_id").join(ticketed, spread_by=["file_name", "row_no"], how="inner")
+    matched = Lookup.computed(latest, "transaction_id").join(ticketed, "inner", spread_by=["file_name", "row_no"])
     return matched.where(F.col("file_name") == F.col("latest_file")).select(*lines.columns)
 
 
@@ -44,7 +44,7 @@ class SalesStore:
         self.lines.start_from(transactions)
 
     def merge(self, grid: DataFrame, load_date: date) -> DataFrame:
-        """Upsert the tickets in ``grid``. Lines without a ticket id cannot be matched; they are set aside and returned."""
+        """Upsert the tickets in ``grid``. Lines without a ticket id are set aside, nameless, and returned."""
         exports = Exports(grid)
         identities = IdentityMap(extend_stored_map(self.identities, name_sightings(exports)))
         typed = raw_table(exports, TRANSACTIONS, identities)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,8 @@ _OVERVIEW_COLUMNS = {
 def named_outreach(outreach: DataFrame, identity_map: DataFrame) -> DataFrame:
     """The outreach list with ``client_name`` and ``stylist_name``. A row whose name is unknown stays."""
     identities = IdentityMap(identity_map)
-    with_client = identities.with_name(checkpointed(outreach), CLIENT, "client_id", "client_name", ["client_id"])
-    return identities.with_name(with_client, STYLIST, "last_stylist", "stylist_name", ["client_id"])
+    with_client = identities.with_name(checkpointed(outreach), CLIENT, "client_id", "client_name")
+    return identities.with_name(with_client, STYLIST, "last_stylist", "stylist_name")
 
 
 def write_call_list(named: DataFrame, folder: str, as_of: date) -> CsvOutput:
@@ -70,7 +71,8 @@ def write_dashboard(marts: Marts, named: DataFrame, folder: str, as_of: date) ->
         "category_mix_monthly": _one_file(category_mix_monthly(categorized), "month", "primary_category"),
         "outreach": _headed(named, OUTREACH_TAB_HEADINGS),
     }
-    outputs = in_parallel(named.sparkSession, lambda tab: write_csv(tabs[tab], folder, tab), tabs)
+    writes = {tab: partial(write_csv, rows, folder, tab) for tab, rows in tabs.items()}
+    outputs = in_parallel(named.sparkSession, writes)
     for tab, output in outputs.items():
         logger.info("dashboard tab %s: %d rows", tab, output.n_rows)
     return outputs

@@ -14,14 +14,13 @@ from chairside.plans.merge_appointments import AppointmentStore
 from chairside.plans.merge_sales import SalesStore
 from chairside.plans.refresh import refresh
 from chairside.settings import AS_OF, NEXT_LOAD_DATE
-from chairside.sources.folders import work_folder
 from chairside.sources.tables import read_table, table_path
 from chairside.sources.warehouse import Warehouse
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the exported workbooks into four pseudonymized raw tables and an identity map; describe the tables."""
-    return ingest.ingest_folder(spark, export_folder(spark, data_dir), _output(spark, output_dir).root).summary()
+    return ingest.ingest_folder(spark, export_folder(spark, data_dir), Warehouse.at(spark, output_dir).root).summary()
 
 
 def profile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def profile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None) -> DataFrame:
     """Write and validate the visit facts and retention marts; describe the tables and give the verdict."""
-    return build.build_marts(spark, data_dir, _output(spark, output_dir).marts, as_of).summary()
+    return build.build_marts(spark, data_dir, Warehouse.at(spark, output_dir).marts, as_of).summary()
 
 
 def findings_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -40,11 +39,14 @@ def findings_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return findings(transactions, build.compute_marts(transactions, as_of), as_of)
 
 
-def export_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None) -> DataFrame:
+def export_dashboard(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
     """Write the five CSV tabs of the owner's dashboard, and return an overview of the rows written."""
     marts = build.compute_marts(read_table(spark, data_dir, "raw_transactions"), as_of)
     named = publish.named_outreach(marts.mart_outreach, read_table(spark, data_dir, "identity_map"))
-    return publish.dashboard_overview(publish.write_dashboard(marts, named, _output(spark, output_dir).dashboard, as_of))
+    tabs = publish.write_dashboard(marts, named, Warehouse.at(spark, output_dir).dashboard, as_of)
+    return publish.dashboard_overview(tabs)
 
 
 def export_outreach_list(
@@ -53,7 +55,7 @@ def export_outreach_list(
     """Write the owner's dated call list of overdue regulars, with names, and return it as written."""
     outreach = overdue_regulars(client_retention(spark, data_dir, as_of))
     named = publish.named_outreach(outreach, read_table(spark, data_dir, "identity_map"))
-    written = publish.write_call_list(named, _output(spark, output_dir).owner_only, as_of)
+    written = publish.write_call_list(named, Warehouse.at(spark, output_dir).owner_only, as_of)
     return written.rows.toDF(*publish.CALL_LIST_HEADINGS)
 
 
@@ -61,14 +63,14 @@ def refresh_end_to_end(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Run the monthly refresh on the decoded exports; return the published outreach list, or no rows."""
-    return refresh(spark, table_path(data_dir, "report_rows"), _output(spark, output_dir).root, as_of).outreach
+    return refresh(spark, table_path(data_dir, "report_rows"), Warehouse.at(spark, output_dir).root, as_of).outreach
 
 
 def merge_new_exports(
     spark: SparkSession, data_dir: str, load_date: date = NEXT_LOAD_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the newly exported tickets into a stored copy of the sale lines, and return the merged table."""
-    store = SalesStore(spark, _output(spark, output_dir).root)
+    store = SalesStore(spark, Warehouse.at(spark, output_dir).root)
     store.start_from(read_table(spark, data_dir, "raw_transactions"), read_table(spark, data_dir, "identity_map"))
     store.merge(read_table(spark, data_dir, "report_rows"), load_date)
     return store.lines.read()
@@ -76,7 +78,7 @@ def merge_new_exports(
 
 def merge_appointment_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the waiting booking changes to a stored copy of the appointments, and return the result."""
-    store = AppointmentStore(spark, _output(spark, output_dir).raw)
+    store = AppointmentStore(spark, Warehouse.at(spark, output_dir).raw)
     store.start_from(read_table(spark, data_dir, "appointments"))
     store.merge(read_table(spark, data_dir, "appointment_updates"))
     return store.read()
@@ -86,10 +88,6 @@ def refresh_marts_incrementally(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored visits and retention mart up to date with the latest load, and return the mart."""
-    marts = IncrementalMarts(spark, _output(spark, output_dir).marts)
+    marts = IncrementalMarts(spark, Warehouse.at(spark, output_dir).marts)
     marts.catch_up(read_table(spark, data_dir, "raw_transactions"))
     return marts.retention(as_of)
-
-
-def _output(spark: SparkSession, output_dir: str | None) -> Warehouse:
-    return Warehouse(output_dir or work_folder(spark, "job"))

@@ -48,7 +48,6 @@ def refresh(
     rejected = rejected_files(read_table(spark, warehouse.operations, FILE_REPORT))
 
     build = build_marts(spark, warehouse.raw, warehouse.marts, as_of, bands)
-    logger.log(logging.INFO if build.verdict.usable else logging.ERROR, "checks:\n%s", build.verdict)
     outreach = build.marts.mart_outreach.where(F.lit(build.verdict.usable))
     named = checkpointed(named_outreach(outreach, identity_store(spark, warehouse.identities).read()))
     if build.verdict.usable:

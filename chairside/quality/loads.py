@@ -58,7 +58,8 @@ def _rows_per_day_and_load(transactions: DataFrame) -> DataFrame:
 
 def _mark_stragglers(transactions: DataFrame, days: DataFrame) -> DataFrame:
     one_row_per_day = F.broadcast(days.groupBy("checkout_day").agg(F.min("load_date").alias("usual_load")))
-    rows = transactions.withColumn("checkout_day", F.to_date("checkout_date")).join(one_row_per_day, "checkout_day", "left")
+    dated = transactions.withColumn("checkout_day", F.to_date("checkout_date"))
+    rows = dated.join(one_row_per_day, "checkout_day", "left")
     return rows.withColumn("is_straggler", ~F.col("load_date").eqNullSafe(F.col("usual_load")))
 
 
@@ -69,7 +70,7 @@ def _judge_stragglers(rows: DataFrame) -> DataFrame:
     suspects = Lookup.computed(stragglers.select("line_hash").distinct(), "line_hash")
     if suspects.is_small:
         # Then no other line needs to be shuffled. The hash only narrows the search; whole lines are compared.
-        lines = suspects.join(lines, spread_by=["load_date"], how="left_semi")
+        lines = suspects.join(lines, "left_semi")
     first_loads = lines.groupBy("line_hash", "line").agg(F.min("load_date").alias("first_load"))
     counted = stragglers.groupBy("line_hash", "line", "load_date").agg(F.count("*").alias("copies"))
     return counted.join(first_loads, ["line_hash", "line"]).withColumn("is_resent", F.expr("load_date > first_load"))

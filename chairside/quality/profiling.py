@@ -15,6 +15,16 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profiles.withColumn("pct_filled", whole_percent("n_filled", "n_rows"))
 
 
+def load_summary(tables: Mapping[str, DataFrame], identity_map: DataFrame) -> DataFrame:
+    """The rows and columns of each table, and as further rows the number of names mapped per entity."""
+    sizes = [
+        table.selectExpr(f"'{name}' AS subject", "count(*) AS n_rows", f"{len(table.columns)}L AS n_columns")
+        for name, table in tables.items()
+    ]
+    names = identity_map.groupBy(F.concat("entity", F.lit(" names")).alias("subject")).agg(F.count("*").alias("n_rows"))
+    return stacked([*sizes, names])
+
+
 def _profile(name: str, table: DataFrame) -> DataFrame:
     columns = [
         F.struct(

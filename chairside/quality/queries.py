@@ -33,6 +33,12 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns({name: read_table(spark, data_dir, name) for name in RAW_TABLES})
 
 
+def load_summary(spark: SparkSession, data_dir: str, identity_dir: str | None = None) -> DataFrame:
+    """The size of each raw table and the number of client and stylist names mapped."""
+    tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
+    return profiling.load_summary(tables, read_identity_map(spark, identity_dir or data_dir))
+
+
 def integrity_checks(spark: SparkSession, data_dir: str, identity_dir: str | None = None) -> DataFrame:
     """Duplicates, invalid statuses and ids without a match in the loaded tables."""
     tables = [read_table(spark, data_dir, name) for name in (*RAW_TABLES, "appointments")]
@@ -51,7 +57,14 @@ def deduplicate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per service from the sale lines against the booking system's own service summary."""
-    return reconciliation.reconcile_services(service_lines(spark, data_dir), read_table(spark, data_dir, "raw_services"))
+    summaries = read_table(spark, data_dir, "raw_services")
+    return reconciliation.reconcile_services(service_lines(spark, data_dir), summaries)
+
+
+def reconcile_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how far the cancellation report and the appointments agree on the missed bookings."""
+    sources = [read_table(spark, data_dir, name) for name in ("raw_cancellations", "appointments")]
+    return reconciliation.reconcile_cancellations(*sources)
 
 
 def reconcile_retention_summaries(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

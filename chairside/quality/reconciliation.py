@@ -3,13 +3,15 @@
 The booking system sums by rules of its own, so its summaries are a cross-check and never a source.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.analytics.cohorts import returned_within
-from chairside.functions.dates import window_has_elapsed
+from chairside.functions.bookings import CANCELLED, NO_SHOW, has_status
+from chairside.functions.dates import month_of, window_has_elapsed
 from chairside.functions.measures import MONEY, money_total, or_zero, ratio
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import TRANSACTIONS, Content, Field, Layout
@@ -62,6 +64,29 @@ def reconcile_services(lines: DataFrame, summaries: DataFrame, tolerance_percent
     )
 
 
+def reconcile_cancellations(cancellations: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Per month, the missed bookings found in both the cancellation report and the appointments, or in one only.
+
+    The two share no id, so a booking is a client and a start time. Rows without either are left out.
+    """
+    reported = cancellations.select("client_id", "status", F.col("appointment_date").alias("start_at"))
+    sides = [reported.withColumn("is_reported", F.lit(True)), appointments.withColumn("is_reported", F.lit(False))]
+    bookings = (
+        stacked(sides)
+        .where(has_status(CANCELLED, NO_SHOW))
+        .dropna(subset=["client_id", "start_at"])
+        .groupBy("client_id", "start_at")
+        .agg(F.bool_or("is_reported").alias("in_report"), F.bool_or(~F.col("is_reported")).alias("in_calendar"))
+    )
+    in_report, in_calendar = F.col("in_report"), F.col("in_calendar")
+    return bookings.groupBy(month_of("start_at").alias("month")).agg(
+        F.count_if(in_report & in_calendar).alias("in_both"),
+        F.count_if(~in_calendar).alias("report_only"),
+        F.count_if(~in_report).alias("appointments_only"),
+        ratio(F.count_if(in_report & in_calendar), F.count("*")).alias("agreement"),
+    )
+
+
 def reconcile_retention(grid: DataFrame, as_of: date, tolerance_percent: int = 5) -> DataFrame:
     """Per branch, the retention, rebooking and new-versus-returning figures of its exports, with a verdict.
 
@@ -71,7 +96,7 @@ def reconcile_retention(grid: DataFrame, as_of: date, tolerance_percent: int = 5
     """
     exports = Exports(grid, (TRANSACTIONS, *SUMMARY_LAYOUTS))
     computed = _as_metrics(_computed_counts(exports, as_of), SUMMARY_LAYOUTS, "computed")
-    reported = stacked(_as_metrics(_reported_counts(exports, layout), [layout], "reported") for layout in SUMMARY_LAYOUTS)
+    reported = stacked(_reported_metrics(exports, layout) for layout in SUMMARY_LAYOUTS)
     return computed.join(reported, ["branch", "report", "metric"], "full").withColumns(
         {"difference": F.col("computed") - F.col("reported"), "verdict": _verdict(tolerance_percent)}
     )
@@ -80,11 +105,11 @@ def reconcile_retention(grid: DataFrame, as_of: date, tolerance_percent: int = 5
 def _computed_counts(exports: Exports, as_of: date) -> DataFrame:
     # Each branch has a client list of its own, so the same name in two branches is two clients.
     client_of_branch = F.concat(_branch(), F.lit(" "), F.col("client_id"))
-    visits = roll_up_visits(service_lines(named_records(exports, TRANSACTIONS).withColumn("client_id", client_of_branch)))
+    sales = named_records(exports, TRANSACTIONS).withColumn("client_id", client_of_branch)
     is_first = F.col("prev_visit").isNull()
     is_mature_first = is_first & window_has_elapsed("visit_date", RETURN_WINDOW_DAYS, as_of)
     return (
-        link_visits(visits_until(visits, as_of))
+        link_visits(visits_until(roll_up_visits(service_lines(sales)), as_of))
         .groupBy(F.substring_index("client_id", " ", 1).alias("branch"))
         .agg(
             F.count("*").alias("visits"),
@@ -97,28 +122,32 @@ def _computed_counts(exports: Exports, as_of: date) -> DataFrame:
     )
 
 
-def _reported_counts(exports: Exports, layout: Layout) -> DataFrame:
-    counts = [field.column for field in layout.fields_of(Content.COUNT)]
+def _reported_metrics(exports: Exports, layout: Layout) -> DataFrame:
     rows = named_records(exports, layout).where(~F.col("label").eqNullSafe(FOOTER_LABEL))
-    files = rows.groupBy("file_name").agg(*[F.sum(count).alias(count) for count in counts])
-    return files.groupBy(_branch().alias("branch")).agg(*[F.max_by(count, "file_name").alias(count) for count in counts])
+    files = rows.groupBy("file_name").agg(*[F.sum(count).alias(count) for count in _counts_of(layout)])
+    latest = [F.max_by(count, "file_name").alias(count) for count in _counts_of(layout)]
+    return _as_metrics(files.groupBy(_branch().alias("branch")).agg(*latest), [layout], "reported")
 
 
-def _as_metrics(counts: DataFrame, layouts, value: str) -> DataFrame:
+def _as_metrics(counts: DataFrame, layouts: Sequence[Layout], value: str) -> DataFrame:
     """One row per branch, report and known figure: the report's two counts, and the rate that they give."""
     rates = {
-        "rebooking": ("rebook_rate", ratio("rebooked", "visits")),
-        "retention": ("retention_rate", ratio("retained", "new_clients")),
-        "new_vs_returning": ("new_share", ratio("new_visits", F.col("new_visits") + F.col("returning_visits"))),
+        "rebooking": {"rebook_rate": ratio("rebooked", "visits")},
+        "retention": {"retention_rate": ratio("retained", "new_clients")},
+        "new_vs_returning": {"new_share": ratio("new_visits", F.col("new_visits") + F.col("returning_visits"))},
     }
     metrics = [
         F.struct(F.lit(layout.kind).alias("report"), F.lit(name).alias("metric"), figure.cast("double").alias(value))
         for layout in layouts
-        for name, figure in [*((f.column, F.col(f.column)) for f in layout.fields_of(Content.COUNT)), rates[layout.kind]]
+        for name, figure in ({count: F.col(count) for count in _counts_of(layout)} | rates[layout.kind]).items()
     ]
     return counts.select("branch", F.inline(F.array(*metrics))).where(F.col(value).isNotNull())
 
 
+def _counts_of(layout: Layout) -> list[str]:
+    return [field.column for field in layout.fields_of(Content.COUNT)]
+
+
 def _branch() -> Column:
     return F.regexp_extract("file_name", _BRANCH_IN_FILE_NAME, 1)
 

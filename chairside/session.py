@@ -1,6 +1,6 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 _DEFAULTS = {
@@ -28,11 +28,11 @@ def start_session(app_name: str = "chairside", options: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Run a Spark action for each of a few items at once, so that small outputs do not wait for large ones."""
+def in_parallel(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
+    """Run a few independent Spark actions at once, so that small outputs do not wait for large ones."""
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-        return {item: future.result() for item, future in running.items()}
+        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        return {name: future.result() for name, future in running.items()}
 
 
 @contextmanager

@@ -98,7 +98,7 @@ class StoredTable:
     def _latest_groups(self, commits: list[_Commit]) -> DataFrame:
         rows = self._load(commits)
         latest = self._load(commits[1:]).groupBy(*self.keys).agg(F.max(_STEP).alias("_latest"))
-        marked = Lookup.computed(latest, *self.keys).join(rows, spread_by=list(self.schema))
+        marked = Lookup.computed(latest, *self.keys).join(rows)
         return marked.where(f"_latest IS NULL OR _latest = {_STEP}").select(*rows.columns)
 
     def _is_due(self, step: int) -> bool:

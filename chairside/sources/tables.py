@@ -2,8 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chairside.sources.folders import child
 from chairside.sources.schemas import TABLES, ddl
@@ -43,8 +42,8 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> CsvOutput:
     A sorted result stays sorted across the part files, so no output has to pass through a single task.
     """
     path = child(folder, f"{name}.csv")
-    written = Observation()
-    rows.observe(written, F.count("*").alias("n_rows")).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     # With a null marker other than the empty string, only an unquoted empty field is read as null.
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS, multiLine=True, nullValue="\0")
-    return CsvOutput(path, written.get["n_rows"], reader.csv(path))
+    written = reader.csv(path)
+    return CsvOutput(path, written.count(), written)

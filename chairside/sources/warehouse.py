@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
-from chairside.sources.folders import child
+from pyspark.sql import SparkSession
+
+from chairside.sources.folders import child, work_folder
 
 
 @dataclass(frozen=True)
@@ -11,6 +13,11 @@ class Warehouse:
 
     root: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, output_dir: str | None) -> "Warehouse":
+        """The given output folder, or without one a fresh folder in the shared work area."""
+        return cls(output_dir or work_folder(spark, "outputs"))
+
     @property
     def raw(self) -> str:
         """Typed, pseudonymized tables as they were loaded."""

@@ -18,6 +18,13 @@ from chairside.streaming.job import StreamJob
 
 _CALENDAR_KEY = {"stylist_id": "string", "start_date": "date"}
 _CALENDAR_FIGURES = {"bookings": "bigint", "booked_minutes": "bigint", "booked_value": MONEY}
+_BOOKING = {"client_id": "string", "booked_at": TIMESTAMP}
+_MATCH = {
+    "client_id": "string",
+    "appointment_date": TIMESTAMP,
+    "status_changed_date": TIMESTAMP,
+    "rebooked_at": TIMESTAMP,
+}
 
 
 class CalendarStream(StreamJob):
@@ -43,8 +50,9 @@ class CalendarStream(StreamJob):
         winners = checkpointed(self.appointments.winners(batch, step))
         self.appointments.versions.apply(step, winners)
         moves = _entries(winners, 1).unionByName(_entries(winners.select("replaced.*"), -1))
-        touched_days = self.calendar.read(before=step).join(moves.select(*_CALENDAR_KEY).distinct(), list(_CALENDAR_KEY), "left_semi")
-        self.calendar.apply(step, _per_day(touched_days.unionByName(moves)).withColumn(REMOVED, F.col("bookings") == 0))
+        touched = moves.select(*_CALENDAR_KEY).distinct()
+        before = self.calendar.read(before=step).join(touched, list(_CALENDAR_KEY), "left_semi")
+        self.calendar.apply(step, _per_day(before.unionByName(moves)).withColumn(REMOVED, F.col("bookings") == 0))
 
     def read(self) -> DataFrame:
         return self.calendar.read().where(F.col("start_date") >= F.lit(self.as_of))
@@ -59,9 +67,8 @@ class RebookingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bookings = StoredTable(spark, child(folder, "bookings"), {"client_id": "string", "booked_at": TIMESTAMP})
-        times = dict.fromkeys(("appointment_date", "status_changed_date", "rebooked_at"), TIMESTAMP)
-        self.matches = StoredTable(spark, child(folder, "rebookings"), {"client_id": "string", **times}, MISSED_BOOKING_KEY)
+        self.bookings = StoredTable(spark, child(folder, "bookings"), _BOOKING)
+        self.matches = StoredTable(spark, child(folder, "rebookings"), _MATCH, MISSED_BOOKING_KEY)
 
     @staticmethod
     def both_sides(cancellations: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -72,7 +79,7 @@ class RebookingStream(StreamJob):
         is_booking = F.col("booked_at").isNotNull()
         self.bookings.apply(step, batch.where(is_booking))
         clients = Lookup.computed(batch.select("client_id").distinct(), "client_id")
-        earlier = clients.join(self.matches.read(before=step), spread_by=MISSED_BOOKING_KEY, how="left_semi")
+        earlier = clients.join(self.matches.read(before=step), "left_semi", spread_by=MISSED_BOOKING_KEY)
         missed = stacked([earlier, batch.where(~is_booking)]).select(*MISSED_BOOKING_KEY)
         self.matches.apply(step, with_rebooking(missed, self.bookings.read()))
 

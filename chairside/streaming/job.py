@@ -13,8 +13,9 @@ from chairside.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -70,7 +71,9 @@ def watch_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int
     return spark.readStream.schema(ddl(TABLES[name])).options(**options).parquet(inbox)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job from history.
 
     A table of many files is streamed where it lies. Only one with too few files is first cut up in ``work_dir``.

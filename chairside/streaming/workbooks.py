@@ -1,5 +1,7 @@
 """Loading transaction workbooks as they land in a folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import TRANSACTIONS
 from chairside.ingest.records import name_sightings, raw_table
 from chairside.plans.ingest import FILE_REPORT, rejected_files
-from chairside.session import cached
+from chairside.session import cached, in_parallel
 from chairside.sources.folders import child
 from chairside.sources.schemas import SALE_LINE, TABLES
 from chairside.sources.stored import StoredTable
@@ -39,15 +41,19 @@ class WorkbookStream(StreamJob):
         """Load the workbooks in ``export_dir`` that are not loaded yet; write and return the rejected files."""
         self.run(watch_workbooks(self.spark, export_dir, _PREFIXES, files_per_batch), every)
         # A file of no bytes never shows up in a batch, so the folder is asked for those.
-        empty = passed_over_files(self.spark, export_dir, _PREFIXES).select("file_name", F.lit("unreadable").alias("reason"))
-        return write_table(rejected_files(self.files.read()).unionByName(empty), self._warehouse.operations, "rejected_files")
+        empty = passed_over_files(self.spark, export_dir, _PREFIXES).select("file_name")
+        rejected = rejected_files(self.files.read()).unionByName(empty.withColumn("reason", F.lit("unreadable")))
+        return write_table(rejected, self._warehouse.operations, "rejected_files")
 
     def process(self, batch: DataFrame, step: int) -> None:
         with cached(decode_workbooks(batch)) as grid:
             exports = Exports(grid, [TRANSACTIONS])
-            identities = IdentityMap(extend_stored_map(self.identities, name_sightings(exports)))
-            self.lines.apply(step, raw_table(exports, TRANSACTIONS, identities))
-            self.files.apply(step, exports.conformance())
+            report = partial(self.files.apply, step, exports.conformance())
+            in_parallel(self.spark, {"files": report, "lines": partial(self._load, exports, step)})
+
+    def _load(self, exports: Exports, step: int) -> None:
+        identities = IdentityMap(extend_stored_map(self.identities, name_sightings(exports)))
+        self.lines.apply(step, raw_table(exports, TRANSACTIONS, identities))
 
     def read(self) -> DataFrame:
         return self.lines.read()

@@ -39,19 +39,30 @@ def ticket(number: str | None, customer: str | None, away: int, **cells) -> dict
 def salon_exports() -> dict[str, Sheet]:
     """One export of each kind with one overdue regular, and a customer export that lacks a heading."""
     visits = [ticket(f"T{away}", name, away) for away, name in ((160, "Mary-Jo O'Neil"), (130, "MARY-JO  O'NEIL"))]
-    lines = [*visits, *[ticket("T100", "mary-jo o'neil", 100)] * 2, ticket("T5", "Bo Tamm", 5), {"checkout_date": "Total"}]
+    lines = [
+        *visits,
+        *[ticket("T100", "mary-jo o'neil", 100)] * 2,
+        ticket("T5", "Bo Tamm", 5),
+        {"checkout_date": "Total"},
+    ]
     return {
         "TransactionList_2026-08-01_north.xlsx": report(TRANSACTIONS, lines, header_row=3),
         "Customers_2026-08-01_north.xlsx": report(CUSTOMERS, [{"client_id": "Cy Dorn", "lifetime_paid": "$1,000.00"}]),
         "Customers_2026-08-01_south.xlsx": {5: ["Full Name", *CUSTOMERS.headings[1:]], 6: ["Di Ek"]},
         "Cancellations_2026-08-01_north.xlsx": report(CANCELLATIONS, [{"client_id": "Bo Tamm", "stylist_id": "Al Fy"}]),
-        "Services_Classes_2026-08-01_north.xlsx": report(SERVICES, [{"service_name": "Haircut", "service_sales": "250"}]),
+        "Services_Classes_2026-08-01_north.xlsx": report(
+            SERVICES, [{"service_name": "Haircut", "service_sales": "250"}]
+        ),
     }
 
 
 def grid_rows(sheets: Mapping[str, Sheet]) -> list[dict]:
     """The sheets as rows of table ``report_rows``."""
-    return [{"file_name": name, "row_no": n, "cells": list(row)} for name, sheet in sheets.items() for n, row in sheet.items()]
+    return [
+        {"file_name": name, "row_no": n, "cells": list(row)}
+        for name, sheet in sheets.items()
+        for n, row in sheet.items()
+    ]
 
 
 def write_workbooks(folder: Path, sheets: Mapping[str, Sheet | bytes]) -> str:
@@ -87,7 +98,9 @@ def package(rows_xml: str, strings: Sequence[str] = (), book_xml: str = "") -> b
     """A workbook around the given rows. Its first tab is stored as ``sheet2.xml``, behind another tab's part."""
 
     def links(targets: Sequence[tuple[str, str]]) -> str:
-        items = [f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)]
+        items = [
+            f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        ]
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     def sheet(rows: str) -> str:

@@ -13,7 +13,16 @@ from tests.support import days_ago, regular, save_tables
 
 CLIENTS = [f"client_{number:04d}" for number in (*range(1, 50), 9999, 10000)]
 STYLISTS = [f"stylist_{number:04d}" for number in range(1, 6)]
-ITEMS = ["Haircut", "CUT & Color", "Keratin", "Full highlight", "Consultation", "Color Consultation", 'Up-do, "big"\n', ""]
+ITEMS = [
+    "Haircut",
+    "CUT & Color",
+    "Keratin",
+    "Full highlight",
+    "Consultation",
+    "Color Consultation",
+    'Up-do, "big"\n',
+    "",
+]
 AMOUNTS = [0, 10.5, 19.99, 20, 40, 40, 60, 100.25, -12.5]
 STATUSES = ["completed"] * 5 + ["cancelled", "no-show", "no-show", "booked", "booked", "NO SHOW", "deleted"]
 
@@ -47,7 +56,9 @@ def write_odd_tables(folder: Path, seed: int) -> str:
             [{"update_id": number, **draw.appointment(draw.randrange(440, 530))} for number in range(200)]
         ),
         stylist_schedule=draw.repeated([draw.working_hour() for _ in range(200)]),
-        outreach_contacts=draw.repeated([{"client_id": draw.client(), "contacted_at": draw.time()} for _ in range(150)]),
+        outreach_contacts=draw.repeated(
+            [{"client_id": draw.client(), "contacted_at": draw.time()} for _ in range(150)]
+        ),
         report_rows=draw.report_rows(),
     )
 
@@ -157,9 +168,15 @@ class _Draw(random.Random):
         }
 
     def report_rows(self) -> list[dict]:
-        files = [(f"{layout.file_prefix}{tail}.xlsx", layout) for layout in LAYOUTS for tail in ("_a", "_B", "_é", "", "_z")]
+        files = [
+            (f"{layout.file_prefix}{tail}.xlsx", layout) for layout in LAYOUTS for tail in ("_a", "_B", "_é", "", "_z")
+        ]
         files += [("transactionlist_a.xlsx", LAYOUTS[0]), ("Customers_a.XLSX", LAYOUTS[1])]
-        return [{"file_name": name, "row_no": n, "cells": cells} for name, layout in files for n, cells in self.report(layout)]
+        return [
+            {"file_name": name, "row_no": n, "cells": cells}
+            for name, layout in files
+            for n, cells in self.report(layout)
+        ]
 
     def report(self, layout: Layout):
         columns = [*layout.fields, self.choice(layout.fields), None, None]

@@ -156,7 +156,9 @@ def stored_text(folder: Path | str) -> str:
     """Everything in the Parquet, CSV and JSON files under a folder, in lower case, to search for leaks."""
     files = [path for path in Path(folder).rglob("part-*") if path.is_file()]
     assert files, f"nothing was written under {folder}"
-    return "".join(str(pq.read_table(f).to_pylist()) if f.suffix == ".parquet" else f.read_text() for f in files).lower()
+    return "".join(
+        str(pq.read_table(f).to_pylist()) if f.suffix == ".parquet" else f.read_text() for f in files
+    ).lower()
 
 
 def csv_rows(folder: Path | str) -> list[dict]:

@@ -38,7 +38,10 @@ def test_day_ninety_is_a_return_and_day_ninety_one_is_not(spark):
 def test_a_cohort_leaves_out_recent_clients_even_if_they_are_back(spark):
     visits = visits_of(spark, [sale("old enough", days_ago(90)), *regular("too new", [9], 80)])
     assert tuples(cohorts.quarterly_retention(visits, AS_OF)) == [(date(2026, 4, 1), 1, 0.0)]
-    assert tuples(cohorts.cohort_curves(visits, AS_OF, [30, 90]), "horizon_days", "pct_returned") == [(30, 50.0), (90, 0.0)]
+    assert tuples(cohorts.cohort_curves(visits, AS_OF, [30, 90]), "horizon_days", "pct_returned") == [
+        (30, 50.0),
+        (90, 0.0),
+    ]
 
 
 def test_the_survival_curve_counts_recent_clients_for_as_long_as_they_were_seen(spark):
@@ -61,9 +64,15 @@ def test_only_a_real_service_from_the_consultation_on_converts(spark):
 
 
 def test_growth_splits_into_volume_mix_and_price(spark):
-    years = {2021: [("Cut", 1)], 2023: [("Cut", 40), (None, 100)], 2024: [("Cut", 44), (None, 100), (None, 110), ("New", 7)]}
+    years = {
+        2021: [("Cut", 1)],
+        2023: [("Cut", 40), (None, 100)],
+        2024: [("Cut", 44), (None, 100), (None, 110), ("New", 7)],
+    }
     sales = [sale("a", date(year, 1, 1), price, item=item) for year in years for item, price in years[year]]
-    assert_same_rows(tuples(revenue.growth_decomposition(lines_of(spark, sales))), [(2024, 140, 261, 140.0, -33.0, 14.0)])
+    assert_same_rows(
+        tuples(revenue.growth_decomposition(lines_of(spark, sales))), [(2024, 140, 261, 140.0, -33.0, 14.0)]
+    )
 
 
 def test_value_at_risk_adds_amounts_that_are_already_rounded(spark):
@@ -81,7 +90,9 @@ def test_the_weekly_history_never_looks_ahead(spark):
 
 def test_staying_on_the_list_across_a_visit_is_no_turnover(spark):
     visits = visits_of(spark, [sale("a", date(2026, 1, day), 10) for day in (5, 6, 7, 8, 13)])
-    history = outreach.weekly_outreach_history(visits, date(2026, 1, 12), date(2026, 1, 19), OutreachRule(min_gap_days=1))
+    history = outreach.weekly_outreach_history(
+        visits, date(2026, 1, 12), date(2026, 1, 19), OutreachRule(min_gap_days=1)
+    )
     assert [row[1:] for row in tuples(history)] == [(1, 40, 1, 0), (1, 50, 0, 0)]
 
 
@@ -96,11 +107,25 @@ def test_recovery_runs_from_the_day_after_the_first_contact_of_the_month(spark):
 
 def test_an_appointment_is_split_over_the_hours_it_covers_into_the_next_week(spark):
     sunday_night = {"stylist_id": "s", "start_at": "2026-03-08 23:30:45", "duration_min": 100}
-    appointments = appointments_of(spark, [sunday_night, {**sunday_night, "start_at": "2026-03-01 23:50", "duration_min": 5}])
+    appointments = appointments_of(
+        spark, [sunday_night, {**sunday_night, "start_at": "2026-03-01 23:50", "duration_min": 5}]
+    )
     hours = [(7, 23, 60), (7, 23, 30), (1, 0, 60), (1, 1, None)]
     schedule = [{"stylist_id": "s", "iso_weekday": d, "hour_of_day": h, "available_min": m} for d, h, m in hours]
     heatmap = demand.utilization_heatmap(appointments, table(spark, "stylist_schedule", schedule))
-    assert [row[1:] for row in tuples(heatmap)] == [(1, 0, 60, 60, 1.0), (1, 1, 0, 10, None), (7, 23, 120, 35, 35 / 120)]
+    assert [row[1:] for row in tuples(heatmap)] == [
+        (1, 0, 60, 60, 1.0),
+        (1, 1, 0, 10, None),
+        (7, 23, 120, 35, 35 / 120),
+    ]
+
+
+def test_a_dead_zone_ends_at_a_busy_hour_or_a_break_in_the_schedule(spark):
+    booked = {8: 0, 9: 9, 10: 10, 11: 1, 13: 0, 14: 0, 15: 3}
+    rows = [("s", 1, hour, 100, minutes, minutes / 100) for hour, minutes in booked.items()]
+    columns = ["stylist_id", "iso_weekday", "hour_of_day", "available_minutes", "booked_minutes", "utilization"]
+    zones = demand.dead_zones(spark.createDataFrame(rows, columns))
+    assert tuples(zones, "from_hour", "until_hour", "idle_minutes") == [(8, 10, 191), (13, 16, 297)]
 
 
 def test_seasonality_fills_empty_months(spark):
@@ -115,9 +140,16 @@ def test_a_redirected_client_waits_sees_another_or_lapses(spark):
         "saw another": [("2026-01-01 10:00", None), ("2026-01-01 11:00", "wanted")],
         "lapsed": [("2026-01-01 09:59", "wanted"), ("2026-04-02 00:00", "wanted")],
     }
-    case = {"stylist_id": "other", "requested_stylist_id": "wanted", "start_at": "2026-01-01 10:00", "status": "cancelled"}
+    case = {
+        "stylist_id": "other",
+        "requested_stylist_id": "wanted",
+        "start_at": "2026-01-01 10:00",
+        "status": "cancelled",
+    }
     rows = [{"client_id": client, **case} for client in follow_ups]
-    rows += [{"client_id": c, "start_at": at, "stylist_id": stylist} for c in follow_ups for at, stylist in follow_ups[c]]
+    rows += [
+        {"client_id": c, "start_at": at, "stylist_id": stylist} for c in follow_ups for at, stylist in follow_ups[c]
+    ]
     assert tuples(stylists.redirection(appointments_of(spark, rows), AS_OF)) == [("wanted", 3, 1, 1, 1)]
 
 
@@ -126,8 +158,14 @@ def test_a_rebooking_is_strictly_after_the_cancellation_and_within_two_weeks(spa
     missed = {"status": "no-show", "appointment_date": "2026-03-01", "status_changed_date": "2026-03-01 12:00"}
     cancellations = table(spark, "raw_cancellations", [{"client_id": client, **missed} for client in booked] * 2)
     appointments = appointments_of(spark, [{"client_id": client, "booked_at": at} for client, at in booked.items()])
-    matched = attendance.with_rebooking(attendance.missed_bookings(cancellations), attendance.booking_times(appointments))
-    assert [(row[0], row[3] is not None) for row in tuples(matched)] == [("at once", False), ("in time", True), ("late", False)]
+    matched = attendance.with_rebooking(
+        attendance.missed_bookings(cancellations), attendance.booking_times(appointments)
+    )
+    assert [(row[0], row[3] is not None) for row in tuples(matched)] == [
+        ("at once", False),
+        ("in time", True),
+        ("late", False),
+    ]
 
 
 def test_active_clients_are_estimated_within_five_percent(spark, any_data):
@@ -137,14 +175,17 @@ def test_active_clients_are_estimated_within_five_percent(spark, any_data):
     estimates = tuples(approx_active_clients(spark, any_data))
     assert [month for month, *_ in estimates] == sorted(clients)
     for month, monthly, trailing in estimates:
-        year = set().union(*(ids for other, ids in clients.items() if month.replace(year=month.year - 1) < other <= month))
+        year = set().union(
+            *(ids for other, ids in clients.items() if month.replace(year=month.year - 1) < other <= month)
+        )
         assert monthly == pytest.approx(len(clients[month]), rel=0.05, abs=2)
         assert trailing == pytest.approx(len(year), rel=0.05, abs=2)
 
 
 def test_gap_quantiles_are_within_one_point_of_their_rank(spark, any_data):
     gaps = {}
-    for visit in run_sql(any_data, f"{sql_definition('next_visits')} WHERE days_to_next > 0 ORDER BY days_to_next").to_pylist():
+    statement = f"{sql_definition('next_visits')} WHERE days_to_next > 0 ORDER BY days_to_next"
+    for visit in run_sql(any_data, statement).to_pylist():
         gaps.setdefault(visit["primary_category"], []).append(visit["days_to_next"])
     estimates = tuples(approx_gap_quantiles(spark, any_data))
     assert [row[:2] for row in estimates] == [(category, p) for category in sorted(gaps) for p in (10, 25, 50, 75, 90)]

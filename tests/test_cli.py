@@ -27,7 +27,8 @@ def exports(tmp_path):
 
 
 def test_the_jobs_feed_one_another(run, exports, tmp_path):
-    raw, names, built = tmp_path / "raw", ("--identity-dir", tmp_path / "identities"), ("--marts-dir", tmp_path / "marts")
+    raw = tmp_path / "raw"
+    names, built = ("--identity-dir", tmp_path / "identities"), ("--marts-dir", tmp_path / "marts")
     status, printed = run("ingest", exports, tmp_path)
     assert status == 0 and "Customers_2026-08-01_south.xlsx\tmissing headings: Name" in printed
 

@@ -20,12 +20,14 @@ WITHOUT_SQL = {
     "holt_winters_forecast",
     "ingest_workbooks",
     "no_show_model",
+    "outreach_by_future_value",
     "profile_exports",
     "reconcile_retention_summaries",
     "return_model",
     "scan_workbooks",
     "split_merged_namesakes",
     "stream_workbook_ingest",
+    "upcoming_no_show_risk",
     "visit_details",
 }
 DEFINITIONS = {name: name for name in QUERIES if name not in WITHOUT_SQL} | {

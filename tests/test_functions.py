@@ -58,7 +58,17 @@ def test_times_are_read_in_four_forms_without_a_zone(spark):
 
 
 def test_other_and_impossible_times_are_null(spark):
-    other = [None, "", "Total", "2024", "2024-3-5", "2024-03-05T14:07:00", "2024-03-05 14:07", "3/5/24", "3/5/2024 2:07"]
+    other = [
+        None,
+        "",
+        "Total",
+        "2024",
+        "2024-3-5",
+        "2024-03-05T14:07:00",
+        "2024-03-05 14:07",
+        "3/5/24",
+        "3/5/2024 2:07",
+    ]
     impossible = ["2/30/2024", "13/1/2024", "3/5/2024 13:00 PM", "3/5/2024 0:30 AM", "3/5/2024 2:60 PM", "0000-01-01"]
     impossible += ["2023-02-29", "2024-03-05 24:00:00", "2024-03-05 23:59:60"]
     assert_maps(spark, parse_timestamp, dict.fromkeys(other + impossible))

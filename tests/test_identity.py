@@ -21,17 +21,28 @@ def client_names(**names):
 
 def test_numbering_goes_on_after_the_highest_number_and_past_four_digits(spark):
     known = table(spark, "identity_map", client_names(client_9998="al", client_999="bo", guest="cy"))
-    sightings = [("client", "eve", 2), ("client", "di", 3), ("client", "al", 1), ("stylist", "al", 4), ("client", None, 0)]
+    sightings = [
+        ("client", "eve", 2),
+        ("client", "di", 3),
+        ("client", "al", 1),
+        ("stylist", "al", 4),
+        ("client", None, 0),
+    ]
     added = number_names(spark.createDataFrame(sightings, "entity string, name_key string, place int"), known)
-    assert tuples(added, "name_key", "pseudo_id") == [("al", "stylist_0001"), ("di", "client_10000"), ("eve", "client_9999")]
+    assert tuples(added, "name_key", "pseudo_id") == [
+        ("al", "stylist_0001"),
+        ("di", "client_10000"),
+        ("eve", "client_9999"),
+    ]
 
 
 def test_a_stopped_extension_leaves_the_map_readable_and_a_repeated_one_adds_nothing(spark, tmp_path):
     known = client_names(client_0007="bo tamm")
-    data, output = save_tables(tmp_path, identity_map=known, report_rows=grid_rows(salon_exports())), str(tmp_path / "out")
+    data = save_tables(tmp_path, identity_map=known, report_rows=grid_rows(salon_exports()))
+    output = str(tmp_path / "out")
     with stopped_at("identity_map", step=1):
         extend_identity_map(spark, data, output)
-    assert tuples(identity_store(spark, output).read()) == [("client", "bo tamm", "client_0007")]
+    assert tuples(identity_store(spark, f"{output}/identities").read()) == [("client", "bo tamm", "client_0007")]
     extended = tuples(extend_identity_map(spark, data, output))
     assert ("client", "mary-jo o'neil", "client_0008", True) in extended
     assert tuples(extend_identity_map(spark, data, output)) == extended
@@ -40,7 +51,7 @@ def test_a_stopped_extension_leaves_the_map_readable_and_a_repeated_one_adds_not
 def test_an_unknown_pseudonym_keeps_its_row(spark):
     identities = IdentityMap(table(spark, "identity_map", client_names(a="émile o'neil")))
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "id string")
-    named = identities.with_name(rows, CLIENT, "id", "name", ["id"])
+    named = identities.with_name(rows, CLIENT, "id", "name")
     assert tuples(named) == [(None, None), ("a", "Émile O'Neil"), ("b", None)]
 
 
@@ -62,14 +73,19 @@ def test_merging_spellings_takes_clients_off_the_list_and_puts_others_on(spark):
     came_back_misspelled = [*regular("a1", [30, 30], 100), sale("a2", days_ago(10))]
     split_in_two = [*regular("b1", [60], 100), sale("b2", days_ago(130))]
     visits = visits_of(spark, came_back_misspelled + split_in_two + regular("unmapped", [30, 30], 100))
-    listed = tuples(outreach_after_name_merge(visits, names, AS_OF), "client_id", "n_visits", "merged_ids", "listed_before")
+    listed = tuples(
+        outreach_after_name_merge(visits, names, AS_OF), "client_id", "n_visits", "merged_ids", "listed_before"
+    )
     assert listed == [("b1", 3, 2, False), ("unmapped", 3, 1, True)]
 
 
 def test_the_audit_orders_by_visits_then_id_and_has_no_pace_for_one_day(spark):
     visits = visits_of(spark, [*regular("b", [365], 1), sale("c", AS_OF), sale("B", AS_OF)])
     audit = audit_name_collisions(visits, table(spark, "identity_map", []), table(spark, "raw_customers", [{}]), top=2)
-    assert [(row.client_id, row.visits_per_year, row.customer_rows) for row in audit.collect()] == [("b", 2.0, 1), ("B", None, 1)]
+    assert [(row.client_id, row.visits_per_year, row.customer_rows) for row in audit.collect()] == [
+        ("b", 2.0, 1),
+        ("B", None, 1),
+    ]
 
 
 def test_heavy_clients_are_exactly_those_above_the_share(spark, medium_data):
@@ -82,14 +98,18 @@ def test_heavy_clients_are_exactly_those_above_the_share(spark, medium_data):
 
 
 def test_a_barely_heavy_client_is_found_among_many_rare_ones(spark):
-    lines = spark.range(100_000).selectExpr("CASE WHEN id % 490 = 0 THEN 'heavy' WHEN id > 9 THEN string(id) END AS client_id")
+    lines = spark.range(100_000).selectExpr(
+        "CASE WHEN id % 490 = 0 THEN 'heavy' WHEN id > 9 THEN string(id) END AS client_id"
+    )
     assert tuples(heavy_clients(lines)) == [("heavy", 205)]
 
 
 def test_namesakes_are_told_apart_by_dates_and_stylist(spark):
     records = [("a", "2020-01-01", "2024-06-01"), ("a", "2024-03-01", "2025-01-01"), ("a", "2024-03-01", "2024-09-01")]
     records += [("a", None, None), ("b", "2020-01-01", "2021-01-01"), (None, "2020-01-01", None)]
-    customers = [dict(zip(("client_id", "customer_since", "last_visit"), record, strict=True)) for record in records * 2]
+    customers = [
+        dict(zip(("client_id", "customer_since", "last_visit"), record, strict=True)) for record in records * 2
+    ]
     expected = {
         ("a", "2023-01-01", "s2"): ("a#1", 2, "dates"),
         ("a", "2024-03-01", "s2"): ("a#2", 2, "stylist"),
@@ -109,14 +129,18 @@ def test_namesakes_are_told_apart_by_dates_and_stylist(spark):
 def test_clients_merged_in_pairs_are_separated_again(spark, medium_data):
     pair = F.floor(F.substring_index("client_id", "_", -1).cast("int") / 2).cast("string")
     customers = read_table(spark, medium_data, "raw_customers").dropna(subset=["customer_since", "last_visit"])
-    visits = client_visits(spark, medium_data).where("client_id != 'client_0001'").join(customers, "client_id", "left_semi")
+    visits = client_visits(spark, medium_data).where("client_id != 'client_0001'").join(
+        customers, "client_id", "left_semi"
+    )
     truth = visits.groupBy(pair.alias("client_id"), "visit_date").agg(
         F.max("client_id").alias("person"), F.max_by("stylist_id", "client_id").alias("stylist_id")
     )
     split = split_namesakes(truth, customers.withColumn("client_id", pair)).join(truth, ["client_id", "visit_date"])
 
     def agreement(group, label):
-        sizes = split.groupBy(group, label).count().groupBy(group).agg(F.max("count").alias("most"), F.sum("count").alias("n"))
+        sizes = split.groupBy(group, label).count().groupBy(group).agg(
+            F.max("count").alias("most"), F.sum("count").alias("n")
+        )
         return sizes.agg(F.sum("most") / F.sum("n")).first()[0]
 
     assert agreement("client_id", "person") < 0.85

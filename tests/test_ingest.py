@@ -21,7 +21,9 @@ def grid(spark, **sheets):
 
 def test_a_keyword_header_needs_three_matching_cells_in_the_top_forty_rows(spark):
     header = [" CHECKOUT ", None, "Checkout time", "checkout"]
-    sheets = grid(spark, a={0: ["customer service qty", "Customer"], 3: header, 4: header * 2}, b={39: header}, c={40: header})
+    sheets = grid(
+        spark, a={0: ["customer service qty", "Customer"], 3: header, 4: header * 2}, b={39: header}, c={40: header}
+    )
     assert tuples(header_by_keywords(sheets)) == [("a.xlsx", 3, 3), ("b.xlsx", 39, 3), ("c.xlsx", None, None)]
 
 
@@ -89,7 +91,9 @@ def test_only_a_missing_checkout_date_drops_a_line_and_its_name_still_takes_a_nu
 
 
 def test_a_profile_shows_structure_but_no_data(spark, tmp_path):
-    rows = {n: ["Ana Lee", f"${n}.00", datetime(2026, 1, n), " ", None, *(["x"] if n == 13 else [])] for n in range(6, 14)}
+    rows = {
+        n: ["Ana Lee", f"${n}.00", datetime(2026, 1, n), " ", None, *(["x"] if n == 13 else [])] for n in range(6, 14)
+    }
     sheets = {
         "a.xlsx": {0: ["Banner"], 2: ["Name", "Paid", "When", "Notes", None], **rows},
         "header only.xlsx": {0: ["Name"]},
@@ -120,6 +124,8 @@ def test_profiles_of_the_sample_workbooks_match_a_count_by_hand(spark, medium_da
         header, *below = [cells for row_no, cells in sorted(sheets[name].items()) if row_no >= header_row]
         for column in range(max(map(len, [header, *below]))):
             filled = sum(bool((cells.get(column) or "").strip()) for cells in below)
-            expected.append((name, column, len(below), header.get(column), round(100 * filled / len(below)) if below else None))
+            expected.append(
+                (name, column, len(below), header.get(column), round(100 * filled / len(below)) if below else None)
+            )
     profile = profile_exports(spark, medium_data).where("status = 'ok'")
     assert tuples(profile, "file_name", "column_no", "n_rows", "heading", "pct_filled") == expected

@@ -81,7 +81,9 @@ def test_only_a_finished_build_that_passed_for_that_date_can_be_read(spark, smal
     with pytest.raises(UnusableBuildError, match="as of"):
         read_marts(spark, marts, date(2026, 9, 1))
 
-    with mock.patch("chairside.plans.build.check_tables", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with mock.patch(
+        "chairside.plans.build.check_tables", side_effect=InterruptedError
+    ), pytest.raises(InterruptedError):
         build_marts(spark, small_data, marts, AS_OF, NON_EMPTY_BANDS)
     with pytest.raises(UnusableBuildError):
         read_marts(spark, marts, AS_OF)
@@ -89,7 +91,13 @@ def test_only_a_finished_build_that_passed_for_that_date_can_be_read(spark, smal
 
 def test_findings_come_in_reading_order(spark, small_data):
     rows = queries.findings_report(spark, small_data).collect()
-    assert list(dict.fromkeys(row.section for row in rows)) == ["revenue", "conversion", "cycles", "unconverted", "overdue"]
+    assert list(dict.fromkeys(row.section for row in rows)) == [
+        "revenue",
+        "conversion",
+        "cycles",
+        "unconverted",
+        "overdue",
+    ]
     years = [row.label for row in rows if row.section == "revenue"]
     visits = [row.value for row in rows if row.metric == "visits"]
     assert years == sorted(years) and visits == sorted(visits, reverse=True)
@@ -126,7 +134,15 @@ def test_a_refresh_publishes_names_only_to_the_owner(unbroken_run):
             ("Lifetime spend ($)", "200"),
         ]
     ]
-    headings = ["client", "n_visits", "last_visit", "days_since_last", "typical_gap_days", "lifetime_revenue", "stylist"]
+    headings = [
+        "client",
+        "n_visits",
+        "last_visit",
+        "days_since_last",
+        "typical_gap_days",
+        "lifetime_revenue",
+        "stylist",
+    ]
     assert list(outputs.pop("outreach.csv")[0]) == headings
     assert "neil" not in str(outputs).lower() + stored_text(folder / "raw") + stored_text(folder / "marts")
 
@@ -157,7 +173,9 @@ def test_a_failed_check_leaves_the_earlier_exports_intact(spark, tmp_path):
 def test_a_merge_replaces_whole_tickets_once_however_often_it_runs(spark, tmp_path):
     stored = [sale("client_0007", AS_OF, 1, transaction_id=number) for number in ("amended", "amended", "kept", None)]
     sheets = {
-        "TransactionList_1.xlsx": report(TRANSACTIONS, [ticket("amended", "Ana Lee", 1, price="2"), ticket(None, "Ana Lee", 1)]),
+        "TransactionList_1.xlsx": report(
+            TRANSACTIONS, [ticket("amended", "Ana Lee", 1, price="2"), ticket(None, "Ana Lee", 1)]
+        ),
         "TransactionList_2.xlsx": report(TRANSACTIONS, [ticket("amended", "Bo Tamm", 1, price="3")] * 3),
     }
     known = [{"entity": "client", "name_key": "bo tamm", "pseudo_id": "client_0007"}]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chairside.definitions import sql_definition
 from chairside.learning import queries
 from chairside.learning.forecast import forecast_bookings
-from chairside.learning.no_shows import with_client_record
+from chairside.learning.no_shows import predict_no_shows, with_client_record
 from chairside.learning.rates import fit_probability
 from chairside.learning.returns import predict_returns
 from chairside.learning.segments import client_segments
@@ -38,7 +38,8 @@ def fetch(rows) -> pd.DataFrame:
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     positives = outcomes.sum()
-    return (scores.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(outcomes) - positives))
+    pairs_in_order = scores.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * (len(outcomes) - positives))
 
 
 def test_returns_are_ranked_and_calibrated_on_held_out_clients(spark, large_data):
@@ -53,10 +54,24 @@ def test_no_shows_are_ranked_and_calibrated_on_held_out_appointments(spark, larg
     assert scored.no_show_probability.mean() == pytest.approx(scored.no_show.mean(), abs=0.02)
 
 
+def test_bookings_that_are_still_open_are_ranked_by_what_later_happened(spark, large_data):
+    decided = read_table(spark, large_data, "appointments").where("status IN ('completed', 'no-show')")
+    reopened = decided.withColumn("status", F.expr(f"IF(start_at >= DATE '{CUTOFF}', 'booked', status)"))
+    scored = fetch(
+        predict_no_shows(reopened, CUTOFF).join(decided.where("start_at < DATE '2025-11-01'"), "appointment_id")
+    )
+    assert scored.no_show.isna().all()
+    assert area_under_curve(scored.status == "no-show", scored.no_show_probability) >= 0.64
+
+
 def test_predicted_value_finds_next_years_revenue_better_than_past_value(spark, large_data):
-    scored = fetch(queries.client_value_model(spark, large_data)).astype({"past_revenue": float, "actual_revenue": float})
+    scored = fetch(queries.client_value_model(spark, large_data)).astype(
+        {"past_revenue": float, "actual_revenue": float}
+    )
     total = scored.actual_revenue.sum()
-    predicted, past = (scored.nlargest(len(scored) // 5, by).actual_revenue.sum() for by in ("predicted_revenue", "past_revenue"))
+    predicted, past = (
+        scored.nlargest(len(scored) // 5, by).actual_revenue.sum() for by in ("predicted_revenue", "past_revenue")
+    )
     assert predicted >= max(0.75 * total, past)
     assert scored.predicted_revenue.sum() == pytest.approx(total, rel=0.25)
 
@@ -100,12 +115,23 @@ def test_predicted_value_does_not_change_when_later_visits_are_hidden(spark, med
 def test_forecasts_do_not_change_when_later_appointments_are_hidden(spark, medium_data):
     appointments, first_week = read_table(spark, medium_data, "appointments"), date(2026, 6, 15)
     earlier = appointments.where(F.to_date("start_at") < F.lit(first_week))
-    assert_same_rows(*[tuples(forecast_bookings(rows, HISTORY_START, first_week).drop("actual")) for rows in (appointments, earlier)])
+    assert_same_rows(
+        *[tuples(forecast_bookings(rows, HISTORY_START, first_week).drop("actual")) for rows in (appointments, earlier)]
+    )
 
 
 def test_a_clients_record_holds_only_outcomes_from_before_the_booking(spark):
-    times = [("01-01", "01-10 09:00"), ("01-10 12:00", "02-01"), ("01-11", "03-01"), ("04-01", "01-20"), (None, "05-01")]
-    rows = [{"client_id": "a", "booked_at": booked and f"2026-{booked}", "start_at": f"2026-{start}"} for booked, start in times]
+    times = [
+        ("01-01", "01-10 09:00"),
+        ("01-10 12:00", "02-01"),
+        ("01-11", "03-01"),
+        ("04-01", "01-20"),
+        (None, "05-01"),
+    ]
+    rows = [
+        {"client_id": "a", "booked_at": booked and f"2026-{booked}", "start_at": f"2026-{start}"}
+        for booked, start in times
+    ]
     decided = appointments_of(spark, rows).withColumn("no_show", F.col("appointment_id").isin(1, 4).cast("bigint"))
     record = tuples(with_client_record(decided), "appointment_id", "kept_before", "missed_before")
     assert record == [(1, 0, 0), (2, 0, 0), (3, 0, 1), (4, 0, 1), (5, None, None)]
@@ -115,7 +141,8 @@ def test_a_clients_record_holds_only_outcomes_from_before_the_booking(spark):
 def test_one_sided_and_perfectly_separable_examples_give_proper_probabilities(spark, outcome):
     examples = spark.range(20).selectExpr("id % 2 AS feature").selectExpr("feature", f"{outcome} AS outcome")
     unseen = spark.createDataFrame([(0,), (1,), (7,), (None,)], "feature bigint")
-    assert all(0 < row.chance < 1 for row in fit_probability(examples, ["feature"], "outcome").predict(unseen, "chance").collect())
+    model = fit_probability(examples, ["feature"], "outcome")
+    assert all(0 < chance < 1 for (chance,) in unseen.select(model.probability()).collect())
 
 
 def test_identical_clients_share_a_segment(spark):
@@ -128,7 +155,9 @@ def test_identical_clients_share_a_segment(spark):
     [
         (queries.return_model, "held_out_returns", 1),
         (queries.no_show_model, "held_out_no_shows", 1),
+        (queries.upcoming_no_show_risk, "open_bookings", 1),
         (queries.client_value_model, "held_out_revenue", 1e9),
+        (queries.outreach_by_future_value, "overdue_regulars", 1e9),
         (queries.client_segments, "segment_features", 4),
         (queries.holt_winters_forecast, "held_out_bookings", 1e9),
     ],

@@ -18,7 +18,10 @@ def test_only_exact_service_types_of_known_clients_make_visits(spark):
 
 
 def test_a_visit_is_dated_by_its_appointment_and_ignores_quantity_and_discount(spark):
-    sales = [sale("a", "2026-03-02", 40, appointment_date="2026-03-01 23:59", qty=3), sale("a", "2026-03-01", 5, discount=5)]
+    sales = [
+        sale("a", "2026-03-02", 40, appointment_date="2026-03-01 23:59", qty=3),
+        sale("a", "2026-03-01", 5, discount=5),
+    ]
     assert tuples(visits_of(spark, sales), "visit_date", "n_services", "service_revenue") == [(date(2026, 3, 1), 2, 45)]
 
 
@@ -72,8 +75,15 @@ def test_the_list_rounds_halves_away_from_zero_and_puts_unknown_revenue_last(spa
 
 
 def test_the_return_rate_of_a_category_counts_only_visits_a_year_old(spark):
-    sales = [*regular("in time", [365], 0), *regular("too late", [366], 0), sale("recent", days_ago(364), item="Keratin")]
-    assert tuples(service_cycles(visits_of(spark, sales), AS_OF)) == [("cut", 4, 365.5, 50.0), ("keratin", 1, None, None)]
+    sales = [
+        *regular("in time", [365], 0),
+        *regular("too late", [366], 0),
+        sale("recent", days_ago(364), item="Keratin"),
+    ]
+    assert tuples(service_cycles(visits_of(spark, sales), AS_OF)) == [
+        ("cut", 4, 365.5, 50.0),
+        ("keratin", 1, None, None),
+    ]
 
 
 def test_a_client_keeps_only_the_traits_that_their_records_agree_on(spark):
@@ -86,7 +96,9 @@ def test_a_client_keeps_only_the_traits_that_their_records_agree_on(spark):
 
 
 def test_every_stylist_has_a_label_of_their_own(spark, as_if_large):
-    appointments = appointments_of(spark, [{"stylist_id": f"s{n}", "requested_stylist_id": f"r{n}"} for n in range(400)])
+    appointments = appointments_of(
+        spark, [{"stylist_id": f"s{n}", "requested_stylist_id": f"r{n}"} for n in range(400)]
+    )
     labels = [row.public_label for row in dim_stylists(table(spark, "raw_transactions", []), appointments).collect()]
     assert len(labels) == len(set(labels)) == 800
     assert all(re.fullmatch("Stylist [A-Z]+", label) for label in labels)
@@ -94,7 +106,9 @@ def test_every_stylist_has_a_label_of_their_own(spark, as_if_large):
 
 def test_a_client_is_established_only_after_the_day_of_their_first_visit(spark):
     starts = ["2026-03-01 23:00", "2026-03-02 00:00", None]
-    appointments = appointments_of(spark, [{"client_id": "a", "start_at": at, "booked_at": "2026-03-02"} for at in starts])
+    appointments = appointments_of(
+        spark, [{"client_id": "a", "start_at": at, "booked_at": "2026-03-02"} for at in starts]
+    )
     facts = fct_appointments(appointments, lines_of(spark, [sale("a", "2026-03-01 09:00")]))
     expected = [(1, "first_time", None), (2, "established", 0), (3, "unknown", None)]
     assert tuples(facts, "appointment_id", "tenure", "lead_days") == expected

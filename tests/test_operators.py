@@ -31,14 +31,19 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, skewed, how):
     table = spark.range(0, 20_000, 2).selectExpr("id AS key", "-id AS value")
-    joined = Lookup.computed(table, "key").join(skewed, spread_by=["id"], how=how)
+    joined = Lookup.computed(table, "key").join(skewed, how, spread_by=["id"])
     assert tuples(joined) == tuples(skewed.join(table, "key", how))
 
 
 def test_a_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
     table = spark.range(30_000).selectExpr("id AS key", "-id AS value")
     assert largest_share(skewed.join(table, "key", "left")) > 1 / 3
-    assert largest_share(Lookup.stored(table, "key").join(skewed, spread_by=["id"])) < 1 / 6
+    assert largest_share(Lookup(table, "key").join(skewed, spread_by=["id"])) < 1 / 6
+
+
+def test_exact_copies_stay_spread_over_the_tasks_that_read_them(spark, as_if_large):
+    copies = spark.range(0, 6_400, numPartitions=64).selectExpr("id * 0 AS key")
+    assert largest_share(Lookup(spark.range(10).toDF("key"), "key").join(copies)) < 1 / 4
 
 
 def test_a_lookup_broadcasts_only_what_it_measured_as_small(spark):
@@ -46,7 +51,7 @@ def test_a_lookup_broadcasts_only_what_it_measured_as_small(spark):
         return spark.range(n_rows).selectExpr("id AS key", "repeat('x', 100) AS value")
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        for measure in (Lookup.stored, Lookup.computed):
+        for measure in (Lookup, Lookup.computed):
             assert [measure(table(n_rows), "key").is_small for n_rows in (0, 50, 200)] == [True, True, False]
 
 
@@ -80,7 +85,10 @@ def test_the_next_event_is_found_within_and_across_days(spark, strictly_after):
     draw = random.Random(2)
 
     def moments(count):
-        return {(draw.choice("aaabcdef"), datetime(2026, 1, 1) + timedelta(hours=8 * draw.randrange(60))) for _ in range(count)}
+        return {
+            (draw.choice("aaabcdef"), datetime(2026, 1, 1) + timedelta(hours=8 * draw.randrange(60)))
+            for _ in range(count)
+        }
 
     probes, events = moments(200), moments(120)
     result = with_next_event(
@@ -90,7 +98,9 @@ def test_the_next_event_is_found_within_and_across_days(spark, strictly_after):
         strictly_after=strictly_after,
     )
     margin = timedelta(seconds=1 if strictly_after else 0)
-    expected = [(key, at, min((t for k, t in events if k == key and t >= at + margin), default=None)) for key, at in probes]
+    expected = [
+        (key, at, min((t for k, t in events if k == key and t >= at + margin), default=None)) for key, at in probes
+    ]
     assert tuples(result) == sorted(expected)
 
 
@@ -101,18 +111,29 @@ def test_thinning_keeps_every_event_within_reach(spark):
 
 
 def test_large_counts_are_repeated_by_several_tasks(spark, as_if_large):
-    repeated = repeat_rows(spark.createDataFrame([("a", 1), ("b", 100), (None, 101), ("d", 9_950)], ["v", "n"]), "n", 100)
+    repeated = repeat_rows(
+        spark.createDataFrame([("a", 1), ("b", 100), (None, 101), ("d", 9_950)], ["v", "n"]), "n", 100
+    )
     assert Counter(row.v for row in repeated.collect()) == {"a": 1, "b": 100, None: 101, "d": 9_950}
     assert largest_share(repeated) < 1 / 3
 
 
 def test_single_rows_are_put_side_by_side(spark):
-    assert tuples(side_by_side(spark.sql("SELECT 1 AS a, int(NULL) AS b"), spark.sql("SELECT 'x' AS c"))) == [(1, None, "x")]
+    assert tuples(side_by_side(spark.sql("SELECT 1 AS a, int(NULL) AS b"), spark.sql("SELECT 'x' AS c"))) == [
+        (1, None, "x")
+    ]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, as_if_large):
     chain = random.Random(3).sample(range(1_000, 1_200), 200)
-    edges = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(300, 700)), (1, 2), (2, 3), (3, 1), (9, 9)]
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *((500, leaf) for leaf in range(300, 700)),
+        (1, 2),
+        (2, 3),
+        (3, 1),
+        (9, 9),
+    ]
     labels = connected_components(spark.createDataFrame(edges * 2, "a int, b int"), hub_degree=50)
     expected = dict.fromkeys(chain, 1_000) | dict.fromkeys(range(300, 700), 300) | dict.fromkeys((1, 2, 3), 1)
     assert tuples(labels) == sorted(expected.items())

@@ -32,14 +32,26 @@ def sent(client, *load_months):
 def test_copies_count_in_their_first_load_only(spark):
     lines = table(spark, "raw_transactions", sent("twice", 2, 2, 3, 3) + sent("late", 3, 3, 3, 5) + sent(None, 2, 3, 5))
     kept = deduplicate_exports(lines)
-    assert Counter((row.client_id, row.load_date.month) for row in kept.collect()) == {("twice", 2): 2, ("late", 3): 3, (None, 2): 1}
+    assert Counter((row.client_id, row.load_date.month) for row in kept.collect()) == {
+        ("twice", 2): 2,
+        ("late", 3): 3,
+        (None, 2): 1,
+    }
     assert tuples(deduplicate_exports(kept)) == tuples(kept)
-    assert [row[1:] for row in tuples(load_deltas(lines))] == [(3, None, None, 0, 0), (6, 3, 1.0, 6, 3), (2, -4, -4 / 6, 2, 2)]
+    assert [row[1:] for row in tuples(load_deltas(lines))] == [
+        (3, None, None, 0, 0),
+        (6, 3, 1.0, 6, 3),
+        (2, -4, -4 / 6, 2, 2),
+    ]
 
 
 def test_a_service_matches_up_to_one_percent(spark):
-    lines = lines_of(spark, [sale("a", AS_OF, price, item=item) for item, price in (("A", 101), ("B", 101.01), ("C", None))])
-    summaries = table(spark, "raw_services", [{"service_name": name, "addon_sales": 100} for name in ("A", "B", "Total", None)])
+    lines = lines_of(
+        spark, [sale("a", AS_OF, price, item=item) for item, price in (("A", 101), ("B", 101.01), ("C", None))]
+    )
+    summaries = table(
+        spark, "raw_services", [{"service_name": name, "addon_sales": 100} for name in ("A", "B", "Total", None)]
+    )
     verdicts = tuples(reconcile_services(lines, summaries), "service_name", "verdict")
     assert verdicts == [("A", "match"), ("B", "mismatch"), ("C", "lines_only"), ("Total", "summary_only")]
 
@@ -49,13 +61,20 @@ def test_summaries_are_held_against_the_exports_of_their_own_branch(spark):
         return report(layout, [dict(zip((field.column for field in layout.fields), row, strict=True)) for row in rows])
 
     rebooking, retention, new_vs_returning = SUMMARY_LAYOUTS
-    north = [ticket("1", "Ana Lee", 200), ticket("2", "ANA LEE", 150), ticket("3", "Bo Tamm", 100), ticket("4", "Cy Dorn", 5)]
+    north = [
+        ticket("1", "Ana Lee", 200),
+        ticket("2", "ANA LEE", 150),
+        ticket("3", "Bo Tamm", 100),
+        ticket("4", "Cy Dorn", 5),
+    ]
     sheets = {
         "TransactionList_2026-07-01_north.xlsx": report(TRANSACTIONS, north[:3]),
         "TransactionList_2026-08-01_north.xlsx": report(TRANSACTIONS, [*north[1:], ticket("5", None, 5)]),
         "TransactionList_2026-08-01_south.xlsx": report(TRANSACTIONS, [ticket("6", "Bo Tamm", 95)]),
         "Rebooking_2026-07-01_north.xlsx": summary(rebooking, ("Chair 1", "3", "3")),
-        "Rebooking_2026-08-01_north (1).xlsx": summary(rebooking, ("1", "3", "1"), ("2", "1", "n/a"), ("Total", "4", "1")),
+        "Rebooking_2026-08-01_north (1).xlsx": summary(
+            rebooking, ("1", "3", "1"), ("2", "1", "n/a"), ("Total", "4", "1")
+        ),
         "Retention_2026-08-01_north.xlsx": summary(retention, ("Chair 1", "2", "2")),
         "NewVsReturning_2026-08-01_east.xlsx": summary(new_vs_returning, ("Chair 1", "1", "3")),
     }

@@ -17,7 +17,9 @@ def rows(spark):
     """Rows from keys and values, where a value of ``None`` removes the key."""
 
     def build(*pairs):
-        return spark.createDataFrame([(*pair, pair[1] is None) for pair in pairs], f"key string, value int, {REMOVED} boolean")
+        return spark.createDataFrame(
+            [(*pair, pair[1] is None) for pair in pairs], f"key string, value int, {REMOVED} boolean"
+        )
 
     return build
 

@@ -59,7 +59,9 @@ def deliver(spark, tmp_path):
         (queries.stream_cancellation_rebooking, "rebookings", "cancellation_rebooking"),
     ],
 )
-def test_a_stop_between_the_writes_of_a_batch_loses_and_doubles_nothing(spark, odd_data, tmp_path, query, last_table, definition):
+def test_a_stop_between_the_writes_of_a_batch_loses_and_doubles_nothing(
+    spark, odd_data, tmp_path, query, last_table, definition
+):
     with stopped_at(last_table, step=2):
         query(spark, odd_data, output_dir=str(tmp_path))
     assert_matches_sql(query(spark, odd_data, output_dir=str(tmp_path)), definition, odd_data)
@@ -106,9 +108,14 @@ def test_pseudonyms_hold_across_deliveries_and_stops(spark, tmp_path):
         return report(TRANSACTIONS, [ticket("T", name, 1) for name in names])
 
     job = WorkbookStream(spark, str(tmp_path / "job"))
-    inbox = write_workbooks(tmp_path / "inbox", {"TransactionList_2.xlsx": export("Bo Tamm"), "TransactionList_x.xlsx": b"?"})
+    inbox = write_workbooks(
+        tmp_path / "inbox", {"TransactionList_2.xlsx": export("Bo Tamm"), "TransactionList_x.xlsx": b"?"}
+    )
     job.watch(inbox, files_per_batch=5)
-    later = {"TransactionList_1.xlsx": export("Ana Lee", "BO  TAMM", "nan"), "TransactionList_y.xlsx": {0: ["No header"]}}
+    later = {
+        "TransactionList_1.xlsx": export("Ana Lee", "BO  TAMM", "nan"),
+        "TransactionList_y.xlsx": {0: ["No header"]},
+    }
     write_workbooks(tmp_path / "inbox", later | {"TransactionList_z.xlsx": b"", "Customers_1.xlsx": export("Cy Dorn")})
     with stopped_at("streamed_sale_lines"):
         job.watch(inbox, files_per_batch=5)
@@ -127,6 +134,8 @@ def test_streamed_sample_workbooks_equal_a_batch_load_up_to_numbering(spark, med
     streamed = tuples(queries.stream_workbook_ingest(spark, medium_data))
     assert [row[:-2] for row in streamed] == [row[:-2] for row in expected]
     for position, entity in ((-2, "client"), (-1, "stylist")):
-        pairs = {(one[position], other[position]) for one, other in zip(streamed, expected, strict=True)} - {(None, None)}
+        pairs = {
+            (one[position], other[position]) for one, other in zip(streamed, expected, strict=True)
+        } - {(None, None)}
         assert len(pairs) == len({one for one, _ in pairs}) == len({other for _, other in pairs})
         assert all(re.fullmatch(rf"{entity}_\d{{4,}}", pseudonym) for pair in pairs for pseudonym in pair)

@@ -51,7 +51,9 @@ def test_broken_files_are_reported_and_others_are_skipped(spark, tmp_path):
 
 
 def test_files_are_found_by_the_start_of_their_name(spark, tmp_path):
-    folder = write_workbooks(tmp_path / "my exports", {"A1.xlsx": {0: ["a"]}, "A2.xlsx": {}, "B.xlsx": b"", "a.xlsx": b""})
+    folder = write_workbooks(
+        tmp_path / "my exports", {"A1.xlsx": {0: ["a"]}, "A2.xlsx": {}, "B.xlsx": b"", "a.xlsx": b""}
+    )
     found = tuples(read_workbooks(spark, folder, ("A", "B")), "file_name", "row_no", "readable")
     assert found == [("A1.xlsx", 0, True), ("A2.xlsx", -1, True), ("B.xlsx", -1, False)]
 
