@@ -8,6 +8,7 @@ from chairside.functions.dates import is_weekend, iso_weekday
 from chairside.functions.measures import money_mean, money_total, or_zero, ratio
 from chairside.marts.star import ESTABLISHED, UNKNOWN, with_tenure
 from chairside.operators.timeline import events_near, with_next_event
+from chairside.sources.folders import checkpointed
 
 REBOOKING_WINDOW_DAYS = 14
 MISSED_BOOKING_KEY = ("client_id", "appointment_date", "status_changed_date")
@@ -127,9 +128,8 @@ def booking_times(appointments: DataFrame) -> DataFrame:
 
 def with_rebooking(missed: DataFrame, bookings: DataFrame, days: int = REBOOKING_WINDOW_DAYS) -> DataFrame:
     """Each distinct missed booking with ``rebooked_at``, the client's first booking in the ``days`` days after."""
-    nearby = events_near(bookings, missed, "client_id", "booked_at", "status_changed_date", days).distinct()
-    matched = with_next_event(
-        missed.distinct(), nearby, "client_id", "status_changed_date", "booked_at", strictly_after=True
-    )
+    probes = checkpointed(missed.distinct())
+    on = ("client_id", "status_changed_date", "booked_at")
+    matched = with_next_event(probes, events_near(probes, bookings, *on, days), *on, strictly_after=True)
     in_time = F.col("booked_at") <= F.col("status_changed_date") + F.make_dt_interval(F.lit(days))
     return matched.select(*MISSED_BOOKING_KEY, F.when(in_time, F.col("booked_at")).alias("rebooked_at"))

@@ -80,7 +80,7 @@ def redirection(appointments: DataFrame, as_of: date, days: int = RETURN_WINDOW_
         .agg(F.count("*").alias("n"))
     )
     completed = dated.where(has_status(COMPLETED)).select("client_id", F.col("start_at").alias("seen_at"), "stylist_id")
-    seen = checkpointed(events_near(completed, cases, "client_id", "seen_at", "start_at", days).distinct())
+    seen = events_near(cases, completed, "client_id", "start_at", "seen_at", days)
     in_time = F.when(days_between("start_at", "seen_at") <= days, F.col("seen_at"))
     follow_ups = (
         with_next_event(cases, seen, "client_id", "start_at", "seen_at")

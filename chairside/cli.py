@@ -18,6 +18,7 @@ from chairside.plans.build import Marts, UnusableBuildError, build_marts, comput
 from chairside.plans.findings import findings
 from chairside.plans.ingest import ingest_folder, profile_folder, rejected_files
 from chairside.plans.refresh import refresh
+from chairside.quality.queries import build_verdict
 from chairside.session import start_session
 from chairside.settings import NON_EMPTY_BANDS, SINGLE_SALON_BANDS, Band, CheckBands
 from chairside.sources.folders import child
@@ -75,6 +76,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if build.verdict.usable else FAILURE
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run the build's checks without writing anything; fail if one does."""
+    verdict = build_verdict(spark, options.data_dir, options.as_of, _bands(options))
+    print(verdict)
+    return 0 if verdict.usable else FAILURE
+
+
 def _findings(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the figures on revenue, conversion, service cycles, unconverted clients and value at risk."""
     _print(findings(read_table(spark, options.data_dir, "raw_transactions"), _marts(spark, options), options.as_of))
@@ -172,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_profile, "export_dir")
     add(_ingest, "export_dir", "output_dir")
     _add_bands(add(_build, "data_dir", "output_dir", shared=[dated]), SINGLE_SALON_BANDS)
+    _add_bands(add(_validate, "data_dir", shared=[dated]), SINGLE_SALON_BANDS)
     add(_findings, "data_dir", shared=[dated, built])
     add(_dashboard, "data_dir", "output_dir", shared=[dated, named, built])
     add(_outreach, "data_dir", "output_dir", shared=[dated, named, built])

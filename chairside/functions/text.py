@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chairside.functions.values import any_of, constant
+from chairside.functions.values import any_of
 
 # The code points that have the Unicode White_Space property.
 WHITE_SPACE = (
@@ -44,8 +44,9 @@ def is_filled(text: Column) -> Column:
 def name_key(name: Column) -> Column:
     """The form in which names are compared: lower case with single spaces, or null if it is no name."""
     key = F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
-    # Unlike a conditional, this names the key only once, so it is worked out only once.
-    return F.get(F.array_except(F.array(key), constant(NON_NAMES, "array<string>")), 0)
+    for non_name in NON_NAMES:
+        key = F.nullif(key, F.lit(non_name))
+    return key
 
 
 def title_case(name: Column) -> Column:

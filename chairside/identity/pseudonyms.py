@@ -42,6 +42,7 @@ def number_names(sightings: DataFrame, known: DataFrame | None = None) -> DataFr
         sightings: One row per cell that may hold a name: ``entity``, ``name_key`` and a sortable ``place``.
         known: An existing map. Its names are left out, and numbering goes on after its highest numbers.
     """
+    # Blank cells are dropped after grouping; a filter on the key would be pushed down and normalize each name twice.
     first_seen = (
         sightings.groupBy("name_key", "entity")
         .agg(F.min("place").alias("place"), F.count("name_key").alias("n_named"))

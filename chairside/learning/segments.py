@@ -1,25 +1,27 @@
-"""Client segments by recency, frequency and spend."""
+"""Client segments by recency, frequency and spend.
 
-from functools import partial
+Spark pools the clients into the cells of a fine grid and later assigns each to their nearest centre. In
+between, k-means runs on the weighted cells, whose number is bounded whatever the number of clients. That makes
+many restarts affordable, and they are needed: a single run often settles on a clearly poorer split.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chairside.session import in_parallel
 from chairside.sources.folders import checkpointed
 
-# For training, clients are pooled into cells this many standard deviations wide.
+# Cells are a fifth of a standard deviation wide. The outermost take all that lies beyond, so there are at most 50**3.
 _CELL_WIDTH = 0.2
-_SEEDS = (1, 2, 3)
+_CELLS_PER_SIDE = 25
+_RESTARTS = 16
+_MAX_ITERATIONS = 100
 
 
-def client_segments(retention: DataFrame, segments: int = 5) -> DataFrame:
-    """Each client's logarithmic recency, frequency and spend, and their k-means ``segment``.
+def client_segments(retention: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+    """Each client's logarithmic recency, frequency and spend, and their ``segment``.
 
-    Features are scaled to unit variance. K-means runs on the weighted centres of a fine grid of cells, so its
-    iterations do not grow with the clients. Segments are numbered from the lowest spend to the highest.
+    The features are standardized for clustering. Segments are numbered from the lowest spend to the highest.
     """
     features = {
         "recency": F.log1p(F.greatest("days_since_last", F.lit(0))),
@@ -27,25 +29,41 @@ def client_segments(retention: DataFrame, segments: int = 5) -> DataFrame:
         "spend": F.log1p(F.greatest(F.col("lifetime_revenue").cast("double"), F.lit(0.0))),
     }
     clients = checkpointed(retention.select("client_id", *[feature.alias(name) for name, feature in features.items()]))
-    spreads = clients.agg(*[F.stddev_pop(name) for name in features]).first()
-    scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(features, spreads, strict=True)]
-    centres = sorted(_learn_centres(clients, scaled, segments), key=lambda centre: centre[::-1])
-    return clients.withColumn("segment", _nearest(scaled, centres))
-
-
-def _learn_centres(clients: DataFrame, scaled: list[Column], segments: int) -> list[list[float]]:
-    """The best centres of a few k-means runs, since a single one can settle on a poor split."""
-    cell = F.array(*[F.floor(axis / _CELL_WIDTH) for axis in scaled]).alias("cell")
-    centre = array_to_vector(F.array(*[F.avg(axis) for axis in scaled])).alias("features")
-    # Logarithms span a few standard deviations, so there are some thousand cells. A fixed order makes runs repeat.
-    grid = clients.groupBy(cell).agg(centre, F.count("*").alias("clients"))
-    cells = checkpointed(grid.repartition(1).sortWithinPartitions("cell"))
-    if len(first_cells := cells.take(segments + 1)) <= segments:
-        return [row.features.tolist() for row in first_cells] or [[0.0] * len(scaled)]
-    runs = {seed: KMeans(k=segments, seed=seed, weightCol="clients", maxIter=40, tol=5e-3) for seed in _SEEDS}
-    fits = in_parallel(clients.sparkSession, {seed: partial(run.fit, cells) for seed, run in runs.items()})
-    best = min(fits.values(), key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    moments = clients.agg(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in features]).first()
+    point = [(F.col(name) - (mean or 0.0)) / (spread or 1.0) for name, (mean, spread) in moments.asDict().items()]
+
+    cells, weights = _pool_into_cells(clients, point)
+    centres = _best_centres(cells, weights, segments, seed) if len(cells) > segments else cells
+    in_order = sorted(centres.tolist(), key=lambda centre: centre[::-1]) or [[0.0] * len(point)]
+    return clients.withColumn("segment", _nearest(point, in_order))
+
+
+def _pool_into_cells(clients: DataFrame, point: list[Column]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the number of clients of every occupied cell, in a fixed order."""
+    low, high = F.lit(-_CELLS_PER_SIDE), F.lit(_CELLS_PER_SIDE - 1)
+    cell = [F.greatest(low, F.least(high, F.floor(axis / _CELL_WIDTH))) for axis in point]
+    pooled = clients.groupBy(*cell).agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("clients"))
+    rows = sorted(pooled.collect())
+    return np.array([row.mean for row in rows]), np.array([row.clients for row in rows], dtype=float)
+
+
+def _best_centres(cells: np.ndarray, weights: np.ndarray, segments: int, seed: int) -> np.ndarray:
+    draw = np.random.default_rng(seed)
+    starts = (draw.choice(cells, segments, replace=False, p=weights / weights.sum()) for _ in range(_RESTARTS))
+    return min((_k_means(cells, weights, start) for start in starts), key=lambda fit: fit[0])[1]
+
+
+def _k_means(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """Lloyd's iterations from the given centres: the summed squared distance, and where the centres end up."""
+    for _ in range(_MAX_ITERATIONS):
+        distances = ((cells[:, None] - centres) ** 2).sum(axis=2)
+        nearest, moved = distances.argmin(axis=1), centres.copy()
+        for segment in np.unique(nearest):
+            moved[segment] = np.average(cells[nearest == segment], axis=0, weights=weights[nearest == segment])
+        if np.allclose(moved, centres):
+            break
+        centres = moved
+    return float(weights @ distances.min(axis=1)), centres
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

@@ -56,12 +56,14 @@ def _standing(on: date) -> Column:
 
 def _features() -> dict[str, Column]:
     mean_gap = ratio(F.col("days_known") - F.col("days_away"), F.col("n_visits") - 1)
+    # Under a week, a gap is too short for one missed day to mean anything.
+    cycle = F.when(mean_gap < 7, 7).otherwise(mean_gap)
     return {
         "away_band": doubling_band(F.floor(F.col("days_away") / 30), 5),
         "known_band": doubling_band(F.floor(F.col("days_known") / 45), 3),
         "visits_band": doubling_band(F.col("n_visits") - 1, 4),
         "recent_band": doubling_band(F.col("recent_visits"), 6),
-        "cycles_missed": doubling_band(F.floor(ratio("days_away", mean_gap)), 3),
+        "cycles_missed": doubling_band(F.floor(ratio("days_away", cycle)), 3),
     }
 
 

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from chairside.operators.joins import Lookup
 from chairside.operators.reshape import stacked
+from chairside.sources.folders import checkpointed
 
 _BLOCK, _DAY, _AT, _EVENT, _IS_PROBE = "_block", "_day", "_at", "_event", "_is_probe"
 _BLOCK_DAYS = 16
 
 
 def events_near(
-    events: DataFrame, probes: DataFrame, key: str, event_time: str, probe_time: str, days: int
+    probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str, days: int
 ) -> DataFrame:
-    """Thin out ``events``, keeping at least those up to ``days`` calendar days after a probe of their key.
+    """A checkpoint of distinct events, with at least those up to ``days`` calendar days after a probe of their key.
 
     Where probes are rare this spares :func:`with_next_event` most of its input. Rows meet by a hash of their
     key and block of days; a collision merely keeps an event too many.
@@ -22,7 +23,8 @@ def events_near(
     reach = F.sequence(F.floor(probe_day / _BLOCK_DAYS), F.floor((probe_day + days) / _BLOCK_DAYS))
     blocks = probes.select(key, F.explode(reach).alias(_BLOCK)).select(F.xxhash64(key, _BLOCK).alias(_BLOCK))
     located = events.withColumn(_BLOCK, F.xxhash64(key, F.floor(event_day / _BLOCK_DAYS)))
-    return Lookup.computed(blocks.distinct(), _BLOCK).join(located, "left_semi").select(*events.columns)
+    kept = Lookup.computed(blocks.distinct(), _BLOCK).join(located, "left_semi", spread_by=events.columns)
+    return checkpointed(kept.select(*events.columns).distinct())
 
 
 def with_next_event(

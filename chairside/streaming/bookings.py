@@ -13,7 +13,7 @@ from chairside.operators.reshape import stacked
 from chairside.plans.merge_appointments import AppointmentStore
 from chairside.sources.folders import checkpointed, child
 from chairside.sources.schemas import TIMESTAMP
-from chairside.sources.stored import REMOVED, StoredTable
+from chairside.sources.stored import StoredTable
 from chairside.streaming.job import StreamJob
 
 _CALENDAR_KEY = {"stylist_id": "string", "start_date": "date"}
@@ -38,8 +38,7 @@ class CalendarStream(StreamJob):
         super().__init__(spark, folder)
         self.as_of = as_of
         self.appointments = AppointmentStore(spark, folder)
-        schema = {**_CALENDAR_KEY, **_CALENDAR_FIGURES}
-        self.calendar = StoredTable(spark, child(folder, "calendar"), schema, tuple(_CALENDAR_KEY))
+        self.calendar = StoredTable(spark, child(folder, "calendar"), {**_CALENDAR_KEY, **_CALENDAR_FIGURES})
 
     def start_from(self, appointments: DataFrame) -> None:
         """Set the state that the updates apply to, unless that has been done."""
@@ -50,9 +49,7 @@ class CalendarStream(StreamJob):
         winners = checkpointed(self.appointments.winners(batch, step))
         self.appointments.versions.apply(step, winners)
         moves = _entries(winners, 1).unionByName(_entries(winners.select("replaced.*"), -1))
-        touched = moves.select(*_CALENDAR_KEY).distinct()
-        before = self.calendar.read(before=step).join(touched, list(_CALENDAR_KEY), "left_semi")
-        self.calendar.apply(step, _per_day(before.unionByName(moves)).withColumn(REMOVED, F.col("bookings") == 0))
+        self.calendar.replace(_per_day(self.calendar.read(before=step).unionByName(moves)), step)
 
     def read(self) -> DataFrame:
         return self.calendar.read().where(F.col("start_date") >= F.lit(self.as_of))
@@ -89,7 +86,8 @@ class RebookingStream(StreamJob):
 
 def _entries(appointments: DataFrame, sign: int) -> DataFrame:
     """What each open appointment adds to the calendar, or with a sign of -1 takes out of it."""
-    return appointments.where(has_status(BOOKED)).dropna(subset=["stylist_id", "start_at"]).select(
+    open_bookings = appointments.where(has_status(BOOKED)).dropna(subset=["stylist_id", "start_at"])
+    return open_bookings.select(
         "stylist_id",
         F.to_date("start_at").alias("start_date"),
         F.lit(sign).alias("bookings"),
@@ -99,4 +97,5 @@ def _entries(appointments: DataFrame, sign: int) -> DataFrame:
 
 
 def _per_day(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_CALENDAR_KEY).agg(*[or_zero(F.sum(figure)).alias(figure) for figure in _CALENDAR_FIGURES])
+    sums = [or_zero(F.sum(figure)).alias(figure) for figure in _CALENDAR_FIGURES]
+    return entries.groupBy(*_CALENDAR_KEY).agg(*sums).where("bookings > 0")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from chairside.session import start_session
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +51,5 @@ def large_data(data_root) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: no size-based broadcasts, and no merging of small partitions."""
-    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, options):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -21,6 +21,9 @@ from chairside.settings import AS_OF
 from chairside.sources.folders import write_marker
 from chairside.sources.schemas import TABLES
 
+# Settings that make small data take the paths meant for large data: no broadcasts by size, and many partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),

@@ -32,6 +32,7 @@ def test_the_jobs_feed_one_another(run, exports, tmp_path):
     status, printed = run("ingest", exports, tmp_path)
     assert status == 0 and "Customers_2026-08-01_south.xlsx\tmissing headings: Name" in printed
 
+    assert run("validate", raw, *DATED)[0] == 1
     status, printed = run("build", raw, tmp_path, *DATED)
     assert status == 1 and "must not be used: transaction_rows, total_revenue" in printed
     assert run("dashboard", raw, tmp_path, *DATED, *names, *built)[0] == 1

@@ -1,12 +1,14 @@
 """Every exactly defined query against its SQL definition: on sample data, on odd data and on no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chairside.catalog import all_queries
 from chairside.definitions import sql_definition
 from chairside.sources.schemas import TABLES
 from tests.odd_data import write_odd_tables
-from tests.support import assert_matches_sql, save_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, save_tables, settings
 
 QUERIES = all_queries()
 
@@ -40,36 +42,35 @@ DEFINITIONS = {name: name for name in QUERIES if name not in WITHOUT_SQL} | {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_data(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
-
-
-@pytest.fixture(scope="module")
-def no_data(tmp_path_factory):
-    return save_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
-
-
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir).drop("public_label"), DEFINITIONS[name], data_dir)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark, medium_data, tmp_path_factory):
+    """The comparisons of the selected queries on one data set. They are small, so several run at a time."""
+    folder = tmp_path_factory.mktemp(request.param)
+    if request.param == "odd":
+        data_dir, options = write_odd_tables(folder, seed=1), AS_IF_LARGE
+    elif request.param == "empty":
+        data_dir, options = save_tables(folder, **dict.fromkeys(TABLES, [])), {}
+    else:
+        data_dir, options = medium_data, {}
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir).drop("public_label"), DEFINITIONS[name], data_dir)
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_sample_data(spark, medium_data, name):
-    check(spark, name, medium_data)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with settings(spark, options), ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_odd_data_on_the_paths_for_large_tables(spark, as_if_large, odd_data, name):
-    check(spark, name, odd_data)
+def test_a_query_equals_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, no_data, name):
-    if name in DEFINITIONS:
-        check(spark, name, no_data)
-    else:
-        assert QUERIES[name](spark, no_data).count() == (4 if name == "ingest_workbooks" else 0)
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+def test_the_other_queries_cope_with_empty_tables(spark, tmp_path, name):
+    no_data = save_tables(tmp_path, **dict.fromkeys(TABLES, []))
+    assert QUERIES[name](spark, no_data).count() == (4 if name == "ingest_workbooks" else 0)
 
 
 def test_an_unknown_definition_is_an_error():
