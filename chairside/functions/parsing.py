@@ -8,33 +8,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chairside.functions.measures import MONEY
-from chairside.functions.text import trimmed, without
+from chairside.functions.text import without
 
-_PADDING = r"(?U:\s*+)"
-_WHOLE_NUMBER = r"\A[+-]?\d+\z"
+_WHOLE_NUMBER = r"([+-]?\d+)"
 # Exponents beyond three digits would have the cast build numbers of that many digits.
 _UNSIGNED_DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?"
-_AMOUNT = rf"\A(?:[+-]?{_UNSIGNED_DECIMAL}|\({_UNSIGNED_DECIMAL}\))\z"
-_ISO_TIME = rf"\A{_PADDING}((?!0000)\d{{4}}-\d\d-\d\d(?: \d\d:\d\d:[0-5]\d)?){_PADDING}\z"
-_CLOCK_TIME = r"( (?:0?[1-9]|1[0-2]):[0-5]\d) [AaPp][Mm]"
-_SLASHED_TIME = rf"\A{_PADDING}(\d\d?)/(\d\d?)/(?!0000)(\d{{4}})(?:{_CLOCK_TIME})?{_PADDING}\z"
+_AMOUNT = rf"([+-]?{_UNSIGNED_DECIMAL}|\({_UNSIGNED_DECIMAL}\))"
+_ISO_TIME = r"((?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:[0-5]\d)?)"
+_SLASHED_TIME = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})(?:( (?:0?[1-9]|1[0-2]):[0-5]\d) [AaPp][Mm])?"
 
 
 def parse_count(cell: Column) -> Column:
     """Digits with an optional sign, as a bigint."""
-    return F.regexp_substr(trimmed(cell), F.lit(_WHOLE_NUMBER)).try_cast("bigint")
+    return _matching(cell, _WHOLE_NUMBER).try_cast("bigint")
 
 
 def parse_money(cell: Column) -> Column:
     """``$1,234.56``, ``($12.00)``, ``-$12.00`` or ``45.5``, rounded to cents with halves away from zero."""
-    amount = F.regexp_substr(trimmed(without(cell, "$,")), F.lit(_AMOUNT))
+    amount = _matching(without(cell, "$,"), _AMOUNT)
     return F.replace(without(amount, ")"), F.lit("("), F.lit("-")).try_cast(MONEY)
 
 
 def parse_timestamp(cell: Column) -> Column:
     """``3/5/2024 2:07 PM``, ``3/5/2024``, ``2024-03-05 14:07:00`` or ``2024-03-05``, without a time zone."""
-    on_the_dial = F.regexp_replace(cell, _SLASHED_TIME, "$3-$1-$2$4").try_cast("timestamp_ntz")
+    slashed = _whole_cell(_SLASHED_TIME)
+    on_the_dial = F.regexp_replace(cell, slashed, "$3-$1-$2$4").try_cast("timestamp_ntz")
     half_days = (cell.contains("P") | cell.contains("p")).cast("int") - cell.contains(" 12:").cast("int")
-    slashed = on_the_dial + half_days * F.expr("INTERVAL 12 HOURS")
-    iso = F.regexp_extract(cell, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    return F.when(cell.rlike(_SLASHED_TIME), slashed).when(cell.rlike(_ISO_TIME), iso)
+    iso = _matching(cell, _ISO_TIME).try_cast("timestamp_ntz")
+    return F.coalesce(iso, F.when(cell.rlike(slashed), on_the_dial + half_days * F.expr("INTERVAL 12 HOURS")))
+
+
+def _whole_cell(pattern: str) -> str:
+    """The pattern with nothing around it but white space of any kind."""
+    return rf"\A(?U:\s*+){pattern}(?U:\s*+)\z"
+
+
+def _matching(cell: Column, pattern: str) -> Column:
+    """The pattern's first group if it fits the whole cell, or else null."""
+    return F.nullif(F.regexp_extract(cell, _whole_cell(pattern), 1), F.lit(""))

@@ -28,9 +28,11 @@ def one_edit_links(names: DataFrame) -> DataFrame:
         position,
         F.substr(name, position + 1, F.lit(1)).alias("letter"),
     )
+    # Many stems begin alike, so they sort faster behind a hash.
     same_stem = ["stem_hash", "stem"]
     shared = (
-        stems.withColumn("stem_hash", F.xxhash64(stem))
+        stems.repartition(stem)
+        .withColumn("stem_hash", F.xxhash64(stem))
         .withColumn("n_names", F.count("*").over(Window.partitionBy(*same_stem)))
         .where("n_names > 1")
         .withColumn("name_key", F.concat(F.left(stem, position), letter, F.substr(stem, position + 1)))
@@ -53,7 +55,7 @@ def merged_clients(identity_map: DataFrame) -> DataFrame:
 
 def name_variant_groups(identity_map: DataFrame) -> DataFrame:
     """Every client with the smallest pseudonym among the spelling variants of their name, and their number."""
-    return _with_group(_clients(identity_map).select("client_id"), merged_clients(identity_map))
+    return _or_alone(_clients(identity_map).select("client_id").join(merged_clients(identity_map), "client_id", "left"))
 
 
 def outreach_after_name_merge(
@@ -65,13 +67,13 @@ def outreach_after_name_merge(
     ``merged_ids`` is the size of the client's group, and ``listed_before`` tells whether any of its
     pseudonyms was on the list without merging.
     """
-    groups = checkpointed(merged_clients(identity_map))
-    grouped = checkpointed(_with_group(visits, groups).drop("primary_category", "has_addon", "group_size"))
+    groups = Lookup.computed(merged_clients(identity_map), "client_id")
+    grouped = checkpointed(_or_alone(groups.join(visits)).drop("primary_category", "has_addon"))
     merged = combine_visits(grouped.withColumn("client_id", F.col("group_id")))
     # A client without variants has the same visits either way, so only the others need a second look.
-    apart = client_retention(grouped.join(groups, "client_id", "left_semi"), as_of)
+    apart = client_retention(grouped.where("group_size > 1"), as_of)
     before = (
-        groups.join(apart, "client_id")
+        groups.table.join(apart, "client_id")
         .groupBy(F.col("group_id").alias("client_id"))
         .agg(F.max("group_size").alias("merged_ids"), F.bool_or(is_overdue(rule)).alias("listed_before"))
     )
@@ -83,7 +85,6 @@ def _clients(identity_map: DataFrame) -> DataFrame:
     return identity_map.where(F.col("entity") == CLIENT).select(F.col("pseudo_id").alias("client_id"), "name_key")
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``group_id`` and ``group_size``; a client without variants is a group of one."""
-    joined = rows.join(groups, "client_id", "left")
-    return joined.withColumn("group_id", F.coalesce("group_id", "client_id")).fillna({"group_size": 1})
+def _or_alone(rows: DataFrame) -> DataFrame:
+    """Make each client that found no group a group of one."""
+    return rows.withColumn("group_id", F.coalesce("group_id", "client_id")).fillna({"group_size": 1})

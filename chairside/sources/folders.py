@@ -44,12 +44,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder of markers; none if the folder does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -118,7 +118,8 @@ class StoredTable:
     def _load(self, commits: list[_Commit]) -> DataFrame:
         schema = {**self.schema, _STEP: "bigint", REMOVED: "boolean"}
         if not commits:
-            return self.spark.range(1).selectExpr(*[f"CAST(NULL AS {t}) AS `{n}`" for n, t in schema.items()]).limit(0)
+            nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items()]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         folders = [child(self.path, commit.folder) for commit in commits]
         return self.spark.read.format(self.file_format).schema(ddl(schema)).load(folders)
 

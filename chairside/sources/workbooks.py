@@ -62,10 +62,10 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     name = F.col("file_name")
     workbooks = files.where(name.endswith(EXTENSION) & ~name.startswith(LOCK_FILE_PREFIX))
-    # Spark plans a task for every few dozen files however small they are, and all later stages would inherit that.
+    # Decoding costs far more than moving the zipped bytes, so the files are first dealt out evenly.
     spark = files.sparkSession
-    max_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return workbooks.select("file_name", "content").coalesce(max_tasks).mapInArrow(_decode, _GRID)
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return workbooks.select("file_name", "content").repartition(n_tasks, "file_name").mapInArrow(_decode, _GRID)
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:

@@ -1,17 +1,19 @@
 """What all streaming jobs share: file sources, and running micro-batches exactly once."""
 
 import math
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chairside.sources.folders import child, exists
+from chairside.sources.folders import child, read_marker, write_marker
 from chairside.sources.schemas import TABLES, ddl
 from chairside.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+REPLAY_FOLDER = "replayed"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
@@ -79,13 +81,20 @@ def replay_table(
     A table of many files is streamed where it lies. Only one with too few files is first cut up in ``work_dir``.
     """
     table, inbox = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files < batches:
-        inbox = child(work_dir, "inbox", name)
-        if not exists(spark, child(inbox, "_SUCCESS")):
-            table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(inbox)
-        n_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
-    return watch_table(spark, inbox, name, max(1, math.ceil(n_files / batches)))
+    if len(table.inputFiles()) < batches:
+        inbox = _cut_up(table, batches, child(work_dir, REPLAY_FOLDER, name))
+        table = spark.read.schema(table.schema).parquet(inbox)
+    return watch_table(spark, inbox, name, max(1, math.ceil(len(table.inputFiles()) / batches)))
+
+
+def _cut_up(table: DataFrame, n_files: int, folder: str) -> str:
+    """The path of a copy in several files. A resumed stream must find the same files, so it is made only once."""
+    spark, marker = table.sparkSession, child(folder, "finished")
+    if not (copy := read_marker(spark, marker)):
+        copy = uuid.uuid4().hex
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(child(folder, copy))
+        write_marker(spark, marker, copy)
+    return child(folder, copy)
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from chairside.sources.folders import child, work_folder
 from chairside.sources.tables import read_table
 from chairside.sources.workbooks import unpack_files
 from chairside.streaming.bookings import CalendarStream, RebookingStream
-from chairside.streaming.job import REPLAY_BATCHES, replay_table
+from chairside.streaming.job import REPLAY_BATCHES, REPLAY_FOLDER, replay_table
 from chairside.streaming.revenue import DailyRevenueStream
 from chairside.streaming.visits import OutreachStream, VisitStream
 from chairside.streaming.workbooks import WorkbookStream
@@ -25,7 +25,7 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     job = WorkbookStream(spark, output_dir or work_folder(spark, "stream"))
     files = read_table(spark, data_dir, "workbook_files")
     files_per_batch = math.ceil(files.where(TRANSACTIONS.matches_file()).count() / REPLAY_BATCHES)
-    job.watch(unpack_files(files, child(job.folder, "inbox")), max(1, files_per_batch))
+    job.watch(unpack_files(files, child(job.folder, REPLAY_FOLDER, "workbook_files")), max(1, files_per_batch))
     return job.read()
 
 

@@ -5,56 +5,70 @@ from pyspark.sql import functions as F
 
 from chairside.functions.measures import MONEY, or_zero
 from chairside.functions.services import is_service
+from chairside.operators.joins import Lookup
+from chairside.operators.reshape import stacked
 from chairside.sources.folders import child
 from chairside.sources.schemas import SALE_LINE, TABLES
 from chairside.sources.stored import StoredTable
 from chairside.streaming.job import StreamJob
 
 _FIGURES = {"n_lines": "bigint", "total_paid": MONEY, "tips": MONEY, "service_paid": MONEY}
+_LEDGER_ROW = {**TABLES["raw_transactions"], "checkout_day": "date", "line_hash": "bigint"}
 
 
 class DailyRevenueStream(StreamJob):
     """Takings per checkout day, counting each line's copies from the earliest load that has it.
 
-    Batches need not come in load order, so a line that was counted can turn out to be a repeat. A ledger of
-    all lines seen tells what each arriving line counted for so far, and the totals move by the difference.
+    Batches need not come in load order, so a line that was counted can turn out to be a repeat. Every arriving
+    row is therefore added at first. A ledger of all rows seen then shows the few lines that occur in several
+    loads, and the change in their number of repeats is taken off.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        ledger_schema = {**TABLES["raw_transactions"], "copies": "bigint", "line_hash": "bigint"}
-        self.ledger = StoredTable(spark, child(folder, "ledger"), ledger_schema)
+        self.ledger = StoredTable(spark, child(folder, "ledger"), _LEDGER_ROW)
         self.days = StoredTable(spark, child(folder, "daily_revenue"), {"checkout_day": "date", **_FIGURES})
 
     def process(self, batch: DataFrame, step: int) -> None:
-        lines = batch.groupBy(*SALE_LINE, "load_date").agg(F.count("*").alias("copies"))
-        self.ledger.apply(step, lines.withColumn("line_hash", F.xxhash64(*SALE_LINE)))
+        keys = {"checkout_day": F.to_date("checkout_date"), "line_hash": F.xxhash64(*SALE_LINE)}
+        self.ledger.apply(step, batch.withColumns(keys))
         arrived = self.ledger.read_step(step)
-        # The hash only narrows down the ledger; whether two lines are the same is decided on all their columns.
-        known = self.ledger.read(before=step).join(arrived.select("line_hash"), "line_hash", "left_semi")
-        totals = (
-            self.days.read(before=step)
-            .unionByName(_corrections(known, arrived))
-            .groupBy("checkout_day")
-            .agg(*[or_zero(F.sum(figure)).alias(figure) for figure in _FIGURES])
-        )
-        self.days.replace(totals, step)
+        one_row_per_day = F.broadcast(arrived.select("checkout_day").distinct())
+        known = self.ledger.read(before=step).join(one_row_per_day, "checkout_day", "left_semi")
+
+        changes = _takings(stacked([arrived.withColumn("n_lines", F.lit(1)), _corrections(known, arrived)]))
+        sums = [or_zero(F.sum(figure)).alias(figure) for figure in _FIGURES]
+        self.days.replace(self.days.read(before=step).unionByName(changes).groupBy("checkout_day").agg(*sums), step)
 
     def read(self) -> DataFrame:
         return self.days.read()
 
 
 def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What each ledger row adds to its day or takes from it. A line has at most one row per load and batch."""
-    load, was_known, line = F.col("load_date"), F.col("was_known"), Window.partitionBy("line_hash", *SALE_LINE)
-    counts_now = load == F.min(load).over(line)
-    counted_before = was_known & (load == F.min(F.when(was_known, load)).over(line))
-    rows = known.withColumn("was_known", F.lit(True)).unionByName(arrived.withColumn("was_known", F.lit(False)))
-    change, paid = F.col("n_lines"), F.col("amount_paid")
-    return rows.withColumn("n_lines", F.col("copies") * (counts_now.cast("int") - counted_before.cast("int"))).select(
+    """The lines that have become repeats with this batch, with minus their number of copies as ``n_lines``."""
+    load, is_new = F.col("load_date"), F.col("is_new")
+    rows = stacked([known.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
+    # Only hashes are shuffled to find the suspects; whether lines are the same is then decided on all columns.
+    is_suspect = (F.min(load) < F.max(load)) & F.bool_or(is_new)
+    suspects = rows.groupBy("line_hash").agg(is_suspect.alias("is_suspect")).where("is_suspect").select("line_hash")
+    line = Window.partitionBy(*SALE_LINE)
+    was_counted = is_new | (load == F.min(F.when(~is_new, load)).over(line))
+    return (
+        Lookup.computed(suspects, "line_hash")
+        .join(rows, "left_semi")
+        .groupBy(*SALE_LINE, load, is_new)
+        .agg((-F.count("*")).alias("n_lines"))
+        .withColumn("became_repeat", was_counted & (load > F.min(load).over(line)))
+        .where("became_repeat")
+    )
+
+
+def _takings(lines: DataFrame) -> DataFrame:
+    copies, paid = F.col("n_lines"), F.col("amount_paid")
+    return lines.select(
         F.to_date("checkout_date").alias("checkout_day"),
-        change,
-        (change * paid).alias("total_paid"),
-        (change * F.col("tip")).alias("tips"),
-        F.when(is_service(F.col("transaction_type")), change * paid).alias("service_paid"),
+        copies,
+        (copies * paid).alias("total_paid"),
+        (copies * F.col("tip")).alias("tips"),
+        F.when(is_service(F.col("transaction_type")), copies * paid).alias("service_paid"),
     )
