@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.catalog import all_queries
@@ -51,8 +52,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return _list()
     try:
         return options.command(spark or start_session(), options) or 0
-    except UnusableBuildError as error:
-        print(error, file=sys.stderr)
+    except (AnalysisException, UnusableBuildError, ValueError) as error:
+        print(f"chairside: {error}", file=sys.stderr)
         return FAILURE
 
 
@@ -147,6 +148,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     given = {name: getattr(options, name) for name in ("as_of", "load_date", "identity_dir", "output_dir")}
     accepted = {name: value for name, value in given.items() if name in inspect.signature(query).parameters}
+    for folder in ("identity_dir", "output_dir"):
+        if given[folder] and folder not in accepted:
+            raise ValueError(f"{options.name} takes no --{folder.replace('_', '-')}")
     result = query(spark, options.data_dir, **accepted)
     if options.save:
         result.write.parquet(options.save)
@@ -217,7 +221,10 @@ def _add_bands(command: argparse.ArgumentParser, defaults: CheckBands) -> None:
 
 def _band(text: str) -> Band:
     low, _, high = text.partition(":")
-    return Band(float(low), float(high) if high else None)
+    try:
+        return Band(float(low), float(high) if high else None)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a range such as 1:200 or 1:") from None
 
 
 def _bands(options: argparse.Namespace) -> CheckBands:

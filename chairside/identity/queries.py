@@ -15,9 +15,11 @@ from chairside.sources.tables import read_table
 from chairside.sources.warehouse import Warehouse
 
 
-def extend_identity_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extend_identity_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, identity_dir: str | None = None
+) -> DataFrame:
     """Add the names of new exports to the known ones, whose pseudonyms stay; store and return the map."""
-    known = read_table(spark, data_dir, "identity_map")
+    known = read_identity_map(spark, identity_dir or data_dir)
     store = identity_store(spark, Warehouse.at(spark, output_dir).identities)
     store.start_from(known)
     extended = extend_stored_map(store, name_sightings(waiting_exports(spark, data_dir)))

@@ -53,15 +53,14 @@ class IncrementalMarts:
 
         New tables are first built in one go from all loads but the latest.
         """
-        load = F.col("load_date")
-        next_step = self.rhythms.next_step()
-        pending = transactions.where(load >= F.lit(date.fromordinal(next_step))) if next_step else transactions
-        load_dates = sorted(row.load_date for row in pending.select(load).distinct().collect())
-        if load_dates and not next_step:
-            self._start(transactions, load_dates[-1])
-        for load_date in load_dates:
-            if load_date.toordinal() >= self.rhythms.next_step():
-                self.apply_load(transactions.where(load == F.lit(load_date)), load_date)
+        load_dates = {row.load_date for row in transactions.select("load_date").distinct().collect()}
+        if None in load_dates:
+            raise ValueError("sale lines without a load_date belong to no load; build their marts in full instead")
+        if load_dates and not self.rhythms.next_step():
+            self._start(transactions, max(load_dates))
+        first_due = self.rhythms.next_step()
+        for load_date in sorted(day for day in load_dates if day.toordinal() >= first_due):
+            self.apply_load(transactions.where(F.col("load_date") == F.lit(load_date)), load_date)
 
     def apply_load(self, transactions: DataFrame, load_date: date) -> None:
         """Apply the lines of one load. Loads come in date order; one that was applied before is skipped."""

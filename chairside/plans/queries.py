@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chairside.identity.pseudonyms import read_identity_map
 from chairside.ingest.queries import export_folder
 from chairside.marts.queries import client_retention
 from chairside.marts.retention import overdue_regulars
@@ -40,21 +41,29 @@ def findings_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 
 def export_dashboard(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    identity_dir: str | None = None,
 ) -> DataFrame:
     """Write the five CSV tabs of the owner's dashboard, and return an overview of the rows written."""
     marts = build.compute_marts(read_table(spark, data_dir, "raw_transactions"), as_of)
-    named = publish.named_outreach(marts.mart_outreach, read_table(spark, data_dir, "identity_map"))
+    named = publish.named_outreach(marts.mart_outreach, read_identity_map(spark, identity_dir or data_dir))
     tabs = publish.write_dashboard(marts, named, Warehouse.at(spark, output_dir).dashboard, as_of)
     return publish.dashboard_overview(tabs)
 
 
 def export_outreach_list(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    identity_dir: str | None = None,
 ) -> DataFrame:
     """Write the owner's dated call list of overdue regulars, with names, and return it as written."""
     outreach = overdue_regulars(client_retention(spark, data_dir, as_of))
-    named = publish.named_outreach(outreach, read_table(spark, data_dir, "identity_map"))
+    named = publish.named_outreach(outreach, read_identity_map(spark, identity_dir or data_dir))
     written = publish.write_call_list(named, Warehouse.at(spark, output_dir).owner_only, as_of)
     return written.rows.toDF(*publish.CALL_LIST_HEADINGS)
 
@@ -67,11 +76,16 @@ def refresh_end_to_end(
 
 
 def merge_new_exports(
-    spark: SparkSession, data_dir: str, load_date: date = NEXT_LOAD_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = NEXT_LOAD_DATE,
+    output_dir: str | None = None,
+    identity_dir: str | None = None,
 ) -> DataFrame:
     """Upsert the newly exported tickets into a stored copy of the sale lines, and return the merged table."""
     store = SalesStore(spark, Warehouse.at(spark, output_dir).root)
-    store.start_from(read_table(spark, data_dir, "raw_transactions"), read_table(spark, data_dir, "identity_map"))
+    identity_map = read_identity_map(spark, identity_dir or data_dir)
+    store.start_from(read_table(spark, data_dir, "raw_transactions"), identity_map)
     store.merge(read_table(spark, data_dir, "report_rows"), load_date)
     return store.lines.read()
 

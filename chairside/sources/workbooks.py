@@ -63,9 +63,8 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     workbooks = files.where(name.endswith(EXTENSION) & ~name.startswith(LOCK_FILE_PREFIX))
     # Decoding costs far more than moving the zipped bytes, so the files are first dealt out evenly.
-    spark = files.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return workbooks.select("file_name", "content").repartition(n_tasks, "file_name").mapInArrow(_decode, _GRID)
+    dealt = workbooks.select("file_name", "content").repartition(_decoding_tasks(files), "file_name")
+    return dealt.mapInArrow(_decode, _GRID)
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
@@ -87,6 +86,13 @@ def _scan_options(prefixes: tuple[str, ...]) -> dict[str, str]:
     }
 
 
+def _decoding_tasks(files: DataFrame) -> int:
+    """One task per core at least; more if the scan has more, up to the session's shuffle width."""
+    spark = files.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(files.rdd.getNumPartitions(), shuffle_width))
+
+
 def _by_name(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 

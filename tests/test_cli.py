@@ -6,7 +6,7 @@ import pytest
 from chairside.cli import main
 from chairside.streaming.visits import VisitStream
 from tests.exports import salon_exports, write_workbooks
-from tests.support import arrow_table, csv_rows, regular
+from tests.support import arrow_table, csv_rows, regular, save_tables
 
 DATED = ("--as-of", "2026-08-01")
 
@@ -69,3 +69,15 @@ def test_any_listed_query_can_be_shown_or_saved(spark, run, small_data, tmp_path
     assert "total_paid" in run("query", "yearly_revenue", small_data)[1]
     run("query", "cohort_retention_yearly", small_data, "--as-of", "2023-01-01", "--save", tmp_path / "result")
     assert [row.cohort_year for row in spark.read.parquet(str(tmp_path / "result")).collect()] == [2022]
+
+
+def test_mistakes_end_in_a_message_instead_of_a_traceback(spark, capsys, small_data, tmp_path):
+    undated = save_tables(tmp_path, raw_transactions=regular("a", [7], 1, load_date=None))
+    mistakes = {
+        "Path does not exist": ["ingest", str(tmp_path / "nowhere"), str(tmp_path)],
+        "takes no --identity-dir": ["query", "yearly_revenue", small_data, "--identity-dir", undated],
+        "without a load_date": ["query", "refresh_marts_incrementally", undated],
+    }
+    for message, arguments in mistakes.items():
+        assert main(arguments, spark) == 1
+        assert message in capsys.readouterr().err
