@@ -35,7 +35,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # A checkpoint keeps the column ids of its source, and Spark may then fail to join the two; toDF renews them.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -25,6 +25,7 @@ from tests.support import (
     regular,
     run_sql,
     sale,
+    settings,
     stopped_at,
     stored_text,
     tuples,
@@ -103,6 +104,11 @@ def test_an_earlier_load_that_arrives_last_replaces_the_counted_copies(spark, tm
     assert after(5, "2026-03-01") == [(2, 20)]
 
 
+def test_takings_do_not_need_adaptive_execution(spark, odd_data):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_matches_sql(queries.stream_daily_revenue(spark, odd_data), "daily_revenue", odd_data)
+
+
 def test_pseudonyms_hold_across_deliveries_and_stops(spark, tmp_path):
     def export(*names):
         return report(TRANSACTIONS, [ticket("T", name, 1) for name in names])
