@@ -10,10 +10,16 @@ from chairside.functions.text import mentions
 from chairside.marts.visits import client_timeline, with_client_key
 
 
-def unconverted_clients(visits: DataFrame, min_purchase: float = 20) -> DataFrame:
-    """One row: the clients who came only once, and those of them who spent less than ``min_purchase``."""
-    clients = visits.groupBy("client_id").agg(F.count("*").alias("n_visits"), F.max("service_revenue").alias("spent"))
-    return clients.where(F.col("n_visits") == 1).agg(
+def unconverted_clients(sales: DataFrame, amount: str = "service_revenue", min_purchase: float = 20) -> DataFrame:
+    """One row: the clients who came on only one day, and those of them who spent less than ``min_purchase``.
+
+    Args:
+        sales: Visits; or, with ``amount="price"``, service lines, which need not be rolled up for this.
+    """
+    day = F.to_date("visit_date")
+    came_once = F.min(day) == F.max(day)
+    clients = sales.groupBy("client_id").agg(came_once.alias("came_once"), F.sum(amount).alias("spent"))
+    return clients.where("came_once").agg(
         F.count("*").alias("one_visit_clients"),
         F.count_if(F.col("spent") < min_purchase).alias("never_bought_service"),
     )

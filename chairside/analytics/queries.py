@@ -54,7 +54,7 @@ def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unconverted_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of clients who came only once, and of those among them who bought next to nothing."""
-    return conversion.unconverted_clients(visit_details(spark, data_dir))
+    return conversion.unconverted_clients(service_lines(spark, data_dir), amount="price")
 
 
 def consultation_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 -- uses: visit_gaps
 WITH clients AS (
     SELECT DATE '2025-08-01' - max(visit_date) AS away, quantile_cont(gap_days, 0.5) AS gap,
-           client_id NOT IN (SELECT client_id FROM visit_gaps WHERE visit_date BETWEEN DATE '2025-08-02' AND DATE '2026-08-01')
+           client_id NOT IN (SELECT client_id
+               FROM visit_gaps WHERE visit_date BETWEEN DATE '2025-08-02' AND DATE '2026-08-01')
                AS has_lapsed
     FROM visit_gaps
     WHERE visit_date <= DATE '2025-08-01'

@@ -1,7 +1,8 @@
 -- Clients whose first visit was a cut, and their move to color.
 -- uses: visit_categories
 WITH clients AS (
-    SELECT client_id, min(visit_date) AS first_visit, min(visit_date) FILTER (primary_category = 'color') AS converted_on
+    SELECT client_id, min(visit_date) AS first_visit,
+           min(visit_date) FILTER (primary_category = 'color') AS converted_on
     FROM visit_categories
     GROUP BY client_id
     HAVING arg_min(primary_category, visit_date) = 'cut'

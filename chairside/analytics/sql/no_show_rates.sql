@@ -4,8 +4,10 @@ WITH bucketed AS (
     SELECT f.status, unnest(['weekday', 'slot', 'lead', 'tenure', 'all']) AS dimension,
            unnest([
                isodow(start_at)::VARCHAR,
-               CASE WHEN start_at::TIME < '12:00' THEN 'morning' WHEN start_at::TIME < '17:00' THEN 'afternoon' ELSE 'evening' END,
-               CASE WHEN lead_days IS NULL THEN 'unknown' WHEN lead_days >= 31 THEN '31+' WHEN lead_days >= 8 THEN '8-30'
+               CASE WHEN start_at::TIME < '12:00' THEN 'morning'
+                    WHEN start_at::TIME < '17:00' THEN 'afternoon' ELSE 'evening' END,
+               CASE WHEN lead_days IS NULL THEN 'unknown' WHEN lead_days >= 31 THEN '31+'
+                    WHEN lead_days >= 8 THEN '8-30'
                     WHEN lead_days >= 2 THEN '2-7' ELSE '0-1' END,
                tenure,
                'all'

@@ -15,5 +15,6 @@ WITH worked AS (
 SELECT stylist_id, iso_weekday, hour_of_day,
        greatest(ifnull(max(available_min), 0), 0) * ifnull(max(n_days), 0) AS available_minutes,
        ifnull(max(n_minutes), 0) AS booked_minutes, booked_minutes / nullif(available_minutes, 0) AS utilization
-FROM stylist_schedule LEFT JOIN weekdays USING (iso_weekday) LEFT JOIN booked USING (stylist_id, iso_weekday, hour_of_day)
+FROM stylist_schedule LEFT JOIN weekdays USING (iso_weekday)
+LEFT JOIN booked USING (stylist_id, iso_weekday, hour_of_day)
 GROUP BY 1, 2, 3

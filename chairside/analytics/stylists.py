@@ -32,8 +32,9 @@ def rebook_at_checkout(visits: DataFrame, appointments: DataFrame) -> DataFrame:
     """The share of each stylist's visits on whose day the client booked an appointment for a later day."""
     booking_days = (
         appointments.where(days_between("booked_at", "start_at") > 0)
-        .select("client_id", F.to_date("booked_at").alias("visit_date"), F.lit(True).alias("booked_ahead"))
+        .select(F.to_date("booked_at").alias("visit_date"), "client_id")
         .distinct()
+        .withColumn("booked_ahead", F.lit(True))
     )
     return (
         _with_stylist(visits)

@@ -67,6 +67,7 @@ def heavy_clients(transactions: DataFrame, min_share: float = 0.002) -> DataFram
         .groupBy(F.col("candidate").alias("client_id"))
         .agg(F.count("*").alias("est_lines"))
     )
+    # One row per candidate and one for everybody else, which together make the total.
     tally = counts.agg(F.sum("est_lines").alias("all_lines"), F.collect_list(F.struct("*")).alias("counts"))
     is_heavy = F.col("client_id").isNotNull() & (F.col("est_lines") > F.col("all_lines") * min_share)
     return tally.select(F.inline("counts"), "all_lines").where(is_heavy).drop("all_lines")

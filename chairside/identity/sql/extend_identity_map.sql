@@ -1,7 +1,8 @@
 -- The stored identity map and the exported names that it lacks.
 -- uses: first_seen_names
 WITH highest AS (
-    SELECT entity, max(TRY_CAST(regexp_extract(pseudo_id, '\d+$') AS BIGINT)) AS number FROM identity_map GROUP BY entity
+    SELECT entity, max(TRY_CAST(regexp_extract(pseudo_id, '\d+$') AS BIGINT)) AS number
+    FROM identity_map GROUP BY entity
 )
 SELECT entity, name_key, pseudo_id, false AS is_new FROM identity_map
 UNION ALL

@@ -10,7 +10,8 @@ near AS MATERIALIZED (
              OR length(a.name_key) < 6)
 ), links AS MATERIALIZED (
     SELECT one, other FROM near
-    WHERE len([n FOR n IN range(longer) IF left(x, n) = left(y, n) AND right(x, longer - n - 1) = right(y, longer - n - 1)]) > 0
+    WHERE len([n FOR n IN range(longer)
+        IF left(x, n) = left(y, n) AND right(x, longer - n - 1) = right(y, longer - n - 1)]) > 0
 ), reach (client_id, member) AS (
     SELECT pseudo_id, pseudo_id FROM clients
     UNION

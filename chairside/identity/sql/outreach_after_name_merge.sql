@@ -16,7 +16,8 @@ WITH visits AS (
 SELECT client_id, last_stylist, n_visits, last_visit, away AS days_since_last, gap_half_days / 2 AS typical_gap_days,
        ((40 * away + gap_half_days) // (2 * gap_half_days)) / 10 AS gap_ratio,
        round(revenue)::DECIMAL(18, 0) AS lifetime_revenue, ifnull(group_size, 1) AS merged_ids,
-       client_id IN (SELECT ifnull(group_id, client_id) FROM overdue_regulars LEFT JOIN name_variant_groups USING (client_id))
+       client_id IN (SELECT ifnull(group_id, client_id)
+           FROM overdue_regulars LEFT JOIN name_variant_groups USING (client_id))
            AS listed_before
 FROM clients LEFT JOIN name_variant_groups USING (client_id)
 WHERE n_visits >= 3 AND gap_half_days BETWEEN 2 * 7 AND 2 * 120 AND 4 * away > 3 * gap_half_days AND away < 365

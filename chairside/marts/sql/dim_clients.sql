@@ -1,7 +1,8 @@
 -- Every client of the customer file, the sale lines or the appointments.
 -- uses: client_retention
 WITH ids AS (
-    SELECT client_id FROM raw_customers UNION SELECT client_id FROM raw_transactions UNION SELECT client_id FROM appointments
+    SELECT client_id FROM raw_customers UNION SELECT client_id FROM raw_transactions UNION SELECT client_id
+    FROM appointments
 ), on_file AS (
     SELECT client_id, count(*) AS customer_rows, min(customer_since) AS customer_since,
            if(count(DISTINCT gender) = 1, max(gender), NULL) AS gender,

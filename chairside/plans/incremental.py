@@ -32,7 +32,7 @@ def upsert_visits(store: StoredTable, transactions: DataFrame, step: int) -> Dat
     Column ``is_added`` marks the visits that did not exist before. The result is the same if the step is done.
     """
     arrived = checkpointed(roll_up_visits(service_lines(transactions)).select(*_MERGEABLE_VISIT))
-    history = store.read(before=step).join(arrived.select("client_id").distinct(), "client_id", "left_semi")
+    history = store.read(before=step, matching=arrived.select("client_id").distinct())
     parts = history.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
     flags = F.bool_or("is_new").alias("is_changed"), F.bool_and("is_new").alias("is_added")
     visits = checkpointed(combine_visits(parts, *flags))

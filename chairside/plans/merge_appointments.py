@@ -40,11 +40,10 @@ class AppointmentStore:
         version = F.struct("updated_at", "update_id")
         newest = (
             updates.groupBy("appointment_id")
-            .agg(F.max_by(F.struct("update_id", *APPOINTMENT), version).alias("update"))
-            .select("update.*")
+            .agg(F.max_by(F.struct(*updates.drop("appointment_id").columns), version).alias("update"))
+            .select("appointment_id", "update.*")
         )
-        # With few updates Spark can run this join without shuffling the stored table, which it cannot do below.
-        affected = self.versions.read(before=step).join(newest, "appointment_id", "left_semi")
+        affected = self.versions.read(before=step, matching=updates.select("appointment_id").distinct())
         stored = affected.select("appointment_id", version.alias("stored_version"), F.struct("*").alias("replaced"))
         is_new = F.col("stored_version").isNull()
         action = F.when(is_new | (F.col("replaced.action") == INSERTED), INSERTED).otherwise(UPDATED)

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside import __version__
 from chairside.identity.pseudonyms import identity_store
 from chairside.plans.build import build_marts
 from chairside.plans.ingest import FILE_REPORT, INGESTED_MARKER, ingest_folder, ingest_grid, rejected_files
@@ -72,4 +73,4 @@ def _fingerprint(spark: SparkSession, location: str) -> str:
     """A digest of the names, sizes and times of the files at a location. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
     n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{n_files} files, digest {digest}"
+    return f"{n_files} files with digest {digest}, read by version {__version__}"

@@ -6,6 +6,7 @@ WITH winners AS (
 )
 SELECT * EXCLUDE (update_id),
        CASE WHEN update_id IS NULL THEN 'kept'
-            WHEN appointment_id IN (SELECT appointment_id FROM appointments) THEN 'updated' ELSE 'inserted' END AS action
+            WHEN appointment_id IN (SELECT appointment_id FROM appointments) THEN 'updated'
+                ELSE 'inserted' END AS action
 FROM winners
 WHERE status IS DISTINCT FROM 'deleted'

@@ -15,7 +15,8 @@ WITH visits AS (
     GROUP BY client_id
 ), names AS (
     SELECT pseudo_id, array_to_string([
-        if(regexp_matches(name_key[i - 1], '\pL'), lower(name_key[i]), upper(name_key[i])) FOR i IN range(1, length(name_key) + 1)
+        if(regexp_matches(name_key[i - 1], '\pL'), lower(name_key[i]), upper(name_key[i]))
+            FOR i IN range(1, length(name_key) + 1)
     ], '') AS name
     FROM build_identity_map
 )

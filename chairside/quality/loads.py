@@ -22,7 +22,7 @@ from chairside.sources.schemas import SALE_LINE
 def deduplicate_exports(transactions: DataFrame) -> DataFrame:
     """Keep all copies of a line from the first load that brought it, and none from later loads."""
     rows = _mark_stragglers(transactions, _rows_per_day_and_load(transactions))
-    first_sent = checkpointed(_judge_stragglers(rows).where(~F.col("is_resent")))
+    first_sent = checkpointed(_trace_stragglers(rows).where(~F.col("is_resent")))
     late_copies = repeat_rows(first_sent.select("line.*", "load_date", "copies"), "copies")
     return rows.where(~F.col("is_straggler")).select(*SALE_LINE, "load_date").unionByName(late_copies)
 
@@ -33,7 +33,7 @@ def load_deltas(transactions: DataFrame) -> DataFrame:
     A load is meant to bring the previous month, so a line checked out before that month is late.
     """
     days = _rows_per_day_and_load(transactions)
-    resent = _judge_stragglers(_mark_stragglers(transactions, days)).where("is_resent").select("load_date", "copies")
+    resent = _trace_stragglers(_mark_stragglers(transactions, days)).where("is_resent").select("load_date", "copies")
     is_late = F.col("checkout_day") < F.add_months(month_of("load_date"), -1)
     loads = (
         stacked([days, resent])
@@ -63,7 +63,7 @@ def _mark_stragglers(transactions: DataFrame, days: DataFrame) -> DataFrame:
     return rows.withColumn("is_straggler", ~F.col("load_date").eqNullSafe(F.col("usual_load")))
 
 
-def _judge_stragglers(rows: DataFrame) -> DataFrame:
+def _trace_stragglers(rows: DataFrame) -> DataFrame:
     """One row per straggling ``line`` and load: its ``copies``, and whether it ``is_resent``."""
     columns = F.xxhash64(*SALE_LINE).alias("line_hash"), F.struct(*SALE_LINE).alias("line"), "load_date"
     lines, stragglers = rows.select(*columns), rows.where("is_straggler").select(*columns)

@@ -14,7 +14,8 @@ WITH filled (table_name, n_rows, column_name, n_filled) AS (
     UNION ALL SELECT 'raw_cancellations', column_name, column_type FROM (DESCRIBE raw_cancellations)
     UNION ALL SELECT 'raw_services', column_name, column_type FROM (DESCRIBE raw_services)
 )
-SELECT table_name, column_name, replace(replace(lower(column_type), 'varchar', 'string'), 'timestamp', 'timestamp_ntz') AS data_type,
+SELECT table_name, column_name,
+       replace(replace(lower(column_type), 'varchar', 'string'), 'timestamp', 'timestamp_ntz') AS data_type,
        n_rows, count(*) OVER (PARTITION BY table_name) AS n_columns, n_filled,
        round_even(100 * n_filled / nullif(n_rows, 0), 0)::BIGINT AS pct_filled
 FROM filled JOIN types USING (table_name, column_name)

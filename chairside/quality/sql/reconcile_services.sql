@@ -1,6 +1,7 @@
 -- Revenue per service from the sale lines against the service summaries.
 -- uses: service_lines
-WITH lines AS (SELECT item AS service_name, sum(ifnull(price, 0))::DECIMAL(18, 2) AS computed FROM service_lines GROUP BY ALL),
+WITH lines AS (SELECT item AS service_name, sum(ifnull(price, 0))::DECIMAL(18, 2) AS computed
+    FROM service_lines GROUP BY ALL),
 summaries AS (
     SELECT service_name, (sum(ifnull(service_sales, 0)) + sum(ifnull(addon_sales, 0)))::DECIMAL(18, 2) AS reported
     FROM raw_services

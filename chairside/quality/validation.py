@@ -61,7 +61,7 @@ def check_tables(
 
     Every check is evaluated whatever the others give, and each table is aggregated once.
     """
-    return _judge(
+    return _evaluate(
         transactions,
         bands,
         visits.agg(_nulls("client_id").alias("null_visit_clients"), F.count("*").alias("visits_below_lines")),
@@ -83,10 +83,10 @@ def check_before_building(transactions: DataFrame, as_of: date, bands: CheckBand
         F.count_if(is_overdue()).alias("outreach_rows"),
         or_zero(F.sum("uncategorized")).alias("uncategorized_visits"),
     )
-    return _judge(transactions, bands, observed)
+    return _evaluate(transactions, bands, observed)
 
 
-def _judge(transactions: DataFrame, bands: CheckBands, *mart_figures: DataFrame) -> DataFrame:
+def _evaluate(transactions: DataFrame, bands: CheckBands, *mart_figures: DataFrame) -> DataFrame:
     """Hold the observed values against their rules. An unknown value fails."""
     line_figures = transactions.agg(
         F.count("*").alias("transaction_rows"),

@@ -53,16 +53,25 @@ class StoredTable:
         """Whether ``step`` was finished."""
         return any(commit.step == step for commit in self._commits())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before step ``before``."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before step ``before``.
+
+        Args:
+            matching: Distinct values of some key columns. Other rows are left out before versions are compared.
+        """
+
+        def load(commits: list[_Commit]) -> DataFrame:
+            rows = self._load(commits)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
         commits = self._live_commits(before)
         if not self.keys or len(commits) <= 1:
-            rows = self._load(commits)
+            rows = load(commits)
         elif self.many_rows_per_key:
-            rows = self._latest_groups(commits)
+            rows = self._latest_groups(load(commits), load(commits[1:]))
         else:
-            rows = self._latest_rows(commits)
-        return rows.where(f"{REMOVED} IS NOT TRUE").drop(_STEP, REMOVED)
+            rows = self._latest_rows(load(commits[:1]), load(commits[1:]), may_repeat=len(commits) > 2)
+        return rows.where(f"{REMOVED} IS NOT TRUE").selectExpr(*self.schema)
 
     def read_step(self, step: int) -> DataFrame:
         """The rows that one step appended to a table without keys."""
@@ -86,20 +95,17 @@ class StoredTable:
         if self.keys and len(self._live_commits()) > self.compact_every:
             self._write(self.read(), step, _FULL)
 
-    def _latest_rows(self, commits: list[_Commit]) -> DataFrame:
-        """The oldest commit, which is the large one, without the keys changed since, and each key's last change."""
-        base, changes = self._load(commits[:1]), self._load(commits[1:])
+    def _latest_rows(self, base: DataFrame, changes: DataFrame, may_repeat: bool) -> DataFrame:
+        """Each key's last change, and the unchanged rows of the oldest commit, which is the large one."""
         unchanged = base.join(changes, list(self.keys), "left_anti")
-        if len(commits) > 2:
+        if may_repeat:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_STEP))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
         return changes.unionByName(unchanged)
 
-    def _latest_groups(self, commits: list[_Commit]) -> DataFrame:
-        rows = self._load(commits)
-        latest = self._load(commits[1:]).groupBy(*self.keys).agg(F.max(_STEP).alias("_latest"))
-        marked = Lookup.computed(latest, *self.keys).join(rows)
-        return marked.where(f"_latest IS NULL OR _latest = {_STEP}").select(*rows.columns)
+    def _latest_groups(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        latest = changes.groupBy(*self.keys).agg(F.max(_STEP).alias("_latest"))
+        return Lookup.computed(latest, *self.keys).join(rows).where(f"_latest IS NULL OR _latest = {_STEP}")
 
     def _is_due(self, step: int) -> bool:
         steps = [commit.step for commit in self._commits()]

@@ -31,6 +31,7 @@ def test_upserts_add_revise_and_remove(spark, tmp_path, rows):
     stored.apply(1, rows(("a", 2), ("b", None), ("d", 2)))
     stored.apply(5, rows(("b", 3), ("d", None)))
     assert tuples(stored.read()) == [("a", 2), ("b", 3), ("c", 1)]
+    assert tuples(stored.read(matching=spark.createDataFrame([("c",), ("d",)], "key string"))) == [("c", 1)]
     assert tuples(stored.read(before=5)) == [("a", 2), ("c", 1), ("d", 2)]
 
 
