@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.text import title_case, zero_padded
 from chairside.functions.values import constant
-from chairside.operators.joins import Lookup
+from chairside.operators.joins import Lookup, hot_keys
 from chairside.operators.ordering import with_rank
 from chairside.sources.folders import child
 from chairside.sources.schemas import TABLES
@@ -77,13 +77,14 @@ class IdentityMap:
 
     def pseudonymize(self, records: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """Replace the name keys in ``client_id`` and ``stylist_id`` by pseudonyms. Nameless rows stay."""
-        columns = records.columns
-        for column, entity in ENTITY_OF_COLUMN.items():
-            if column in columns:
-                keyed = records.withColumnRenamed(column, "name_key")
-                found = self._lookup(entity, "name_key").join(keyed, spread_by=spread_by)
-                records = found.withColumnRenamed("pseudo_id", column).select(*columns)
-        return records
+        result = records
+        for column in [column for column in records.columns if column in ENTITY_OF_COLUMN]:
+            names = self._lookup(ENTITY_OF_COLUMN[column], "name_key")
+            # Looking for hot names in the joined rows instead would run the first join twice.
+            hot = [] if names.is_small else hot_keys(records, [column])
+            found = names.join(result.withColumnRenamed(column, "name_key"), spread_by=spread_by, hot=hot)
+            result = found.withColumnRenamed("pseudo_id", column).select(*records.columns)
+        return result
 
     def with_name(self, rows: DataFrame, entity: str, id_column: str, name: str) -> DataFrame:
         """Add column ``name``: the title-cased name behind ``id_column``, or null if that is unknown."""

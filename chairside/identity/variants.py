@@ -68,7 +68,8 @@ def outreach_after_name_merge(
     pseudonyms was on the list without merging.
     """
     groups = Lookup.computed(merged_clients(identity_map), "client_id")
-    grouped = checkpointed(_or_alone(groups.join(visits)).drop("primary_category", "has_addon"))
+    # A client has at most one visit a day, so no key is hot.
+    grouped = checkpointed(_or_alone(groups.join(visits, hot=[])).drop("primary_category", "has_addon"))
     merged = combine_visits(grouped.withColumn("client_id", F.col("group_id")))
     # A client without variants has the same visits either way, so only the others need a second look.
     apart = client_retention(grouped.where("group_size > 1"), as_of)

@@ -15,6 +15,7 @@ from chairside.functions.values import any_of, constant
 from chairside.ingest.headers import KEYWORD_SEARCH_ROWS, keyword_hits
 from chairside.ingest.layouts import LAYOUTS, Content, Layout
 from chairside.operators.joins import Lookup
+from chairside.sources.folders import checkpointed
 
 
 class Exports:
@@ -88,8 +89,22 @@ class Exports:
         )
 
     def _below_header(self, layouts: Sequence[Layout]) -> DataFrame:
-        rows = self.grid.where(any_of(self._is_kind[layout.kind] for layout in layouts))
-        return self._positions.join(rows, "inner", spread_by=["row_no"]).where("row_no > header_row")
+        return self._located_rows.where(any_of(self._is_kind[layout.kind] for layout in layouts))
+
+    @cached_property
+    def _located_rows(self) -> DataFrame:
+        """The data rows of accepted files, each with the ``positions`` of its fields among its ``cells``.
+
+        With too many files to broadcast, this takes a shuffle. So that it happens only once, the result is then
+        cut down to the needed cells and checkpointed.
+        """
+        joined = self._positions.join(self._known_files.drop("kind"), "inner", spread_by=["row_no"])
+        rows = joined.where("row_no > header_row").select("file_name", "row_no", "kind", "cells", "positions")
+        if self._positions.is_small:
+            return rows
+        needed = F.transform("positions", lambda position: F.get("cells", position))
+        in_order = F.sequence(F.lit(0), F.size("positions") - 1)
+        return checkpointed(rows.withColumns({"cells": needed, "positions": in_order}))
 
     @cached_property
     def _positions(self) -> Lookup:

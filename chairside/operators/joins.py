@@ -32,11 +32,13 @@ class Lookup:
         """For a table that takes work to compute, which is therefore checkpointed first."""
         return cls(checkpointed(table), key)
 
-    def join(self, rows: DataFrame, how: str = "left", spread_by: Sequence[str] = ()) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", spread_by: Sequence[str] = (), hot: Sequence[int] | None = None
+    ) -> DataFrame:
         """Join ``rows`` to the table. See :func:`salted_join` for the arguments."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return salted_join(rows, self.table, [self.key], how, spread_by)
+        return salted_join(rows, self.table, [self.key], how, spread_by, hot)
 
 
 def salted_join(
