@@ -12,8 +12,8 @@ from chairside.sources.folders import checkpointed
 
 NO_COLUMN = -1
 
-# A column takes a type if this share of its filled cells reads as one, so footers and junk do not hide it.
-TYPED_SHARE = 0.8
+# A column takes a type if over this share of its filled cells read as one, so footers and junk do not hide it.
+TYPED_SHARE = 0.5
 
 
 def profile_exports(grid: DataFrame) -> DataFrame:
@@ -26,8 +26,8 @@ def profile_exports(grid: DataFrame) -> DataFrame:
     filled = F.col("filled")
     inferred_type = (
         F.when(filled == 0, "empty")
-        .when(F.col("numbers") >= filled * TYPED_SHARE, "number")
-        .when(F.col("timestamps") >= filled * TYPED_SHARE, "timestamp")
+        .when(F.col("numbers") > filled * TYPED_SHARE, "number")
+        .when(F.col("timestamps") > filled * TYPED_SHARE, "timestamp")
         .when(filled > 0, "text")
     )
     status = F.when(~F.col("readable"), "unreadable").when(F.col("header_row").isNull(), "no_header").otherwise("ok")
