@@ -8,7 +8,7 @@ from chairside.functions.dates import is_weekend, iso_weekday
 from chairside.functions.measures import money_mean, money_total, or_zero, ratio
 from chairside.marts.star import ESTABLISHED, UNKNOWN, with_tenure
 from chairside.operators.timeline import events_near, with_next_event
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 
 REBOOKING_WINDOW_DAYS = 14
 MISSED_BOOKING_KEY = ("client_id", "appointment_date", "status_changed_date")

@@ -13,8 +13,8 @@ from chairside.functions.measures import or_zero, ratio
 from chairside.marts.retention import client_retention, overdue_regulars
 from chairside.marts.visits import VISIT_KEY, first_visits, link_visits
 from chairside.operators.timeline import events_near, with_next_event
+from chairside.session import checkpointed
 from chairside.settings import RETURN_WINDOW_DAYS
-from chairside.sources.folders import checkpointed
 
 
 def stylist_retention(visits: DataFrame, as_of: date) -> DataFrame:

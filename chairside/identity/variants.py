@@ -10,8 +10,8 @@ from chairside.marts.retention import client_retention, is_overdue, overdue_regu
 from chairside.marts.visits import combine_visits
 from chairside.operators.components import connected_components
 from chairside.operators.joins import Lookup
+from chairside.session import checkpointed
 from chairside.settings import DEFAULT_RULE, OutreachRule
-from chairside.sources.folders import checkpointed
 
 
 def one_edit_links(names: DataFrame) -> DataFrame:

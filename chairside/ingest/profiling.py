@@ -8,7 +8,7 @@ from chairside.functions.parsing import parse_money, parse_timestamp
 from chairside.functions.text import is_filled
 from chairside.ingest.headers import nearly_full_headers
 from chairside.operators.joins import Lookup
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 
 NO_COLUMN = -1
 

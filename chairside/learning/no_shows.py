@@ -10,7 +10,7 @@ from chairside.functions.dates import is_weekend
 from chairside.functions.measures import or_zero
 from chairside.learning.rates import doubling_band, fit_probability
 from chairside.operators.joins import salted_join
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 
 
 def predict_no_shows(appointments: DataFrame, train_before: date) -> DataFrame:

@@ -13,8 +13,8 @@ from chairside.learning.returns import predict_returns
 from chairside.learning.value import predict_client_value
 from chairside.marts.queries import client_retention, visit_details
 from chairside.marts.retention import overdue_regulars
+from chairside.session import checkpointed
 from chairside.settings import AS_OF, HISTORY_START
-from chairside.sources.folders import checkpointed
 from chairside.sources.tables import read_table
 
 HELD_OUT = timedelta(days=365)

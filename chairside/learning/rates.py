@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.measures import or_zero, ratio
 from chairside.functions.values import constant
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 
 _RIDGE_PENALTY = 1e-3
 

@@ -10,8 +10,8 @@ from chairside.functions.dates import days_between, is_weekend, window_has_elaps
 from chairside.functions.measures import ratio
 from chairside.learning.rates import fit_probability
 from chairside.marts.visits import first_visits
+from chairside.session import checkpointed
 from chairside.settings import HISTORY_START, RETURN_WINDOW_DAYS
-from chairside.sources.folders import checkpointed
 
 # Channels are free text, so they are folded into this many groups to keep the number of cells bounded.
 _CHANNEL_GROUPS = 64

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 
 # Cells are a fifth of a standard deviation wide. The outermost take all that lies beyond, so there are at most 50**3.
 _CELL_WIDTH = 0.2

@@ -9,7 +9,7 @@ from chairside.functions.dates import days_between
 from chairside.functions.measures import money_total, or_zero, ratio
 from chairside.learning.rates import doubling_band, fit_factor
 from chairside.marts.retention import YEAR_DAYS
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 
 _YEAR = timedelta(days=YEAR_DAYS)
 

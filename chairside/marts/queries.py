@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.marts import retention, star, visits
+from chairside.session import checkpointed
 from chairside.settings import AS_OF
-from chairside.sources.folders import checkpointed
 from chairside.sources.tables import read_table, write_table
 from chairside.sources.warehouse import Warehouse
 

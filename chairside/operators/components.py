@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chairside.operators.joins import salted_join
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 
 # Joins on a node are salted if it has this many edges and is among the busiest few.
 HUB_DEGREE = 10_000

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 
 # A key is hot if it holds this share of the rows. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.005

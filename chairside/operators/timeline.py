@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chairside.operators.joins import Lookup
 from chairside.operators.reshape import stacked
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 
 _BLOCK, _DAY, _AT, _EVENT, _IS_PROBE = "_block", "_day", "_at", "_event", "_is_probe"
 _BLOCK_DAYS = 16

@@ -19,9 +19,9 @@ from chairside.marts.retention import by_value, client_retention, overdue_regula
 from chairside.marts.visits import link_visits, roll_up_visits, service_lines, visit_categories
 from chairside.operators.reshape import stacked
 from chairside.quality.validation import Verdict, check_tables
-from chairside.session import in_parallel
+from chairside.session import checkpointed, in_parallel
 from chairside.settings import SINGLE_SALON_BANDS, CheckBands
-from chairside.sources.folders import checkpointed, child, read_marker, write_marker
+from chairside.sources.folders import child, read_marker, write_marker
 from chairside.sources.schemas import TABLES
 from chairside.sources.tables import read_table, write_table
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from chairside.functions.measures import MONEY
 from chairside.marts.retention import client_rhythms, with_absence
 from chairside.marts.visits import VISIT_KEY, combine_visits, roll_up_visits, service_lines
-from chairside.sources.folders import checkpointed, child
+from chairside.session import checkpointed
+from chairside.sources.folders import child
 from chairside.sources.schemas import TABLES
 from chairside.sources.stored import StoredTable
 

@@ -17,8 +17,8 @@ from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import LAYOUTS, Layout
 from chairside.ingest.records import name_sightings, raw_table
 from chairside.operators.reshape import stacked
-from chairside.session import cached, in_parallel
-from chairside.sources.folders import checkpointed, child, write_marker
+from chairside.session import cached, checkpointed, in_parallel
+from chairside.sources.folders import child, write_marker
 from chairside.sources.tables import write_table
 from chairside.sources.warehouse import Warehouse
 from chairside.sources.workbooks import read_workbooks

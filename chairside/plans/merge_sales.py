@@ -14,7 +14,8 @@ from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import TRANSACTIONS
 from chairside.ingest.records import name_sightings, raw_table
 from chairside.operators.joins import Lookup
-from chairside.sources.folders import checkpointed, child
+from chairside.session import checkpointed
+from chairside.sources.folders import child
 from chairside.sources.schemas import TABLES
 from chairside.sources.stored import StoredTable
 from chairside.sources.tables import write_table

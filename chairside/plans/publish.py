@@ -14,8 +14,7 @@ from chairside.identity.pseudonyms import CLIENT, STYLIST, IdentityMap
 from chairside.marts.retention import by_value
 from chairside.operators.reshape import stacked
 from chairside.plans.build import Marts
-from chairside.session import in_parallel
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed, in_parallel
 from chairside.sources.tables import CsvOutput, write_csv
 
 logger = logging.getLogger(__name__)

@@ -18,8 +18,9 @@ from chairside.plans.build import build_marts
 from chairside.plans.ingest import FILE_REPORT, INGESTED_MARKER, ingest_folder, ingest_grid, rejected_files
 from chairside.plans.publish import named_outreach, write_call_list, write_dashboard
 from chairside.quality.validation import Verdict
+from chairside.session import checkpointed
 from chairside.settings import NON_EMPTY_BANDS, CheckBands
-from chairside.sources.folders import checkpointed, child, read_marker, write_marker
+from chairside.sources.folders import child, read_marker, write_marker
 from chairside.sources.schemas import TABLES, ddl
 from chairside.sources.tables import read_table
 from chairside.sources.warehouse import Warehouse

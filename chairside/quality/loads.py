@@ -15,7 +15,7 @@ from chairside.functions.dates import month_of
 from chairside.functions.measures import or_zero, ratio
 from chairside.operators.joins import Lookup
 from chairside.operators.reshape import repeat_rows, stacked
-from chairside.sources.folders import checkpointed
+from chairside.session import checkpointed
 from chairside.sources.schemas import SALE_LINE
 
 

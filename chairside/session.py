@@ -1,5 +1,6 @@
-"""Starting a Spark session, and running independent Spark actions side by side."""
+"""Starting a Spark session, keeping intermediate results safe, and running independent actions side by side."""
 
+import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,6 +31,27 @@ def start_session(app_name: str = "chairside", options: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unnamed."""
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="chairside-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    # A checkpoint keeps the column ids of its source, and Spark may then fail to join the two; toDF renews them.
+    return rows.checkpoint().toDF(*rows.columns)
+
+
 def in_parallel(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run a few independent Spark actions at once, so that small outputs do not wait for large ones."""
     with ThreadPoolExecutor() as pool:

@@ -1,11 +1,10 @@
-"""Folders on the cluster's file system: the shared work area, checkpoints and small marker files."""
+"""Folders on the cluster's file system: work folders in the shared area, and small marker files."""
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from chairside.session import shared_folder
 
 
 def child(folder: str, *names: str) -> str:
@@ -13,32 +12,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unnamed."""
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chairside-"))
-    return context.getCheckpointDir()
-
-
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return child(shared_folder(spark), "chairside", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    # A checkpoint keeps the column ids of its source, and Spark may then fail to join the two; toDF renews them.
-    return rows.checkpoint().toDF(*rows.columns)
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with the scheme and authority that Spark would assume for it."""
     file_system, path = _resolve(spark, location)

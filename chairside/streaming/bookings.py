@@ -11,7 +11,8 @@ from chairside.functions.measures import MONEY, or_zero
 from chairside.operators.joins import Lookup
 from chairside.operators.reshape import stacked
 from chairside.plans.merge_appointments import AppointmentStore
-from chairside.sources.folders import checkpointed, child
+from chairside.session import checkpointed
+from chairside.sources.folders import child
 from chairside.sources.schemas import TIMESTAMP
 from chairside.sources.stored import StoredTable
 from chairside.streaming.job import StreamJob

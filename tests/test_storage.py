@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from chairside.sources.folders import SHARED_FOLDER_SETTING, shared_folder
+from chairside.session import SHARED_FOLDER_SETTING, shared_folder
 from chairside.sources.stored import REMOVED, StoredTable
 from chairside.sources.tables import write_csv
 from tests.support import csv_rows, stopped_at, tuples
