@@ -64,15 +64,19 @@ def no_show_revenue_loss(cancellations: DataFrame, services: DataFrame, lines: D
 
     The row in which both are true is what a deposit on first-time weekend bookings would cover.
     """
-    missed = cancellations.where(has_status(NO_SHOW) & F.col("appointment_date").isNotNull())
+    missed = (
+        cancellations.where(has_status(NO_SHOW) & F.col("appointment_date").isNotNull())
+        .groupBy("client_id", F.to_date("appointment_date").alias("day"), "service_name")
+        .count()
+    )
     per_service = (
-        with_tenure(missed, lines, "appointment_date", ["appointment_date", "stylist_id"])
+        with_tenure(missed, lines, "day", ["day"])
         .groupBy(
             (F.col("tenure") != ESTABLISHED).alias("first_time"),
-            is_weekend("appointment_date").alias("weekend"),
+            is_weekend("day").alias("weekend"),
             "service_name",
         )
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("count").alias("n"))
     )
     worth = services.groupBy("service_name").agg(money_mean("avg_sale").alias("worth"))
     return (

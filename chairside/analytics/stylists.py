@@ -80,8 +80,10 @@ def redirection(appointments: DataFrame, as_of: date, days: int = RETURN_WINDOW_
         .groupBy("client_id", "start_at", "requested_stylist_id")
         .agg(F.count("*").alias("n"))
     )
-    completed = dated.where(has_status(COMPLETED)).select("client_id", F.col("start_at").alias("seen_at"), "stylist_id")
-    seen = events_near(cases, completed, "client_id", "start_at", "seen_at", days)
+    completed = dated.where(has_status(COMPLETED)).select(
+        "appointment_id", "client_id", F.col("start_at").alias("seen_at"), "stylist_id"
+    )
+    seen = events_near(cases, completed, "client_id", "start_at", "seen_at", days, keep=["stylist_id"])
     in_time = F.when(days_between("start_at", "seen_at") <= days, F.col("seen_at"))
     follow_ups = (
         with_next_event(cases, seen, "client_id", "start_at", "seen_at")

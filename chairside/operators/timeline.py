@@ -1,5 +1,7 @@
 """A forward as-of join: the first event of the same key at or after a moment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,19 +14,26 @@ _BLOCK_DAYS = 16
 
 
 def events_near(
-    probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str, days: int
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    probe_time: str,
+    event_time: str,
+    days: int,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """A checkpoint of distinct events, with at least those up to ``days`` calendar days after a probe of their key.
 
     Where probes are rare this spares :func:`with_next_event` most of its input. Rows meet by a hash of their
-    key and block of days; a collision merely keeps an event too many.
+    key and block of days; a collision merely keeps an event too many. The result has the key, the time and the
+    columns in ``keep``. Any others, such as an id, only help to spread a hot key's events.
     """
     probe_day, event_day = (F.unix_date(F.to_date(time)) for time in (probe_time, event_time))
     reach = F.sequence(F.floor(probe_day / _BLOCK_DAYS), F.floor((probe_day + days) / _BLOCK_DAYS))
     blocks = probes.select(key, F.explode(reach).alias(_BLOCK)).select(F.xxhash64(key, _BLOCK).alias(_BLOCK))
     located = events.withColumn(_BLOCK, F.xxhash64(key, F.floor(event_day / _BLOCK_DAYS)))
     kept = Lookup.computed(blocks.distinct(), _BLOCK).join(located, "left_semi", spread_by=events.columns)
-    return checkpointed(kept.select(*events.columns).distinct())
+    return checkpointed(kept.select(key, event_time, *keep).distinct())
 
 
 def with_next_event(

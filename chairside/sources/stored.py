@@ -105,7 +105,8 @@ class StoredTable:
 
     def _latest_groups(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         latest = changes.groupBy(*self.keys).agg(F.max(_STEP).alias("_latest"))
-        return Lookup.computed(latest, *self.keys).join(rows).where(f"_latest IS NULL OR _latest = {_STEP}")
+        marked = Lookup.computed(latest, *self.keys).join(rows, spread_by=["_metadata.row_index"])
+        return marked.where(f"_latest IS NULL OR _latest = {_STEP}")
 
     def _is_due(self, step: int) -> bool:
         steps = [commit.step for commit in self._commits()]

@@ -75,7 +75,7 @@ class RebookingStream(StreamJob):
 
     def process(self, batch: DataFrame, step: int) -> None:
         is_booking = F.col("booked_at").isNotNull()
-        self.bookings.apply(step, batch.where(is_booking))
+        self.bookings.apply(step, batch.where(is_booking).distinct())
         clients = Lookup.computed(batch.select("client_id").distinct(), "client_id")
         earlier = clients.join(self.matches.read(before=step), "left_semi", spread_by=MISSED_BOOKING_KEY)
         missed = stacked([earlier, batch.where(~is_booking)]).select(*MISSED_BOOKING_KEY)

@@ -13,7 +13,7 @@ from chairside.sources.stored import StoredTable
 from chairside.streaming.job import StreamJob
 
 _FIGURES = {"n_lines": "bigint", "total_paid": MONEY, "tips": MONEY, "service_paid": MONEY}
-_LEDGER_ROW = {**TABLES["raw_transactions"], "checkout_day": "date", "line_hash": "bigint"}
+_LEDGER_ROW = {**TABLES["raw_transactions"], "checkout_day": "date", "line_hash": "bigint", "entry_no": "bigint"}
 
 
 class DailyRevenueStream(StreamJob):
@@ -31,7 +31,8 @@ class DailyRevenueStream(StreamJob):
 
     def process(self, batch: DataFrame, step: int) -> None:
         keys = {"checkout_day": F.to_date("checkout_date"), "line_hash": F.xxhash64(*SALE_LINE)}
-        self.ledger.apply(step, batch.withColumns(keys))
+        # The entry number means nothing. It tells exact copies apart, so that a join can spread them.
+        self.ledger.apply(step, batch.withColumns({**keys, "entry_no": F.monotonically_increasing_id()}))
         arrived = self.ledger.read_step(step)
         one_row_per_day = F.broadcast(arrived.select("checkout_day").distinct())
         known = self.ledger.read(before=step).join(one_row_per_day, "checkout_day", "left_semi")
@@ -55,7 +56,7 @@ def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
     was_counted = is_new | (load == F.min(F.when(~is_new, load)).over(line))
     return (
         Lookup.computed(suspects, "line_hash")
-        .join(rows, "left_semi")
+        .join(rows, "left_semi", spread_by=["entry_no"])
         .groupBy(*SALE_LINE, load, is_new)
         .agg((-F.count("*")).alias("n_lines"))
         .withColumn("became_repeat", was_counted & (load > F.min(load).over(line)))

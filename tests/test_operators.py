@@ -106,7 +106,8 @@ def test_the_next_event_is_found_within_and_across_days(spark, strictly_after):
 
 def test_thinning_keeps_every_event_within_reach(spark):
     events = spark.range(-200, 200).selectExpr("'a' AS key", "date_add(DATE '2026-01-01', int(id)) AS day", "id")
-    kept = {row.id for row in events_near(events.where("id = 0"), events, "key", "day", "day", 40).collect()}
+    nearby = events_near(events.where("id = 0"), events, "key", "day", "day", 40, keep=["id"])
+    kept = {row.id for row in nearby.collect()}
     assert set(range(41)) <= kept <= set(range(-16, 57))
 
 
