@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chairside.session import checkpointed
+from chairside.session import SHUFFLE_WIDTH_SETTING, checkpointed
 
 # A key is hot if it holds this share of the rows. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.005
@@ -63,7 +63,7 @@ def salted_join(
     if not hot:
         return rows.join(table, list(keys), how)
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})")
-    n_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    n_salts = min(4 * int(rows.sparkSession.conf.get(SHUFFLE_WIDTH_SETTING)), MAX_SALTS)
     salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *spread_by), n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)

@@ -13,6 +13,7 @@ Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -52,6 +53,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint().toDF(*rows.columns)
 
 
+def partitions_for(scan: DataFrame) -> int:
+    """A width for stages that Spark does not resize: one per core, or as the scan has up to the shuffle width."""
+    spark = scan.sparkSession
+    shuffle_width = int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
+    return max(spark.sparkContext.defaultParallelism, min(scan.rdd.getNumPartitions(), shuffle_width))
+
+
 def in_parallel(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run a few independent Spark actions at once, so that small outputs do not wait for large ones."""
     with ThreadPoolExecutor() as pool:

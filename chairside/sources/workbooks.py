@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.session import partitions_for
 from chairside.sources import xlsx
 from chairside.sources.folders import qualified
 from chairside.sources.schemas import TABLES, ddl
@@ -63,7 +64,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     workbooks = files.where(name.endswith(EXTENSION) & ~name.startswith(LOCK_FILE_PREFIX))
     # Decoding costs far more than moving the zipped bytes, so the files are first dealt out evenly.
-    dealt = workbooks.select("file_name", "content").repartition(_decoding_tasks(files), "file_name")
+    dealt = workbooks.select("file_name", "content").repartition(partitions_for(files), "file_name")
     return dealt.mapInArrow(_decode, _GRID)
 
 
@@ -86,13 +87,6 @@ def _scan_options(prefixes: tuple[str, ...]) -> dict[str, str]:
     }
 
 
-def _decoding_tasks(files: DataFrame) -> int:
-    """One task per core at least; more if the scan has more, up to the session's shuffle width."""
-    spark = files.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(files.rdd.getNumPartitions(), shuffle_width))
-
-
 def _by_name(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 

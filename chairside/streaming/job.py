@@ -3,7 +3,7 @@
 import math
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,6 @@ from chairside.sources.tables import read_table, table_path
 REPLAY_BATCHES = 3
 REPLAY_FOLDER = "replayed"
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A stream whose micro-batches become numbered steps of the stored tables in ``folder``.
@@ -35,6 +28,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def settings(self) -> Mapping[str, str]:
+        """Session settings that this stream alone runs with."""
+        return {}
+
     def prepare(self, source: DataFrame) -> DataFrame:
         """The part of the work that Spark plans on the stream itself."""
         return source
@@ -57,7 +54,7 @@ class StreamJob(ABC):
             .foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
             .trigger(**trigger)
         )
-        with _state_on_disk(self.spark):
+        with _configured(self.spark, self.settings()):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -98,13 +95,16 @@ def _cut_up(table: DataFrame, n_files: int, folder: str) -> str:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with their state in RocksDB, unless the session says otherwise. It would outgrow the heap."""
-    unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, _STATE_SETTINGS[setting])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. A stream keeps those that it was started with."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for setting in unset:
-            spark.conf.unset(setting)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.ingest.layouts import TRANSACTIONS
+from chairside.session import partitions_for
 from chairside.settings import AS_OF
 from chairside.sources.folders import child, work_folder
 from chairside.sources.tables import read_table
@@ -31,7 +32,8 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The visit table, kept current as sale lines stream in and revised when late ones arrive."""
-    job = VisitStream(spark, output_dir or work_folder(spark, "stream"))
+    state_partitions = partitions_for(read_table(spark, data_dir, "raw_transactions"))
+    job = VisitStream(spark, output_dir or work_folder(spark, "stream"), state_partitions)
     return job.run(replay_table(spark, data_dir, "raw_transactions", job.folder))
 
 

@@ -1,5 +1,6 @@
 """Visits and the outreach list, kept current from streamed sale lines."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,22 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from chairside.marts.retention import client_retention, is_overdue, outreach_columns, overdue_regulars
 from chairside.marts.visits import roll_up_visits, service_lines, visit_facts
 from chairside.plans.incremental import upsert_visits, visit_store
+from chairside.session import SHUFFLE_WIDTH_SETTING
 from chairside.settings import DEFAULT_RULE, OutreachRule
 from chairside.sources.folders import child
 from chairside.sources.schemas import TABLES
 from chairside.sources.stored import REMOVED, StoredTable
 from chairside.streaming.job import StreamJob
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class VisitStream(StreamJob):
     """The visit table. The batch rollup runs as a stateful aggregation, so a batch costs only its own lines.
 
-    The state has one small row per visit and is never expired, since a line of any age still counts.
+    The state has one small row per visit and is never expired, since a line of any age still counts. It would
+    outgrow the heap, so it is kept in RocksDB. The first run fixes its ``state_partitions`` for good; they
+    default to the session's shuffle width.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
         self.visits = visit_store(spark, folder)
+        self.state_partitions = state_partitions or int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
+
+    def settings(self) -> Mapping[str, str]:
+        return {**_STATE_ON_DISK, SHUFFLE_WIDTH_SETTING: str(self.state_partitions)}
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return roll_up_visits(service_lines(source))

@@ -82,6 +82,13 @@ def test_a_batch_that_was_stored_but_not_acknowledged_still_reaches_the_state(sp
     assert_matches_sql(queries.stream_visits(spark, odd_data, str(tmp_path)), "client_visits", odd_data)
 
 
+def test_a_stream_has_settings_of_its_own_and_leaves_the_sessions_alone(spark, tmp_path, deliver):
+    before = spark.conf.getAll
+    assert VisitStream(spark, str(tmp_path), state_partitions=2).run(deliver(regular("a", [7], 1))).count() == 2
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.getAll == before
+
+
 def test_the_list_gains_revises_and_loses_a_client_and_moves_on_to_a_new_date(spark, tmp_path, deliver):
     def after(sales, as_of=AS_OF):
         listed = OutreachStream(spark, str(tmp_path / "job"), as_of).run(deliver(sales))
