@@ -4,15 +4,14 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 adds edges, and the number of passes grows with the logarithm of a component's size, not with its diameter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chairside.operators.joins import salted_join
+from chairside.operators.joins import with_group_minimum
 from chairside.session import checkpointed
 
-# Joins on a node are salted if it has this many edges and is among the busiest few.
+# While any node has this many edges, the edges of every node are spread over tasks.
 HUB_DEGREE = 10_000
-_MAX_HUBS = 100
 
 
 def connected_components(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -25,40 +24,41 @@ def connected_components(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> Data
     links = edges.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     while True:
         links = checkpointed(links.distinct())
-        settled, hubs = _inspect(links, hub_degree)
-        if settled:
+        unsettled, highest_degree = _inspect(links)
+        if not unsettled:
             break
-        links = _large_star(_small_star(links, hubs), hubs)
+        # The large star keeps the higher end of each link, so no group of this pass outgrows the measured degrees.
+        has_hubs = highest_degree >= hub_degree
+        links = _small_star(_large_star(links, has_hubs), has_hubs)
     roots = links.select(F.col("low").alias("high"), "low").distinct()
     return links.unionByName(roots).select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _inspect(links: DataFrame, hub_degree: int) -> tuple[bool, list[int]]:
-    """Whether every component is a star around its smallest node, and the hashes of the nodes that need salt."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("leads_down", "node"), "low")
-    nodes = ends.groupBy("node").agg(
-        F.count("*").alias("degree"), F.max("leads_down").alias("leads_down"), F.min("low").alias("lowest")
-    )
-    # A hub hands its edges to its lowest neighbour within the pass, so that one is salted as well.
-    hub = F.when(F.col("degree") >= hub_degree, F.array(F.xxhash64("node"), F.xxhash64("lowest")))
-    unsettled = (F.col("leads_down") == 1) & (F.col("degree") > 1)
-    summary = nodes.groupBy(hub.alias("hub")).agg(F.max("degree").alias("degree"), F.bool_or(unsettled).alias("open"))
-    busiest = summary.orderBy(F.desc("open"), F.desc("degree")).take(_MAX_HUBS + 1)
-    return not any(row.open for row in busiest), [node_hash for row in busiest for node_hash in row.hub or ()]
+def _inspect(links: DataFrame) -> tuple[bool | None, int | None]:
+    """Whether some component is not yet a star around its smallest node, and the most links at one node."""
+    degree, leads_down = F.count("*"), F.bool_or(F.col("neighbour") < F.col("node"))
+    nodes = _both_ways(links).groupBy("node").agg(degree.alias("degree"), (leads_down & (degree > 1)).alias("open"))
+    return nodes.agg(F.bool_or("open"), F.max("degree")).first()
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
 
 
-def _small_star(links: DataFrame, hubs: list[int]) -> DataFrame:
-    """Attach each node and all its lower neighbours to the lowest of them."""
-    joined = salted_join(links, _lowest_neighbours(links, "high"), ["high"], "inner", spread_by=["low"], hot=hubs)
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("lowest").alias("low"))
+def _with_lowest_neighbour(ends: DataFrame, has_hubs: bool) -> DataFrame:
+    if has_hubs:
+        return with_group_minimum(ends, "node", "neighbour", "lowest")
+    return ends.withColumn("lowest", F.min("neighbour").over(Window.partitionBy("node")))
+
 
+def _large_star(links: DataFrame, has_hubs: bool) -> DataFrame:
+    """Attach the higher neighbours of each node to the lowest of it and its neighbours."""
+    ends = _with_lowest_neighbour(_both_ways(links), has_hubs).where("neighbour > node")
+    return ends.select(F.col("neighbour").alias("high"), F.least("node", "lowest").alias("low"))
 
-def _large_star(links: DataFrame, hubs: list[int]) -> DataFrame:
-    """Attach the higher neighbours of each node to its lowest neighbour."""
-    joined = salted_join(links, _lowest_neighbours(links, "low"), ["low"], "left", spread_by=["high"], hot=hubs)
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+
+def _small_star(links: DataFrame, has_hubs: bool) -> DataFrame:
+    """Attach each node and all its lower neighbours to the lowest of them."""
+    ends = _with_lowest_neighbour(links.toDF("node", "neighbour"), has_hubs)
+    moved = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
+    return ends.select(moved.alias("high"), F.col("lowest").alias("low"))

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.session import SHUFFLE_WIDTH_SETTING, checkpointed
@@ -63,12 +63,23 @@ def salted_join(
     if not hot:
         return rows.join(table, list(keys), how)
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})")
-    n_salts = min(4 * int(rows.sparkSession.conf.get(SHUFFLE_WIDTH_SETTING)), MAX_SALTS)
+    n_salts = _salt_count(rows)
     salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *spread_by), n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
 
 
+def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add the least ``value`` of each non-null ``key`` as column ``name``, however many keys are hot.
+
+    Rows are salted by their value, and only the minima of those pieces meet by key.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(value), _salt_count(rows)))
+    pieces = salted.groupBy(key, _SALT).agg(F.min(value).alias(name))
+    minima = pieces.withColumn(name, F.min(name).over(Window.partitionBy(key)))
+    return salted.join(minima, [key, _SALT]).drop(_SALT)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of at most ``1 / HOT_KEY_SHARE`` keys, among them every hot one, null included.
 
@@ -77,6 +88,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return rows.select(F.xxhash64(*keys).alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
 
 
+def _salt_count(rows: DataFrame) -> int:
+    return min(4 * int(rows.sparkSession.conf.get(SHUFFLE_WIDTH_SETTING)), MAX_SALTS)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether the rows stay within the threshold even as JSON, which takes more room than Spark's own format."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
