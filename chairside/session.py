@@ -1,12 +1,13 @@
 """Starting a Spark session, keeping intermediate results safe, and running independent actions side by side."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Name = TypeVar("Name")
@@ -32,6 +33,11 @@ def start_session(app_name: str = "chairside", options: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Let a module's code travel with the tasks that use it, so the executors need not have the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unnamed."""
     context = spark.sparkContext

@@ -19,6 +19,7 @@ from chairside.session import partitions_for
 from chairside.sources import xlsx
 from chairside.sources.folders import qualified
 from chairside.sources.schemas import TABLES, ddl
+from chairside.sources.task_files import open_location
 
 EXTENSION = ".xlsx"
 LOCK_FILE_PREFIX = "~$"
@@ -71,7 +72,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 def unpack_files(files: DataFrame, folder: str) -> str:
     """Restore a table of ``file_name`` and ``content`` as files in ``folder``, from the executors."""
     location = qualified(files.sparkSession, folder)
-    file_system, path = _open_folder(location)
+    file_system, path = open_location(location)
     file_system.create_dir(path)
     written = files.select("file_name", "content").mapInArrow(partial(_write_files, location), "file_name string")
     written.write.format("noop").mode("append").save()
@@ -91,16 +92,6 @@ def _by_name(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it, which is without URL escapes."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    authority, _, path = rest.lstrip("/").partition("/")
-    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return file_system, f"{root.rstrip('/')}/{path}"
-
-
 def _each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"], strict=True):
@@ -133,7 +124,7 @@ def _grid_batch(name: str, rows: list[tuple], readable: bool) -> pa.RecordBatch:
 
 
 def _list_passed_over(location: str, prefixes: tuple[str, ...], batches: Iterator) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(location)
+    file_system, path = open_location(location)
     for _ in batches:
         for entry in file_system.get_file_info(fs.FileSelector(path)):
             name = entry.base_name
@@ -144,7 +135,7 @@ def _list_passed_over(location: str, prefixes: tuple[str, ...], batches: Iterato
 
 
 def _write_files(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(location)
+    file_system, path = open_location(location)
     for name, content in _each_file(batches):
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"{name!r} is not the name of a file within a folder")
