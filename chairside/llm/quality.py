@@ -6,19 +6,18 @@ score is its log-likelihood ratio between the two per n-gram, and a fixed thresh
 Only built-in functions are used, and n-grams are summed where their text lies, before any shuffle.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chairside.functions.values import constant
 from chairside.llm.expressions import WORD, bind, neighbours, or_empty, text_hash, words_of
+from chairside.session import checkpointed
 
 SYMBOL = r"[#*$%&|<>]"
 
 # Log ratios are whole multiples of this fraction of a nat, so that their sums do not depend on any order.
-_UNITS_PER_NAT = 10_000
+UNITS_PER_NAT = 10_000
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -39,13 +38,25 @@ class QualityRules:
 DEFAULT_RULES = QualityRules()
 
 
+@dataclass(frozen=True)
+class LogRatios:
+    """The log ratio, in ``units``, of each ``bucket`` that was seen. It has at most ``n_buckets`` rows."""
+
+    table: DataFrame
+    n_buckets: int
+
+    def attach(self, rows: DataFrame, bucket: str) -> DataFrame:
+        """Add column ``<bucket>_units``, which is null for an unseen bucket."""
+        return rows.join(F.broadcast(self.table.toDF(bucket, f"{bucket}_units")), bucket, "left")
+
+
 def fit_log_ratios(
     documents: DataFrame,
     trusted_ids: DataFrame,
     bucket_bits: int = 16,
     max_trusted: int = 200_000,
     smoothing: float = 20.0,
-) -> list[float]:
+) -> LogRatios:
     """For each bucket, the logarithm of its probability in trusted documents over that in all ``documents``.
 
     Both are counted in one pass. Without any trusted word every ratio is zero, which leaves only the base rules.
@@ -66,11 +77,11 @@ def fit_log_ratios(
     all_buckets = Window.partitionBy()
     expected = F.col("raw") * (F.sum("trusted").over(all_buckets) / F.sum("raw").over(all_buckets))
     log_ratio = F.log((F.col("trusted") + smoothing) / (expected + smoothing))
-    found = dict(counts.select("bucket", log_ratio).collect())
-    return [found.get(bucket, 0.0) for bucket in range(1 << bucket_bits)]
+    units = F.round(log_ratio * UNITS_PER_NAT).cast("int").alias("units")
+    return LogRatios(checkpointed(counts.select("bucket", units)), 1 << bucket_bits)
 
 
-def assess_quality(documents: DataFrame, log_ratios: Sequence[float], rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+def assess_quality(documents: DataFrame, log_ratios: LogRatios, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """One row of measures for each row of ``documents``, repeated rows and null ids included.
 
     A null text has no words and a score of zero. Columns other than ``doc_id`` and ``text`` are ignored.
@@ -85,7 +96,7 @@ def assess_quality(documents: DataFrame, log_ratios: Sequence[float], rules: Qua
     return judged.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("text_hash", "copies")
 
 
-def keep_quality(documents: DataFrame, log_ratios: Sequence[float], rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+def keep_quality(documents: DataFrame, log_ratios: LogRatios, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns."""
     key = F.struct("doc_id", "text_hash").alias("key")
     rejected = _judged(documents, log_ratios, rules).where("NOT kept").select(key)
@@ -93,7 +104,7 @@ def keep_quality(documents: DataFrame, log_ratios: Sequence[float], rules: Quali
     return rows.join(rejected, "key", "left_anti").select("row.*")
 
 
-def _judged(documents: DataFrame, log_ratios: Sequence[float], rules: QualityRules) -> DataFrame:
+def _judged(documents: DataFrame, log_ratios: LogRatios, rules: QualityRules) -> DataFrame:
     """The measures and verdict of each distinct ``doc_id`` and ``text_hash``, and its number of ``copies``."""
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -110,14 +121,13 @@ def _judged(documents: DataFrame, log_ratios: Sequence[float], rules: QualityRul
         _repeated_words(F.col("words"), F.col("window_hashes")).alias("n_repeat_words"),
         "words",
     )
-    units = constant([round(ratio * _UNITS_PER_NAT) for ratio in log_ratios], "array<int>")
-    by_word = _word_buckets(measured, len(log_ratios))
+    by_word = log_ratios.attach(log_ratios.attach(_word_buckets(measured, log_ratios.n_buckets), "single"), "pair")
     sums = by_word.groupBy("doc_id", "text_hash").agg(
         *[F.max(name).cast("bigint").alias(name) for name in _STATISTICS],
-        F.sum(units[F.col("single")] + F.zeroifnull(units[F.col("pair")])).alias("units"),
+        F.sum(F.zeroifnull("single_units") + F.zeroifnull("pair_units")).alias("units"),
         (F.count("*") + F.count("pair")).alias("n_grams"),
     )
-    n_words, score = F.col("n_words"), F.zeroifnull(F.col("units") / F.col("n_grams") / _UNITS_PER_NAT)
+    n_words, score = F.col("n_words"), F.col("units") / F.col("n_grams") / UNITS_PER_NAT
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     return sums.select(
         "doc_id",

@@ -53,7 +53,7 @@ def write_token_shards(documents: DataFrame, folder: str, encoding: Encoding) ->
     A null or empty text is just the end id. Repeated rows and null ids are each written, and columns other than
     ``doc_id`` and ``text`` are ignored. An empty table gives an empty index. A folder that has an index is refused.
     """
-    write = partial(_write_shard, qualified(documents.sparkSession, folder), Encoder(encoding))
+    write = partial(_write_shard, qualified(documents.sparkSession, folder), encoding, encoding.definition())
     texts = documents.select(F.col("doc_id").cast("bigint"), decodable("text").alias("text"))
     texts.mapInArrow(write, _INDEX).write.parquet(table_path(folder, "index"))
 
@@ -82,11 +82,13 @@ def read_token_shards(
     return files.repartition(max(n_files, 1)).mapInArrow(read, schema)
 
 
-def _write_shard(location: str, encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    location: str, encoding: Encoding, definition: bytes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     slices = row_slices(batches, _TEXT_BYTES_PER_SLICE)
     if (first := next(slices, None)) is None:
         return
-    shard = TaskContext.get().partitionId()
+    encoder, shard = Encoder(encoding, definition), TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}.zst"
     file_system, path = open_location(location)
     file_system.create_dir(path)

@@ -38,13 +38,17 @@ class Encoding:
     end_id: int
     by_word: bool = False
 
+    def definition(self) -> bytes:
+        """The content of the vocabulary file, which travels with the tasks so that executors need not have it."""
+        return Path(os.environ.get("TOKENIZER_DIR", ""), self.vocabulary).read_bytes()
+
 
 class Encoder:
-    """An encoding with its vocabulary loaded. It is made on the submitting side and travels with the tasks."""
+    """An encoding with its vocabulary loaded, as one task uses it."""
 
-    def __init__(self, encoding: Encoding):
+    def __init__(self, encoding: Encoding, definition: bytes):
         self._by_word = encoding.by_word
-        self._tokenizer = Tokenizer.from_file(str(Path(os.environ.get("TOKENIZER_DIR", ""), encoding.vocabulary)))
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         highest_id = max(encoding.end_id, *self._tokenizer.get_vocab().values())

@@ -7,16 +7,19 @@ from collections import Counter
 import pytest
 import xxhash
 
-from chairside.llm.quality import QualityRules, assess_quality, fit_log_ratios, keep_quality
+from chairside.llm.quality import UNITS_PER_NAT, LogRatios, QualityRules, assess_quality, fit_log_ratios, keep_quality
 from chairside.llm.queries import quality_verdicts
 from chairside.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, frame, prose, runs_python, sample_rows, with_clashing, words
 from tests.support import tuples
 
-NEUTRAL = [0.0] * 4
 STATISTICS = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
+def neutral(spark):
+    return LogRatios(frame(spark, [], "bucket bigint, units int"), 4)
+
+
 def statistics(text):
     found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[at : at + 3]) for at in range(len(found) - 2)]
@@ -37,7 +40,7 @@ def test_statistics_of_odd_random_and_very_long_texts(spark):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, "x\n \nx\n \nx \nx\r\n#<a>|", prose(1, 150_000)]
     texts += ["".join(rng.choices("ab#  \n", k=rng.randint(0, 120))) for _ in range(200)]
-    assessed = assess_quality(frame(spark, enumerate(texts)), NEUTRAL)
+    assessed = assess_quality(frame(spark, enumerate(texts)), neutral(spark))
     assert tuples(assessed, *STATISTICS) == [(n, *statistics(text)) for n, text in enumerate(texts)]
 
 
@@ -46,8 +49,8 @@ def test_the_base_rules_at_their_bounds(spark):
         return " ".join(["again"] * n_repeated + [f"w{n}" for n in range(n_others)])
 
     texts = [text(0, 49), text(0, 50), text(30, 30), text(31, 30)]
-    kept = tuples(assess_quality(frame(spark, enumerate(texts)), NEUTRAL, QualityRules(min_score=0)), "doc_id", "kept")
-    assert kept == [(0, False), (1, True), (2, True), (3, False)]
+    assessed = assess_quality(frame(spark, enumerate(texts)), neutral(spark), QualityRules(min_score=0))
+    assert tuples(assessed, "doc_id", "kept") == [(0, False), (1, True), (2, True), (3, False)]
 
 
 def test_scores_are_mean_log_ratios_of_the_two_multinomials(spark):
@@ -58,7 +61,7 @@ def test_scores_are_mean_log_ratios_of_the_two_multinomials(spark):
     wanted = [math.log((trusted[b] + 2) / (raw[b] * trusted.total() / raw.total() + 2)) for b in range(256)]
 
     ratios = fit_log_ratios(documents, trusted_ids, bucket_bits=8)
-    assert ratios == pytest.approx(wanted)
+    assert tuples(ratios.table) == [(b, round(wanted[b] * UNITS_PER_NAT)) for b in sorted(raw)]
     means = [sum(wanted[b] for b in buckets(text, 256)) / max(len(buckets(text, 256)), 1) for text in texts]
     scores = [score for _, score in tuples(assess_quality(documents, ratios), "doc_id", "score")]
     assert scores == pytest.approx(means, abs=1e-4)
@@ -68,7 +71,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, prose(1)), (1, prose(1)), (1, "short"), (None, prose(2)), (None, None), (None, None)]
     documents = with_clashing(frame(spark, rows), "kept score words key row text_hash mark bucket")
     ratios = fit_log_ratios(documents, frame(spark, [], "doc_id bigint"), bucket_bits=4)
-    assert ratios == [0.0] * 16
+    assert tuples(ratios.table, "units") == [(0,)] * 16
     verdicts = [(None, False), (None, False), (None, True), (1, False), (1, True), (1, True)]
     assert tuples(assess_quality(documents, ratios), "doc_id", "kept") == verdicts
     assert tuples(keep_quality(documents, ratios)) == tuples(documents.where("length(text) > 5"))

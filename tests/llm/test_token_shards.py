@@ -40,7 +40,7 @@ def seekable_file():
 
 @pytest.fixture(scope="module")
 def encoders():
-    return Encoder(ENCODING), Encoder(Encoding(ENCODING.vocabulary, ENCODING.end_id))
+    return [Encoder(it, it.definition()) for it in (ENCODING, Encoding(ENCODING.vocabulary, ENCODING.end_id))]
 
 
 def test_frames_are_read_alone_or_by_any_zstd_decoder():
@@ -76,8 +76,9 @@ def test_forgetting_words_changes_no_id(encoders, monkeypatch):
 
 
 def test_a_tokenizer_that_encodes_spaces_is_not_applied_word_by_word():
+    encoding = Encoding("byte_bpe_50k.json", 50256, by_word=True)
     with pytest.raises(ValueError, match="white space"):
-        Encoder(Encoding("byte_bpe_50k.json", 50256, by_word=True))
+        Encoder(encoding, encoding.definition())
 
 
 @pytest.mark.parametrize("encoding", [ENCODING, Encoding("byte_bpe_50k.json", end_id=70_000)])
