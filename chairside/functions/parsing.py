@@ -11,8 +11,7 @@ from chairside.functions.measures import MONEY
 from chairside.functions.text import without
 
 _WHOLE_NUMBER = r"([+-]?\d+)"
-# Exponents beyond three digits would have the cast build numbers of that many digits.
-_UNSIGNED_DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?"
+_UNSIGNED_DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _AMOUNT = rf"([+-]?{_UNSIGNED_DECIMAL}|\({_UNSIGNED_DECIMAL}\))"
 _ISO_TIME = r"((?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:[0-5]\d)?)"
 _SLASHED_TIME = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})(?:( (?:0?[1-9]|1[0-2]):[0-5]\d) [AaPp][Mm])?"
@@ -25,8 +24,11 @@ def parse_count(cell: Column) -> Column:
 
 def parse_money(cell: Column) -> Column:
     """``$1,234.56``, ``($12.00)``, ``-$12.00`` or ``45.5``, rounded to cents with halves away from zero."""
-    amount = _matching(without(cell, "$,"), _AMOUNT)
-    return F.replace(without(amount, ")"), F.lit("("), F.lit("-")).try_cast(MONEY)
+    amount = F.replace(without(_matching(without(cell, "$,"), _AMOUNT), ")"), F.lit("("), F.lit("-"))
+    exact, size = amount.try_cast(MONEY), F.abs(amount.try_cast("double"))
+    # The exact cast would spell out any exponent, so a double first tells what is next to nothing or far too large.
+    with_exponent = F.when(size < 1e-3, F.lit(0).cast(MONEY)).when(size < 1e17, exact)
+    return F.when(cell.contains("e") | cell.contains("E"), with_exponent).otherwise(exact)
 
 
 def parse_timestamp(cell: Column) -> Column:
