@@ -7,18 +7,29 @@ Records and visits are laid on one timeline per client, at most one row a day, a
 aggregates. Visits are never paired with records, so a placeholder with a record in every branch is no burden.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chairside.functions.measures import or_zero
+from chairside.identity.pseudonyms import CLIENT
 from chairside.marts.visits import VISIT_KEY
 from chairside.operators.reshape import stacked
 
 # Stand-ins for a missing date, which leave a person's period open on that side.
 _LONG_AGO, _FAR_AHEAD = date(1900, 1, 1), date(9999, 12, 31)
 
+# What the front desk enters for a client who gives no name, once normalized.
+PLACEHOLDER_NAMES = ("walk in", "walk-in", "walkin")
+
+
+def placeholder_ids(identity_map: DataFrame, names: Sequence[str] = PLACEHOLDER_NAMES) -> list[str]:
+    """The pseudonyms that stand for nobody in particular, at most one for each of ``names``."""
+    placeholders = identity_map.where((F.col("entity") == CLIENT) & F.col("name_key").isin(*names))
+    return [row.pseudo_id for row in placeholders.collect()]
+
 
 def people_on_file(customers: DataFrame) -> DataFrame:
     """One row per person behind a pseudonym: ``since``, ``until``, ``person_no`` and their ``namesakes``.
@@ -42,18 +53,20 @@ def people_on_file(customers: DataFrame) -> DataFrame:
     )
 
 
-def split_namesakes(visits: DataFrame, customers: DataFrame) -> DataFrame:
+def split_namesakes(visits: DataFrame, customers: DataFrame, placeholders: Sequence[str] = ()) -> DataFrame:
     """Give every visit a ``person_id``, with the number of ``namesakes`` on file and the ``evidence`` used.
 
-    ``person_id`` is the pseudonym itself if it stands for one person (``single``) or if no record covers the
-    day (``unmatched``). Otherwise it carries a suffix, as in ``client_0042#2``, chosen by the first that holds:
+    ``person_id`` is the pseudonym itself if it stands for one person (``single``), for anyone at all
+    (``placeholder``), or if no record covers the day (``unmatched``). Otherwise it carries a suffix, as in
+    ``client_0042#2``, chosen by the first that holds:
 
     - ``last_visit``: the day is that person's recorded last visit.
     - ``dates``: only that person was a client on the day.
     - ``stylist``: several were, and that person's last visit was with the same stylist.
     - ``ambiguous``: the longest-standing of them, preferring one whose last visit shows in the sales.
     """
-    people = people_on_file(customers).where(F.col("namesakes") > 1)
+    is_placeholder = F.col("client_id").isin(list(placeholders))
+    people = people_on_file(customers.where(~is_placeholder)).where(F.col("namesakes") > 1)
     timeline = _timeline(visits, people)
 
     day, leaver = F.col("visit_date"), F.col("leaver")
@@ -71,7 +84,8 @@ def split_namesakes(visits: DataFrame, customers: DataFrame) -> DataFrame:
     )
     has_stylist_match = F.col("stylist_id").isNotNull() & F.col("same_stylist").isNotNull()
     choice = (
-        F.when(F.col("namesakes") == 1, _choice("single"))
+        F.when(is_placeholder, _choice("placeholder"))
+        .when(F.col("namesakes") == 1, _choice("single"))
         .when(leaver.isNotNull(), _choice("last_visit", leaver))
         .when(F.col("present") == 0, _choice("unmatched"))
         .when(F.col("present") == 1, _choice("dates", F.col("senior")))

@@ -24,6 +24,10 @@ ENTITY_OF_COLUMN = {"client_id": CLIENT, "stylist_id": STYLIST}
 MIN_DIGITS = 4
 
 
+class IdentityConflict(ValueError):
+    """Two identity maps give one pseudonym to two names, or one name two pseudonyms."""
+
+
 def identity_store(spark: SparkSession, folder: str) -> StoredTable:
     """The identity map as JSON lines. A write that is stopped halfway leaves the earlier map readable."""
     return StoredTable(spark, child(folder, "identity_map"), TABLES["identity_map"], file_format="json")
@@ -58,9 +62,24 @@ def number_names(sightings: DataFrame, known: DataFrame | None = None) -> DataFr
     return ranked.select("entity", "name_key", pseudo_id.alias("pseudo_id"))
 
 
+def adopt_identities(store: StoredTable, given: DataFrame) -> None:
+    """Add the rows of a given map that the store lacks. If the two disagree on anyone, refuse before writing."""
+    if not store.next_step():
+        store.start_from(given)
+        return
+    stored = store.read()
+    lacking = given.join(stored, stored.columns, "left_anti")
+    if lacking.isEmpty():
+        return
+    if any(not lacking.join(stored, key, "left_semi").isEmpty() for key in (["pseudo_id"], ["entity", "name_key"])):
+        raise IdentityConflict(f"{store.path} numbers people differently from the given map; use another folder")
+    store.apply(store.next_step(), lacking)
+
+
 def extend_stored_map(store: StoredTable, sightings: DataFrame) -> DataFrame:
-    """Append the names seen that the stored map lacks, and return the whole map."""
-    store.apply(store.next_step(), number_names(sightings, store.read()))
+    """Append the names seen that the stored map lacks, and return the whole map. No name is ever renumbered."""
+    step = store.next_step()
+    store.apply(step, number_names(sightings, store.read() if step else None))
     return store.read()
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.identity import audit, namesakes, variants
-from chairside.identity.pseudonyms import extend_stored_map, identity_store, read_identity_map
+from chairside.identity.pseudonyms import adopt_identities, extend_stored_map, identity_store, read_identity_map
 from chairside.ingest.queries import waiting_exports
 from chairside.ingest.records import name_sightings
-from chairside.marts.queries import visit_details
+from chairside.marts.visits import visit_details
 from chairside.settings import AS_OF
 from chairside.sources.tables import read_table
 from chairside.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ def extend_identity_map(
     """Add the names of new exports to the known ones, whose pseudonyms stay; store and return the map."""
     known = read_identity_map(spark, identity_dir or data_dir)
     store = identity_store(spark, Warehouse.at(spark, output_dir).identities)
-    store.start_from(known)
+    adopt_identities(store, known)
     extended = extend_stored_map(store, name_sightings(waiting_exports(spark, data_dir)))
     earlier = known.select("pseudo_id", F.lit(False).alias("is_new"))
     return extended.join(earlier, "pseudo_id", "left").select(*known.columns, "is_new").fillna({"is_new": True})
@@ -58,6 +58,8 @@ def outreach_after_name_merge(
     return variants.outreach_after_name_merge(visit_details(spark, data_dir), identity_map, as_of)
 
 
-def split_merged_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_merged_namesakes(spark: SparkSession, data_dir: str, identity_dir: str | None = None) -> DataFrame:
     """Every visit assigned to one of the people whom the customer file lists under its pseudonym."""
-    return namesakes.split_namesakes(visit_details(spark, data_dir), read_table(spark, data_dir, "raw_customers"))
+    placeholders = namesakes.placeholder_ids(read_identity_map(spark, identity_dir or data_dir))
+    customers = read_table(spark, data_dir, "raw_customers")
+    return namesakes.split_namesakes(visit_details(spark, data_dir), customers, placeholders)

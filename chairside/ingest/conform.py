@@ -1,7 +1,8 @@
 """Matching exports to their layouts: which files load, and which cell of a row holds which column.
 
 Columns come in any order, which differs between files. Each file's header is therefore turned into a
-list of positions, and that short list is joined to the file's rows.
+list of positions, and that short list is joined to the file's rows. Workbooks that were read through
+``read_reports`` need no such join, as their rows are in the layout's order already.
 """
 
 from collections.abc import Callable, Sequence
@@ -93,18 +94,12 @@ class Exports:
 
     @cached_property
     def _located_rows(self) -> DataFrame:
-        """The data rows of accepted files, each with the ``positions`` of its fields among its ``cells``.
-
-        With too many files to broadcast, this takes a shuffle. So that it happens only once, the result is then
-        cut down to the needed cells and checkpointed.
-        """
+        """Accepted files' data rows with the ``positions`` of their fields. They hold names and are never stored."""
+        if "is_data" in self.grid.columns:
+            in_order = self._by_kind(lambda layout: list(range(len(layout.fields))), "array<int>")
+            return self._known_files.where("is_data").withColumn("positions", in_order)
         joined = self._positions.join(self._known_files.drop("kind"), "inner", spread_by=["row_no"])
-        rows = joined.where("row_no > header_row").select("file_name", "row_no", "kind", "cells", "positions")
-        if self._positions.is_small:
-            return rows
-        needed = F.transform("positions", lambda position: F.get("cells", position))
-        in_order = F.sequence(F.lit(0), F.size("positions") - 1)
-        return checkpointed(rows.withColumns({"cells": needed, "positions": in_order}))
+        return joined.where("row_no > header_row")
 
     @cached_property
     def _positions(self) -> Lookup:

@@ -3,22 +3,27 @@
 Table ``workbook_files`` holds undecoded files and table ``report_rows`` a grid of decoded ones.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.identity.pseudonyms import IdentityMap, identity_store, number_names
+from chairside.identity.pseudonyms import IdentityMap, extend_stored_map, identity_store, number_names
 from chairside.ingest import headers, records
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import CANCELLATIONS, CUSTOMERS, SERVICES, TRANSACTIONS, Content, Layout
-from chairside.sources.folders import work_folder
+from chairside.sources.folders import scratch_folder, work_folder
 from chairside.sources.tables import read_table, write_table
 from chairside.sources.warehouse import Warehouse
 from chairside.sources.workbooks import NO_ROW, read_workbooks, unpack_files
 
 
-def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived ``workbook_files`` as a folder of files in the shared work area."""
-    return unpack_files(read_table(spark, data_dir, "workbook_files"), work_folder(spark, "exports"))
+@contextmanager
+def unpacked_exports(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The archived ``workbook_files`` as a folder. They hold personal data, so it is removed after the block."""
+    with scratch_folder(spark, "exports") as folder:
+        yield unpack_files(read_table(spark, data_dir, "workbook_files"), folder)
 
 
 def waiting_exports(spark: SparkSession, data_dir: str) -> Exports:
@@ -28,7 +33,8 @@ def waiting_exports(spark: SparkSession, data_dir: str) -> Exports:
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sheet of every workbook as rows of text cells, and one marked row per unreadable file."""
-    grid = read_workbooks(spark, export_folder(spark, data_dir))
+    folder = unpack_files(read_table(spark, data_dir, "workbook_files"), work_folder(spark, "exports"))
+    grid = read_workbooks(spark, folder)
     return grid.where((F.col("row_no") != NO_ROW) | ~F.col("readable"))
 
 
@@ -58,10 +64,12 @@ def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_identity_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Number the client and stylist names of all exports in first-seen order; store and return the map."""
+    """Number the client and stylist names of all exports in first-seen order; store and return the map.
+
+    Names that the output folder has numbered before keep their pseudonyms, since stored rows may depend on them.
+    """
     store = identity_store(spark, Warehouse.at(spark, output_dir).identities)
-    store.replace(number_names(records.name_sightings(waiting_exports(spark, data_dir))))
-    return store.read()
+    return extend_stored_map(store, records.name_sightings(waiting_exports(spark, data_dir)))
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +94,8 @@ def ingest_services(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _ingest(spark: SparkSession, data_dir: str, layout: Layout, output_dir: str | None) -> DataFrame:
-    exports = waiting_exports(spark, data_dir)
-    identities = IdentityMap(number_names(records.name_sightings(exports)))
-    table = records.raw_table(exports, layout, identities)
-    return write_table(table, Warehouse.at(spark, output_dir).raw, layout.table)
+    exports, warehouse = waiting_exports(spark, data_dir), Warehouse.at(spark, output_dir)
+    store, sightings = identity_store(spark, warehouse.identities), records.name_sightings(exports)
+    identities = IdentityMap(extend_stored_map(store, sightings) if output_dir else number_names(sightings))
+    table = records.with_load_date(records.raw_table(exports, layout, identities), layout)
+    return write_table(table, warehouse.raw, layout.table).drop("load_date")

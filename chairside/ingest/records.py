@@ -11,6 +11,8 @@ from chairside.functions.values import constant
 from chairside.identity.pseudonyms import ENTITY_OF_COLUMN, IdentityMap
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import Content, Layout
+from chairside.settings import AS_OF
+from chairside.sources.schemas import TABLES
 
 _READERS: Mapping[Content, Callable[[Column], Column]] = {
     Content.COUNT: parse_count,
@@ -35,6 +37,13 @@ def raw_table(exports: Exports, layout: Layout, identities: IdentityMap) -> Data
     return identities.pseudonymize(named_records(exports, layout), spread_by=["file_name", "row_no"])
 
 
+def with_load_date(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Add the ``load_date`` if the layout's table has one: the export date in the file name, or else ``AS_OF``."""
+    exported = F.regexp_substr("file_name", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
+    is_dated = "load_date" in TABLES[layout.table]
+    return rows.withColumn("load_date", F.coalesce(exported, F.lit(AS_OF))) if is_dated else rows
+
+
 def name_sightings(exports: Exports) -> DataFrame:
     """Every name cell of the exports, undated rows included, with a ``place`` that sorts by report, file and row."""
     return exports.cells(Content.NAME).select(

@@ -11,8 +11,9 @@ from chairside.learning.forecast import forecast_bookings
 from chairside.learning.no_shows import predict_no_shows
 from chairside.learning.returns import predict_returns
 from chairside.learning.value import predict_client_value
-from chairside.marts.queries import client_retention, visit_details
-from chairside.marts.retention import overdue_regulars
+from chairside.marts import retention
+from chairside.marts.queries import client_retention
+from chairside.marts.visits import VISIT_KEY, visit_details
 from chairside.session import checkpointed
 from chairside.settings import AS_OF, HISTORY_START
 from chairside.sources.tables import read_table
@@ -46,8 +47,9 @@ def client_value_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def outreach_by_future_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The overdue regulars with their predicted revenue for the coming year, highest first."""
-    predicted = predict_client_value(visit_details(spark, data_dir), as_of).select("client_id", "predicted_revenue")
-    listed = overdue_regulars(client_retention(spark, data_dir, as_of)).join(predicted, "client_id")
+    visits = checkpointed(visit_details(spark, data_dir).select(*VISIT_KEY, "stylist_id", "service_revenue"))
+    predicted = predict_client_value(visits, as_of).select("client_id", "predicted_revenue")
+    listed = retention.overdue_regulars(retention.client_retention(visits, as_of)).join(predicted, "client_id")
     return checkpointed(listed).orderBy(["predicted_revenue", "client_id"], ascending=[False, True])
 
 

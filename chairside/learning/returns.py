@@ -10,11 +10,12 @@ from chairside.functions.dates import days_between, is_weekend, window_has_elaps
 from chairside.functions.measures import ratio
 from chairside.learning.rates import fit_probability
 from chairside.marts.visits import first_visits
+from chairside.operators.joins import Lookup
 from chairside.session import checkpointed
 from chairside.settings import HISTORY_START, RETURN_WINDOW_DAYS
 
-# Channels are free text, so they are folded into this many groups to keep the number of cells bounded.
-_CHANNEL_GROUPS = 64
+# A channel's return rate is pulled toward the overall one as if by this many average clients.
+_PRIOR_CLIENTS = 30
 
 
 def predict_returns(
@@ -29,6 +30,7 @@ def predict_returns(
         first_visits(visits).select(
             "client_id",
             "first_visit",
+            F.struct("source").alias("channel"),
             returned_within().cast("bigint").alias("returned_90d"),
             *[feature.alias(name) for name, feature in features.items()],
         )
@@ -37,8 +39,17 @@ def predict_returns(
     held_out = clients.where(
         (F.col("first_visit") >= F.lit(train_before)) & window_has_elapsed("first_visit", RETURN_WINDOW_DAYS, as_of)
     )
-    model = fit_probability(training, list(features), "returned_90d")
-    return held_out.withColumn("return_probability", model.probability()).drop(*features)
+    channels = _channel_rates(training)
+    training, held_out = (channels.join(rows, spread_by=["client_id"]) for rows in (training, held_out))
+    model = fit_probability(training, [*features, "channel_percent"], "returned_90d")
+    return held_out.select("client_id", "first_visit", "returned_90d", model.probability().alias("return_probability"))
+
+
+def _channel_rates(training: DataFrame) -> Lookup:
+    """Channels are free text, so each, null included, is known by its own smoothed return rate in whole percent."""
+    overall = training.agg(F.avg("returned_90d")).first()[0] or 0.0
+    rate = (F.sum("returned_90d") + _PRIOR_CLIENTS * overall) / (F.count("*") + _PRIOR_CLIENTS)
+    return Lookup.computed(training.groupBy("channel").agg(F.round(100 * rate).alias("channel_percent")), "channel")
 
 
 def _first_visit_features(history_start: date) -> dict[str, Column]:
@@ -46,7 +57,6 @@ def _first_visit_features(history_start: date) -> dict[str, Column]:
     quarter_no = F.floor(days_between(F.lit(history_start), "first_visit") / 91)
     return {
         "category": F.col("primary_category"),
-        "channel": F.pmod(F.hash("source"), F.lit(_CHANNEL_GROUPS)),
         # The tip is the nearest thing to a satisfaction score: its share of the price, in steps of 5%.
         "tip_step": F.when(tip_share >= 0, F.least(F.round(tip_share * 20), F.lit(6))),
         "weekend": is_weekend("first_visit"),

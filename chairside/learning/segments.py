@@ -1,21 +1,24 @@
 """Client segments by recency, frequency and spend.
 
-Spark pools the clients into the cells of a fine grid and later assigns each to their nearest centre. In
-between, k-means runs on the weighted cells, whose number is bounded whatever the number of clients. That makes
-many restarts affordable, and they are needed: a single run often settles on a clearly poorer split.
+The fit is k-means over all clients. A single run often settles on a clearly poorer split, so several runs from
+different starts advance together: each iteration is one aggregate, of which only the centres are collected.
 """
 
-import numpy as np
+import math
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chairside.functions.values import constant
 from chairside.session import checkpointed
 
-# Cells are a fifth of a standard deviation wide. The outermost take all that lies beyond, so there are at most 50**3.
-_CELL_WIDTH = 0.2
-_CELLS_PER_SIDE = 25
-_RESTARTS = 16
-_MAX_ITERATIONS = 100
+Centres = list[list[float]]
+
+_RESTARTS = 12
+_MAX_ITERATIONS = 50
+# The fit ends when an iteration improves the best run by less than this share.
+_TOLERANCE = 0.01
 
 
 def client_segments(retention: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -32,40 +35,40 @@ def client_segments(retention: DataFrame, segments: int = 5, seed: int = 0) -> D
     moments = clients.agg(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in features]).first()
     point = [(F.col(name) - (mean or 0.0)) / (spread or 1.0) for name, (mean, spread) in moments.asDict().items()]
 
-    cells, weights = _pool_into_cells(clients, point)
-    centres = _best_centres(cells, weights, segments, seed) if len(cells) > segments else cells
-    in_order = sorted(centres.tolist(), key=lambda centre: centre[::-1]) or [[0.0] * len(point)]
-    return clients.withColumn("segment", _nearest(point, in_order))
-
-
-def _pool_into_cells(clients: DataFrame, point: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of clients of every occupied cell, in a fixed order."""
-    low, high = F.lit(-_CELLS_PER_SIDE), F.lit(_CELLS_PER_SIDE - 1)
-    cell = [F.greatest(low, F.least(high, F.floor(axis / _CELL_WIDTH))) for axis in point]
-    pooled = clients.groupBy(*cell).agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("clients"))
-    rows = sorted(pooled.collect())
-    return np.array([row.mean for row in rows]), np.array([row.clients for row in rows], dtype=float)
-
-
-def _best_centres(cells: np.ndarray, weights: np.ndarray, segments: int, seed: int) -> np.ndarray:
-    draw = np.random.default_rng(seed)
-    starts = (draw.choice(cells, segments, replace=False, p=weights / weights.sum()) for _ in range(_RESTARTS))
-    return min((_k_means(cells, weights, start) for start in starts), key=lambda fit: fit[0])[1]
-
-
-def _k_means(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's iterations from the given centres: the summed squared distance, and where the centres end up."""
+    centres = _fit_centres(clients.select(F.array(*point).alias("point")), segments, seed)
+    in_order = sorted(centres, key=lambda centre: centre[::-1]) or [[0.0] * len(point)]
+    distances = _distances(point, constant(in_order, "array<array<double>>"), len(in_order))
+    return clients.withColumn("segment", _nearest(distances))
+
+
+def _fit_centres(points: DataFrame, segments: int, seed: int) -> Centres:
+    """The centres of the best of several runs of Lloyd's iterations, each started from distinct points."""
+    shuffled = points.distinct().orderBy(F.xxhash64(F.lit(seed), F.col("point").cast("array<float>")))
+    starts = [row.point for row in shuffled.take(segments * _RESTARTS)]
+    if len(starts) <= segments:
+        return starts
+    draw = random.Random(seed)
+    runs = [draw.sample(starts, segments) for _ in range(_RESTARTS)]
+    point = [F.col("point")[axis] for axis in range(len(starts[0]))]
+    distances, lowest = _distances(point, F.col("centres"), segments).alias("distances"), math.inf
+    figures = F.array(*map(F.avg, point)), F.sum(F.array_min("distances"))
     for _ in range(_MAX_ITERATIONS):
-        distances = ((cells[:, None] - centres) ** 2).sum(axis=2)
-        nearest, moved = distances.argmin(axis=1), centres.copy()
-        for segment in np.unique(nearest):
-            moved[segment] = np.average(cells[nearest == segment], axis=0, weights=weights[nearest == segment])
-        if np.allclose(moved, centres):
+        each_run = F.posexplode(constant(runs, "array<array<array<double>>>")).alias("run", "centres")
+        measured = points.select("point", each_run).select("point", "run", distances)
+        costs = [0.0] * len(runs)
+        for run, segment, mean, cost in measured.groupBy("run", _nearest(F.col("distances"))).agg(*figures).collect():
+            runs[run][segment] = mean
+            costs[run] += cost
+        if min(costs) >= lowest * (1 - _TOLERANCE):
             break
-        centres = moved
-    return float(weights @ distances.min(axis=1)), centres
+        lowest = min(costs)
+    return runs[costs.index(min(costs))]
+
+
+def _distances(point: list[Column], centres: Column, n_centres: int) -> Column:
+    offsets = [[value - centres[centre][axis] for axis, value in enumerate(point)] for centre in range(n_centres)]
+    return F.array(*[sum(offset * offset for offset in of_centre) for of_centre in offsets])
 
 
-def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(*[sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in centres])
+def _nearest(distances: Column) -> Column:
     return F.array_position(distances, F.array_min(distances)) - 1

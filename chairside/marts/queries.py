@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.marts import retention, star, visits
+from chairside.marts.visits import visit_details
 from chairside.session import checkpointed
 from chairside.settings import AS_OF
 from chairside.sources.tables import read_table, write_table
@@ -16,11 +17,6 @@ def service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.service_lines(read_table(spark, data_dir, "raw_transactions"))
 
 
-def visit_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits with every attribute that an analysis may need: stylist, sums, category and add-ons."""
-    return visits.roll_up_visits(service_lines(spark, data_dir))
-
-
 def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A client's service lines of one day as one visit, credited to the stylist of the dearest line."""
     return visits.visit_facts(visit_details(spark, data_dir))

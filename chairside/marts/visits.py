@@ -7,7 +7,7 @@ Any window or join by client over visits is therefore bounded by the length of t
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chairside.functions.dates import days_between
@@ -21,6 +21,7 @@ from chairside.functions.services import (
     is_service,
 )
 from chairside.sources.schemas import TABLES
+from chairside.sources.tables import read_table
 
 VISIT_KEY = ("visit_date", "client_id")
 CLIENT_KEY = ("client_hash", "client_id")
@@ -70,6 +71,11 @@ def roll_up_visits(lines: DataFrame, rules: CategoryRules = CATEGORY_RULES) -> D
     )
 
 
+def visit_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits of a data folder with every attribute that an analysis may need."""
+    return roll_up_visits(service_lines(read_table(spark, data_dir, "raw_transactions")))
+
+
 def combine_visits(parts: DataFrame, *extra: Column) -> DataFrame:
     """Merge visits that were rolled up from separate loads into what one rollup of all lines would give."""
     credit = _best_credit("credit_price")

@@ -24,7 +24,7 @@ _RHYTHM = {name: kind for name, kind in TABLES["mart_client_retention"].items()
 
 def visit_store(spark: SparkSession, folder: str) -> StoredTable:
     """The visits of a folder, in the form that later lines can be merged into."""
-    return StoredTable(spark, child(folder, "visits"), _MERGEABLE_VISIT, VISIT_KEY)
+    return StoredTable(spark, child(folder, "visits"), _MERGEABLE_VISIT, VISIT_KEY, clustered_by="client_id")
 
 
 def upsert_visits(store: StoredTable, transactions: DataFrame, step: int) -> DataFrame:

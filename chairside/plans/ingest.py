@@ -1,6 +1,6 @@
 """The ingest job: a folder of exports becomes four raw tables, an identity map and a report on every file.
 
-The job replaces what an earlier run wrote, and the same exports always give the same pseudonyms.
+The job replaces the tables of an earlier run, but only adds to its identity map: a pseudonym never changes its name.
 """
 
 from collections.abc import Mapping
@@ -11,17 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions.measures import MONEY, money_sum
-from chairside.identity.pseudonyms import IdentityMap, identity_store, number_names
+from chairside.identity.pseudonyms import IdentityMap, extend_stored_map, identity_store
 from chairside.ingest import profiling
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import LAYOUTS, Layout
-from chairside.ingest.records import name_sightings, raw_table
+from chairside.ingest.records import name_sightings, raw_table, with_load_date
+from chairside.ingest.reports import REPORT_PREFIXES, read_reports
 from chairside.operators.reshape import stacked
 from chairside.session import cached, checkpointed, in_parallel
 from chairside.sources.folders import child, write_marker
 from chairside.sources.tables import write_table
 from chairside.sources.warehouse import Warehouse
-from chairside.sources.workbooks import read_workbooks
+from chairside.sources.workbooks import list_workbooks, read_workbooks
 
 FILE_REPORT = "export_files"
 
@@ -51,7 +52,7 @@ class Ingested:
 
 def ingest_folder(spark: SparkSession, export_dir: str, output_dir: str) -> Ingested:
     """Ingest the workbooks of a folder. Each is decoded once, and its cells never leave the executors."""
-    with cached(read_workbooks(spark, export_dir, tuple(layout.file_prefix for layout in LAYOUTS))) as grid:
+    with cached(read_reports(list_workbooks(spark, export_dir, REPORT_PREFIXES), export_dir)) as grid:
         return ingest_grid(grid, output_dir)
 
 
@@ -59,12 +60,10 @@ def ingest_grid(grid: DataFrame, output_dir: str) -> Ingested:
     """Ingest exports that are already decoded."""
     spark, warehouse, exports = grid.sparkSession, Warehouse(output_dir), Exports(grid)
     write_marker(spark, child(warehouse.raw, INGESTED_MARKER))
-    names = identity_store(spark, warehouse.identities)
-    names.replace(number_names(name_sightings(exports)))
-    identities = IdentityMap(names.read())
+    identities = IdentityMap(extend_stored_map(identity_store(spark, warehouse.identities), name_sightings(exports)))
 
     def load(layout: Layout) -> DataFrame:
-        return write_table(raw_table(exports, layout, identities), warehouse.raw, layout.table)
+        return write_table(with_load_date(raw_table(exports, layout, identities), layout), warehouse.raw, layout.table)
 
     report = partial(write_table, exports.conformance(), warehouse.operations, FILE_REPORT)
     written = in_parallel(spark, {FILE_REPORT: report, **{layout.kind: partial(load, layout) for layout in LAYOUTS}})

@@ -20,7 +20,8 @@ class AppointmentStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = {**APPOINTMENT, "update_id": "bigint", "action": "string"}
-        self.versions = StoredTable(spark, child(folder, "appointments"), schema, ("appointment_id",))
+        path = child(folder, "appointments")
+        self.versions = StoredTable(spark, path, schema, ("appointment_id",), clustered_by="appointment_id")
 
     def start_from(self, appointments: DataFrame) -> None:
         """Copy in the appointments as last loaded, unless that has been done."""

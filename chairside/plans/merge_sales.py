@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.identity.pseudonyms import IdentityMap, extend_stored_map, identity_store
+from chairside.identity.pseudonyms import IdentityMap, adopt_identities, extend_stored_map, identity_store
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import TRANSACTIONS
 from chairside.ingest.records import name_sightings, raw_table
@@ -18,7 +18,7 @@ from chairside.session import checkpointed
 from chairside.sources.folders import child
 from chairside.sources.schemas import TABLES
 from chairside.sources.stored import StoredTable
-from chairside.sources.tables import write_table
+from chairside.sources.tables import sale_line_store
 from chairside.sources.warehouse import Warehouse
 
 
@@ -31,26 +31,25 @@ def latest_ticket_lines(lines: DataFrame) -> DataFrame:
 
 
 class SalesStore:
-    """The sale lines and the identity map of an output folder, both growing with each merge."""
+    """The sale lines of an output folder, its identity map and the lines set aside, all growing with each merge."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._warehouse = Warehouse(output_dir)
-        self.identities = identity_store(spark, self._warehouse.identities)
-        path = child(self._warehouse.raw, "sale_lines")
-        self.lines = StoredTable(spark, path, TABLES["raw_transactions"], ("transaction_id",), many_rows_per_key=True)
+        warehouse, place = Warehouse(output_dir), {"file_name": "string", "row_no": "bigint"}
+        self.identities = identity_store(spark, warehouse.identities)
+        self.lines = sale_line_store(spark, warehouse.raw)
+        path = child(warehouse.operations, "lines_without_ticket")
+        self.quarantine = StoredTable(spark, path, {**place, **TABLES["raw_transactions"]}, tuple(place))
 
     def start_from(self, transactions: DataFrame, identity_map: DataFrame) -> None:
-        """Copy in what earlier loads left behind, unless that has been done."""
-        self.identities.start_from(identity_map)
+        """Copy in what earlier loads left behind, unless that has been done. A conflicting map is refused."""
+        adopt_identities(self.identities, identity_map)
         self.lines.start_from(transactions)
 
-    def merge(self, grid: DataFrame, load_date: date) -> DataFrame:
-        """Upsert the tickets in ``grid``. Lines without a ticket id are set aside, nameless, and returned."""
-        exports = Exports(grid)
+    def merge(self, exports: Exports, load_date: date) -> IdentityMap:
+        """Upsert the exported tickets, and return the extended map. Lines without a ticket id go to the quarantine."""
         identities = IdentityMap(extend_stored_map(self.identities, name_sightings(exports)))
         typed = raw_table(exports, TRANSACTIONS, identities)
         new_lines = checkpointed(typed.withColumn("load_date", F.lit(load_date)))
-        unmatched = new_lines.where(F.col("transaction_id").isNull())
-        set_aside = write_table(unmatched, self._warehouse.operations, f"lines_without_ticket_{load_date}")
+        self.quarantine.apply(self.quarantine.next_step(), new_lines.where(F.col("transaction_id").isNull()))
         self.lines.apply(self.lines.next_step(), latest_ticket_lines(new_lines))
-        return set_aside
+        return identities

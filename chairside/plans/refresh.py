@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chairside import __version__
 from chairside.identity.pseudonyms import identity_store
+from chairside.ingest.reports import REPORT_PREFIXES
 from chairside.plans.build import build_marts
 from chairside.plans.ingest import FILE_REPORT, INGESTED_MARKER, ingest_folder, ingest_grid, rejected_files
 from chairside.plans.publish import named_outreach, write_call_list, write_dashboard
@@ -24,6 +25,7 @@ from chairside.sources.folders import child, read_marker, write_marker
 from chairside.sources.schemas import TABLES, ddl
 from chairside.sources.tables import read_table
 from chairside.sources.warehouse import Warehouse
+from chairside.sources.workbooks import list_workbooks
 
 logger = logging.getLogger(__name__)
 
@@ -58,12 +60,17 @@ def refresh(
     return Refresh(rejected, build.verdict, named)
 
 
+def is_decoded(exports: str) -> bool:
+    """Whether a location is a table of report rows rather than a folder of workbooks."""
+    return exports.rstrip("/").endswith(".parquet")
+
+
 def _ingest_unless_done(spark: SparkSession, exports: str, warehouse: Warehouse) -> None:
     marker, fingerprint = child(warehouse.raw, INGESTED_MARKER), _fingerprint(spark, exports)
     if read_marker(spark, marker) == fingerprint:
         logger.info("these exports are ingested already")
         return
-    if exports.rstrip("/").endswith(".parquet"):
+    if is_decoded(exports):
         ingest_grid(spark.read.schema(ddl(TABLES["report_rows"])).parquet(exports), warehouse.root)
     else:
         ingest_folder(spark, exports, warehouse.root)
@@ -72,6 +79,9 @@ def _ingest_unless_done(spark: SparkSession, exports: str, warehouse: Warehouse)
 
 def _fingerprint(spark: SparkSession, location: str) -> str:
     """A digest of the names, sizes and times of the files at a location. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    if is_decoded(location):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location).drop("content")
+    else:
+        files = list_workbooks(spark, location, REPORT_PREFIXES)
+    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{n_files} files with digest {digest}, read by version {__version__}"

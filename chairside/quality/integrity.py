@@ -9,6 +9,7 @@ from chairside.functions.bookings import BOOKED, CANCELLED, COMPLETED, NO_SHOW
 from chairside.functions.measures import or_zero
 from chairside.identity.pseudonyms import STYLIST
 from chairside.operators.reshape import stacked
+from chairside.session import checkpointed
 from chairside.sources.schemas import SALE_LINE
 
 
@@ -22,12 +23,13 @@ def invalid_values(rows: DataFrame, column: str, allowed: Sequence[str]) -> Data
     return rows.agg(F.count_if(F.col(column).isNull() | ~F.col(column).isin(*allowed)).alias("violations"))
 
 
-def orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+def orphans(rows: DataFrame, column: str, parents: DataFrame, copies: str | None = None) -> DataFrame:
     """The rows whose non-null value is not in the same column of ``parents``.
 
     Both sides are reduced to their distinct values first, so a very common value is one row in the join.
+    ``copies`` names the column that says how many rows each row stands for, if they are counted already.
     """
-    values = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    values = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(copies or F.lit(1)).alias("count"))
     known = parents.select(column, F.lit(True).alias("is_known")).distinct()
     unknown = F.when(F.col("is_known").isNull(), F.col("count"))
     return values.join(known, column, "left").agg(or_zero(F.sum(unknown)).alias("violations"))
@@ -43,13 +45,16 @@ def integrity_checks(
 ) -> DataFrame:
     """The standing integrity rules of the loaded tables, one row per rule."""
     stylists = identity_map.where(F.col("entity") == STYLIST).withColumnRenamed("pseudo_id", "stylist_id")
+    # The three rules on sale lines share one scan of them.
+    lines = transactions.groupBy(*SALE_LINE).count().groupBy("client_id", "stylist_id")
+    sales = checkpointed(lines.agg(F.sum("count").alias("n_rows"), F.sum(F.col("count") - 1).alias("n_repeats")))
     rules = {
-        "duplicate_lines": duplicates(transactions, list(SALE_LINE)),
+        "duplicate_lines": sales.agg(or_zero(F.sum("n_repeats")).alias("violations")),
         "duplicate_customers": duplicates(customers.dropna(subset="client_id"), ["client_id"]),
         "appointment_status": invalid_values(appointments, "status", (COMPLETED, CANCELLED, NO_SHOW, BOOKED)),
         "cancellation_status": invalid_values(cancellations, "status", (CANCELLED, NO_SHOW)),
-        "transaction_client": orphans(transactions, "client_id", customers),
-        "transaction_stylist": orphans(transactions, "stylist_id", stylists),
+        "transaction_client": orphans(sales, "client_id", customers, "n_rows"),
+        "transaction_stylist": orphans(sales, "stylist_id", stylists, "n_rows"),
         "cancellation_service": orphans(cancellations, "service_name", services),
     }
     results = stacked(rule.select(F.lit(name).alias("check_name"), "violations") for name, rule in rules.items())

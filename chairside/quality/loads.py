@@ -3,28 +3,33 @@
 Lines have no id, so two rows are the same line if they agree in every column but ``load_date``. Equal
 lines within one load are real, such as an add-on rung up twice; equal lines in a later load are repeats.
 
-Nearly all rows come with the first load that covers their checkout day. Those cannot be repeats and pass
-straight through. Only the *stragglers* are looked up, and their copies are counted before any shuffle, so a
-line that occurs millions of times travels as one row per load.
+Lines are read once and their copies counted before any shuffle, so a line that occurs millions of times travels
+as one row per load.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.dates import month_of
-from chairside.functions.measures import or_zero, ratio
-from chairside.operators.joins import Lookup
-from chairside.operators.reshape import repeat_rows, stacked
-from chairside.session import checkpointed
+from chairside.functions.measures import ratio
+from chairside.operators.reshape import repeat_rows
 from chairside.sources.schemas import SALE_LINE
 
+# The hash comes first because it sorts fast; whole lines are still compared.
+SAME_LINE = ("line_hash", *SALE_LINE)
+
+
+def lines_per_load(transactions: DataFrame) -> DataFrame:
+    """One row per line and ``load_date``, with its ``line_hash`` and ``copies``. A null load date is an error."""
+    load_date = F.coalesce("load_date", F.raise_error("a sale line has no load_date, so its repeats cannot be told"))
+    keys = F.xxhash64(*SALE_LINE).alias("line_hash"), *SALE_LINE, load_date.alias("load_date")
+    return transactions.groupBy(*keys).agg(F.count("*").alias("copies"))
+
 
 def deduplicate_exports(transactions: DataFrame) -> DataFrame:
     """Keep all copies of a line from the first load that brought it, and none from later loads."""
-    rows = _mark_stragglers(transactions, _rows_per_day_and_load(transactions))
-    first_sent = checkpointed(_trace_stragglers(rows).where(~F.col("is_resent")))
-    late_copies = repeat_rows(first_sent.select("line.*", "load_date", "copies"), "copies")
-    return rows.where(~F.col("is_straggler")).select(*SALE_LINE, "load_date").unionByName(late_copies)
+    first_sent = _mark_resent(transactions).where(~F.col("is_resent"))
+    return repeat_rows(first_sent.select(*SALE_LINE, "load_date", "copies"), "copies")
 
 
 def load_deltas(transactions: DataFrame) -> DataFrame:
@@ -32,17 +37,12 @@ def load_deltas(transactions: DataFrame) -> DataFrame:
 
     A load is meant to bring the previous month, so a line checked out before that month is late.
     """
-    days = _rows_per_day_and_load(transactions)
-    resent = _trace_stragglers(_mark_stragglers(transactions, days)).where("is_resent").select("load_date", "copies")
-    is_late = F.col("checkout_day") < F.add_months(month_of("load_date"), -1)
-    loads = (
-        stacked([days, resent])
-        .groupBy("load_date")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            or_zero(F.sum(F.when(is_late, F.col("n_rows")))).alias("late_rows"),
-            or_zero(F.sum("copies")).alias("resent_rows"),
-        )
+    is_late, copies = F.to_date("checkout_date") < F.add_months(month_of("load_date"), -1), F.col("copies")
+    lines = _mark_resent(transactions)
+    loads = lines.groupBy("load_date").agg(
+        F.sum(copies).alias("n_rows"),
+        F.sum(F.when(is_late, copies).otherwise(0)).alias("late_rows"),
+        F.sum(F.when(F.col("is_resent"), copies).otherwise(0)).alias("resent_rows"),
     )
     all_loads = Window.partitionBy().orderBy("load_date")
     before = F.lag("n_rows").over(all_loads)
@@ -51,26 +51,6 @@ def load_deltas(transactions: DataFrame) -> DataFrame:
     return compared.select("load_date", "n_rows", "row_change", "relative_change", "late_rows", "resent_rows")
 
 
-def _rows_per_day_and_load(transactions: DataFrame) -> DataFrame:
-    days = transactions.groupBy(F.to_date("checkout_date").alias("checkout_day"), "load_date")
-    return checkpointed(days.agg(F.count("*").alias("n_rows")))
-
-
-def _mark_stragglers(transactions: DataFrame, days: DataFrame) -> DataFrame:
-    one_row_per_day = F.broadcast(days.groupBy("checkout_day").agg(F.min("load_date").alias("usual_load")))
-    dated = transactions.withColumn("checkout_day", F.to_date("checkout_date"))
-    rows = dated.join(one_row_per_day, "checkout_day", "left")
-    return rows.withColumn("is_straggler", ~F.col("load_date").eqNullSafe(F.col("usual_load")))
-
-
-def _trace_stragglers(rows: DataFrame) -> DataFrame:
-    """One row per straggling ``line`` and load: its ``copies``, and whether it ``is_resent``."""
-    columns = F.xxhash64(*SALE_LINE).alias("line_hash"), F.struct(*SALE_LINE).alias("line"), "load_date"
-    lines, stragglers = rows.select(*columns), rows.where("is_straggler").select(*columns)
-    suspects = Lookup.computed(stragglers.select("line_hash").distinct(), "line_hash")
-    if suspects.is_small:
-        # Then no other line needs to be shuffled. The hash only narrows the search; whole lines are compared.
-        lines = suspects.join(lines, "left_semi")
-    first_loads = lines.groupBy("line_hash", "line").agg(F.min("load_date").alias("first_load"))
-    counted = stragglers.groupBy("line_hash", "line", "load_date").agg(F.count("*").alias("copies"))
-    return counted.join(first_loads, ["line_hash", "line"]).withColumn("is_resent", F.expr("load_date > first_load"))
+def _mark_resent(transactions: DataFrame) -> DataFrame:
+    first_load = F.min("load_date").over(Window.partitionBy(*SAME_LINE))
+    return lines_per_load(transactions).withColumn("is_resent", F.col("load_date") > first_load)

@@ -1,6 +1,8 @@
 """Folders on the cluster's file system: work folders in the shared area, and small marker files."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,24 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "chairside", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh work folder that is removed again after the block."""
+    folder = work_folder(spark, purpose)
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with the scheme and authority that Spark would assume for it."""
     file_system, path = _resolve(spark, location)

@@ -6,20 +6,27 @@ marker is not written again, so a repeated run doubles nothing. One writer at a
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chairside.functions.dates import month_of
 from chairside.operators.joins import Lookup
+from chairside.operators.reshape import stacked
 from chairside.sources.folders import child, list_names, write_marker
 from chairside.sources.schemas import Schema, ddl
 
 REMOVED = "_removed"
-_STEP = "_step"
+_STEP, _MONTH = "_step", "_month"
 _FULL, _CHANGES = "full", "changes"
 
+# Up to this many wanted keys are named to the scan one by one; of more, it is told only their range.
+_LISTED_KEYS = 200
+
 
 class _Commit(NamedTuple):
     step: int
@@ -34,7 +41,9 @@ class StoredTable:
     Attributes:
         keys: A step's rows replace all earlier rows with the same non-null keys. Without keys, steps append.
         many_rows_per_key: Whether the single key names a group of rows, such as a ticket, that may be huge.
-        compact_every: After this many upserts the table is written in full, which keeps reads cheap.
+        compact_every: After this many steps the table is written in full, which keeps reads cheap.
+        dated_by: A time that never changes for a key. Files are partitioned by its month.
+        clustered_by: A key column by which full copies are sorted, so that a read of some keys skips most files.
     """
 
     spark: SparkSession
@@ -44,6 +53,8 @@ class StoredTable:
     many_rows_per_key: bool = False
     file_format: str = "parquet"
     compact_every: int = 24
+    dated_by: str | None = None
+    clustered_by: str | None = None
 
     def next_step(self) -> int:
         """One more than the latest finished step; 0 for a table that was never written."""
@@ -53,15 +64,21 @@ class StoredTable:
         """Whether ``step`` was finished."""
         return any(commit.step == step for commit in self._commits())
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, months: Sequence[date] | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they stood before step ``before``.
 
         Args:
             matching: Distinct values of some key columns. Other rows are left out before versions are compared.
+            months: The first days of the only months of ``dated_by`` to read.
         """
+        wanted = F.lit(True) if months is None else F.col(_MONTH).isin(list(months))
+        if matching is not None and self.clustered_by in matching.columns:
+            wanted &= _among(matching, self.clustered_by)
 
         def load(commits: list[_Commit]) -> DataFrame:
-            rows = self._load(commits)
+            rows = self._load(commits).where(wanted)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         commits = self._live_commits(before)
@@ -75,7 +92,8 @@ class StoredTable:
 
     def read_step(self, step: int) -> DataFrame:
         """The rows that one step appended to a table without keys."""
-        return self._load([commit for commit in self._commits() if commit.step == step]).drop(_STEP, REMOVED)
+        appended = [commit for commit in self._commits() if commit.step == step and not commit.is_full]
+        return self._load(appended).selectExpr(*self.schema)
 
     def start_from(self, rows: DataFrame, step: int = 0) -> None:
         """Make ``rows`` the first step of a new table. A table that exists is left as it is."""
@@ -92,7 +110,7 @@ class StoredTable:
         if not self._is_due(step):
             return
         self._write(rows, step, _CHANGES)
-        if self.keys and len(self._live_commits()) > self.compact_every:
+        if len(self._live_commits()) > self.compact_every:
             self._write(self.read(), step, _FULL)
 
     def _latest_rows(self, base: DataFrame, changes: DataFrame, may_repeat: bool) -> DataFrame:
@@ -119,16 +137,24 @@ class StoredTable:
         if self.keys:
             columns += [f"{step}L AS {_STEP}", REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"]
         folder = f"{step:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.selectExpr(*columns).write.format(self.file_format).save(child(self.path, folder))
+        typed = rows.selectExpr(*columns)
+        if self.clustered_by and kind == _FULL:
+            typed = typed.orderBy(self.clustered_by)
+        writer = typed.write
+        if self.dated_by:
+            by_month = typed.withColumn(_MONTH, month_of(self.dated_by)).hint("rebalance", _MONTH)
+            writer = by_month.write.partitionBy(_MONTH)
+        writer.format(self.file_format).save(child(self.path, folder))
         write_marker(self.spark, child(self.path, "_commits", folder))
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
-        schema = {**self.schema, _STEP: "bigint", REMOVED: "boolean"}
+        schema = {**self.schema, _STEP: "bigint", REMOVED: "boolean", _MONTH: "date"}
         if not commits:
             nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items()]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         folders = [child(self.path, commit.folder) for commit in commits]
-        return self.spark.read.format(self.file_format).schema(ddl(schema)).load(folders)
+        reader = self.spark.read.format(self.file_format).schema(ddl(schema))
+        return stacked(map(reader.load, folders)) if self.dated_by else reader.load(folders)
 
     def _commits(self) -> list[_Commit]:
         folders = list_names(self.spark, child(self.path, "_commits"))
@@ -139,3 +165,17 @@ class StoredTable:
         commits = [commit for commit in self._commits() if before is None or commit.step < before]
         start = max((index for index, commit in enumerate(commits) if commit.is_full), default=0)
         return commits[start:]
+
+
+def months_around(rows: DataFrame, moment: Column, days: int = 0) -> list[date]:
+    """The months that lie within ``days`` days, at most 28, of any row's ``moment``."""
+    reached = [month_of(F.date_add(F.to_date(moment), shift)) for shift in {-days, 0, days}]
+    return rows.select(F.explode(F.array(*reached)).alias("month")).agg(F.collect_set("month")).first()[0]
+
+
+def _among(keys: DataFrame, column: str) -> Column:
+    """A condition that all the keys meet, and that Parquet can hold against the statistics of its files."""
+    low, high, count = keys.agg(F.min(column), F.max(column), F.count(column)).first()
+    if count > _LISTED_KEYS:
+        return F.col(column).between(low, high)
+    return F.col(column).isin([row[column] for row in keys.dropna(subset=column).collect()])

@@ -3,9 +3,11 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from chairside.sources.folders import child
+from chairside.sources.folders import child, exists
 from chairside.sources.schemas import TABLES, ddl
+from chairside.sources.stored import StoredTable
 
 # Quotes are doubled, as spreadsheet programs expect, and padding is part of a value.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,8 +18,22 @@ def table_path(folder: str, name: str) -> str:
     return child(folder, f"{name}.parquet")
 
 
+def sale_line_store(spark: SparkSession, folder: str) -> StoredTable:
+    """The sale lines that merges keep in a folder, replaced ticket by ticket."""
+    path = child(folder, "sale_lines")
+    return StoredTable(spark, path, TABLES["raw_transactions"], ("transaction_id",), many_rows_per_key=True)
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` holds a written table of that name."""
+    return exists(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema. Merged sale lines stand in for a missing ``raw_transactions``."""
+    if name == "raw_transactions" and not has_table(spark, folder, name):
+        if (merged := sale_line_store(spark, folder)).next_step():
+            return merged.read()
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
 
 
@@ -43,7 +59,11 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> CsvOutput:
     """
     path = child(folder, f"{name}.csv")
     rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-    # With a null marker other than the empty string, only an unquoted empty field is read as null.
-    reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS, multiLine=True, nullValue="\0")
-    written = reader.csv(path)
+    written = read_csv(rows.sparkSession, path, rows.schema)
     return CsvOutput(path, written.count(), written)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_csv` wrote."""
+    # With a null marker other than the empty string, only an unquoted empty field is read as null.
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, nullValue="\0").csv(path)

@@ -4,69 +4,68 @@ Files are read and decoded on the executors, many side by side. A workbook canno
 has at most 1,048,576 rows, so one file never outgrows a task.
 """
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.session import partitions_for
+from chairside.session import checkpointed, ship_with_tasks
 from chairside.sources import xlsx
 from chairside.sources.folders import qualified
-from chairside.sources.schemas import TABLES, ddl
 from chairside.sources.task_files import open_location
 
+ship_with_tasks(__name__)
+
 EXTENSION = ".xlsx"
 LOCK_FILE_PREFIX = "~$"
 
 # The row number of the single row that stands for a file without any, be it unreadable or blank.
 NO_ROW = -1
 
-_GRID = "file_name string, row_no bigint, cells array<string>, readable boolean"
+# Takes a file's name and rows, and gives each row's number, the cells to keep and whether it is a data row.
+RowShaper = Callable[[str, Iterator[xlsx.SheetRow]], Iterator[tuple]]
+
+_GRID = "file_name string, row_no bigint, cells array<string>, readable boolean, is_data boolean"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ROWS_PER_BATCH = 10_000
+_FILES_PER_TASK = 64
+
 
-# The task code travels with the job, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(xlsx)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def list_workbooks(spark: SparkSession, folder: str, prefixes: tuple[str, ...] = ("",)) -> DataFrame:
+    """The ``file_name``, ``size`` and time ``modified`` of the workbooks whose names start with one of ``prefixes``.
+
+    No content is read. Unlike Spark's file source, this also finds empty files and names that look hidden.
+    """
+    list_files = partial(_list, qualified(spark, folder), prefixes)
+    return spark.range(0, 1, numPartitions=1).mapInArrow(list_files, "file_name string, size bigint, modified bigint")
 
 
 def read_workbooks(spark: SparkSession, folder: str, prefixes: tuple[str, ...] = ("",)) -> DataFrame:
-    """The grid of the workbooks in ``folder`` whose names start with one of ``prefixes``."""
-    found = spark.read.format("binaryFile").options(**_scan_options(prefixes)).load(folder)
-    return decode_workbooks(_by_name(found).unionByName(passed_over_files(spark, folder, prefixes)))
+    """The whole grid of the workbooks in ``folder`` whose names start with one of ``prefixes``."""
+    return decode_workbooks(list_workbooks(spark, folder, prefixes), folder, _as_they_are).drop("is_data")
 
 
 def watch_workbooks(spark: SparkSession, folder: str, prefixes: tuple[str, ...], files_per_batch: int) -> DataFrame:
-    """A stream of ``file_name`` and ``content`` of the workbooks that land in ``folder``."""
+    """A stream of the ``file_name`` of the workbooks that land in ``folder``."""
     source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     # By default Spark ignores a file that is a week older than the newest, as a copied old export would be.
     options = {**_scan_options(prefixes), "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _by_name(source.options(**options).load(folder))
-
+    return source.options(**options).load(folder).select(F.substring_index("path", "/", -1).alias("file_name"))
 
-def passed_over_files(spark: SparkSession, folder: str, prefixes: tuple[str, ...]) -> DataFrame:
-    """The files that Spark's file source skips without a word: empty ones, and names that look hidden."""
-    list_files = partial(_list_passed_over, qualified(spark, folder), prefixes)
-    return spark.range(0, 1, numPartitions=1).mapInArrow(list_files, ddl(TABLES["workbook_files"]))
 
+def decode_workbooks(files: DataFrame, folder: str, shape: RowShaper) -> DataFrame:
+    """The ``row_no``, ``cells``, ``readable`` and ``is_data`` of every row of each ``file_name`` in ``folder``.
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode ``file_name`` and ``content`` into ``file_name``, ``row_no``, ``cells`` and ``readable``.
-
-    Lock files and other extensions are left out. Every other file gives at least one row: a file that
+    Only the names are dealt out; each task fetches its own files. Every file gives at least one row: a file that
     cannot be decoded, or whose first sheet is blank, gives one with ``row_no`` -1 and null cells.
     """
-    name = F.col("file_name")
-    workbooks = files.where(name.endswith(EXTENSION) & ~name.startswith(LOCK_FILE_PREFIX))
-    # Decoding costs far more than moving the zipped bytes, so the files are first dealt out evenly.
-    dealt = workbooks.select("file_name", "content").repartition(partitions_for(files), "file_name")
-    return dealt.mapInArrow(_decode, _GRID)
+    spark, names = files.sparkSession, checkpointed(files.select("file_name"))
+    n_tasks = max(spark.sparkContext.defaultParallelism, names.count() // _FILES_PER_TASK)
+    return names.repartition(n_tasks).mapInArrow(partial(_decode, qualified(spark, folder), shape), _GRID)
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
@@ -88,52 +87,58 @@ def _scan_options(prefixes: tuple[str, ...]) -> dict[str, str]:
     }
 
 
-def _by_name(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-
-
 def _each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"], strict=True):
             yield name.as_py(), content.as_py()
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, content in _each_file(batches):
+def _list(location: str, prefixes: tuple[str, ...], batches: Iterator) -> Iterator[pa.RecordBatch]:
+    def is_wanted(name: str) -> bool:
+        return name.startswith(prefixes) and name.endswith(EXTENSION) and not name.startswith(LOCK_FILE_PREFIX)
+
+    file_system, path = open_location(location)
+    for _ in batches:
+        entries = file_system.get_file_info(fs.FileSelector(path))
+        found = (it for it in entries if it.is_file and is_wanted(it.base_name))
+        while chunk := list(islice(found, _ROWS_PER_BATCH)):
+            rows = [{"file_name": it.base_name, "size": it.size, "modified": it.mtime_ns or 0} for it in chunk]
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def _as_they_are(_: str, rows: Iterator[xlsx.SheetRow]) -> Iterator[tuple]:
+    return ((row_no, cells, False) for row_no, cells in rows)
+
+
+def _decode(location: str, shape: RowShaper, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, path = open_location(location)
+    for name in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
+        with file_system.open_input_file(f"{path}/{name}") as source:
+            content = source.read()
         # A file may turn out to be broken halfway, so none of its rows leave before its end is reached.
         try:
-            rows = xlsx.first_sheet_rows(content)
+            rows = shape(name, xlsx.first_sheet_rows(content))
             decoded = []
             while chunk := list(islice(rows, _ROWS_PER_BATCH)):
                 decoded.append(_grid_batch(name, chunk, readable=True))
         except xlsx.DECODING_ERRORS:
-            decoded = [_grid_batch(name, [(NO_ROW, None)], readable=False)]
-        yield from decoded or [_grid_batch(name, [(NO_ROW, None)], readable=True)]
+            decoded = [_grid_batch(name, [(NO_ROW, None, False)], readable=False)]
+        yield from decoded or [_grid_batch(name, [(NO_ROW, None, False)], readable=True)]
 
 
 def _grid_batch(name: str, rows: list[tuple], readable: bool) -> pa.RecordBatch:
-    row_numbers, cells = zip(*rows, strict=True)
+    row_numbers, cells, is_data = zip(*rows, strict=True)
     return pa.record_batch(
         {
             "file_name": pa.repeat(name, len(rows)),
             "row_no": pa.array(row_numbers, pa.int64()),
             "cells": pa.array(cells, pa.list_(pa.string())),
             "readable": pa.repeat(readable, len(rows)),
+            "is_data": pa.array(is_data, pa.bool_()),
         }
     )
 
 
-def _list_passed_over(location: str, prefixes: tuple[str, ...], batches: Iterator) -> Iterator[pa.RecordBatch]:
-    file_system, path = open_location(location)
-    for _ in batches:
-        for entry in file_system.get_file_info(fs.FileSelector(path)):
-            name = entry.base_name
-            wanted = entry.is_file and name.startswith(prefixes) and name.endswith(EXTENSION)
-            if wanted and (entry.size == 0 or name.startswith(("_", "."))):
-                with file_system.open_input_file(entry.path) as source:
-                    yield pa.record_batch({"file_name": [name], "content": [source.read()]})
-
-
 def _write_files(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, path = open_location(location)
     for name, content in _each_file(batches):

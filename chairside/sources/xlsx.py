@@ -11,6 +11,10 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+from chairside.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 SheetRow = tuple[int, list[str | None]]
 
 # What a cut-off, encrypted or foreign file makes the zip and XML readers raise.
@@ -18,6 +22,7 @@ DECODING_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
@@ -29,6 +34,7 @@ DECODING_ERRORS = (
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _MAX_COLUMNS = 16_384
+_MAX_ROWS = 1_048_576
 
 
 def first_sheet_rows(content: bytes) -> Iterator[SheetRow]:
@@ -58,6 +64,8 @@ class _Workbook:
         row_no = -1
         for row in self._stream(self._sheet_part, "row"):
             row_no = int(row.get("r", row_no + 2)) - 1
+            if not 0 <= row_no < _MAX_ROWS:
+                raise ValueError("a row number lies outside the sheet")
             values: dict[int, str] = {}
             column_no = -1
             for cell in row:

@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.analytics.attendance import MISSED_BOOKING_KEY, booking_times, missed_bookings, with_rebooking
+from chairside.analytics.attendance import (
+    MISSED_BOOKING_KEY,
+    REBOOKING_WINDOW_DAYS,
+    booking_times,
+    missed_bookings,
+    with_rebooking,
+)
 from chairside.functions.bookings import BOOKED, has_status
 from chairside.functions.measures import MONEY, or_zero
 from chairside.operators.joins import Lookup
@@ -14,7 +20,7 @@ from chairside.plans.merge_appointments import AppointmentStore
 from chairside.session import checkpointed
 from chairside.sources.folders import child
 from chairside.sources.schemas import TIMESTAMP
-from chairside.sources.stored import StoredTable
+from chairside.sources.stored import REMOVED, StoredTable, months_around
 from chairside.streaming.job import StreamJob
 
 _CALENDAR_KEY = {"stylist_id": "string", "start_date": "date"}
@@ -39,7 +45,8 @@ class CalendarStream(StreamJob):
         super().__init__(spark, folder)
         self.as_of = as_of
         self.appointments = AppointmentStore(spark, folder)
-        self.calendar = StoredTable(spark, child(folder, "calendar"), {**_CALENDAR_KEY, **_CALENDAR_FIGURES})
+        schema = {**_CALENDAR_KEY, **_CALENDAR_FIGURES}
+        self.calendar = StoredTable(spark, child(folder, "calendar"), schema, tuple(_CALENDAR_KEY))
 
     def start_from(self, appointments: DataFrame) -> None:
         """Set the state that the updates apply to, unless that has been done."""
@@ -50,7 +57,8 @@ class CalendarStream(StreamJob):
         winners = checkpointed(self.appointments.winners(batch, step))
         self.appointments.versions.apply(step, winners)
         moves = _entries(winners, 1).unionByName(_entries(winners.select("replaced.*"), -1))
-        self.calendar.replace(_per_day(self.calendar.read(before=step).unionByName(moves)), step)
+        touched = self.calendar.read(before=step, matching=moves.select(*_CALENDAR_KEY).distinct())
+        self.calendar.apply(step, _per_day(touched.unionByName(moves)).withColumn(REMOVED, F.col("bookings") == 0))
 
     def read(self) -> DataFrame:
         return self.calendar.read().where(F.col("start_date") >= F.lit(self.as_of))
@@ -60,13 +68,15 @@ class RebookingStream(StreamJob):
     """Every cancellation and no-show with the client's first booking in the two weeks after it, if any.
 
     Spark's own stream-to-stream join would need a watermark, and would pair all of a client's rows. Instead
-    both sides are stored, and each batch matches anew the clients that it brings a row of either side for.
+    both sides are stored by month. A batch reads the months within two weeks of its rows, matches its own clients
+    anew, and writes only the matches that are new or have moved earlier.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bookings = StoredTable(spark, child(folder, "bookings"), _BOOKING)
-        self.matches = StoredTable(spark, child(folder, "rebookings"), _MATCH, MISSED_BOOKING_KEY)
+        self.bookings = StoredTable(spark, child(folder, "bookings"), _BOOKING, dated_by="booked_at")
+        path = child(folder, "rebookings")
+        self.matches = StoredTable(spark, path, _MATCH, MISSED_BOOKING_KEY, dated_by="status_changed_date")
 
     @staticmethod
     def both_sides(cancellations: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -76,10 +86,15 @@ class RebookingStream(StreamJob):
     def process(self, batch: DataFrame, step: int) -> None:
         is_booking = F.col("booked_at").isNotNull()
         self.bookings.apply(step, batch.where(is_booking).distinct())
+        months = months_around(batch, F.coalesce("booked_at", "status_changed_date"), REBOOKING_WINDOW_DAYS)
         clients = Lookup.computed(batch.select("client_id").distinct(), "client_id")
-        earlier = clients.join(self.matches.read(before=step), "left_semi", spread_by=MISSED_BOOKING_KEY)
+        earlier = checkpointed(clients.join(self.matches.read(step, months=months), "left_semi", MISSED_BOOKING_KEY))
         missed = stacked([earlier, batch.where(~is_booking)]).select(*MISSED_BOOKING_KEY)
-        self.matches.apply(step, with_rebooking(missed, self.bookings.read()))
+        stored = earlier.select(*MISSED_BOOKING_KEY, F.struct("rebooked_at").alias("stored"))
+        matched = with_rebooking(missed, self.bookings.read(months=months))
+        is_unchanged = F.least("rebooked_at", "stored.rebooked_at").eqNullSafe(F.col("stored.rebooked_at"))
+        compared = matched.join(stored, list(MISSED_BOOKING_KEY), "left")
+        self.matches.apply(step, compared.where(F.col("stored").isNull() | ~is_unchanged))
 
     def read(self) -> DataFrame:
         return self.matches.read()
@@ -99,4 +114,4 @@ def _entries(appointments: DataFrame, sign: int) -> DataFrame:
 
 def _per_day(entries: DataFrame) -> DataFrame:
     sums = [or_zero(F.sum(figure)).alias(figure) for figure in _CALENDAR_FIGURES]
-    return entries.groupBy(*_CALENDAR_KEY).agg(*sums).where("bookings > 0")
+    return entries.groupBy(*_CALENDAR_KEY).agg(*sums)

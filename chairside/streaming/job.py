@@ -14,6 +14,7 @@ from chairside.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 REPLAY_FOLDER = "replayed"
+REPORT_SECONDS = 60
 
 
 class StreamJob(ABC):
@@ -36,6 +37,9 @@ class StreamJob(ABC):
         """The part of the work that Spark plans on the stream itself."""
         return source
 
+    def report(self) -> None:
+        """Write what the job has to say of itself. It is called once a minute while the stream runs, and at its end."""
+
     @abstractmethod
     def process(self, batch: DataFrame, step: int) -> None:
         """Apply one micro-batch to the stored tables. Steps count from 1, which leaves 0 for a starting state."""
@@ -57,9 +61,11 @@ class StreamJob(ABC):
         with _configured(self.spark, self.settings()):
             query = writer.start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(REPORT_SECONDS):
+                self.report()
         finally:
             query.stop()
+        self.report()
         return self.read()
 
 

@@ -5,39 +5,36 @@ from pyspark.sql import functions as F
 
 from chairside.functions.measures import MONEY, or_zero
 from chairside.functions.services import is_service
-from chairside.operators.joins import Lookup
 from chairside.operators.reshape import stacked
+from chairside.quality.loads import SAME_LINE, lines_per_load
 from chairside.sources.folders import child
-from chairside.sources.schemas import SALE_LINE, TABLES
-from chairside.sources.stored import StoredTable
+from chairside.sources.schemas import TABLES
+from chairside.sources.stored import StoredTable, months_around
 from chairside.streaming.job import StreamJob
 
 _FIGURES = {"n_lines": "bigint", "total_paid": MONEY, "tips": MONEY, "service_paid": MONEY}
-_LEDGER_ROW = {**TABLES["raw_transactions"], "checkout_day": "date", "line_hash": "bigint", "entry_no": "bigint"}
+_LEDGER_ROW = {**TABLES["raw_transactions"], "line_hash": "bigint", "copies": "bigint"}
 
 
 class DailyRevenueStream(StreamJob):
     """Takings per checkout day, counting each line's copies from the earliest load that has it.
 
-    Batches need not come in load order, so a line that was counted can turn out to be a repeat. Every arriving
-    row is therefore added at first. A ledger of all rows seen then shows the few lines that occur in several
-    loads, and the change in their number of repeats is taken off.
+    Batches need not come in load order, so a line that was counted can turn out to be a repeat. A ledger keeps
+    each line's copies per load, and a batch reads it only for the checkout months that it brings lines for.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = StoredTable(spark, child(folder, "ledger"), _LEDGER_ROW)
+        self.ledger = StoredTable(spark, child(folder, "ledger"), _LEDGER_ROW, dated_by="checkout_date")
         self.days = StoredTable(spark, child(folder, "daily_revenue"), {"checkout_day": "date", **_FIGURES})
 
     def process(self, batch: DataFrame, step: int) -> None:
-        keys = {"checkout_day": F.to_date("checkout_date"), "line_hash": F.xxhash64(*SALE_LINE)}
-        # The entry number means nothing. It tells exact copies apart, so that a join can spread them.
-        self.ledger.apply(step, batch.withColumns({**keys, "entry_no": F.monotonically_increasing_id()}))
+        self.ledger.apply(step, lines_per_load(batch))
         arrived = self.ledger.read_step(step)
-        one_row_per_day = F.broadcast(arrived.select("checkout_day").distinct())
-        known = self.ledger.read(before=step).join(one_row_per_day, "checkout_day", "left_semi")
+        months = months_around(batch, F.col("checkout_date"))
+        known = self.ledger.read(before=step, matching=arrived.select("line_hash"), months=months)
 
-        changes = _takings(stacked([arrived.withColumn("n_lines", F.lit(1)), _corrections(known, arrived)]))
+        changes = _takings(_count_changes(known, arrived))
         sums = [or_zero(F.sum(figure)).alias(figure) for figure in _FIGURES]
         self.days.replace(self.days.read(before=step).unionByName(changes).groupBy("checkout_day").agg(*sums), step)
 
@@ -45,23 +42,14 @@ class DailyRevenueStream(StreamJob):
         return self.days.read()
 
 
-def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The lines that have become repeats with this batch, with minus their number of copies as ``n_lines``."""
-    load, is_new = F.col("load_date"), F.col("is_new")
+def _count_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ledger rows that begin or cease to count with this batch, with plus or minus their copies as ``n_lines``."""
+    load, is_new, line = F.col("load_date"), F.col("is_new"), Window.partitionBy(*SAME_LINE)
     rows = stacked([known.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
-    # Only hashes are shuffled to find the suspects; whether lines are the same is then decided on all columns.
-    is_suspect = (F.min(load) < F.max(load)) & F.bool_or(is_new)
-    suspects = rows.groupBy("line_hash").agg(is_suspect.alias("is_suspect")).where("is_suspect").select("line_hash")
-    line = Window.partitionBy(*SALE_LINE)
-    was_counted = is_new | (load == F.min(F.when(~is_new, load)).over(line))
-    return (
-        Lookup.computed(suspects, "line_hash")
-        .join(rows, "left_semi", spread_by=["entry_no"])
-        .groupBy(*SALE_LINE, load, is_new)
-        .agg((-F.count("*")).alias("n_lines"))
-        .withColumn("became_repeat", was_counted & (load > F.min(load).over(line)))
-        .where("became_repeat")
-    )
+    counts_now = load == F.min(load).over(line)
+    counted_before = ~is_new & (load == F.min(F.when(~is_new, load)).over(line))
+    change = F.col("copies") * (counts_now.cast("int") - counted_before.cast("int"))
+    return rows.withColumn("n_lines", change).where("n_lines != 0")
 
 
 def _takings(lines: DataFrame) -> DataFrame:

@@ -75,7 +75,9 @@ class OutreachStream(StreamJob):
 
     def process(self, batch: DataFrame, step: int) -> None:
         touched = client_retention(upsert_visits(self.visits, batch, step), self.as_of)
-        self.outreach.apply(step, touched.select(*outreach_columns(), (~is_overdue(self.rule)).alias(REMOVED)))
+        judged = touched.select(*outreach_columns(), (~is_overdue(self.rule)).alias(REMOVED))
+        listed = self.outreach.read(before=step).selectExpr("client_id", "true AS was_listed")
+        self.outreach.apply(step, judged.join(listed, "client_id", "left").where(f"was_listed OR NOT {REMOVED}"))
 
     def read(self) -> DataFrame:
         return self.outreach.read()

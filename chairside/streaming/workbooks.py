@@ -9,16 +9,19 @@ from chairside.identity.pseudonyms import IdentityMap, extend_stored_map, identi
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import TRANSACTIONS
 from chairside.ingest.records import name_sightings, raw_table
+from chairside.ingest.reports import read_reports
 from chairside.plans.ingest import FILE_REPORT, rejected_files
 from chairside.session import cached, in_parallel
 from chairside.sources.folders import child
 from chairside.sources.schemas import SALE_LINE, TABLES
 from chairside.sources.stored import StoredTable
-from chairside.sources.tables import write_table
+from chairside.sources.tables import table_path, write_table
 from chairside.sources.warehouse import Warehouse
-from chairside.sources.workbooks import decode_workbooks, passed_over_files, watch_workbooks
+from chairside.sources.workbooks import list_workbooks, watch_workbooks
 from chairside.streaming.job import StreamJob
 
+REJECTED_FILES = "rejected_files"
+
 _PREFIXES = (TRANSACTIONS.file_prefix,)
 
 
@@ -31,22 +34,26 @@ class WorkbookStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._warehouse = Warehouse(folder)
+        self._warehouse, self._export_dir = Warehouse(folder), None
         self.identities = identity_store(spark, self._warehouse.identities)
         line_schema = {"file_name": "string", "row_no": "bigint", **SALE_LINE}
         self.lines = StoredTable(spark, child(self._warehouse.raw, "streamed_sale_lines"), line_schema)
         self.files = StoredTable(spark, child(self._warehouse.operations, FILE_REPORT), TABLES[FILE_REPORT])
 
     def watch(self, export_dir: str, files_per_batch: int, every: str | None = None) -> DataFrame:
-        """Load the workbooks in ``export_dir`` that are not loaded yet; write and return the rejected files."""
+        """Load the workbooks in ``export_dir`` that are not loaded yet, and return the rejected files."""
+        self._export_dir = export_dir
         self.run(watch_workbooks(self.spark, export_dir, _PREFIXES, files_per_batch), every)
+        return self.spark.read.parquet(table_path(self._warehouse.operations, REJECTED_FILES))
+
+    def report(self) -> None:
         # A file of no bytes never shows up in a batch, so the folder is asked for those.
-        empty = passed_over_files(self.spark, export_dir, _PREFIXES).select("file_name")
+        empty = list_workbooks(self.spark, self._export_dir, _PREFIXES).where("size = 0").select("file_name")
         rejected = rejected_files(self.files.read()).unionByName(empty.withColumn("reason", F.lit("unreadable")))
-        return write_table(rejected, self._warehouse.operations, "rejected_files")
+        write_table(rejected, self._warehouse.operations, REJECTED_FILES)
 
     def process(self, batch: DataFrame, step: int) -> None:
-        with cached(decode_workbooks(batch)) as grid:
+        with cached(read_reports(batch, self._export_dir, [TRANSACTIONS])) as grid:
             exports = Exports(grid, [TRANSACTIONS])
             report = partial(self.files.apply, step, exports.conformance())
             in_parallel(self.spark, {"files": report, "lines": partial(self._load, exports, step)})

@@ -126,6 +126,13 @@ def test_namesakes_are_told_apart_by_dates_and_stylist(spark):
     assert [row[3:] for row in result] == list(expected.values())
 
 
+def test_a_placeholder_is_not_split_into_people(spark):
+    customers = [{"client_id": "w", "customer_since": f"202{n}-01-01", "last_visit": f"2025-0{n}-01"} for n in (1, 2)]
+    visits = visits_of(spark, [sale("w", "2025-01-01")])
+    result = split_namesakes(visits, table(spark, "raw_customers", customers), ["w"])
+    assert tuples(result, "person_id", "evidence") == [("w", "placeholder")]
+
+
 def test_clients_merged_in_pairs_are_separated_again(spark, medium_data):
     pair = F.floor(F.substring_index("client_id", "_", -1).cast("int") / 2).cast("string")
     customers = read_table(spark, medium_data, "raw_customers").dropna(subset=["customer_since", "last_visit"])

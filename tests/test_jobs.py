@@ -62,7 +62,7 @@ def test_the_sample_workbooks_load_as_their_decoded_rows_are_defined_to(spark, m
     decoded = scan_workbooks(spark, medium_data).drop("readable").toArrow()
     files = run_sql(medium_data, sql_definition("conform_exports"), report_rows=decoded).to_pylist()
     for layout in LAYOUTS:
-        written = spark.read.parquet(str(tmp_path / "raw" / f"{layout.table}.parquet"))
+        written = spark.read.parquet(str(tmp_path / "raw" / f"{layout.table}.parquet")).drop("load_date")
         assert_matches_sql(written, f"ingest_{layout.kind}", medium_data, report_rows=decoded)
         verdicts = [file["accepted"] for file in files if file["kind"] == layout.kind]
         assert summary[layout.kind][1:4] == (verdicts.count(True), verdicts.count(False), written.count())

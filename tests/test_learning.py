@@ -16,7 +16,7 @@ from chairside.learning.returns import predict_returns
 from chairside.learning.segments import client_segments
 from chairside.learning.smoothing import holt_winters
 from chairside.learning.value import predict_client_value
-from chairside.marts.queries import visit_details
+from chairside.marts.visits import visit_details
 from chairside.marts.retention import client_retention
 from chairside.marts.visits import link_visits, visits_until
 from chairside.settings import AS_OF, HISTORY_START

@@ -1,5 +1,6 @@
 """Stored tables, CSV outputs and the shared work folder."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -71,6 +72,30 @@ def test_compaction_keeps_the_rows_and_shortens_the_read(spark, tmp_path, rows):
     assert tuples(stored.read(before=3)) == [("a", 2), ("k1", 1), ("k2", 2)]
 
 
+def test_appends_are_compacted_too(spark, tmp_path, rows):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, compact_every=2)
+    for step in (1, 2, 3):
+        stored.apply(step, rows(("a", step)))
+    assert all("-full-" in path for path in stored.read().inputFiles())
+    assert stored.read().count() == 3 and tuples(stored.read_step(3)) == [("a", 3)]
+
+
+def test_a_read_of_some_months_opens_no_other(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), {"day": "date"}, dated_by="day")
+    for step in (1, 2):
+        stored.apply(step, spark.sql(f"VALUES (DATE '2026-01-0{step}'), (DATE '2026-02-0{step}') AS days(day)"))
+    for january in tmp_path.glob("*/_month=2026-01-01/*.parquet"):
+        january.write_bytes(b"damaged on purpose")
+    assert tuples(stored.read(months=[date(2026, 2, 1)])) == [(date(2026, 2, 1),), (date(2026, 2, 2),)]
+
+
+def test_wanted_keys_reach_the_scan_of_a_clustered_table(spark, tmp_path, rows, capsys):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, ("key",), clustered_by="key")
+    stored.start_from(rows(("a", 1), ("b", 1), ("c", 1)))
+    stored.read(matching=spark.sql("SELECT 'b' AS key")).explain("formatted")
+    assert "EqualTo(key,b)" in capsys.readouterr().out
+
+
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = [None, "", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "Zoë", "#hash", "null"]
     written = spark.createDataFrame([(text, n) for n, text in enumerate(texts)], "`Their text ($)` string, n int")

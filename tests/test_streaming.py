@@ -140,6 +140,25 @@ def test_pseudonyms_hold_across_deliveries_and_stops(spark, tmp_path):
     assert "tamm" not in stored_text(tmp_path / "job" / "raw")
 
 
+def test_rejected_files_are_reported_while_the_stream_keeps_watching(spark, tmp_path):
+    class StopsOnceReported(WorkbookStream):
+        def report(self):
+            has_batch = self.lines.has_step(1) and self.files.has_step(1)
+            super().report()
+            if has_batch:
+                raise InterruptedError
+
+    inbox = write_workbooks(tmp_path / "inbox", {"TransactionList_x.xlsx": b"?", "TransactionList_y.xlsx": b""})
+    with mock.patch("chairside.streaming.job.REPORT_SECONDS", 1), pytest.raises(InterruptedError):
+        StopsOnceReported(spark, str(tmp_path)).watch(inbox, files_per_batch=5, every="1 second")
+    assert spark.read.parquet(str(tmp_path / "operations" / "rejected_files.parquet")).count() == 2
+
+
+def test_a_client_who_was_never_listed_leaves_no_removal(spark, tmp_path, deliver):
+    OutreachStream(spark, str(tmp_path), AS_OF).run(deliver([*regular("late", [30, 30], 99), sale("newcomer", AS_OF)]))
+    assert "newcomer" not in stored_text(tmp_path / f"outreach_{AS_OF}")
+
+
 def test_streamed_sample_workbooks_equal_a_batch_load_up_to_numbering(spark, medium_data):
     decoded = scan_workbooks(spark, medium_data).drop("readable").toArrow()
     statement = f"{sql_definition('ingest_transactions')} ORDER BY file_name, row_no"

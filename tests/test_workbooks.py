@@ -42,6 +42,7 @@ def test_broken_files_are_reported_and_others_are_skipped(spark, tmp_path):
         "empty.xlsx": b"",
         "text.xlsx": b"no workbook",
         "bad ending.xlsx": package('<row r="1"><c r="A1"><v>1</v></c></row><row'),
+        "far row.xlsx": package(f'<row r="{2**70}"><c><v>1</v></c></row>'),
         "lost string.xlsx": package('<row r="1"><c r="A1" t="s"><v>3</v></c></row>'),
     }
     skipped = {"~$good.xlsx": good, "good.XLSX": good, "notes.txt": b"", "blank.xlsx": workbook({})}
