@@ -6,17 +6,18 @@ The booking system sums by rules of its own, so its summaries are a cross-check
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.analytics.cohorts import returned_within
 from chairside.functions.bookings import CANCELLED, NO_SHOW, has_status
-from chairside.functions.dates import month_of, window_has_elapsed
+from chairside.functions.dates import days_between, month_of, window_has_elapsed
 from chairside.functions.measures import MONEY, money_total, or_zero, ratio
+from chairside.functions.services import is_service
 from chairside.ingest.conform import Exports
 from chairside.ingest.layouts import TRANSACTIONS, Content, Field, Layout
 from chairside.ingest.records import named_records
-from chairside.marts.visits import link_visits, roll_up_visits, service_lines, visits_until
+from chairside.marts.visits import visit_time
 from chairside.operators.reshape import stacked
 from chairside.settings import RETURN_WINDOW_DAYS
 
@@ -48,8 +49,8 @@ SUMMARY_LAYOUTS = (
 )
 FOOTER_LABEL = "Total"
 
-# A file name ends in the export date and the branch, which a copy number or a remark may follow.
-_BRANCH_IN_FILE_NAME = r"_\d{4}-\d\d-\d\d_([^ .]+)"
+# A file name ends in the export date and the branch, which a copy number may follow.
+_BRANCH_IN_FILE_NAME = r"(?s)_\d{4}-\d\d-\d\d_(.+?)(?: \(\d+\))?\.xlsx\z"
 
 
 def reconcile_services(lines: DataFrame, summaries: DataFrame, tolerance_percent: int = 1) -> DataFrame:
@@ -91,34 +92,49 @@ def reconcile_retention(grid: DataFrame, as_of: date, tolerance_percent: int = 5
     """Per branch, the retention, rebooking and new-versus-returning figures of its exports, with a verdict.
 
     ``computed`` comes from the branch's transaction exports and ``reported`` from its latest summary of that
-    kind. Sale lines do not show when a booking was made, so a visit counts as rebooked if the client came
-    again within 90 days. Overlapping exports do no harm, because a visit counts once however often it is sent.
+    kind that could be read. Overlapping exports do no harm, because a visit counts once however often it is sent.
+
+    Sale lines do not show when a booking was made. The computed ``rebook_rate`` is therefore only a stand-in, marked
+    ``is_proxy``: the share of visits followed by another within 90 days, among those whose 90 days have elapsed.
+
+    Where nothing is reported, the verdict is ``summary_rejected`` if a summary came but lacks a heading, and else
+    ``no_summary``. The other verdicts are ``match``, ``mismatch`` and ``summary_only``.
     """
     exports = Exports(grid, (TRANSACTIONS, *SUMMARY_LAYOUTS))
-    computed = _as_metrics(_computed_counts(exports, as_of), SUMMARY_LAYOUTS, "computed")
+    computed = _as_metrics(_computed_counts(exports, as_of), SUMMARY_LAYOUTS, "computed", judged="mature_visits")
     reported = stacked(_reported_metrics(exports, layout) for layout in SUMMARY_LAYOUTS)
-    return computed.join(reported, ["branch", "report", "metric"], "full").withColumns(
-        {"difference": F.col("computed") - F.col("reported"), "verdict": _verdict(tolerance_percent)}
+    refused = Exports(grid, SUMMARY_LAYOUTS).conformance().where(~F.col("accepted"))
+    rejections = refused.groupBy(_branch().alias("branch"), F.col("kind").alias("report")).count()
+    unreported = F.when(F.col("count") > 0, "summary_rejected").otherwise("no_summary")
+    both = computed.join(reported, ["branch", "report", "metric"], "full")
+    return both.join(rejections, ["branch", "report"], "left").select(
+        *both.columns,
+        (F.col("computed") - F.col("reported")).alias("difference"),
+        (F.col("metric") == "rebook_rate").alias("is_proxy"),
+        _verdict(tolerance_percent, unreported).alias("verdict"),
     )
 
 
 def _computed_counts(exports: Exports, as_of: date) -> DataFrame:
+    sales = named_records(exports, TRANSACTIONS).where(is_service(F.col("transaction_type")))
+    days = sales.select(_branch().alias("branch"), "client_id", F.to_date(visit_time()).alias("visit_date"))
+    visits = days.dropna().where(F.col("visit_date") <= F.lit(as_of)).distinct()
     # Each branch has a client list of its own, so the same name in two branches is two clients.
-    client_of_branch = F.concat(_branch(), F.lit(" "), F.col("client_id"))
-    sales = named_records(exports, TRANSACTIONS).withColumn("client_id", client_of_branch)
-    is_first = F.col("prev_visit").isNull()
-    is_mature_first = is_first & window_has_elapsed("visit_date", RETURN_WINDOW_DAYS, as_of)
-    return (
-        link_visits(visits_until(roll_up_visits(service_lines(sales)), as_of))
-        .groupBy(F.substring_index("client_id", " ", 1).alias("branch"))
-        .agg(
-            F.count("*").alias("visits"),
-            F.count_if(returned_within()).alias("rebooked"),
-            F.count_if(is_mature_first).alias("new_clients"),
-            F.count_if(is_mature_first & returned_within()).alias("retained"),
-            F.count_if(is_first).alias("new_visits"),
-            F.count_if(~is_first).alias("returning_visits"),
-        )
+    timeline = Window.partitionBy("branch", "client_id").orderBy("visit_date")
+    links = {
+        "is_first": F.row_number().over(timeline) == 1,
+        "days_to_next": days_between("visit_date", F.lead("visit_date").over(timeline)),
+    }
+    is_first, is_mature = F.col("is_first"), window_has_elapsed("visit_date", RETURN_WINDOW_DAYS, as_of)
+    branches = visits.withColumns(links).groupBy("branch")
+    return branches.agg(
+        F.count("*").alias("visits"),
+        F.count_if(is_mature).alias("mature_visits"),
+        F.count_if(is_mature & returned_within()).alias("rebooked"),
+        F.count_if(is_mature & is_first).alias("new_clients"),
+        F.count_if(is_mature & is_first & returned_within()).alias("retained"),
+        F.count_if(is_first).alias("new_visits"),
+        F.count_if(~is_first).alias("returning_visits"),
     )
 
 
@@ -126,13 +142,13 @@ def _reported_metrics(exports: Exports, layout: Layout) -> DataFrame:
     rows = named_records(exports, layout).where(~F.col("label").eqNullSafe(FOOTER_LABEL))
     files = rows.groupBy("file_name").agg(*[F.sum(count).alias(count) for count in _counts_of(layout)])
     latest = [F.max_by(count, "file_name").alias(count) for count in _counts_of(layout)]
-    return _as_metrics(files.groupBy(_branch().alias("branch")).agg(*latest), [layout], "reported")
+    return _as_metrics(files.groupBy(_branch().alias("branch")).agg(*latest), [layout], "reported", judged="visits")
 
 
-def _as_metrics(counts: DataFrame, layouts: Sequence[Layout], value: str) -> DataFrame:
-    """One row per branch, report and known figure: the report's two counts, and the rate that they give."""
+def _as_metrics(counts: DataFrame, layouts: Sequence[Layout], value: str, judged: str) -> DataFrame:
+    """One row per branch, report and known figure. ``judged`` counts the visits whose rebooking is known."""
     rates = {
-        "rebooking": {"rebook_rate": ratio("rebooked", "visits")},
+        "rebooking": {"rebook_rate": ratio("rebooked", judged)},
         "retention": {"retention_rate": ratio("retained", "new_clients")},
         "new_vs_returning": {"new_share": ratio("new_visits", F.col("new_visits") + F.col("returning_visits"))},
     }
@@ -140,6 +156,8 @@ def _as_metrics(counts: DataFrame, layouts: Sequence[Layout], value: str) -> Dat
         F.struct(F.lit(layout.kind).alias("report"), F.lit(name).alias("metric"), figure.cast("double").alias(value))
         for layout in layouts
         for name, figure in ({count: F.col(count) for count in _counts_of(layout)} | rates[layout.kind]).items()
+        # The two sides count rebookings over different visits, so only the rates can be compared.
+        if name != "rebooked"
     ]
     return counts.select("branch", F.inline(F.array(*metrics))).where(F.col(value).isNotNull())
 
@@ -152,10 +170,10 @@ def _branch() -> Column:
     return F.regexp_extract("file_name", _BRANCH_IN_FILE_NAME, 1)
 
 
-def _verdict(tolerance_percent: int) -> Column:
+def _verdict(tolerance_percent: int, unreported: Column | str = "lines_only") -> Column:
     computed, reported = F.col("computed"), F.col("reported")
     return (
-        F.when(reported.isNull(), "lines_only")
+        F.when(reported.isNull(), unreported)
         .when(computed.isNull(), "summary_only")
         .when(F.abs(computed - reported) * 100 <= F.abs(reported) * tolerance_percent, "match")
         .otherwise("mismatch")

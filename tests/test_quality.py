@@ -68,28 +68,30 @@ def test_summaries_are_held_against_the_exports_of_their_own_branch(spark):
         ticket("4", "Cy Dorn", 5),
     ]
     sheets = {
-        "TransactionList_2026-07-01_north.xlsx": report(TRANSACTIONS, north[:3]),
-        "TransactionList_2026-08-01_north.xlsx": report(TRANSACTIONS, [*north[1:], ticket("5", None, 5)]),
-        "TransactionList_2026-08-01_south.xlsx": report(TRANSACTIONS, [ticket("6", "Bo Tamm", 95)]),
-        "Rebooking_2026-07-01_north.xlsx": summary(rebooking, ("Chair 1", "3", "3")),
-        "Rebooking_2026-08-01_north (1).xlsx": summary(
+        "TransactionList_2026-07-01_North Park.xlsx": report(TRANSACTIONS, north[:3]),
+        "TransactionList_2026-08-01_North Park.xlsx": report(TRANSACTIONS, [*north[1:], ticket("5", None, 5)]),
+        "TransactionList_2026-08-01_North Hill St..xlsx": report(TRANSACTIONS, [ticket("6", "Bo Tamm", 95)]),
+        "Rebooking_2026-07-01_North Park.xlsx": summary(rebooking, ("Chair 1", "3", "3")),
+        "Rebooking_2026-08-01_North Park (1).xlsx": summary(
             rebooking, ("1", "3", "1"), ("2", "1", "n/a"), ("Total", "4", "1")
         ),
-        "Retention_2026-08-01_north.xlsx": summary(retention, ("Chair 1", "2", "2")),
+        "Retention_2026-08-01_North Park.xlsx": summary(retention, ("Chair 1", "2", "2")),
+        "NewVsReturning_2026-08-01_North Hill St..xlsx": {5: ["Chair", "Newcomers"], 6: ["1", "1"]},
         "NewVsReturning_2026-08-01_east.xlsx": summary(new_vs_returning, ("Chair 1", "1", "3")),
     }
     rows = reconcile_retention(table(spark, "report_rows", grid_rows(sheets)), AS_OF).collect()
     found = {(row.branch, row.metric): (row.computed, row.reported, row.verdict) for row in rows}
-    assert len(found) == len(rows) == 9 + 9 + 3
-    assert found["north", "visits"] == (4, 4, "match")
-    assert found["north", "rebook_rate"] == (0.25, 0.25, "match")
-    assert found["north", "new_clients"] == (2, 2, "match")
-    assert found["north", "retention_rate"] == (0.5, 1, "mismatch")
-    assert found["north", "new_share"] == (0.75, None, "lines_only")
-    assert found["south", "new_visits"] == (1, None, "lines_only")
+    assert len(found) == len(rows) == 8 + 8 + 3
+    assert found["North Park", "visits"] == (4, 4, "match")
+    assert found["North Park", "rebook_rate"] == (1 / 3, 0.25, "mismatch")
+    assert {row.metric for row in rows if row.is_proxy} == {"rebook_rate"}
+    assert found["North Park", "new_clients"] == (2, 2, "match")
+    assert found["North Park", "retention_rate"] == (0.5, 1, "mismatch")
+    assert found["North Park", "new_share"] == (0.75, None, "no_summary")
+    assert found["North Hill St.", "new_visits"] == (1, None, "summary_rejected")
     assert found["east", "new_share"] == (None, 0.25, "summary_only")
 
 
 def test_the_sample_rebooking_report_meets_its_branch(spark, medium_data):
     compared = reconcile_retention_summaries(spark, medium_data).where("verdict IN ('match', 'mismatch')")
-    assert {row.metric for row in compared.collect()} == {"visits", "rebooked", "rebook_rate"}
+    assert {row.metric for row in compared.collect()} == {"visits", "rebook_rate"}
