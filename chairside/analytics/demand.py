@@ -22,12 +22,7 @@ def utilization_heatmap(appointments: DataFrame, schedule: DataFrame) -> DataFra
     Available time is the stated hour times the number of such weekdays between the first and the last
     completed appointment. Double bookings add up, so utilization can exceed 1.
     """
-    worked = appointments.where(
-        has_status(COMPLETED)
-        & F.col("stylist_id").isNotNull()
-        & F.col("start_at").isNotNull()
-        & F.col("duration_min").between(1, _MINUTES_PER_DAY)
-    )
+    worked = _worked(appointments)
     weekdays_in_period = worked.agg(_weekday_counts(F.min("start_at"), F.max("start_at"))).scalar()
     occurrences = or_zero(F.try_element_at(weekdays_in_period, F.col("iso_weekday")))
     slots = schedule.groupBy(*_SLOT).agg(F.greatest(F.max("available_min"), F.lit(0)).alias("available_min"))
@@ -42,6 +37,33 @@ def utilization_heatmap(appointments: DataFrame, schedule: DataFrame) -> DataFra
     )
 
 
+def double_bookings(appointments: DataFrame) -> DataFrame:
+    """Each unbroken stretch of minutes in which a stylist had two or more completed appointments.
+
+    Starts and ends are counted per minute first, so a stylist's timeline is bounded by the calendar and no two
+    appointments are ever compared. ``excess_minutes`` is the booked time beyond one appointment at a time.
+    """
+    start = F.unix_date(F.to_date("start_at")).cast("bigint") * _MINUTES_PER_DAY
+    start += F.hour("start_at") * 60 + F.minute("start_at")
+    ends = F.stack(F.lit(2), start, F.lit(1), start + F.col("duration_min"), F.lit(-1)).alias("minute", "change")
+    counts = F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts")
+    changes = _worked(appointments).select("stylist_id", ends).groupBy("stylist_id", "minute").agg(*counts)
+
+    timeline, depth = Window.partitionBy("stylist_id").orderBy("minute"), F.col("depth")
+    spans = changes.withColumns({"depth": F.sum("change").over(timeline), "until": F.lead("minute").over(timeline)})
+    opens, length = depth - F.col("change") < 2, F.col("until") - F.col("minute")
+    doubled = spans.where(depth >= 2).withColumn("stretch", F.count_if(opens).over(timeline))
+    stretches = doubled.groupBy("stylist_id", "stretch").agg(
+        _minute_as_time(F.min("minute")).alias("overlap_start"),
+        _minute_as_time(F.max("until")).alias("overlap_end"),
+        F.sum(length).alias("overlap_minutes"),
+        F.sum(F.when(opens, depth).otherwise(F.col("starts"))).alias("appointments"),
+        F.max(depth).alias("peak"),
+        F.sum(length * (depth - 1)).alias("excess_minutes"),
+    )
+    return stretches.drop("stretch")
+
+
 def dead_zones(heatmap: DataFrame, below: float = 0.1, min_hours: int = 2) -> DataFrame:
     """The stretches of a stylist's week that could be cut from the schedule: consecutive, barely used hours.
 
@@ -150,3 +172,13 @@ def _weekday_counts(first: Column, last: Column) -> Column:
         weekdays, lambda weekday: F.floor((days_between(first, last) - F.pmod(weekday - iso_weekday(first), 7)) / 7) + 1
     )
     return F.map_from_arrays(weekdays, counts)
+
+
+def _worked(appointments: DataFrame) -> DataFrame:
+    """The completed appointments with a stylist, a start and a plausible length."""
+    plausible = has_status(COMPLETED) & F.col("duration_min").between(1, _MINUTES_PER_DAY)
+    return appointments.where(plausible & F.col("stylist_id").isNotNull() & F.col("start_at").isNotNull())
+
+
+def _minute_as_time(minute: Column) -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 MINUTE") * minute

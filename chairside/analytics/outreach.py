@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.bookings import is_upcoming
@@ -34,6 +34,12 @@ def value_at_risk(outreach: DataFrame) -> DataFrame:
     )
 
 
+def mondays(spark: SparkSession, first_week: date, last_week: date) -> DataFrame:
+    """One ``week_start`` for each week from one Monday to another."""
+    offsets = spark.range(0, (last_week - first_week).days + 1, 7, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first_week), F.col("id").cast("int")).alias("week_start"))
+
+
 def overdue_spells(visits: DataFrame, rule: OutreachRule = DEFAULT_RULE) -> DataFrame:
     """The runs of Mondays on which each client was on the outreach list, judged by earlier visits only.
 
@@ -55,6 +61,9 @@ def overdue_spells(visits: DataFrame, rule: OutreachRule = DEFAULT_RULE) -> Data
         week_of(F.date_add(first_day, 6)).alias("first_monday"),
         week_of(last_day).alias("last_monday"),
         "lifetime_revenue",
+        "typical_gap_days",
+        "days_to_next",
+        F.col("visit_date").alias("last_visit"),
     )
     return spells.where(F.col("first_monday") <= F.col("last_monday"))
 
@@ -85,9 +94,7 @@ def weekly_outreach_history(
     changes = linked.select(
         F.inline(F.array(_list_change("opens", 1, F.col("enters"), no), _list_change("closes", -1, no, F.col("exits"))))
     )
-    weeks = visits.sparkSession.range(0, (last_week - first_week).days + 1, 7, numPartitions=1).select(
-        F.date_add(F.lit(first_week), F.col("id").cast("int")).alias("week_start")
-    )
+    weeks = mondays(visits.sparkSession, first_week, last_week)
     weekly = (
         weeks.unionByName(changes, allowMissingColumns=True)
         .where(F.col("week_start") <= F.lit(last_week))

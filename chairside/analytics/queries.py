@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chairside.analytics import attendance, cohorts, conversion, demand, outreach, revenue, stylists
-from chairside.marts.queries import client_retention, service_lines, visit_details
+from chairside.analytics import attendance, cohorts, conversion, demand, lift, outreach, revenue, stylists
+from chairside.marts.queries import client_retention, service_lines
 from chairside.marts.retention import overdue_regulars
+from chairside.marts.visits import visit_details
 from chairside.settings import AS_OF, HISTORY_START
 from chairside.sources.tables import read_table, write_table
 from chairside.sources.warehouse import Warehouse
@@ -128,6 +129,17 @@ def outreach_recovery(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return outreach.outreach_recovery(contacts, visit_details(spark, data_dir), as_of)
 
 
+def outreach_lift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Week by week, the returns of contacted overdue regulars against those of equally overdue ones left alone."""
+    contacts = read_table(spark, data_dir, "outreach_contacts")
+    return lift.weekly_lift(visit_details(spark, data_dir), contacts, HISTORY_START, as_of)
+
+
+def overall_outreach_lift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The lift of outreach over all weeks together, as one row."""
+    return lift.total_lift(outreach_lift(spark, data_dir, as_of))
+
+
 def churn_rule_backtest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether the personal-cycle churn flag beats a flat inactivity cutoff, judged a year later."""
     return outreach.churn_rule_backtest(visit_details(spark, data_dir), as_of)
@@ -148,6 +160,11 @@ def utilization_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.utilization_heatmap(_appointments(spark, data_dir), read_table(spark, data_dir, "stylist_schedule"))
 
 
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a stylist had overlapping appointments, which inflate utilization."""
+    return demand.double_bookings(_appointments(spark, data_dir))
+
+
 def dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of two or more scheduled hours in each stylist's week that are barely booked."""
     return demand.dead_zones(utilization_heatmap(spark, data_dir))

@@ -12,6 +12,9 @@ from chairside.functions.values import constant
 SERVICE = "Services"
 ADD_ON = "Service Add-on"
 
+# The transaction type of money paid back.
+REFUND = "Refund"
+
 CategoryRules = Mapping[str, Sequence[str]]
 
 # Categories from the most to the least telling, with the lower-case words that mark an item as one.

@@ -1,4 +1,4 @@
-"""A forward as-of join: the first event of the same key at or after a moment."""
+"""As-of joins: the first event of the same key from a moment on, or the last one up to it."""
 
 from collections.abc import Sequence
 
@@ -47,26 +47,38 @@ def with_next_event(
 
     Keys and times must not be null. Pass distinct rows, so that copies do not pile up within a day.
     """
+    return _with_nearest_event(probes, events, key, probe_time, event_time, forward=True, strictly=strictly_after)
+
+
+def with_previous_event(probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str) -> DataFrame:
+    """As :func:`with_next_event`, for the latest event at or before each probe."""
+    return _with_nearest_event(probes, events, key, probe_time, event_time, forward=False, strictly=False)
+
+
+def _with_nearest_event(
+    probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str, forward: bool, strictly: bool
+) -> DataFrame:
+    nearest, toward_probe = (F.min, F.desc) if forward else (F.max, F.asc)
     probe_rows = probes.withColumns({_AT: F.col(probe_time), _IS_PROBE: F.lit(True)})
     event_rows = events.select(key, F.col(event_time).alias(_EVENT))
     as_event = {_AT: F.col(_EVENT), _IS_PROBE: F.lit(False)}
     timeline = stacked([probe_rows, event_rows.withColumns(as_event)]).withColumn(_DAY, F.to_date(_AT))
 
-    later_days = Window.partitionBy(key).orderBy(F.desc(_DAY)).rowsBetween(Window.unboundedPreceding, -1)
+    other_days = Window.partitionBy(key).orderBy(toward_probe(_DAY)).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         timeline.groupBy(key, _DAY)
-        .agg(F.min(_EVENT).alias("first_event"), F.bool_or(_IS_PROBE).alias("is_probed"))
-        .withColumn(_EVENT, F.min("first_event").over(later_days))
+        .agg(nearest(_EVENT).alias("nearest_event"), F.bool_or(_IS_PROBE).alias("is_probed"))
+        .withColumn(_EVENT, nearest("nearest_event").over(other_days))
         .where(F.col("is_probed") & F.col(_EVENT).isNotNull())
         .select(key, _DAY, _EVENT)
     )
 
-    # Walking backwards, a probe sees the events passed so far; at equal times the order decides which.
-    at_equal_times = F.desc(_IS_PROBE) if strictly_after else F.asc(_IS_PROBE)
-    passed = Window.partitionBy(_DAY, key).orderBy(F.desc(_AT), at_equal_times)
+    # Walking toward it, a probe sees the events passed so far; at equal times the order decides which.
+    at_equal_times = F.desc(_IS_PROBE) if strictly else F.asc(_IS_PROBE)
+    passed = Window.partitionBy(_DAY, key).orderBy(toward_probe(_AT), at_equal_times)
     return (
         stacked([timeline, carried.withColumns(as_event)])
-        .withColumn(event_time, F.min(_EVENT).over(passed.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn(event_time, nearest(_EVENT).over(passed.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .where(_IS_PROBE)
         .select(*probes.columns, event_time)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chairside.identity.pseudonyms import read_identity_map
 from chairside.marts.queries import service_lines
-from chairside.quality import integrity, loads, profiling, reconciliation
+from chairside.quality import billing, integrity, loads, profiling, reconciliation
 from chairside.quality.validation import Verdict, check_before_building
 from chairside.settings import AS_OF, SINGLE_SALON_BANDS, CheckBands
 from chairside.sources.tables import read_table
@@ -70,3 +70,13 @@ def reconcile_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_retention_summaries(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each exported branch's retention, rebooking and new-versus-returning figures against its summary reports."""
     return reconciliation.reconcile_retention(read_table(spark, data_dir, "report_rows"), as_of)
+
+
+def unbilled_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed appointments that were never rung up that day, each with the visit that may be its sale."""
+    return billing.unbilled_appointments(read_table(spark, data_dir, "appointments"), service_lines(spark, data_dir))
+
+
+def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund traced back to the sale and stylist that it most likely reverses."""
+    return billing.match_refunds(read_table(spark, data_dir, "raw_transactions"))

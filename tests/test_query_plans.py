@@ -41,6 +41,8 @@ def test_analyses_need_neither_python_nor_a_product_of_tables(as_if_large, plan,
         ("cohort_curves", 3),
         ("churn_rule_backtest", 3),
         ("weekly_outreach_history", 4),
+        ("double_bookings", 2),
+        ("load_deltas", 4),
     ],
 )
 def test_sale_lines_are_scanned_once_and_shuffled_sparingly(plan, name, shuffles):
