@@ -16,8 +16,11 @@ from chairside.identity.pseudonyms import read_identity_map
 from chairside.identity.queries import audit_name_collisions
 from chairside.plans import publish
 from chairside.plans.build import Marts, UnusableBuildError, build_marts, compute_marts, read_marts
+from chairside.plans.erasure import erase_clients
 from chairside.plans.findings import findings
 from chairside.plans.ingest import ingest_folder, profile_folder, rejected_files
+from chairside.plans.monthly import SalonStore
+from chairside.plans.owner_views import write_owner_views
 from chairside.plans.refresh import refresh
 from chairside.quality.queries import build_verdict
 from chairside.session import start_session
@@ -40,6 +43,8 @@ _FOLDERS = {
     "data_dir": "folder of raw tables, each at <name>.parquet",
     "inbox": "folder in which workbooks arrive, or that has a subfolder of arriving Parquet files per table",
     "output_dir": "folder for the outputs, which are sorted into subfolders",
+    "store_dir": "output folder that holds the whole history",
+    "successor_dir": "new folder for the store without the erased clients",
 }
 
 
@@ -118,6 +123,32 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if outcome.verdict.usable else FAILURE
 
 
+def _monthly(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Add fresh exports to the stored history, deduplicate, check, rebuild and publish; fail if a check does."""
+    store = SalonStore(spark, options.store_dir)
+    if options.history_dir:
+        store.start_from(options.history_dir, options.identity_dir)
+    updates = read_table(spark, options.updates_dir, "appointment_updates") if options.updates_dir else None
+    run = store.refresh(options.exports, options.load_date, options.as_of, updates, _bands(options))
+    for report in (run.rejected, run.loads, run.integrity):
+        _print(report)
+    print(run.verdict)
+    return 0 if run.verdict.usable else FAILURE
+
+
+def _owner(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the utilization and stylist views as CSV tabs for the owner alone."""
+    for output in write_owner_views(spark, options.data_dir, options.output_dir, options.as_of).values():
+        print(f"{output.path}\t{output.n_rows}")
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a successor to a store in which the named clients, or all data, no longer occur."""
+    names = None if options.everything else spark.read.text(options.names)
+    _print(erase_clients(spark, options.store_dir, options.successor_dir, names, options.as_of).orderBy("table_name"))
+    print(f"Switch to {options.successor_dir}, then destroy {options.store_dir}: it still holds the erased data.")
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current from arriving files, resuming where the last run stopped."""
     folder = child(options.output_dir, options.stream)
@@ -191,6 +222,16 @@ def _parser() -> argparse.ArgumentParser:
     add(_audit, "data_dir", shared=[named])
     _add_bands(add(_refresh, "exports", "output_dir", shared=[dated]), NON_EMPTY_BANDS)
 
+    monthly = add(_monthly, "exports", "store_dir", shared=[dated, named])
+    _add_bands(monthly, NON_EMPTY_BANDS)
+    monthly.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="date of this load (today)")
+    monthly.add_argument("--history-dir", help="raw tables from earlier loads that a new store starts from")
+    monthly.add_argument("--updates-dir", help="folder that holds appointment_updates.parquet")
+    add(_owner, "data_dir", "output_dir", shared=[dated])
+    request = add(_erase, "store_dir", "successor_dir", shared=[dated]).add_mutually_exclusive_group(required=True)
+    request.add_argument("--names", help="text file with one name per line")
+    request.add_argument("--everything", action="store_true")
+
     watch = add(_watch, shared=[dated])
     watch.add_argument("stream", choices=_STREAMS)
     _add_folders(watch, "inbox", "output_dir")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions.measures import money_sum
+from chairside.marts import star
 from chairside.marts.retention import by_value, client_retention, overdue_regulars, service_cycles
 from chairside.marts.visits import link_visits, roll_up_visits, service_lines, visit_categories
 from chairside.operators.reshape import stacked
@@ -97,6 +98,23 @@ def build_marts(
     return Build(marts, verdict)
 
 
+def build_star(spark: SparkSession, raw_dir: str, marts_dir: str) -> dict[str, DataFrame]:
+    """Write the four tables of the star model in place of earlier ones, and return them by name."""
+    names = ("raw_customers", "raw_transactions", "appointments")
+    customers, transactions, appointments = (read_table(spark, raw_dir, name) for name in names)
+    tables = {
+        "dim_clients": partial(star.dim_clients, customers, transactions, appointments),
+        "dim_stylists": partial(star.dim_stylists, transactions, appointments),
+        "fct_appointments": partial(star.fct_appointments, appointments, service_lines(transactions)),
+        "fct_revenue": partial(star.fct_revenue, transactions),
+    }
+
+    def write(name: str) -> DataFrame:
+        return write_table(tables[name](), marts_dir, name)
+
+    return in_parallel(spark, {name: partial(write, name) for name in tables})
+
+
 def read_marts(spark: SparkSession, marts_dir: str, as_of: date) -> Marts:
     """The stored tables, provided that they were built for ``as_of`` and passed their checks."""
     status = json.loads(read_marker(spark, child(marts_dir, STATUS_FILE)) or "{}")

@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.identity.pseudonyms import read_identity_map
-from chairside.ingest.queries import export_folder
+from chairside.ingest.layouts import CUSTOMERS
+from chairside.ingest.queries import unpacked_exports, waiting_exports
 from chairside.marts.queries import client_retention
 from chairside.marts.retention import overdue_regulars
-from chairside.plans import build, ingest, publish
+from chairside.plans import build, erasure, ingest, owner_views, publish
 from chairside.plans.findings import findings
 from chairside.plans.incremental import IncrementalMarts
 from chairside.plans.merge_appointments import AppointmentStore
 from chairside.plans.merge_sales import SalesStore
+from chairside.plans.monthly import SalonStore
 from chairside.plans.refresh import refresh
 from chairside.settings import AS_OF, NEXT_LOAD_DATE
 from chairside.sources.tables import read_table, table_path
@@ -21,12 +23,14 @@ from chairside.sources.warehouse import Warehouse
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the exported workbooks into four pseudonymized raw tables and an identity map; describe the tables."""
-    return ingest.ingest_folder(spark, export_folder(spark, data_dir), Warehouse.at(spark, output_dir).root).summary()
+    with unpacked_exports(spark, data_dir) as export_dir:
+        return ingest.ingest_folder(spark, export_dir, Warehouse.at(spark, output_dir).root).summary()
 
 
 def profile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's header, size and columns, without any data value."""
-    return ingest.profile_folder(spark, export_folder(spark, data_dir))
+    with unpacked_exports(spark, data_dir) as export_dir:
+        return ingest.profile_folder(spark, export_dir)
 
 
 def build_marts(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +90,7 @@ def merge_new_exports(
     store = SalesStore(spark, Warehouse.at(spark, output_dir).root)
     identity_map = read_identity_map(spark, identity_dir or data_dir)
     store.start_from(read_table(spark, data_dir, "raw_transactions"), identity_map)
-    store.merge(read_table(spark, data_dir, "report_rows"), load_date)
+    store.merge(waiting_exports(spark, data_dir), load_date)
     return store.lines.read()
 
 
@@ -105,3 +109,32 @@ def refresh_marts_incrementally(
     marts = IncrementalMarts(spark, Warehouse.at(spark, output_dir).marts)
     marts.catch_up(read_table(spark, data_dir, "raw_transactions"))
     return marts.retention(as_of)
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = NEXT_LOAD_DATE,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    identity_dir: str | None = None,
+) -> DataFrame:
+    """Add the waiting exports and booking changes to a stored copy of the history; check, rebuild and publish."""
+    store = SalonStore(spark, Warehouse.at(spark, output_dir).root)
+    store.start_from(data_dir, identity_dir)
+    updates = read_table(spark, data_dir, "appointment_updates")
+    return store.refresh(table_path(data_dir, "report_rows"), load_date, as_of, updates).summary()
+
+
+def export_owner_views(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Write the utilization and stylist views as owner-only CSV tabs, and return every figure written."""
+    folder = Warehouse.at(spark, output_dir).root
+    return owner_views.cells_of(owner_views.write_owner_views(spark, data_dir, folder, as_of))
+
+
+def erase_clients(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Write a copy of the tables without the clients whom the waiting customer exports name; count what went."""
+    names = waiting_exports(spark, data_dir).data_rows(CUSTOMERS).select("client_id")
+    return erasure.erase_clients(spark, data_dir, Warehouse.at(spark, output_dir).root, names, as_of)

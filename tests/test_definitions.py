@@ -12,25 +12,27 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, save_tables, settings
 
 QUERIES = all_queries()
 
-# Queries that SQL cannot state, because they decode files, estimate or learn. Each has tests of its own.
+# Queries without SQL, because they decode files, chain other jobs, estimate or learn. Each has tests of its own.
 WITHOUT_SQL = {
     "approx_active_clients",
     "approx_gap_quantiles",
     "approx_heavy_clients",
     "client_segments",
     "client_value_model",
+    "erase_clients",
     "holt_winters_forecast",
     "ingest_workbooks",
     "no_show_model",
     "outreach_by_future_value",
+    "overall_outreach_lift",
     "profile_exports",
     "reconcile_retention_summaries",
+    "refresh_warehouse",
     "return_model",
     "scan_workbooks",
     "split_merged_namesakes",
     "stream_workbook_ingest",
     "upcoming_no_show_risk",
-    "visit_details",
 }
 DEFINITIONS = {name: name for name in QUERIES if name not in WITHOUT_SQL} | {
     "dim_stylists": "stylist_activity",
@@ -70,7 +72,8 @@ def test_a_query_equals_its_definition(comparisons, name):
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_the_other_queries_cope_with_empty_tables(spark, tmp_path, name):
     no_data = save_tables(tmp_path, **dict.fromkeys(TABLES, []))
-    assert QUERIES[name](spark, no_data).count() == (4 if name == "ingest_workbooks" else 0)
+    fixed_rows = {"ingest_workbooks": 4, "erase_clients": 12, "overall_outreach_lift": 1, "refresh_warehouse": 23}
+    assert QUERIES[name](spark, no_data).count() == fixed_rows.get(name, 0)
 
 
 def test_an_unknown_definition_is_an_error():
