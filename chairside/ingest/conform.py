@@ -16,7 +16,6 @@ from chairside.functions.values import any_of, constant
 from chairside.ingest.headers import KEYWORD_SEARCH_ROWS, keyword_hits
 from chairside.ingest.layouts import LAYOUTS, Content, Layout
 from chairside.operators.joins import Lookup
-from chairside.session import checkpointed
 
 
 class Exports:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chairside.session import checkpointed, ship_with_tasks
 from chairside.sources import xlsx
-from chairside.sources.folders import qualified
+from chairside.sources.folders import exists, qualified
 from chairside.sources.task_files import open_location
 
 ship_with_tasks(__name__)
@@ -40,6 +40,8 @@ def list_workbooks(spark: SparkSession, folder: str, prefixes: tuple[str, ...] =
 
     No content is read. Unlike Spark's file source, this also finds empty files and names that look hidden.
     """
+    if not exists(spark, folder):
+        raise ValueError(f"Path does not exist: {folder}")
     list_files = partial(_list, qualified(spark, folder), prefixes)
     return spark.range(0, 1, numPartitions=1).mapInArrow(list_files, "file_name string, size bigint, modified bigint")
 

@@ -3,11 +3,14 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from chairside.ingest.layouts import TRANSACTIONS
 from chairside.quality.loads import deduplicate_exports, load_deltas
 from chairside.quality.queries import build_verdict, reconcile_retention_summaries
 from chairside.quality.reconciliation import SUMMARY_LAYOUTS, reconcile_retention, reconcile_services
 from chairside.settings import AS_OF, Band, CheckBands
+from chairside.sources.tables import read_table
 from tests.exports import grid_rows, report, ticket
 from tests.support import lines_of, regular, sale, save_tables, table, tuples
 
@@ -45,6 +48,18 @@ def test_copies_count_in_their_first_load_only(spark):
     ]
 
 
+def test_lines_without_a_load_date_are_refused(spark):
+    with pytest.raises(Exception, match="no load_date"):
+        deduplicate_exports(table(spark, "raw_transactions", [sale("a", AS_OF, load_date=None)])).collect()
+
+
+def test_deduplication_scans_the_lines_once(spark, small_data):
+    kept = deduplicate_exports(read_table(spark, small_data, "raw_transactions"))
+    kept.collect()
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
 def test_a_service_matches_up_to_one_percent(spark):
     lines = lines_of(
         spark, [sale("a", AS_OF, price, item=item) for item, price in (("A", 101), ("B", 101.01), ("C", None))]

@@ -11,8 +11,11 @@ PLAIN_ANALYSES = [name for name, query in QUERIES.items() if query.__module__.sp
 
 
 @pytest.fixture
-def plan(spark, small_data, capsys):
-    """The physical plan of a query by name."""
+def plan(spark, small_data, capsys, monkeypatch):
+    """The physical plans of a query by name: that of each checkpoint on its way, and then its own."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
 
     def explain(name: str) -> str:
         QUERIES[name](spark, small_data).explain("formatted")
@@ -50,6 +53,10 @@ def test_sale_lines_are_scanned_once_and_shuffled_sparingly(plan, name, shuffles
     assert (count("Scan parquet", explained), count("Exchange", explained)) == (1, shuffles)
 
 
+def test_the_integrity_rules_share_one_scan_of_the_sale_lines(plan):
+    assert len(re.findall("Location: .*raw_transactions", plan("integrity_checks"))) == 1
+
+
 def test_the_rollup_reads_only_the_rows_and_columns_that_a_query_uses(plan):
     explained = plan("visit_gaps")
     read = re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", explained).group(1))
