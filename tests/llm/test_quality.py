@@ -58,7 +58,7 @@ def test_scores_are_mean_log_ratios_of_the_two_multinomials(spark):
     documents = frame(spark, enumerate(texts))
     trusted_ids = frame(spark, [(n,) for n in [*range(8), 0, None, 999]], "doc_id bigint")
     raw, trusted = (Counter(b for text in chosen for b in buckets(text, 256)) for chosen in (texts, texts[:8]))
-    wanted = [math.log((trusted[b] + 2) / (raw[b] * trusted.total() / raw.total() + 2)) for b in range(256)]
+    wanted = [math.log((trusted[b] + 20) / (raw[b] * trusted.total() / raw.total() + 20)) for b in range(256)]
 
     ratios = fit_log_ratios(documents, trusted_ids, bucket_bits=8)
     assert tuples(ratios.table) == [(b, round(wanted[b] * UNITS_PER_NAT)) for b in sorted(raw)]
