@@ -3,7 +3,7 @@
 Each source's documents are permuted and laid end to end, epoch after epoch, until their words come nearest to the
 source's target. That stream is cut into blocks, which fixes the source's quota exactly. A tree of hypergeometric
 draws gives each shard a range of every source's blocks, and each shard then shuffles only its own documents.
-The plan is made on ids and sizes alone, with built-in functions.
+The plan is made on ids, hashes and sizes alone, with built-in functions.
 """
 
 import math
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.functions.values import constant
-from chairside.llm.expressions import words_of
+from chairside.llm.expressions import text_hash, words_of
 from chairside.llm.hypergeometric import deal_blocks
+from chairside.operators.joins import salted_join
 from chairside.operators.ordering import with_running_totals
 from chairside.session import checkpointed
 
@@ -28,6 +29,9 @@ Weights = Mapping[Source, float]
 # Sources are named collections, each with a weight of its own. A corpus with more is refused, never cut.
 MAX_SOURCES = 100_000
 
+# What tells documents apart even where ids are null or repeated.
+_IDENTITY = ("doc_id", "source", "text_hash")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -54,8 +58,9 @@ class MixPlan(NamedTuple):
     """Which document goes where.
 
     Attributes:
-        documents: ``doc_id``, ``source``, ``size``, and the ``source_size`` and ``target`` of its source.
-        draws: One row for each time that a document is taken: its ``doc_id``, ``source``, ``size``, ``epoch``,
+        documents: Every row's ``doc_id``, ``source``, ``text_hash`` and ``size``, and the ``source_size`` and
+            ``target`` of its source.
+        draws: One row for each time that a document is taken: its ``doc_id``, ``source``, ``text_hash``, ``epoch``,
             ``shard``, and a ``place`` to sort the shard by.
     """
 
@@ -87,44 +92,46 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> MixPlan:
     """Decide how often and into which shard each document is taken. The same input gives the same plan.
 
     A source's taken words miss its target by at most half a document. A null text has size 0, and null is a source
-    like any other. Rows that agree in ``doc_id`` and ``source``, nulls included, are one document of their summed
-    size and are taken together. Columns other than these and ``text`` are ignored.
+    like any other. Different texts are drawn apart even if their ids are null or equal. Rows that agree in ``doc_id``,
+    ``source`` and ``text`` are taken together, as one document of their summed size. Other columns are ignored.
     """
-    words = documents.select("doc_id", "source", F.size(words_of("text")).alias("size"))
-    sizes = checkpointed(words.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
+    size = F.size(words_of("text")).cast("bigint").alias("size")
+    sizes = checkpointed(documents.select("doc_id", "source", text_hash(), size))
     sources, total = _source_targets(sizes, recipe)
     described = sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     n_shards = max(recipe.min_shards, math.ceil(total / recipe.shard_words))
 
-    stream = _streams(described.drop("name", "source_size", "target"), recipe)
+    distinct = described.groupBy(*_IDENTITY, "source_no", "epochs", "remainder").agg(F.sum("size").alias("size"))
+    stream = _streams(distinct, recipe)
     quotas = stream.groupBy("source_no").agg((F.max("block") + 1).alias("blocks"))
-    place = F.xxhash64(F.lit(recipe.seed), "source_no", "doc_id", "epoch").alias("place")
+    place = F.xxhash64(F.lit(recipe.seed), "source_no", "lot", "epoch").alias("place")
     # The tree grows from one row, so Spark would take it for small and broadcast it.
     dealt = stream.join(deal_blocks(quotas, n_shards, recipe.seed).hint("shuffle_hash"), ["source_no", "block"])
     return MixPlan(
-        described.select("doc_id", "source", "size", "source_size", "target"),
-        dealt.select("doc_id", "source", "size", "epoch", "shard", place),
+        described.select(*_IDENTITY, "size", "source_size", "target"),
+        dealt.select(*_IDENTITY, "epoch", "shard", place),
         n_shards,
     )
 
 
 def mix_report(plan: MixPlan) -> DataFrame:
-    """Every document of the plan with the words ``taken`` from it, repeats counted."""
-    taken = plan.draws.groupBy(_key()).agg(F.sum("size").alias("taken"))
-    return plan.documents.select("*", _key()).join(taken, "key", "left").drop("key").fillna({"taken": 0})
+    """Every row of the plan's documents, repeated ones included, with the words ``taken`` from it in all epochs."""
+    epochs = plan.draws.groupBy(_key()).agg(F.count("*").alias("epochs"))
+    counted = salted_join(plan.documents.select("*", _key()), epochs, ["key"])
+    return counted.withColumn("taken", F.col("size") * F.zeroifnull("epochs")).drop("key", "text_hash", "epochs")
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows that :func:`plan_mix` takes, as often as it takes them: one shuffled partition per shard."""
     plan = plan_mix(documents, recipe)
-    rows = documents.select(_key(), F.struct("*").alias("row"))
+    rows = documents.select("doc_id", "source", text_hash(), F.struct("*").alias("row")).select(_key(), "row")
     drawn = rows.join(plan.draws.select(_key(), "shard", "place").hint("shuffle_hash"), "key")
     return drawn.repartitionById(plan.n_shards, "shard").sortWithinPartitions("place").select("row.*")
 
 
 def _key() -> Column:
     """Unlike bare columns, structs are equal also where their fields are null."""
-    return F.struct("doc_id", "source").alias("key")
+    return F.struct(*_IDENTITY).alias("key")
 
 
 def _source_targets(sizes: DataFrame, recipe: Recipe) -> tuple[DataFrame, Fraction]:
@@ -156,9 +163,9 @@ def _streams(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     The running totals are computed range by range, so a large source is spread over many tasks.
     """
-    permuted = documents.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "doc_id"))
+    permuted = documents.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "doc_id", "text_hash"))
     amounts = {"words": F.col("size"), "rank": F.lit(1)}
-    in_line = with_running_totals(permuted, ["lot", "doc_id"], amounts, group_by=["source_no"])
+    in_line = with_running_totals(permuted, ["lot", "doc_id", "text_hash"], amounts, group_by=["source_no"])
     in_last_epoch = F.col("words") - F.col("size") / 2 < F.col("remainder")
     copies = F.col("epochs") + in_last_epoch.cast("int")
     drawn = in_line.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))

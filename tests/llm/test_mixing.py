@@ -48,7 +48,7 @@ def test_every_block_goes_to_one_of_equally_full_shards(spark, n_shards):
 
 def test_the_mix_repeats_documents_as_planned_in_any_partitioning(spark, as_if_large):
     rows = [(n, "word " * (5 + n % 7), "hot" if n % 10 else None) for n in range(400)]
-    documents = with_clashing(frame(spark, rows, DOCUMENTS), "key row shard place size name")
+    documents = with_clashing(frame(spark, rows, DOCUMENTS), "key row shard place size name text_hash")
     recipe = Recipe({"hot": 3, None: 1}, block_documents=2, min_shards=4)
     mixed = mix_sources(documents, recipe)
     assert mixed.columns == documents.columns
@@ -68,13 +68,22 @@ def test_nulls_repeats_and_sources_without_words(spark):
     report = mix_report(plan_mix(frame(spark, rows, DOCUMENTS), Recipe(repeating_weights(1, 2, 3))))
     assert tuples(report, "doc_id", "size", "target", "taken") == [
         (None, 100_000, 99_990.0, 100_000),
-        (1, 4, 12.0, 12),
+        (1, 2, 12.0, 6),
+        (1, 2, 12.0, 6),
         (2, 0, 0.0, 0),
         (3, 1, 3.0, 3),
     ]
     assert mix_sources(frame(spark, [], DOCUMENTS), Recipe(repeating_weights(1))).count() == 0
 
 
+def test_texts_that_share_an_id_are_drawn_apart(spark):
+    rows = [(doc_id, f"text {n}", source) for doc_id, source in [(None, "a"), (7, "b")] for n in range(100)]
+    mixed = mix_sources(frame(spark, rows, DOCUMENTS), Recipe({"a": 1, "b": 3}, block_documents=1, min_shards=4))
+    drawn = mixed.select("source", F.spark_partition_id().alias("shard")).collect()
+    assert Counter(row.source for row in drawn) == {"a": 50, "b": 150}
+    assert Counter(row.shard for row in drawn) == dict.fromkeys(range(4), 50)
+
+
 def test_the_query_meets_every_target_without_python(spark, medium_data):
     result = source_mix(spark, medium_data)
     sizes = {row["doc_id"]: len(words(row["text"])) for row in sample_rows(medium_data, "documents")}
