@@ -9,7 +9,7 @@ digits, so case, punctuation and spacing cost nothing. Documents are searched wh
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from chairside.llm.batches import HASH_STEP, folded_words, positions_in, text_slices
 from chairside.llm.expressions import decodable
+from chairside.operators.joins import Lookup
+from chairside.operators.reshape import stacked
 from chairside.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -85,22 +87,34 @@ def substring_distance(pattern: Sequence[Hashable], text: Sequence[Hashable]) ->
 
 
 def _with_matches(documents: DataFrame, benchmark: DataFrame, error_percent: int, block_bytes: int) -> DataFrame:
-    """Each document as the struct ``row``, beside its ``matches``."""
+    """Each document as the struct ``row``, beside its ``matches``.
+
+    The first block is searched as the result is read. Each further one is searched beforehand and stores only its
+    matches, under the digest of their text, so the corpus is never written again.
+    """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be at least 0 and below 100")
     items = benchmark.select(F.col("item_id").cast("bigint"), decodable("text").alias("text")).distinct()
-    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / block_bytes)
-    searched = documents.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-    for block in range(n_blocks):
-        if block:
-            searched = checkpointed(searched)
+    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
+    rows, text = documents.select(F.struct("*").alias("row")), decodable("row.text")
+
+    def matches_in(block: int) -> Column:
         index = _PieceIndex(items.where(F.pmod(F.xxhash64("*"), n_blocks) == block).toArrow(), error_percent)
-        searched = searched.withColumn("matches", F.concat("matches", _search(index, decodable("row.text"))))
-    return searched
+        return _search(index, text)
+
+    matches = matches_in(0)
+    if n_blocks > 1:
+        rows = rows.withColumn("digest", F.unhex(F.sha2(text, 256)))
+        passes = (rows.select("digest", matches_in(block).alias("found")) for block in range(1, n_blocks))
+        found = stacked([checkpointed(searched.where(F.size("found") > 0).distinct()) for searched in passes])
+        by_text = found.groupBy("digest").agg(F.flatten(F.collect_list("found")).alias("found"))
+        rows = Lookup.computed(by_text, "digest").join(rows)
+        matches = F.concat(matches, F.coalesce("found", F.array()))
+    return rows.select("row", matches.alias("matches"))
 
 
 class _PieceIndex:
-    """A block of items as word numbers, and the hashes of their pieces in sorted order."""
+    """A block of items as word numbers, and the hash, owner and offset of each of their pieces."""
 
     def __init__(self, items: pa.Table, error_percent: int):
         words, item_of_word = folded_words(items["text"].combine_chunks())
@@ -117,40 +131,49 @@ class _PieceIndex:
             for start, stop in pairwise(np.arange(budget + 2) * size // (budget + 1))
             if size
         ]
-        owners, offsets, lengths = np.array(pieces, np.int64).reshape(-1, 3).T
+        self.owners, self.offsets, lengths = np.array(pieces, np.int64).reshape(-1, 3).T
         self.piece_lengths = set(lengths.tolist())
-        hashes = np.zeros(len(pieces), np.uint64)
+        self.hashes = np.zeros(len(pieces), np.uint64)
         for length, of_run in self._run_hashes(self.words):
-            hashes[lengths == length] = of_run[(self.bounds[owners] + offsets)[lengths == length]]
-        order = np.argsort(hashes)
-        self.hashes, self.owners, self.offsets = hashes[order], owners[order], offsets[order]
+            self.hashes[lengths == length] = of_run[(self.bounds[self.owners] + self.offsets)[lengths == length]]
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the distance and id of every item that it holds."""
         words, text_of_word = folded_words(texts)
         numbers = positions_in(self.vocabulary, words)
-        alignments = defaultdict(set)
-        for at, piece in self._hits(numbers):
-            alignments[text_of_word[at], self.owners[piece]].add(at - self.offsets[piece])
-
         text_bounds = np.searchsorted(text_of_word, np.arange(len(texts) + 1))
-        found = [[] for _ in range(len(texts))]
-        for (row, item), starts in alignments.items():
-            pattern, budget = self.words[self.bounds[item] : self.bounds[item + 1]].tolist(), self.budgets[item]
-            stretches = _stretches(sorted(starts), budget, len(pattern) + budget).clip(*text_bounds[row : row + 2])
-            distance = min(substring_distance(pattern, numbers[start:stop].tolist()) for start, stop in stretches)
-            if distance <= budget:
-                found[row].append((distance, self.item_ids[item]))
-        return pa.array(found, _ARROW_MATCHES)
-
-    def _hits(self, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each place at which a piece begins, with that piece. Equal pieces of several items are neighbours."""
+        found = [{} for _ in range(len(texts))]
+        for item, places, offsets in self._hits(numbers):
+            pattern, budget = self.words[self.bounds[item] : self.bounds[item + 1]], self.budgets[item]
+            rows, aligned = text_of_word[places], places - offsets
+            starts = np.maximum(aligned - budget, text_bounds[rows])
+            stops = np.minimum(aligned + len(pattern) + budget, text_bounds[rows + 1])
+            for start, stop in _with_enough_words(_merged(starts, stops), numbers, pattern, len(pattern) - budget):
+                distance = substring_distance(pattern.tolist(), numbers[start:stop].tolist())
+                closest = found[text_of_word[start]]
+                if distance <= closest.get(item, budget):
+                    closest[item] = distance
+        named = [[(distance, self.item_ids[item]) for item, distance in closest.items()] for closest in found]
+        return pa.array(named, _ARROW_MATCHES)
+
+    def _hits(self, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each item with the places at which one of its pieces begins, and that piece's offset in the item.
+
+        Places are kept once per distinct piece and handed out item by item, so a piece that many items share takes
+        no more memory than any other.
+        """
+        places_of: dict[int, list[np.ndarray]] = defaultdict(list)
         for _, of_run in self._run_hashes(numbers):
-            first_piece = positions_in(self.hashes, of_run)
-            places = np.flatnonzero(first_piece >= 0)
-            for at, stop in zip(places, np.searchsorted(self.hashes, of_run[places], "right"), strict=True):
-                for piece in range(first_piece[at], stop):
-                    yield at, piece
+            places = np.flatnonzero(positions_in(self.hashes, of_run) >= 0)
+            places = places[np.argsort(of_run[places])]
+            hashes, firsts = np.unique(of_run[places], return_index=True)
+            for piece_hash, alike in zip(hashes.tolist(), np.split(places, firsts)[1:], strict=True):
+                places_of[piece_hash].append(alike)
+        hit = np.flatnonzero(np.isin(self.hashes, np.fromiter(places_of, np.uint64)))
+        for item, pieces in groupby(hit, self.owners.__getitem__):
+            parts = [(alike, self.offsets[piece]) for piece in pieces for alike in places_of[int(self.hashes[piece])]]
+            places, offsets = zip(*parts, strict=True)
+            yield item, np.concatenate(places), np.repeat(offsets, [len(alike) for alike in places])
 
     def _run_hashes(self, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each length that pieces have, the hash of the run of words that begins at every place."""
@@ -170,12 +193,22 @@ def _search(index: _PieceIndex, text: Column) -> Column:
     return benchmark_matches(text)
 
 
-def _stretches(starts: list[int], before: int, after: int) -> np.ndarray:
-    """The surroundings of sorted places, merged so that no word is verified twice against one item."""
-    merged = []
-    for start in starts:
-        if merged and start - before <= merged[-1][1]:
-            merged[-1][1] = start + after
-        else:
-            merged.append([start - before, start + after])
-    return np.array(merged)
+def _merged(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A start and a stop per stretch, with overlapping ones joined so that no word is verified twice for one item."""
+    order = np.argsort(starts)
+    starts, reached = starts[order], np.maximum.accumulate(stops[order])
+    breaks = starts[1:] >= reached[:-1]
+    return np.column_stack([starts[np.append(True, breaks)], reached[np.append(breaks, True)]])
+
+
+def _with_enough_words(stretches: np.ndarray, numbers: np.ndarray, pattern: np.ndarray, needed: int) -> np.ndarray:
+    """The stretches that hold ``needed`` of the pattern's words in any order, without which none can match."""
+    stretches = stretches[stretches[:, 1] - stretches[:, 0] >= needed]
+    sizes = stretches[:, 1] - stretches[:, 0]
+    owners = np.repeat(np.arange(len(stretches)), sizes)
+    seen = numbers[np.arange(len(owners)) + (stretches[:, 1] - np.cumsum(sizes))[owners]]
+    wanted, times = np.unique(pattern, return_counts=True)
+    slots = np.searchsorted(wanted, seen) % len(wanted)
+    cells = (owners * len(wanted) + slots)[wanted[slots] == seen]
+    counts = np.bincount(cells, minlength=len(stretches) * len(wanted)).reshape(-1, len(wanted))
+    return stretches[np.minimum(counts, times).sum(axis=1) >= needed]

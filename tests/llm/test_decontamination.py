@@ -56,6 +56,24 @@ def test_disguised_items_odd_rows_and_very_long_texts(spark):
     assert kept.columns == documents.columns and tuples(kept, "doc_id", "text") == clean
 
 
+def test_an_instruction_that_all_items_share_is_no_leak(spark):
+    instruction = "Read the question below and answer it in one short sentence."
+    items = [(n, f"{instruction} {prose(n, 25)}") for n in range(500)]
+    texts = [f"{instruction} {prose(1000 + n, 25)}" for n in range(500)] + [f"{instruction} " * 500 + items[77][1]]
+    found = find_contamination(frame(spark, enumerate(texts)).coalesce(1), frame(spark, items, ITEMS))
+    assert tuples(found.where("contaminated")) == [(500, True, 1, 0, 77)]
+
+
+def test_a_benchmark_in_several_blocks_keeps_every_copy_and_odd_row(spark, as_if_large):
+    items = [(n, prose(n, 20)) for n in range(8)]
+    leaks = [(None, " ".join(text for _, text in items))] * 3
+    documents = with_clashing(frame(spark, [*leaks, *enumerate(ODD_TEXTS)]), "digest found row")
+    benchmark = frame(spark, items, ITEMS)
+    found = find_contamination(documents, benchmark, block_bytes=350)
+    assert tuples(found, "doc_id", "n_items") == [(None, 8)] * 3 + [(n, 0) for n in range(len(ODD_TEXTS))]
+    assert tuples(drop_contaminated(documents, benchmark, block_bytes=350), "doc_id", "text") == [*enumerate(ODD_TEXTS)]
+
+
 @pytest.mark.parametrize("items", [[], [(1, None)]])
 def test_an_empty_benchmark_or_corpus(spark, items):
     assert drop_contaminated(frame(spark, enumerate(ODD_TEXTS)), frame(spark, items, ITEMS)).count() == len(ODD_TEXTS)
