@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from chairside.functions.dates import month_of
 from chairside.operators.joins import Lookup
 from chairside.operators.reshape import stacked
-from chairside.sources.folders import child, list_names, write_marker
+from chairside.sources.folders import child, list_names, read_marker, write_marker
 from chairside.sources.schemas import Schema, ddl
 
 REMOVED = "_removed"
 _STEP, _MONTH = "_step", "_month"
 _FULL, _CHANGES = "full", "changes"
+_FILE_NAME = "_metadata.file_name"
+
+# The list, in a step's subfolder, of the earlier files that the step has written anew.
+_RETIRED = "_retired"
 
 # Up to this many wanted keys are named to the scan one by one; of more, it is told only their range.
 _LISTED_KEYS = 200
@@ -40,7 +44,8 @@ class StoredTable:
 
     Attributes:
         keys: A step's rows replace all earlier rows with the same non-null keys. Without keys, steps append.
-        many_rows_per_key: Whether the single key names a group of rows, such as a ticket, that may be huge.
+        many_rows_per_key: Whether the single key names a group of rows, such as a ticket, that may be huge. A step
+            then rewrites just the files that hold its keys, so that reading is a plain scan of the files in force.
         compact_every: After this many steps the table is written in full, which keeps reads cheap.
         dated_by: A time that never changes for a key. Files are partitioned by its month.
         clustered_by: A key column by which full copies are sorted, so that a read of some keys skips most files.
@@ -78,14 +83,12 @@ class StoredTable:
             wanted &= _among(matching, self.clustered_by)
 
         def load(commits: list[_Commit]) -> DataFrame:
-            rows = self._load(commits).where(wanted)
+            rows = (self._files_in_force(commits) if self.many_rows_per_key else self._load(commits)).where(wanted)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         commits = self._live_commits(before)
-        if not self.keys or len(commits) <= 1:
+        if not self.keys or self.many_rows_per_key or len(commits) <= 1:
             rows = load(commits)
-        elif self.many_rows_per_key:
-            rows = self._latest_groups(load(commits), load(commits[1:]))
         else:
             rows = self._latest_rows(load(commits[:1]), load(commits[1:]), may_repeat=len(commits) > 2)
         return rows.where(f"{REMOVED} IS NOT TRUE").selectExpr(*self.schema)
@@ -109,7 +112,10 @@ class StoredTable:
         """Append or upsert ``rows`` unless ``step`` is done. Rows flagged in column ``REMOVED`` delete their key."""
         if not self._is_due(step):
             return
-        self._write(rows, step, _CHANGES)
+        if self.many_rows_per_key and self._commits():
+            self._replace_groups(rows, step)
+        else:
+            self._write(rows, step, _CHANGES)
         if len(self._live_commits()) > self.compact_every:
             self._write(self.read(), step, _FULL)
 
@@ -121,10 +127,25 @@ class StoredTable:
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
         return changes.unionByName(unchanged)
 
-    def _latest_groups(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = changes.groupBy(*self.keys).agg(F.max(_STEP).alias("_latest"))
-        marked = Lookup.computed(latest, *self.keys).join(rows, spread_by=["_metadata.row_index"])
-        return marked.where(f"_latest IS NULL OR _latest = {_STEP}")
+    def _replace_groups(self, rows: DataFrame, step: int) -> None:
+        """Find the files that hold the step's keys from that column alone, and carry their other rows over."""
+        (key,) = self.keys
+        changed = Lookup.computed(rows.select(key).distinct(), key)
+        stored, spread_by = self._files_in_force(self._live_commits()), ["_metadata.row_index"]
+        suspects = stored.where(_among(changed.table, key)).select(key, F.col(_FILE_NAME).alias("_file"))
+        retired = changed.join(suspects, "left_semi", spread_by).agg(F.collect_set("_file")).first()[0]
+        if retired:
+            rewritten = stored.where(F.col(_FILE_NAME).isin(retired))
+            rows = stacked([rows, changed.join(rewritten, "left_anti", spread_by).select(*self.schema, REMOVED)])
+        self._write(rows, step, _CHANGES, retired)
+
+    def _files_in_force(self, commits: list[_Commit]) -> DataFrame:
+        """The rows of the commits without the files that later ones have retired, which are never opened."""
+        lists = [read_marker(self.spark, child(self.path, commit.folder, _RETIRED)) for commit in commits[1:]]
+        if None in lists:
+            raise ValueError(f"a step of {self.path} does not say which files it replaces")
+        rows, retired = self._load(commits), [name for listed in lists for name in listed.splitlines()]
+        return rows.where(~F.col(_FILE_NAME).isin(retired)) if retired else rows
 
     def _is_due(self, step: int) -> bool:
         steps = [commit.step for commit in self._commits()]
@@ -132,7 +153,7 @@ class StoredTable:
             raise ValueError(f"step {step} comes too late: {self.path} already has a later one")
         return step not in steps
 
-    def _write(self, rows: DataFrame, step: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, step: int, kind: str, retired: Sequence[str] | None = None) -> None:
         columns = [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.schema.items()]
         if self.keys:
             columns += [f"{step}L AS {_STEP}", REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"]
@@ -145,6 +166,8 @@ class StoredTable:
             by_month = typed.withColumn(_MONTH, month_of(self.dated_by)).hint("rebalance", _MONTH)
             writer = by_month.write.partitionBy(_MONTH)
         writer.format(self.file_format).save(child(self.path, folder))
+        if retired is not None:
+            write_marker(self.spark, child(self.path, folder, _RETIRED), "\n".join(retired))
         write_marker(self.spark, child(self.path, "_commits", folder))
 
     def _load(self, commits: list[_Commit]) -> DataFrame:

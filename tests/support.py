@@ -145,10 +145,10 @@ def settings(spark: SparkSession, options: Mapping[str, str]):
 def stopped_at(table_name: str, step: int | None = None):
     """Expect a block to be cut short after writing a stored table's files, just before it commits them."""
 
-    def write_unless_due(spark: SparkSession, location: str) -> None:
+    def write_unless_due(spark: SparkSession, location: str, text: str = "") -> None:
         if f"/{table_name}/_commits/{'' if step is None else f'{step:010d}'}" in location:
             raise RuntimeError("stopped on purpose")
-        write_marker(spark, location)
+        write_marker(spark, location, text)
 
     with mock.patch("chairside.sources.stored.write_marker", write_unless_due):
         with pytest.raises(Exception, match="stopped on purpose"):

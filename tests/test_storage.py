@@ -8,7 +8,7 @@ import pytest
 from chairside.session import SHARED_FOLDER_SETTING, shared_folder
 from chairside.sources.stored import REMOVED, StoredTable
 from chairside.sources.tables import write_csv
-from tests.support import csv_rows, stopped_at, tuples
+from tests.support import AS_IF_LARGE, csv_rows, settings, stopped_at, tuples
 
 SCHEMA = {"key": "string", "value": "bigint"}
 
@@ -63,6 +63,26 @@ def test_a_group_of_rows_is_replaced_as_a_whole(spark, tmp_path, rows):
     assert tuples(stored.read()) == [(None, 7), (None, 7), ("a", 3), ("a", 3), ("a", 3), ("b", 1)]
 
 
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_replacing_groups_rewrites_only_their_files_and_reading_joins_nothing(spark, tmp_path, rows, options, capsys):
+    stored = StoredTable(spark, str(tmp_path / "table"), SCHEMA, ("key",), many_rows_per_key=True)
+    with settings(spark, options):
+        stored.start_from(rows(("a", 1), ("a", 1), ("b", 1), (None, 1)).coalesce(1))
+        stored.apply(1, rows(("c", 2), ("d", 2)).coalesce(1))
+        with stopped_at("table"):
+            stored.apply(2, rows(("c", 9)))
+        stored.apply(2, rows(("a", 3)))
+        (written,) = tmp_path.glob("table/_commits/0000000002-*")
+        carried = spark.read.parquet(str(tmp_path / "table" / written.name))
+        assert tuples(carried, *SCHEMA) == [(None, 1), ("a", 3), ("b", 1)]
+        for retired in tmp_path.glob("table/*-full-*/*.parquet"):
+            retired.write_bytes(b"damaged on purpose")
+        stored.apply(3, rows(("b", None), ("d", 4), ("d", 4)))
+        assert tuples(stored.read()) == [(None, 1), ("a", 3), ("c", 2), ("d", 4), ("d", 4)]
+        stored.read().explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_compaction_keeps_the_rows_and_shortens_the_read(spark, tmp_path, rows):
     stored = StoredTable(spark, str(tmp_path), SCHEMA, ("key",), compact_every=2)
     for step in (1, 2, 3):
