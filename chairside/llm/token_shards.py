@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.llm.batches import cuts, row_slices
-from chairside.llm.expressions import decodable
+from chairside.llm.expressions import decodable, text_hash
 from chairside.llm.seekable import SeekableReader, SeekableWriter
 from chairside.llm.tokenizing import Encoder, Encoding
 from chairside.session import checkpointed, ship_with_tasks
@@ -39,12 +39,14 @@ _READ_AHEAD_BYTES = 1 << 20
 def in_id_order(documents: DataFrame, shard_documents: int = 40_000) -> DataFrame:
     """Documents sorted by ``doc_id``, nulls last, in partitions of at most about ``shard_documents`` rows.
 
-    Rows that share an id are ordered by their text. Partitions come in whole waves of one per core.
+    Rows that share an id are ordered by the hash of their text, so even an id that most rows have is spread over
+    shards. Repeated rows are cut apart by where they were read. Partitions come in whole waves of one per core.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
     n_shards = cores * (documents.count() // (cores * shard_documents) + 1)
-    by_id = F.asc_nulls_last("doc_id")
-    return documents.select("doc_id", "text").repartitionByRange(n_shards, by_id).sortWithinPartitions(by_id, "text")
+    keyed = documents.select("doc_id", "text", text_hash(), F.spark_partition_id().alias("origin"))
+    order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
+    return keyed.repartitionByRange(n_shards, *order).sortWithinPartitions(*order).select("doc_id", "text")
 
 
 def write_token_shards(documents: DataFrame, folder: str, encoding: Encoding) -> None:

@@ -3,14 +3,17 @@
 import io
 import os
 import zlib
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chairside.llm import tokenizing
@@ -30,6 +33,10 @@ def plain_ids(encoding, texts):
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, encoding.end_id] for text in texts]
 
 
+def signed_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), "big", signed=True)
+
+
 def seekable_file():
     writer = SeekableWriter(target := io.BytesIO())
     for content in CONTENTS:
@@ -83,7 +90,8 @@ def test_a_tokenizer_that_encodes_spaces_is_not_applied_word_by_word():
 
 @pytest.mark.parametrize("encoding", [ENCODING, Encoding("byte_bpe_50k.json", end_id=70_000)])
 def test_odd_rows_come_back_in_order(spark, tmp_path, encoding):
-    rows = [*enumerate(ODD_TEXTS), (20, "a tie"), (20, "a tie"), (20, "b tie"), (21, prose(1, 30_000)), (None, "last")]
+    ties = [(20, text) for text in sorted(["a tie", "a tie", "b tie"], key=signed_hash)]
+    rows = [*enumerate(ODD_TEXTS), *ties, (21, prose(1, 30_000)), (None, "last")]
     documents = with_clashing(frame(spark, rows[::-1]), "start ids shard file frame")
     write_token_shards(in_id_order(documents), str(tmp_path), encoding)
     ids = plain_ids(encoding, [text for _, text in rows])
@@ -92,6 +100,14 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, encoding):
     assert [tuple(row) for row in read_token_shards(spark, str(tmp_path)).orderBy("start").collect()] == wanted
 
 
+@pytest.mark.parametrize("text", ["'the same'", "concat('text ', id)"])
+def test_an_id_that_most_rows_have_fills_no_single_shard(spark, text):
+    documents = spark.range(4_000, numPartitions=40).selectExpr("if(id % 4 = 0, id, NULL) AS doc_id", f"{text} AS text")
+    placed = in_id_order(documents, shard_documents=500).select("doc_id", F.spark_partition_id()).collect()
+    assert [doc_id for doc_id, _ in placed] == [*range(0, 4_000, 4), *[None] * 3_000]
+    assert max(Counter(shard for _, shard in placed).values()) < 800
+
+
 def test_only_the_wanted_frames_of_indexed_files_are_read(spark, tmp_path):
     texts = [prose(n) for n in range(5)]
     write_token_shards(frame(spark, enumerate(texts)).coalesce(1), str(tmp_path), ENCODING)
