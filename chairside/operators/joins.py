@@ -97,4 +97,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return limit > 0 and (table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= limit
+    # A row takes eight bytes per column and eight more, so a count rules out a large table without encoding it.
+    if limit <= 0 or table.count() * 8 * (len(table.columns) + 1) > limit:
+        return False
+    return (table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= limit
