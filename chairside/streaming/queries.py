@@ -4,6 +4,7 @@ Without an ``output_dir`` the job works in a fresh shared work folder; with one,
 """
 
 import math
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chairside.ingest.layouts import TRANSACTIONS
 from chairside.session import partitions_for
 from chairside.settings import AS_OF
-from chairside.sources.folders import child, work_folder
+from chairside.sources.folders import child, scratch_folder, work_folder
 from chairside.sources.tables import read_table
 from chairside.sources.workbooks import unpack_files
 from chairside.streaming.bookings import CalendarStream, RebookingStream
@@ -22,11 +23,16 @@ from chairside.streaming.workbooks import WorkbookStream
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The sale lines of the transaction workbooks, each file loaded once as it lands, with stable pseudonyms."""
+    """The sale lines of the transaction workbooks, each file loaded once as it lands, with stable pseudonyms.
+
+    The unpacked workbooks hold personal data. They stay only in an ``output_dir``, where a resumed job needs them.
+    """
     job = WorkbookStream(spark, output_dir or work_folder(spark, "stream"))
-    files = read_table(spark, data_dir, "workbook_files")
-    files_per_batch = math.ceil(files.where(TRANSACTIONS.matches_file()).count() / REPLAY_BATCHES)
-    job.watch(unpack_files(files, child(job.folder, REPLAY_FOLDER, "workbook_files")), max(1, files_per_batch))
+    files = read_table(spark, data_dir, "workbook_files").where(TRANSACTIONS.matches_file())
+    files_per_batch = max(1, math.ceil(files.count() / REPLAY_BATCHES))
+    lasting = nullcontext(child(job.folder, REPLAY_FOLDER, "workbook_files"))
+    with lasting if output_dir else scratch_folder(spark, "exports") as inbox:
+        job.watch(unpack_files(files, inbox), files_per_batch)
     return job.read()
 
 
