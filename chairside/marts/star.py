@@ -82,7 +82,7 @@ def with_tenure(bookings: DataFrame, lines: DataFrame, start: str, spread_by: Se
 
 def fct_appointments(appointments: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per appointment, with its lead time, whether the stylist was asked for, and the client's tenure."""
-    return with_tenure(appointments, lines, "start_at", ["appointment_id"]).select(
+    facts = appointments.select(
         "appointment_id",
         "client_id",
         "stylist_id",
@@ -93,8 +93,8 @@ def fct_appointments(appointments: DataFrame, lines: DataFrame) -> DataFrame:
         F.to_date("start_at").alias("start_date"),
         lead_days().alias("lead_days"),
         was_requested().alias("was_requested"),
-        "tenure",
     )
+    return with_tenure(facts, lines, "start_date", ["appointment_id"]).select(*facts.columns, "tenure")
 
 
 def fct_revenue(transactions: DataFrame) -> DataFrame:

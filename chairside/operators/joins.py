@@ -2,10 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chairside.operators.reshape import stacked
+from chairside.operators.sieve import Sieve
 from chairside.session import SHUFFLE_WIDTH_SETTING, checkpointed
 
 # A key is hot if it holds this share of the rows. Milder skew is left to adaptive execution.
@@ -40,6 +43,18 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, how)
         return salted_join(rows, self.table, [self.key], how, spread_by, hot)
 
+    def sparse_join(self, rows: DataFrame, how: str = "left", spread_by: Sequence[str] = ()) -> DataFrame:
+        """As :meth:`join`, but rows that surely have no match are not shuffled. Both keys must be of one type."""
+        if self.is_small:
+            return self.join(rows, how)
+        candidates, unmatched = self._sieve.split(rows)
+        joined = self.join(candidates, how, spread_by)
+        return stacked([joined, unmatched]) if how in ("left", "left_anti") else joined
+
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve.computed(self.table.select(self.key))
+
 
 def salted_join(
     rows: DataFrame,

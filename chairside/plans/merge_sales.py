@@ -25,9 +25,10 @@ from chairside.sources.warehouse import Warehouse
 def latest_ticket_lines(lines: DataFrame) -> DataFrame:
     """Of each ticket, the lines from the file whose name sorts last, which is its latest export."""
     ticketed = lines.where(F.col("transaction_id").isNotNull())
-    latest = ticketed.groupBy("transaction_id").agg(F.max("file_name").alias("latest_file"))
-    matched = Lookup.computed(latest, "transaction_id").join(ticketed, "inner", spread_by=["file_name", "row_no"])
-    return matched.where(F.col("file_name") == F.col("latest_file")).select(*lines.columns)
+    files = F.min("file_name").alias("first_file"), F.max("file_name").alias("latest_file")
+    resent = ticketed.groupBy("transaction_id").agg(*files).where("first_file < latest_file").drop("first_file")
+    matched = Lookup.computed(resent, "transaction_id").sparse_join(ticketed, spread_by=["file_name", "row_no"])
+    return matched.where(F.col("file_name") == F.coalesce("latest_file", "file_name")).select(*lines.columns)
 
 
 class SalesStore:

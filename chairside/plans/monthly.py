@@ -21,6 +21,7 @@ from chairside.ingest.layouts import CANCELLATIONS, CUSTOMERS, SERVICES, Layout
 from chairside.ingest.records import raw_table
 from chairside.ingest.reports import REPORT_PREFIXES, read_reports
 from chairside.operators.reshape import stacked
+from chairside.operators.sieve import Sieve
 from chairside.plans.build import build_marts, build_star
 from chairside.plans.ingest import FILE_REPORT, INGESTED_MARKER, rejected_files
 from chairside.plans.merge_appointments import AppointmentStore
@@ -28,7 +29,7 @@ from chairside.plans.merge_sales import SalesStore
 from chairside.plans.publish import named_outreach, write_call_list, write_dashboard
 from chairside.plans.refresh import is_decoded
 from chairside.quality.integrity import integrity_checks
-from chairside.quality.loads import deduplicate_exports, load_deltas
+from chairside.quality.loads import deduplicate_exports, load_deltas, repeated_lines
 from chairside.quality.validation import Verdict
 from chairside.session import cached, in_parallel
 from chairside.settings import NON_EMPTY_BANDS, CheckBands
@@ -106,15 +107,16 @@ class SalonStore:
         self._copy_in(warehouse.raw)
         files = self._merge(exports, load_date, appointment_updates)
         identity_map, merged = self.sales.identities.read(), self.sales.lines.read()
-        raw = self._write_raw_tables(merged)
+        repeated = repeated_lines(merged)
+        raw = self._write_raw_tables(merged, repeated)
 
         def check_integrity() -> DataFrame:
-            return write_table(integrity_checks(*raw, identity_map), warehouse.operations, "integrity_checks")
+            return write_table(integrity_checks(*raw, identity_map, repeated), warehouse.operations, "integrity_checks")
 
         stages = {
             "build": partial(build_marts, spark, warehouse.raw, warehouse.marts, as_of, bands),
             "star": partial(build_star, spark, warehouse.raw, warehouse.marts),
-            "loads": partial(write_table, load_deltas(merged), warehouse.operations, "load_deltas"),
+            "loads": partial(write_table, load_deltas(merged, repeated), warehouse.operations, "load_deltas"),
             "integrity": check_integrity,
         }
         build, star, loads, integrity = in_parallel(spark, stages).values()
@@ -160,10 +162,10 @@ class SalonStore:
                 steps["appointments"] = partial(self.appointments.merge, appointment_updates)
             return in_parallel(self.spark, steps)[FILE_REPORT]
 
-    def _write_raw_tables(self, merged_lines: DataFrame) -> list[DataFrame]:
+    def _write_raw_tables(self, merged_lines: DataFrame, repeated: Sieve) -> list[DataFrame]:
         """The current sale lines without resent ones, the three other reports and the appointments, as plain tables."""
         tables = {
-            "raw_transactions": partial(deduplicate_exports, merged_lines),
+            "raw_transactions": partial(deduplicate_exports, merged_lines, repeated),
             **{layout.table: store.read for layout, store in self.reports.items()},
             "appointments": self.appointments.read,
         }

@@ -9,6 +9,8 @@ from chairside.functions.bookings import BOOKED, CANCELLED, COMPLETED, NO_SHOW
 from chairside.functions.measures import or_zero
 from chairside.identity.pseudonyms import STYLIST
 from chairside.operators.reshape import stacked
+from chairside.operators.sieve import Sieve
+from chairside.quality.loads import split_lines
 from chairside.session import checkpointed
 from chairside.sources.schemas import SALE_LINE
 
@@ -42,11 +44,18 @@ def integrity_checks(
     services: DataFrame,
     appointments: DataFrame,
     identity_map: DataFrame,
+    repeated: Sieve | None = None,
 ) -> DataFrame:
-    """The standing integrity rules of the loaded tables, one row per rule."""
+    """The standing integrity rules of the loaded tables, one row per rule.
+
+    Args:
+        repeated: The ``repeated_lines`` of ``transactions``. Without them, one scan compares all lines whole.
+    """
     stylists = identity_map.where(F.col("entity") == STYLIST).withColumnRenamed("pseudo_id", "stylist_id")
-    # The three rules on sale lines share one scan of them.
-    lines = transactions.groupBy(*SALE_LINE).count().groupBy("client_id", "stylist_id")
+    # The three rules on sale lines share one summary of them.
+    suspects, single = split_lines(transactions, repeated)
+    counted = stacked([suspects.groupBy(*SALE_LINE).count(), single.select(*SALE_LINE, F.lit(1).alias("count"))])
+    lines = counted.groupBy("client_id", "stylist_id")
     sales = checkpointed(lines.agg(F.sum("count").alias("n_rows"), F.sum(F.col("count") - 1).alias("n_repeats")))
     rules = {
         "duplicate_lines": sales.agg(or_zero(F.sum("n_repeats")).alias("violations")),

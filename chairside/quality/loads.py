@@ -3,42 +3,71 @@
 Lines have no id, so two rows are the same line if they agree in every column but ``load_date``. Equal
 lines within one load are real, such as an add-on rung up twice; equal lines in a later load are repeats.
 
-Lines are read once and their copies counted before any shuffle, so a line that occurs millions of times travels
-as one row per load.
+Most lines occur once. Given the sieve of :func:`repeated_lines`, only those that may not are shuffled and compared
+whole. Their copies are counted before that, so a line that occurs millions of times travels as one row per load.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.dates import month_of
 from chairside.functions.measures import ratio
-from chairside.operators.reshape import repeat_rows
+from chairside.operators.reshape import repeat_rows, stacked
+from chairside.operators.sieve import Sieve
 from chairside.sources.schemas import SALE_LINE
 
 # The hash comes first because it sorts fast; whole lines are still compared.
 SAME_LINE = ("line_hash", *SALE_LINE)
 
 
+def hashed_lines(transactions: DataFrame) -> DataFrame:
+    """Every line with its ``line_hash`` and ``load_date``. A null load date is an error."""
+    load_date = F.coalesce("load_date", F.raise_error("a sale line has no load_date, so its repeats cannot be told"))
+    return transactions.select(_line_hash().alias("line_hash"), *SALE_LINE, load_date.alias("load_date"))
+
+
 def lines_per_load(transactions: DataFrame) -> DataFrame:
     """One row per line and ``load_date``, with its ``line_hash`` and ``copies``. A null load date is an error."""
-    load_date = F.coalesce("load_date", F.raise_error("a sale line has no load_date, so its repeats cannot be told"))
-    keys = F.xxhash64(*SALE_LINE).alias("line_hash"), *SALE_LINE, load_date.alias("load_date")
-    return transactions.groupBy(*keys).agg(F.count("*").alias("copies"))
+    return hashed_lines(transactions).groupBy(*SAME_LINE, "load_date").agg(F.count("*").alias("copies"))
+
+
+def repeated_lines(transactions: DataFrame) -> Sieve:
+    """A sieve for the lines that occur more than once, in one load or several. It also serves any subset of them."""
+    counted = hashed_lines(transactions).groupBy("line_hash").agg(F.count("load_date").alias("copies"))
+    return Sieve.computed(counted.where("copies > 1").select("line_hash"))
+
 
+def split_lines(transactions: DataFrame, repeated: Sieve | None) -> tuple[DataFrame, DataFrame]:
+    """The lines that may occur more than once, which without a sieve are all, and those that surely do not."""
+    if repeated is None:
+        return transactions, transactions.where(F.lit(False))
+    suspects, single = repeated.split(transactions.withColumn("line_hash", _line_hash()))
+    return suspects.drop("line_hash"), single.drop("line_hash")
 
-def deduplicate_exports(transactions: DataFrame) -> DataFrame:
-    """Keep all copies of a line from the first load that brought it, and none from later loads."""
-    first_sent = _mark_resent(transactions).where(~F.col("is_resent"))
-    return repeat_rows(first_sent.select(*SALE_LINE, "load_date", "copies"), "copies")
 
+def deduplicate_exports(transactions: DataFrame, repeated: Sieve | None = None) -> DataFrame:
+    """Keep all copies of a line from the first load that brought it, and none from later loads.
 
-def load_deltas(transactions: DataFrame) -> DataFrame:
+    Args:
+        repeated: The :func:`repeated_lines` of ``transactions``. Without them, one scan compares all lines whole.
+    """
+    suspects, single = split_lines(transactions, repeated)
+    first_sent = _mark_resent(suspects).where(~F.col("is_resent"))
+    kept = repeat_rows(first_sent.select(*SALE_LINE, "load_date", "copies"), "copies")
+    return stacked([single.select(*kept.columns), kept])
+
+
+def load_deltas(transactions: DataFrame, repeated: Sieve | None = None) -> DataFrame:
     """Each load's size against the load before it, with its late and its resent lines.
 
     A load is meant to bring the previous month, so a line checked out before that month is late.
+
+    Args:
+        repeated: The :func:`repeated_lines` of ``transactions``. Without them, one scan compares all lines whole.
     """
     is_late, copies = F.to_date("checkout_date") < F.add_months(month_of("load_date"), -1), F.col("copies")
-    lines = _mark_resent(transactions)
+    suspects, single = split_lines(transactions, repeated)
+    lines = stacked([_mark_resent(suspects), single.withColumns({"copies": F.lit(1), "is_resent": F.lit(False)})])
     loads = lines.groupBy("load_date").agg(
         F.sum(copies).alias("n_rows"),
         F.sum(F.when(is_late, copies).otherwise(0)).alias("late_rows"),
@@ -51,6 +80,10 @@ def load_deltas(transactions: DataFrame) -> DataFrame:
     return compared.select("load_date", "n_rows", "row_change", "relative_change", "late_rows", "resent_rows")
 
 
+def _line_hash() -> Column:
+    return F.xxhash64(*SALE_LINE)
+
+
 def _mark_resent(transactions: DataFrame) -> DataFrame:
     first_load = F.min("load_date").over(Window.partitionBy(*SAME_LINE))
     return lines_per_load(transactions).withColumn("is_resent", F.col("load_date") > first_load)

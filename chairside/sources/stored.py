@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from chairside.functions.dates import month_of
 from chairside.operators.joins import Lookup
 from chairside.operators.reshape import stacked
+from chairside.operators.sieve import Sieve
 from chairside.sources.folders import child, list_names, read_marker, write_marker
 from chairside.sources.schemas import Schema, ddl
 
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 REMOVED = "_removed"
 _STEP, _MONTH = "_step", "_month"
 _FULL, _CHANGES = "full", "changes"
@@ -48,7 +51,7 @@ class StoredTable:
             then rewrites just the files that hold its keys, so that reading is a plain scan of the files in force.
         compact_every: After this many steps the table is written in full, which keeps reads cheap.
         dated_by: A time that never changes for a key. Files are partitioned by its month.
-        clustered_by: A key column by which full copies are sorted, so that a read of some keys skips most files.
+        clustered_by: A key column by which each file of a full copy is sorted, so a read of some keys skips most pages.
     """
 
     spark: SparkSession
@@ -90,7 +93,10 @@ class StoredTable:
         if not self.keys or self.many_rows_per_key or len(commits) <= 1:
             rows = load(commits)
         else:
-            rows = self._latest_rows(load(commits[:1]), load(commits[1:]), may_repeat=len(commits) > 2)
+            base, changes, untouched = load(commits[:1]), load(commits[1:]), []
+            if matching is None:
+                base, *untouched = Sieve.of(changes.select(*self.keys)).split(base)
+            rows = stacked([self._latest_rows(base, changes, may_repeat=len(commits) > 2), *untouched])
         return rows.where(f"{REMOVED} IS NOT TRUE").selectExpr(*self.schema)
 
     def read_step(self, step: int) -> DataFrame:
@@ -130,13 +136,13 @@ class StoredTable:
     def _replace_groups(self, rows: DataFrame, step: int) -> None:
         """Find the files that hold the step's keys from that column alone, and carry their other rows over."""
         (key,) = self.keys
-        changed = Lookup.computed(rows.select(key).distinct(), key)
-        stored, spread_by = self._files_in_force(self._live_commits()), ["_metadata.row_index"]
-        suspects = stored.where(_among(changed.table, key)).select(key, F.col(_FILE_NAME).alias("_file"))
-        retired = changed.join(suspects, "left_semi", spread_by).agg(F.collect_set("_file")).first()[0]
+        changed = Lookup.computed(rows.select(F.col(key).cast(self.schema[key])).distinct(), key)
+        stored, position = self._files_in_force(self._live_commits()), F.col("_metadata.row_index").alias("_row")
+        suspects = stored.where(_among(changed.table, key)).select(key, F.col(_FILE_NAME).alias("_file"), position)
+        retired = changed.sparse_join(suspects, "left_semi", ["_row"]).agg(F.collect_set("_file")).first()[0]
         if retired:
-            rewritten = stored.where(F.col(_FILE_NAME).isin(retired))
-            rows = stacked([rows, changed.join(rewritten, "left_anti", spread_by).select(*self.schema, REMOVED)])
+            rewritten = stored.where(F.col(_FILE_NAME).isin(retired)).select(*self.schema, REMOVED, position)
+            rows = stacked([rows, changed.sparse_join(rewritten, "left_anti", ["_row"]).drop("_row")])
         self._write(rows, step, _CHANGES, retired)
 
     def _files_in_force(self, commits: list[_Commit]) -> DataFrame:
@@ -160,12 +166,13 @@ class StoredTable:
         folder = f"{step:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         typed = rows.selectExpr(*columns)
         if self.clustered_by and kind == _FULL:
-            typed = typed.orderBy(self.clustered_by)
+            typed = typed.sortWithinPartitions(self.clustered_by)
         writer = typed.write
         if self.dated_by:
             by_month = typed.withColumn(_MONTH, month_of(self.dated_by)).hint("rebalance", _MONTH)
             writer = by_month.write.partitionBy(_MONTH)
-        writer.format(self.file_format).save(child(self.path, folder))
+        options = PARQUET_OPTIONS if self.file_format == "parquet" else {}
+        writer.format(self.file_format).options(**options).save(child(self.path, folder))
         if retired is not None:
             write_marker(self.spark, child(self.path, folder, _RETIRED), "\n".join(retired))
         write_marker(self.spark, child(self.path, "_commits", folder))

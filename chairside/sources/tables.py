@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from chairside.sources.folders import child, exists
 from chairside.sources.schemas import TABLES, ddl
-from chairside.sources.stored import StoredTable
+from chairside.sources.stored import PARQUET_OPTIONS, StoredTable
 
 # Quotes are doubled, as spreadsheet programs expect, and padding is part of a value.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table in place of any earlier one of that name, and return it as written."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,8 +2,9 @@
 
 import csv
 import math
+import random
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -76,6 +77,12 @@ def regular(client: str, gaps: Iterable[int], away: int, **columns) -> list[dict
     return [sale(client, day, **columns) for day in days]
 
 
+def long_sales(count: int, **columns) -> list[dict]:
+    """One line per ticket, with an item of random letters, made up for the test so that it cannot be compressed."""
+    items = [random.Random(n).randbytes(4000).hex() for n in range(count)]
+    return [sale("a", "2026-01-15", transaction_id=f"T{n}", item=item, **columns) for n, item in enumerate(items)]
+
+
 def days_ago(days: int) -> date:
     return AS_OF - timedelta(days=days)
 
@@ -155,6 +162,21 @@ def stopped_at(table_name: str, step: int | None = None):
             yield
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The shuffle outputs that a local session holds, with their sizes."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+def shuffled_since(spark: SparkSession, earlier: Mapping[Path, int]) -> int:
+    """The bytes of the shuffle outputs that are not among the ``earlier`` :func:`shuffle_files`."""
+    return sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+
+
 def stored_text(folder: Path | str) -> str:
     """Everything in the Parquet, CSV and JSON files under a folder, in lower case, to search for leaks."""
     files = [path for path in Path(folder).rglob("part-*") if path.is_file()]
