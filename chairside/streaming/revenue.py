@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from chairside.functions.measures import MONEY, or_zero
 from chairside.functions.services import is_service
 from chairside.operators.reshape import stacked
-from chairside.quality.loads import SAME_LINE, lines_per_load
+from chairside.operators.sieve import Sieve
+from chairside.quality.loads import SAME_LINE, hashed_lines
 from chairside.sources.folders import child
 from chairside.sources.schemas import TABLES
 from chairside.sources.stored import StoredTable, months_around
@@ -20,7 +21,8 @@ class DailyRevenueStream(StreamJob):
     """Takings per checkout day, counting each line's copies from the earliest load that has it.
 
     Batches need not come in load order, so a line that was counted can turn out to be a repeat. A ledger keeps
-    each line's copies per load, and a batch reads it only for the checkout months that it brings lines for.
+    every line with its load, and a batch reads it only for the checkout months that it brings lines for.
+    A line whose hash is in one load alone simply counts; only the others are compared whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,12 +31,16 @@ class DailyRevenueStream(StreamJob):
         self.days = StoredTable(spark, child(folder, "daily_revenue"), {"checkout_day": "date", **_FIGURES})
 
     def process(self, batch: DataFrame, step: int) -> None:
-        self.ledger.apply(step, lines_per_load(batch))
+        self.ledger.apply(step, hashed_lines(batch).withColumn("copies", F.lit(1)))
         arrived = self.ledger.read_step(step)
         months = months_around(batch, F.col("checkout_date"))
-        known = self.ledger.read(before=step, matching=arrived.select("line_hash"), months=months)
+        alike = self.ledger.read(before=step, matching=arrived.select("line_hash").distinct(), months=months)
+        resent = _in_several_loads(stacked([alike, arrived]))
+        known, _ = resent.split(self.ledger.read(before=step, months=months))
+        suspects, first_sent = resent.split(arrived)
 
-        changes = _takings(_count_changes(known, arrived))
+        counted = first_sent.withColumnRenamed("copies", "n_lines")
+        changes = _takings(stacked([counted, _count_changes(known, suspects)]))
         sums = [or_zero(F.sum(figure)).alias(figure) for figure in _FIGURES]
         self.days.replace(self.days.read(before=step).unionByName(changes).groupBy("checkout_day").agg(*sums), step)
 
@@ -42,10 +48,17 @@ class DailyRevenueStream(StreamJob):
         return self.days.read()
 
 
+def _in_several_loads(lines: DataFrame) -> Sieve:
+    """A sieve for the lines that came with more than one load. Only hashes and load dates are shuffled for it."""
+    loads = lines.groupBy("line_hash").agg((F.min("load_date") < F.max("load_date")).alias("is_resent"))
+    return Sieve.computed(loads.where("is_resent").select("line_hash"))
+
+
 def _count_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The ledger rows that begin or cease to count with this batch, with plus or minus their copies as ``n_lines``."""
     load, is_new, line = F.col("load_date"), F.col("is_new"), Window.partitionBy(*SAME_LINE)
-    rows = stacked([known.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
+    both = stacked([known.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
+    rows = both.groupBy(*SAME_LINE, load, is_new).agg(F.sum("copies").alias("copies"))
     counts_now = load == F.min(load).over(line)
     counted_before = ~is_new & (load == F.min(F.when(~is_new, load)).over(line))
     change = F.col("copies") * (counts_now.cast("int") - counted_before.cast("int"))

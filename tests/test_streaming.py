@@ -22,10 +22,13 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     days_ago,
+    long_sales,
     regular,
     run_sql,
     sale,
     settings,
+    shuffle_files,
+    shuffled_since,
     stopped_at,
     stored_text,
     tuples,
@@ -111,6 +114,15 @@ def test_an_earlier_load_that_arrives_last_replaces_the_counted_copies(spark, tm
     assert after(5, "2026-03-01") == [(2, 20)]
 
 
+def test_lines_that_are_not_resent_are_shuffled_only_into_the_ledger(spark, as_if_large, tmp_path, deliver):
+    job, lines = DailyRevenueStream(spark, str(tmp_path / "job")), long_sales(600)
+    job.run(deliver(lines[:300]))
+    batch, earlier = [*lines[300:], lines[5], *long_sales(3, load_date="2026-09-01")], shuffle_files(spark)
+    days = job.run(deliver(batch))
+    assert shuffled_since(spark, earlier) < 1.25 * sum(len(line["item"]) for line in batch)
+    assert tuples(days, "n_lines", "total_paid") == [(601, 30050)]
+
+
 def test_takings_do_not_need_adaptive_execution(spark, odd_data):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert_matches_sql(queries.stream_daily_revenue(spark, odd_data), "daily_revenue", odd_data)
